@@ -1,0 +1,190 @@
+"""The inputs that queries share: as DataFrames and models, and as pieces of SQL."""
+
+import functools
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fieldfuse.images.table import is_whole
+from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone
+from fieldfuse.models.climate import ClimateModel
+from fieldfuse.models.disease import DiseaseModel
+from fieldfuse.models.forest import Forest
+from fieldfuse.models.matrices import read_tensors
+from fieldfuse.models.scaler import Scaler
+from fieldfuse.operators.lookups import flatten_lookup
+from fieldfuse.operators.photos import list_photos
+from fieldfuse.operators.requests import distinct_requests
+from fieldfuse.operators.validation import complete_samples
+from fieldfuse.runtime import spread
+from fieldfuse.sources.archive import read_photos
+from fieldfuse.sources.tables import read_table, table_path
+from fieldfuse.vocabulary import Vocabulary
+
+
+@dataclass(frozen=True)
+class Inputs:
+    """A folder of the standard tables."""
+
+    spark: SparkSession
+    data_dir: str
+
+    def path(self, name: str) -> str:
+        return table_path(self.data_dir, name)
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    @functools.cached_property
+    def vocabulary(self) -> Vocabulary:
+        return Vocabulary.from_table(self.table("vocab_terms"))
+
+    def photos(self) -> DataFrame:
+        return read_photos(self.spark, self.path("photo_files"))
+
+    def listed_photos(self) -> DataFrame:
+        return list_photos(self.photos(), self.vocabulary)
+
+    def samples(self) -> DataFrame:
+        return self.table("leaf_samples")
+
+    def complete_samples(self) -> DataFrame:
+        return complete_samples(self.samples(), self.vocabulary)
+
+    def images(self) -> DataFrame:
+        return self.table("sample_images")
+
+    def whole_images(self) -> DataFrame:
+        return spread(self.images().where(is_whole()), "image_path")
+
+    def requests(self) -> DataFrame:
+        return distinct_requests(self.table("diagnosis_requests"))
+
+    def scores(self) -> DataFrame:
+        return self.table("epoch_scores")
+
+    def lookup(self) -> DataFrame:
+        return flatten_lookup(self.table("climate_profiles"), self.table("risk_priors"))
+
+    def scaler(self) -> Scaler:
+        weights = self.table("model_weights")
+        return Scaler.from_tensors(read_tensors(weights.where(weights.tensor.startswith("scaler."))))
+
+    def climate_model(self) -> ClimateModel:
+        return ClimateModel(self.scaler(), Forest.from_table(self.table("forest_trees"), self.vocabulary.n_classes))
+
+    def backbone(self, name: str = DEFAULT_BACKBONE) -> Backbone:
+        return Backbone.from_table(self.table("backbones"), name)
+
+    def model(self) -> DiseaseModel:
+        return DiseaseModel.from_tables(self.spark, self.data_dir)
+
+
+def known_sql(kind: str, value: str) -> str:
+    return f"coalesce({value} IN (SELECT term FROM vocab_terms WHERE kind = '{kind}'), false)"
+
+
+LISTED_PHOTOS_SQL = """
+listed AS (
+    SELECT path, term AS label, code AS class_idx, octet_length(content) AS n_bytes
+    FROM photo_files
+    JOIN vocab_terms ON kind = 'class' AND term = regexp_extract(path, '^([^/]+)/[^/]*[.](jpg|JPG|jpeg|png)$', 1)
+)"""
+
+PROFILES_SQL = "profiles AS (SELECT region, unnest(seasons, recursive := true) FROM climate_profiles)"
+
+PRIORS_SQL = """
+priors AS (
+    SELECT label, crop, regions.key AS region, seasons.key AS season, seasons.value::DOUBLE AS base_risk
+    FROM risk_priors, json_each(base_risk) AS regions, json_each(regions.value) AS seasons
+)"""
+
+COMPLETE_SAMPLES_SQL = """
+complete AS (
+    SELECT sample_id AS id, class.code AS class_idx,
+           [avg_temperature_c, humidity_pct, rainfall_mm, soil_ph, soil.code, seasons.code, regions.code] AS features
+    FROM leaf_samples
+    JOIN vocab_terms class ON class.kind = 'class' AND class.term = label
+    JOIN vocab_terms soil ON soil.kind = 'soil' AND soil.term = soil_type
+    JOIN vocab_terms seasons ON seasons.kind = 'season' AND seasons.term = season
+    JOIN vocab_terms regions ON regions.kind = 'region' AND regions.term = region
+    WHERE isfinite(avg_temperature_c) AND isfinite(humidity_pct) AND isfinite(rainfall_mm) AND isfinite(soil_ph)
+      AND isfinite(disease_probability)
+)"""
+
+MEASURED_REQUESTS_SQL = """
+measured AS (
+    SELECT DISTINCT request_id AS id, sent_at, coalesce(regions.term, 'unknown') AS region,
+           [temperature, humidity, if(isfinite(rainfall), rainfall, 10), if(isfinite(soil_ph), soil_ph, 7.5),
+            coalesce(soil.code, 0), coalesce(seasons.code, 0), coalesce(regions.code, 0)] AS features
+    FROM diagnosis_requests requests
+    LEFT JOIN vocab_terms soil ON soil.kind = 'soil' AND soil.term = soil_type
+    LEFT JOIN vocab_terms seasons ON seasons.kind = 'season' AND seasons.term = season
+    LEFT JOIN vocab_terms regions ON regions.kind = 'region' AND regions.term = requests.region
+    WHERE isfinite(temperature) AND isfinite(humidity)
+)"""
+
+FEATURE_NAMES_SQL = """
+feature_names(position, feature) AS (
+    VALUES (0, 'avg_temperature_c'), (1, 'humidity_pct'), (2, 'rainfall_mm'), (3, 'soil_ph'),
+           (4, 'soil_type_encoded'), (5, 'season_encoded'), (6, 'region_encoded')
+)"""
+
+
+def scaled_sql(source: str) -> str:
+    """`scaled(id, z)`: the `features` of `source` under the stored scaler."""
+    return f"""
+scaled AS (
+    SELECT id, [(features[i] - means.weights[i]::DOUBLE) / scales.weights[i]::DOUBLE FOR i IN range(1, 8)] AS z
+    FROM {source}
+    JOIN model_weights means ON means.tensor = 'scaler.mean'
+    JOIN model_weights scales ON scales.tensor = 'scaler.scale'
+)"""
+
+
+# `forest(id, class_idx, probability)` for the rows of `scaled`. Needs WITH RECURSIVE.
+FOREST_SQL = """
+tree_nodes AS (
+    SELECT tree_id, class_codes, generate_subscripts(nodes, 1) - 1 AS node, unnest(nodes, max_depth := 2)
+    FROM forest_trees
+),
+walk AS (
+    SELECT id, z, unnest((SELECT list(tree_id) FROM forest_trees)) AS tree_id, 0 AS node FROM scaled
+    UNION ALL
+    SELECT id, z, tree_id, if(z[feature + 1] <= threshold, left_child, right_child)
+    FROM walk JOIN tree_nodes USING (tree_id, node) WHERE feature >= 0
+),
+shares AS (
+    SELECT id, unnest(class_codes) AS class_idx, unnest(weights) / list_sum(weights) AS share
+    FROM walk JOIN tree_nodes USING (tree_id, node) WHERE feature < 0
+    UNION ALL
+    SELECT id, unnest(range(8))::INT, 0 FROM scaled
+),
+forest AS (
+    SELECT id, class_idx, sum(share) / (SELECT count(*) FROM forest_trees) AS probability
+    FROM shares GROUP BY id, class_idx
+)"""
+
+SCORES_SQL = """
+logged AS (
+    SELECT *, list_position(logits, list_max(logits)) - 1 AS y_pred,
+           [l - list_max(logits) - ln(list_sum([exp(m - list_max(logits)) FOR m IN logits])) FOR l IN logits] AS logs
+    FROM (SELECT DISTINCT * REPLACE (logits::DOUBLE[] AS logits) FROM epoch_scores)
+    WHERE len(logits) = 8 AND len([l FOR l IN logits IF isfinite(l)]) = 8
+),
+valid AS (SELECT * FROM logged WHERE y_true BETWEEN 0 AND 7)"""
+
+
+def tallies_sql(source: str, by: str) -> str:
+    """`tallies`: support, predicted count, hits and F1 per group and class `code` of `source`."""
+    return f"""
+tallies AS (
+    SELECT {by}, code, sum(is_true)::BIGINT AS support, sum(1 - is_true)::BIGINT AS predicted,
+           sum(hit)::BIGINT AS hits, 2 * sum(hit) / count(*) AS f1
+    FROM (
+        SELECT {by}, y_true AS code, 1 AS is_true, (y_true = y_pred)::INT AS hit FROM {source}
+        UNION ALL
+        SELECT {by}, y_pred, 0, 0 FROM {source}
+    )
+    GROUP BY {by}, code
+)"""
