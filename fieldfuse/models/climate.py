@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.models.forest import PROBABILITIES, Forest, ForestSettings, feature_importance, grow_trees
+from fieldfuse.models.forest import PROBABILITIES, Forest, feature_importance
+from fieldfuse.models.growing import ForestSettings, grow_trees
 from fieldfuse.models.matrices import fingerprint
 from fieldfuse.models.scaler import SCALED, Scaler
 from fieldfuse.operators.encoding import FEATURES

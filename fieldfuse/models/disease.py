@@ -64,7 +64,7 @@ class DiseaseModel:
         in `image_path`. With `how="left"`, rows without a whole image stay and have null results.
         """
         embedded = join_lookup(rows, self.embed(images), "image_path", row_key, how)
-        return self.network.score_embeddings(self.climate.score(embedded))
+        return self.network.score_embeddings(self.climate.scaler.transform(embedded), self.climate.forest)
 
     def fingerprint(self) -> str:
         backbone = self.backbone.kernel if self.backbone.onnx is None else self.backbone.onnx

@@ -9,6 +9,7 @@ from fieldfuse.images.table import TENSOR, Output, is_whole
 from fieldfuse.images.views import evaluation_views
 from fieldfuse.models.backbone import Backbone, features_output
 from fieldfuse.models.climate import ClimateModel
+from fieldfuse.models.descent import TrainingSettings
 from fieldfuse.models.forest import PROBABILITIES
 from fieldfuse.models.scaler import SCALED, Scaler
 from fieldfuse.operators.encoding import CLASS_CODE
@@ -55,29 +56,22 @@ def tensor_examples(
 
 
 def pixel_examples(split: DataFrame, images: DataFrame, climate: ClimateModel) -> DataFrame:
-    """Examples for `BackboneFit`: targets and forest probabilities beside the stored image."""
+    """Each sample's targets and forest probabilities beside its stored image."""
     scored = climate.score(with_targets(split)).select(*EXAMPLE_COLUMNS, "image_path")
     return attach_images(scored, images).drop("image_path").withColumn("epoch", F.lit(EVALUATION))
 
 
-def feature_examples(
-    split: DataFrame,
-    images: DataFrame,
-    climate: ClimateModel,
-    backbones: dict[str, Backbone],
-    augmented_epochs: int = 0,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Examples for `NetworkFit`, with one feature column per entry of `backbones`.
+def feature_examples(examples: DataFrame, backbones: dict[str, Backbone], settings: TrainingSettings) -> DataFrame:
+    """Replace the images of `pixel_examples` with one feature column per entry of `backbones`.
 
-    Every sample gets its evaluation view, and training samples one more view per augmented epoch. All views are
-    embedded in one pass, so pixels are read once and the epochs read only features.
+    Every sample gets its evaluation view. With `augment`, training samples get one more view per epoch. All views
+    are embedded in one pass, so pixels are read once and the epochs read only features.
     """
-    examples, output = pixel_examples(split, images, climate), features_output(split.sparkSession, **backbones)
-    if augmented_epochs:
-        last = F.when(F.col("split") == "train", augmented_epochs).otherwise(EVALUATION)
+    output = features_output(examples.sparkSession, **backbones)
+    if settings.augment:
+        last = F.when(F.col("split") == "train", settings.epochs).otherwise(EVALUATION)
         per_epoch = examples.withColumn("epoch", F.explode(F.sequence(F.lit(EVALUATION), last)))
-        embedded = views_by_epoch(per_epoch, "sample_id", seed, output=output)
+        embedded = views_by_epoch(per_epoch, "sample_id", settings.seed, output=output)
     else:
         embedded = evaluation_views(examples, output=output)
     return embedded.select(*EXAMPLE_COLUMNS, *backbones, "epoch")

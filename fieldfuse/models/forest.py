@@ -1,28 +1,24 @@
 """Random forests as tables of trees.
 
-A tree is one row: its `class_codes` and its `nodes`, root first. MLlib grows forests into that form, and any
-forest in that form can be scored, whatever grew it.
+A tree is one row: its `class_codes` and its `nodes`, root first. Any forest in that form can be scored,
+whatever grew it.
 """
 
 import functools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.functions.draws import DEFAULT_SEED
 from fieldfuse.functions.numeric import array_sum, ratio
 from fieldfuse.models.matrices import matrix_udf, to_column
 from fieldfuse.models.scaler import SCALED
-from fieldfuse.operators.encoding import CLASS_CODE, FEATURES, class_weights
-from fieldfuse.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, fetch_small, fresh_folder, in_parallel
+from fieldfuse.operators.encoding import FEATURES
+from fieldfuse.runtime import fetch_small
 
 PROBABILITIES = "probabilities"
 LEAF = -1
@@ -30,18 +26,6 @@ MAX_TREES = 10_000
 PATHS_PER_BLOCK = 32_768
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    n_trees: int = 300
-    max_depth: int = 12
-    min_leaf_rows: int = 3
-    max_bins: int = 32
-    seed: int = DEFAULT_SEED
-
-
-DEFAULT_FOREST = ForestSettings()
-
-
 @dataclass(frozen=True, eq=False)
 class Forest:
     """The nodes of all trees, one tree after the other.
@@ -136,58 +120,6 @@ class Forest:
         return self.weights / np.where(totals > 0, totals, 1.0)
 
 
-def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: ForestSettings) -> DataFrame:
-    """Fit a class-balanced forest to the `scaled` features and class codes of `rows`; return its trees.
-
-    Every tree draws from all rows, which stay partitioned. One MLlib fit leaves the cluster idle while it
-    merges each level of its trees, so the trees are shared out among several fits that run side by side.
-    """
-    spark = rows.sparkSession
-    weights = {row[CLASS_CODE]: row.weight for row in class_weights(rows, CLASS_CODE).collect()}
-    if not weights:
-        raise ValueError("there are no rows to fit the forest on")
-    every_class = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    points = checkpointed(rows.select(
-        F.col(CLASS_CODE).cast("double").alias("label", metadata=every_class),
-        array_to_vector(F.col(SCALED)).alias("features"),
-        F.get(F.lit([weights.get(code, 0.0) for code in range(n_classes)]), F.col(CLASS_CODE)).alias("weight"),
-    ))
-    folder = fresh_folder(spark, "forest-parts")
-    n_parts = min(MAX_CONCURRENT_ACTIONS, settings.n_trees)
-    seeds = np.random.default_rng(settings.seed).integers(2**62, size=n_parts).tolist()
-
-    def fit_part(part: int) -> str:
-        RandomForestClassifier(
-            numTrees=len(range(part, settings.n_trees, n_parts)),
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(math.isqrt(n_features)),
-            weightCol="weight",
-            seed=seeds[part],
-        ).fit(points).save(f"{folder}/part={part}")
-        return f"{folder}/part={part}/data"
-
-    saved = in_parallel(spark, (functools.partial(fit_part, part) for part in range(n_parts)))
-    return _gather_trees(spark.read.option("basePath", folder).parquet(*saved), n_parts, n_classes)
-
-
-def _gather_trees(saved_nodes: DataFrame, n_parts: int, n_classes: int) -> DataFrame:
-    """From MLlib's saved form, one row per node, to one row per tree. Node ids count from 0 within a tree."""
-    saved = F.col("nodeData")
-    node = F.struct(
-        saved["split"]["featureIndex"].alias("feature"),
-        F.coalesce(F.get(saved["split"]["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
-        saved["leftChild"].alias("left_child"),
-        saved["rightChild"].alias("right_child"),
-        saved["impurityStats"].alias("weights"),
-    )
-    trees = saved_nodes.groupBy((F.col("treeID") * n_parts + F.col("part")).cast("bigint").alias("tree_id")).agg(
-        F.sort_array(F.collect_list(F.struct(saved["id"], node.alias("node"))))["node"].alias("nodes")
-    )
-    return trees.select("tree_id", F.lit(list(range(n_classes))).alias("class_codes"), "nodes")
-
-
 def feature_importance(trees: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's mean share of the Gini gain of a tree, as `importance`, with its `rank`; largest first."""
     if trees.isEmpty():

@@ -6,16 +6,16 @@
 
 import functools
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.scores import predicted_class
-from fieldfuse.models.forest import PROBABILITIES
+from fieldfuse.models.forest import PROBABILITIES, Forest
 from fieldfuse.models.matrices import Tensors, matrix_udf
+from fieldfuse.models.scaler import SCALED
 
 # Widths of the inner layers of a new network.
 WIDTHS = {"projector": 256, "hidden1": 256, "hidden2": 128, "risk1": 64}
@@ -30,7 +30,7 @@ TENSOR_NAMES = (
     *(f"{layer}.{part}" for layer in LAYERS for part in ("weight", "bias")),
     *(f"{layer}.{part}" for layer in DROPOUT for part in NORM_START),
 )
-HEADS_TYPE = "struct<logits: array<double>, risk_pred: double>"
+HEAD_FIELDS = "logits array<double>, risk_pred double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -91,13 +91,28 @@ class Network:
     def forward(self, features: np.ndarray, probabilities: np.ndarray) -> dict[str, np.ndarray]:
         return self.heads(self.embed(features), probabilities)
 
-    def score_embeddings(self, rows: DataFrame) -> DataFrame:
-        """Add `logits`, `risk_pred` and `y_pred` to rows with an `embedding` and forest `probabilities`."""
-        return _with_heads(rows, self.heads, "embedding")
+    def heads_over_forest(self, forest: Forest, embedding: np.ndarray, scaled: np.ndarray) -> dict[str, np.ndarray]:
+        probabilities = forest.probabilities(scaled)
+        return self.heads(embedding, probabilities) | {PROBABILITIES: probabilities}
+
+    def heads_under_each(self, climates: np.ndarray, embedding: np.ndarray) -> dict[str, np.ndarray]:
+        """Each embedding's risk and largest class probability under each row of forest probabilities."""
+        risk, confidence = np.empty((2, len(embedding), len(climates)))
+        for index, probabilities in enumerate(climates):
+            heads = self.heads(embedding, np.tile(probabilities, (len(embedding), 1)))
+            risk[:, index], confidence[:, index] = heads["risk_pred"], softmax(heads["logits"]).max(axis=1)
+        return {"risk": risk, "confidence": confidence}
 
     def score_features(self, rows: DataFrame) -> DataFrame:
-        """As `score_embeddings`, from backbone `features`."""
-        return _with_heads(rows, self.forward, "features")
+        """Add `logits`, `risk_pred` and `y_pred` to rows with backbone `features` and forest `probabilities`."""
+        forward = matrix_udf(rows.sparkSession, self.forward, HEAD_FIELDS)
+        return _with_outputs(rows, forward("features", PROBABILITIES))
+
+    def score_embeddings(self, rows: DataFrame, forest: Forest) -> DataFrame:
+        """As `score_features`, from an `embedding` and `scaled` features; adds the `probabilities` in the same pass."""
+        function = functools.partial(self.heads_over_forest, forest)
+        heads = matrix_udf(rows.sparkSession, function, f"{HEAD_FIELDS}, {PROBABILITIES} array<double>")
+        return _with_outputs(rows, heads("embedding", SCALED))
 
     def _apply(self, layer: str, inputs: np.ndarray) -> np.ndarray:
         weight, bias = self._folded[layer]
@@ -129,7 +144,6 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
-def _with_heads(rows: DataFrame, function: Callable, image_column: str) -> DataFrame:
-    heads = matrix_udf(rows.sparkSession, function, HEADS_TYPE)(image_column, PROBABILITIES)
-    scored = rows.withColumn("_heads", heads).select(*rows.columns, "_heads.*")
-    return scored.withColumn("y_pred", predicted_class(F.col("logits")))
+def _with_outputs(rows: DataFrame, outputs: Column) -> DataFrame:
+    y_pred = predicted_class(F.col("_outputs.logits")).alias("y_pred")
+    return rows.withColumn("_outputs", outputs).select("*", "_outputs.*", y_pred).drop("_outputs")

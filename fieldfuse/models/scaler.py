@@ -47,10 +47,8 @@ class Scaler:
         return cls(list(features), tensors["scaler.mean"].tolist(), tensors["scaler.scale"].tolist())
 
     def columns(self) -> list[Column]:
-        return [
-            (F.col(name) - F.lit(mean).cast("double")) / F.lit(scale).cast("double")
-            for name, mean, scale in zip(self.features, self.means, self.scales, strict=True)
-        ]
+        statistics = zip(self.features, self.means, self.scales, strict=True)
+        return [(F.col(name) - mean) / scale for name, mean, scale in statistics]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `scaled`, the array of standardised features."""

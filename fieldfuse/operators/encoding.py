@@ -52,13 +52,17 @@ def class_weights(rows: DataFrame, class_code: str) -> DataFrame:
     return classes.select(class_code, "n", (F.col("even_share") / F.col("n")).alias("weight"))
 
 
-def unknown_categories(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Count `n` and `share` of the rows per `kind` and `value` that the vocabulary doesn't know."""
+def unknown_categories(rows: DataFrame, vocabulary: Vocabulary, once_per: str | None = None) -> DataFrame:
+    """Count `n` and `share` of the rows per `kind` and `value` that the vocabulary doesn't know.
+
+    If the table repeats rows, `once_per` names their id.
+    """
     kinds = {name: kind for name, kind in SAMPLE_KINDS.items() if name in rows.columns}
     rejected = {name: vocabulary.rejects(kind, name) for name, kind in kinds.items()}
+    ids, count = ([once_per], F.count_distinct(once_per)) if once_per else ([], F.count("*"))
     values = rows.where(any_of(rejected.values())).select(
-        *(F.when(rejected[name], F.col(name)).alias(kind) for name, kind in kinds.items())
+        *ids, *(F.when(rejected[name], F.col(name)).alias(kind) for name, kind in kinds.items())
     )
-    unknown = values.unpivot([], list(kinds.values()), "kind", "value").where(F.col("value").isNotNull())
-    counts = unknown.groupBy("kind", "value").agg(F.count("*").alias("n"))
-    return counts.withColumn("share", F.col("n") / rows.agg(F.count("*")).scalar())
+    unknown = values.unpivot(ids, list(kinds.values()), "kind", "value").where(F.col("value").isNotNull())
+    counts = unknown.groupBy("kind", "value").agg(count.alias("n"))
+    return counts.withColumn("share", F.col("n") / rows.agg(count).scalar())

@@ -2,35 +2,44 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldfuse.runtime import task_count
+from fieldfuse.runtime import estimated_bytes, task_count
 
 ROWS_PER_SALT = 20_000
+SALTS_PER_TASK = 4
 MAX_HOT_KEYS = 200
+LEAST_ROW_BYTES = 24
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str, row_key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner or left join on one column, with the most frequent values of `rows` split over many tasks.
+    """An inner, left or semi join on one column, with the most frequent values of `rows` split over many tasks.
 
     A first pass over that column finds the hot values. Their rows are salted by `row_key`, and only their
     lookup rows are repeated, once per salt. All other values join as usual, so the result is that of a
     plain join. Null counts as a value here: it matches nothing, but would still fill one task.
     """
-    frequent = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
-    hot = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    hot = _hot_values(rows, on, rows_per_salt)
     if not hot:
         return rows.join(lookup, on, how)
 
-    most_salts = 4 * task_count(rows.sparkSession)
+    most_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
     salts_by_value = [
-        F.when(F.col(on).eqNullSafe(value), min(math.ceil(count / rows_per_salt), most_salts))
-        for value, count in hot
+        F.when(F.col(on).eqNullSafe(value), min(math.ceil(count / rows_per_salt), most_salts)) for value, count in hot
     ]
     n_salts = F.coalesce(*salts_by_value, F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), n_salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+    # Broadcasting `rows` would undo the salting: one task would meet all copies of a hot lookup row.
+    return salted.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")
+
+
+def _hot_values(rows: DataFrame, on: str, rows_per_salt: int) -> list[Row]:
+    """The most frequent values with their counts. Any value beyond the limit has under 0.5% of the rows."""
+    if estimated_bytes(rows) < rows_per_salt * LEAST_ROW_BYTES:
+        return []
+    frequent = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
+    return frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.models.backbone import Backbone
 from fieldfuse.models.descent import DEFAULT_TRAINING, TrainingSettings
-from fieldfuse.models.forest import DEFAULT_FOREST, ForestSettings
+from fieldfuse.models.growing import DEFAULT_FOREST, ForestSettings
 from fieldfuse.plans.dataset import build_dataset, read_dataset
 from fieldfuse.plans.prediction import predict_batch
 from fieldfuse.plans.training import model_folder, train_model

@@ -7,7 +7,7 @@ from fieldfuse.models.examples import tensor_examples
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators import encoding, sampling
 from fieldfuse.operators.encoding import CATEGORY_CODES, CLASS_CODE, ONE_HOT_COLUMNS
-from fieldfuse.operators.requests import fill_defaults, has_required_readings, with_features
+from fieldfuse.operators.requests import distinct_requests, fill_defaults, measured_requests
 from fieldfuse.plans.screening import screen_samples
 from fieldfuse.queries.inputs import COMPLETE_SAMPLES_SQL, FEATURE_NAMES_SQL, MEASURED_REQUESTS_SQL, Inputs, scaled_sql
 from fieldfuse.runtime import checkpointed, fresh_folder
@@ -105,7 +105,7 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with its optional fields filled, and flagged if it lacks a required one."""
     inputs = Inputs(spark, data_dir)
-    return fill_defaults(inputs.requests().drop("sent_at"), inputs.vocabulary)
+    return fill_defaults(distinct_requests(inputs.requests().drop("sent_at")), inputs.vocabulary)
 
 
 REQUEST_DEFAULTS_SQL = """
@@ -124,7 +124,7 @@ FROM diagnosis_requests sent"""
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled features that the stored model would see for each request with its required readings."""
     inputs = Inputs(spark, data_dir)
-    measured = with_features(inputs.requests().where(has_required_readings()), inputs.vocabulary)
+    measured = measured_requests(inputs.requests(), inputs.vocabulary)
     return measured.select("request_id", *_scaled_columns(inputs.scaler()))
 
 

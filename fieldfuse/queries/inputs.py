@@ -14,7 +14,6 @@ from fieldfuse.models.matrices import read_tensors
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators.lookups import flatten_lookup
 from fieldfuse.operators.photos import list_photos
-from fieldfuse.operators.requests import distinct_requests
 from fieldfuse.operators.validation import complete_samples
 from fieldfuse.runtime import spread
 from fieldfuse.sources.archive import read_photos
@@ -58,7 +57,7 @@ class Inputs:
         return spread(self.images().where(is_whole()), "image_path")
 
     def requests(self) -> DataFrame:
-        return distinct_requests(self.table("diagnosis_requests"))
+        return self.table("diagnosis_requests")
 
     def scores(self) -> DataFrame:
         return self.table("epoch_scores")
@@ -70,7 +69,8 @@ class Inputs:
         weights = self.table("model_weights")
         return Scaler.from_tensors(read_tensors(weights.where(weights.tensor.startswith("scaler."))))
 
-    def climate_model(self) -> ClimateModel:
+    @functools.cached_property
+    def climate(self) -> ClimateModel:
         return ClimateModel(self.scaler(), Forest.from_table(self.table("forest_trees"), self.vocabulary.n_classes))
 
     def backbone(self, name: str = DEFAULT_BACKBONE) -> Backbone:

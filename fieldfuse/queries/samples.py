@@ -143,10 +143,11 @@ def unknown_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values of samples and requests that the vocabularies lack, and how common each is."""
     inputs = Inputs(spark, data_dir)
 
-    def report(source: str, rows: DataFrame) -> DataFrame:
-        return unknown_categories(rows, inputs.vocabulary).select(F.lit(source).alias("source"), "*")
+    def report(source: str, once_per: str | None = None) -> DataFrame:
+        unknown = unknown_categories(inputs.table(source), inputs.vocabulary, once_per)
+        return unknown.select(F.lit(source).alias("source"), "*")
 
-    return report("leaf_samples", inputs.samples()).unionByName(report("diagnosis_requests", inputs.requests()))
+    return report("leaf_samples").unionByName(report("diagnosis_requests", once_per="request_id"))
 
 
 UNKNOWN_CATEGORY_REPORT_SQL = """

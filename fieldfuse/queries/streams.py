@@ -36,7 +36,7 @@ def daily_forest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which diseases the climate of incoming requests points to, per day and region."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "daily-forest")
     requests = _stream(inputs, "diagnosis_requests")
-    monitoring.track_daily_forest(requests, inputs.climate_model(), inputs.vocabulary, folder).awaitTermination()
+    monitoring.track_daily_forest(requests, inputs.climate, inputs.vocabulary, folder).awaitTermination()
     return monitoring.daily_forest_table(spark, folder).read()
 
 

@@ -24,6 +24,7 @@ T = TypeVar("T")
 
 MIB = 1024 * 1024
 MAX_BROADCAST_BYTES = 16 * MIB
+ROW_OVERHEAD_BYTES = 32
 MAX_FETCH_BYTES = 512 * MIB
 SPREAD_BYTES_PER_CORE = 128 * MIB
 MAX_CONCURRENT_ACTIONS = 8
@@ -100,14 +101,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def sized(keys: DataFrame) -> DataFrame:
-    """Write a computed join side to the shared folder, uncompressed, and mark it for broadcast if it is small.
+    """Compute and measure a narrow join side, and mark it for broadcast if it turns out small.
 
     Use it to pick rows from a table of photos or images. Left to guess the size, Spark would begin to shuffle
     that whole table before it learned that the keys are few.
     """
-    path = fresh_folder(keys.sparkSession, "keys")
-    keys.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
-    return broadcast_if_small(keys.sparkSession.read.schema(keys.schema).parquet(path))
+    keys = checkpointed(keys)
+    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
+    n_bytes = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys
 
 
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -135,7 +137,8 @@ def fetch_small(table: DataFrame, what: str, max_rows: int) -> pa.Table:
 
 def local_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few records held in memory."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(StructType.fromDDL(schema))))
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), fields))
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -12,7 +12,7 @@ from fieldfuse.models.climate import ClimateModel
 from fieldfuse.models.forest import PROBABILITIES
 from fieldfuse.operators.history import best_epochs, validation_scores
 from fieldfuse.operators.metrics import summary_metrics
-from fieldfuse.operators.requests import distinct_requests, has_required_readings, with_features
+from fieldfuse.operators.requests import measured_requests
 from fieldfuse.operators.risk import regional_risk
 from fieldfuse.operators.score_logs import DEFAULT_CLASSES, logged_predictions
 from fieldfuse.streaming.io import BatchTable, for_each_change
@@ -65,7 +65,7 @@ def track_daily_forest(
     requests: DataFrame, climate: ClimateModel, vocabulary: Vocabulary, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `daily_forest_table` current: the forest's mean probability of each disease per day and region."""
-    scored = climate.score(with_features(distinct_requests(requests.where(has_required_readings())), vocabulary))
+    scored = climate.score(measured_requests(requests, vocabulary))
     means = (
         F.struct(F.lit(term).alias("label"), F.avg(F.get(PROBABILITIES, code)).alias("mean_probability"))
         for code, term in enumerate(vocabulary.classes)
