@@ -86,9 +86,3 @@ def is_in_top(logits: Column, y_true: Column, n_classes: int, k: int) -> Column:
         for code in range(n_classes)
     )
     return total(ahead) < k
-
-
-def align_to_classes(values: Column, class_codes: Column, n_classes: int) -> Column:
-    """Place values that belong to `class_codes` at those positions, with 0 for the other classes."""
-    by_code = F.map_from_arrays(class_codes, values)
-    return F.array(*(F.coalesce(F.try_element_at(by_code, F.lit(code)), F.lit(0.0)) for code in range(n_classes)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfuse.models.matrices import Tensors
-from fieldfuse.operators.encoding import FEATURES
+from fieldfuse.operators.encoding import FEATURES, present_features
 from fieldfuse.runtime import local_table
 from fieldfuse.sources import files
 
@@ -33,9 +33,7 @@ class Scaler:
         The scale is the population deviation, or 1 for a constant feature. MLlib's scaler would take the
         sample deviation.
         """
-        present = [name for name in features if name in rows.columns]
-        if not present:
-            raise ValueError(f"the table has none of the features {list(features)}")
+        present = present_features(rows, features)
         scales = (F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name)) for name in present)
         return cls(present, *rows.agg(F.array(*map(F.avg, present)), F.array(*scales), F.count("*")).first())
 

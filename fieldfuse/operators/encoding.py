@@ -1,5 +1,7 @@
 """From sample columns to model features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,19 @@ def one_hot_encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.select("*", *flags)
 
 
+def present_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> list[str]:
+    """Those of `features` that `rows` has, in their given order."""
+    present = [name for name in features if name in rows.columns]
+    if not present:
+        raise ValueError(f"the table has none of the features {list(features)}")
+    return present
+
+
+def assemble_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Add `features`, the unscaled values of the present features as one array."""
+    return rows.withColumn("features", F.array(*present_features(rows, features)).cast("array<double>"))
+
+
 def class_weights(rows: DataFrame, class_code: str) -> DataFrame:
     """Count `n` and `weight` of each class code that occurs, such that all classes weigh the same in total."""
     counts = rows.where(F.col(class_code).isNotNull()).groupBy(class_code).agg(F.count("*").alias("n"))

@@ -52,6 +52,16 @@ def summary_metrics(
     }).drop("classes")
 
 
+def label_domain(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The sorted class codes of each group: its `true_labels`, its `predicted_labels` and their union `labels`."""
+    true, predicted = F.collect_set("y_true"), F.collect_set("y_pred")
+    return predictions.select(*by, "y_true", "y_pred").distinct().groupBy(*by).agg(
+        F.sort_array(true).alias("true_labels"),
+        F.sort_array(predicted).alias("predicted_labels"),
+        F.sort_array(F.array_union(true, predicted)).alias("labels"),
+    )
+
+
 def f1_score(tally: Column) -> Column:
     return ratio(tally["hits"] * 2, tally["support"] + tally["predicted"])
 

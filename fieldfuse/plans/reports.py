@@ -2,43 +2,59 @@
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.numeric import finite_or, total
+from fieldfuse.models.climate import saved_importance
+from fieldfuse.models.disease import climate_folder
 from fieldfuse.models.forest import feature_importance
 from fieldfuse.operators.history import history_long
 from fieldfuse.operators.metrics import confusion_matrix, normalize_confusion
 from fieldfuse.operators.risk import risk_pivot
 from fieldfuse.operators.score_logs import DEFAULT_CLASSES, logged_predictions
 from fieldfuse.runtime import in_parallel
-from fieldfuse.sources.tables import write_table
+from fieldfuse.sources import files
+from fieldfuse.sources.tables import SCHEMAS, read_table, table_path, write_table
+from fieldfuse.sources.text import read_json
 from fieldfuse.vocabulary import Vocabulary
 
+CONFUSION_SCHEMA = "run_id bigint, y_true int, y_pred int, n bigint"
+
 
 def confusion_counts(scores: DataFrame, n_classes: int = DEFAULT_CLASSES) -> DataFrame:
     """Each run's test confusion matrix, from its logged scores."""
     return confusion_matrix(logged_predictions(scores.where(F.col("split") == "test"), n_classes), ["run_id"])
 
 
+def read_logs(spark: SparkSession, logs: str, n_classes: int, counts_path: str) -> tuple[DataFrame, DataFrame]:
+    """Histories and test confusion counts: those that one training job saved, or those of many logged runs.
+
+    For the latter, `logs` holds the tables `run_histories` and `epoch_scores`, and the counts go to `counts_path`.
+    """
+    if files.exists(spark, f"{logs}/reports/history.json"):
+        history = read_json(spark, f"{logs}/reports/history.json", SCHEMAS["run_histories"], one_per_file=True)
+        counts = spark.read.schema(CONFUSION_SCHEMA).parquet(f"{logs}/reports/confusion_matrix")
+        return history.fillna({"history_id": 0}), counts.fillna({"run_id": 0})
+    counts = write_table(confusion_counts(read_table(spark, logs, "epoch_scores"), n_classes), counts_path)
+    return read_table(spark, logs, "run_histories"), counts
+
+
 def write_reports(
-    histories: DataFrame,
-    confusion: DataFrame,
-    trees: DataFrame,
-    samples: DataFrame,
-    vocabulary: Vocabulary,
-    folder: str,
+    spark: SparkSession, logs: str, model: str, dataset: str, vocabulary: Vocabulary, folder: str
 ) -> DataFrame:
     """Replace the learning curves, confusion shares, feature importances and risk map in `folder`.
 
-    Returns one row per `report`, as read back: its `n_rows`, and the count and sum of its finite plotted values.
+    `model` is a saved model or a folder with the table `forest_trees`. Returns one row per `report`, as read back:
+    its `n_rows`, and the count and sum of its finite plotted values.
     """
+    histories, confusion = read_logs(spark, logs, vocabulary.n_classes, f"{folder}/confusion_counts")
+    samples, _ = read_dataset(spark, dataset)
     seasons = vocabulary.terms["season"]
-    runs = confusion.drop("y_true", "y_pred", "n").columns
     reports = {
         "history_long": (history_long(histories), ["value"]),
-        "confusion_normalized": (normalize_confusion(confusion, runs, vocabulary), ["share"]),
-        "feature_importance": (feature_importance(trees), ["importance"]),
+        "confusion_normalized": (normalize_confusion(confusion, ["run_id"], vocabulary), ["share"]),
+        "feature_importance": (_importance(spark, model), ["importance"]),
         "risk_pivot": (risk_pivot(samples, seasons), [season.lower() for season in seasons]),
     }
 
@@ -52,5 +68,11 @@ def write_reports(
             total(F.coalesce(F.sum(value), F.lit(0.0)) for value in values).alias("value_sum"),
         )
 
-    summaries = in_parallel(samples.sparkSession, (functools.partial(write, name) for name in reports))
+    summaries = in_parallel(spark, (functools.partial(write, name) for name in reports))
     return functools.reduce(DataFrame.unionByName, summaries)
+
+
+def _importance(spark: SparkSession, model: str) -> DataFrame:
+    if files.exists(spark, table_path(model, "forest_trees")):
+        return feature_importance(read_table(spark, model, "forest_trees"))
+    return saved_importance(spark, climate_folder(model))

@@ -39,6 +39,15 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.one_hot_encode(inputs.samples().select("sample_id", *ONE_HOT_COLUMNS), inputs.vocabulary)
 
 
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete sample's class code and unscaled feature vector, for learners that scale on their own."""
+    assembled = encoding.assemble_features(Inputs(spark, data_dir).complete_samples())
+    return assembled.select("sample_id", assembled[CLASS_CODE].alias("class_idx"), "features")
+
+
+ASSEMBLE_FEATURES_SQL = f"WITH {COMPLETE_SAMPLES_SQL} SELECT id AS sample_id, class_idx, features FROM complete"
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that make every class count equally in training."""
     inputs = Inputs(spark, data_dir)

@@ -29,6 +29,19 @@ SELECT run_id, epoch, split, sum(support)::BIGINT AS n, count(*)::INT AS n_label
 FROM tallies GROUP BY run_id, epoch, split"""
 
 
+def label_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classes that each run, epoch and split saw and predicted, to spot runs that lack or ignore some."""
+    return metrics.label_domain(logged_predictions(Inputs(spark, data_dir).scores()), PER_EPOCH)
+
+
+LABEL_DOMAIN_SQL = f"""
+WITH {SCORES_SQL}
+SELECT run_id, epoch, split, list_sort(list(DISTINCT y_true)) AS true_labels,
+       list_sort(list(DISTINCT y_pred)) AS predicted_labels,
+       list_sort(list_distinct(true_labels || predicted_labels)) AS labels
+FROM valid GROUP BY run_id, epoch, split"""
+
+
 def multitask_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean class loss, risk loss and combined loss of every run, epoch and split."""
     return metrics.mean_losses(logged_losses(Inputs(spark, data_dir).scores()), PER_EPOCH)
@@ -259,10 +272,8 @@ FROM (SELECT *, [train_loss, val_loss, train_acc, val_acc, train_f1, val_f1] AS
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tables behind the four training charts, and return a summary of each."""
-    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "reports")
-    confusion = write_table(confusion_counts(inputs.scores(), inputs.vocabulary.n_classes), f"{folder}/confusion")
-    histories, trees = inputs.table("run_histories"), inputs.table("forest_trees")
-    return write_reports(histories, confusion, trees, inputs.samples(), inputs.vocabulary, folder)
+    vocabulary, folder = Inputs(spark, data_dir).vocabulary, fresh_folder(spark, "reports")
+    return write_reports(spark, logs=data_dir, model=data_dir, dataset=data_dir, vocabulary=vocabulary, folder=folder)
 
 
 REPORT_TABLES_SQL = " UNION ALL ".join(

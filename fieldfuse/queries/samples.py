@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfuse.models import examples
 from fieldfuse.operators import risk
 from fieldfuse.operators.encoding import READINGS, unknown_categories
 from fieldfuse.operators.lookups import attach_priors, attach_profiles
@@ -48,6 +49,16 @@ FROM priors LEFT JOIN (FROM leaf_samples WHERE isfinite(disease_probability)) US
 GROUP BY label, region, season, base_risk"""
 
 
+def threshold_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's binary disease label; null if its probability is not finite."""
+    return Inputs(spark, data_dir).samples().select("sample_id", risk.disease_label().alias("disease_label"))
+
+
+THRESHOLD_LABEL_SQL = """
+SELECT sample_id, if(isfinite(disease_probability), (disease_probability >= 0.45)::INT, NULL) AS disease_label
+FROM leaf_samples"""
+
+
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many samples fall on each side of the risk threshold."""
     return risk.label_balance(Inputs(spark, data_dir).samples())
@@ -124,6 +135,18 @@ UNPIVOT (
 ) ON COLUMNS(* EXCLUDE sample_id) INTO NAME field VALUE problem"""
 
 
+def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample that has a whole image, with its label and that image's pixels."""
+    inputs = Inputs(spark, data_dir)
+    attached = examples.attach_images(inputs.samples(), inputs.images())
+    return attached.select("sample_id", "label", "image_path", "height", "width", "pixels")
+
+
+ATTACH_IMAGES_SQL = f"""
+SELECT sample_id, label, image_path, height, width, pixels
+FROM leaf_samples JOIN sample_images USING (image_path) WHERE {IS_WHOLE_SQL}"""
+
+
 def image_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image paths that are missing, broken, unused or used by several samples."""
     inputs = Inputs(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from fieldfuse.runtime import local_table
+from fieldfuse.runtime import MIB, local_table, task_count
 from fieldfuse.sources import files
 from fieldfuse.sources.archive import FILE_SCHEMA, relative_to, with_file_size
 from fieldfuse.sources.tables import SCHEMAS, write_table
@@ -17,6 +17,18 @@ BATCH = "batch"
 # By default Spark ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A backlog is worked off in batches of this size, which bounds what a stop can cost.
+BATCH_BYTES_PER_TASK = 128 * MIB
+
+# State outgrows the heap, so it lives in RocksDB unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive at `path`, with the schema of the standard table `name`."""
@@ -49,7 +61,16 @@ def for_each_change(
     changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Pass each batch's new and changed rows to `handle`, which must be safe to repeat for a batch."""
-    return start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
+    conf = changes.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
+    # A stream copies the session's settings as it starts, so they need not outlast this call.
+    for name in unset:
+        conf.set(name, STATE_SETTINGS[name])
+    try:
+        return start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
+    finally:
+        for name in unset:
+            conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -84,4 +105,6 @@ class BatchTable:
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", task_count(spark) * BATCH_BYTES_PER_TASK)
