@@ -39,11 +39,13 @@ def find_problems(samples: DataFrame, images: DataFrame, vocabulary: Vocabulary,
         message = F.format_string("sample %s has no whole image at %s", "sample_id", "image_path")
         checked = checked.where(F.assert_true(whole, message).isNull())
 
-    problems = {name: _missing(name).when(vocabulary.rejects(kind, name), "unknown") for name, kind in SAMPLE_KINDS.items()}
-    problems |= {name: F.when(~is_finite(name), "missing") for name in NUMBERS}
-    problems["image_path"] = _missing("image_path").when(whole.isNull(), "no_image").when(~whole, "broken_image")
-    entries = F.array(*(F.struct(F.lit(name).alias("field"), found.alias("problem")) for name, found in problems.items()))
-    return checked.select(*samples.columns, F.filter(entries, lambda entry: entry["problem"].isNotNull()).alias("problems"))
+    found = {name: F.when(~is_finite(name), "missing") for name in NUMBERS}
+    for name, kind in SAMPLE_KINDS.items():
+        found[name] = _missing(name).when(vocabulary.rejects(kind, name), "unknown")
+    found["image_path"] = _missing("image_path").when(whole.isNull(), "no_image").when(~whole, "broken_image")
+    entries = (F.struct(F.lit(name).alias("field"), problem.alias("problem")) for name, problem in found.items())
+    problems = F.filter(F.array(*entries), lambda entry: entry["problem"].isNotNull())
+    return checked.select(*samples.columns, problems.alias("problems"))
 
 
 def audit_images(samples: DataFrame, images: DataFrame) -> DataFrame:

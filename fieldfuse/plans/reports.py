@@ -13,6 +13,7 @@ from fieldfuse.operators.history import history_long
 from fieldfuse.operators.metrics import confusion_matrix, normalize_confusion
 from fieldfuse.operators.risk import risk_pivot
 from fieldfuse.operators.score_logs import DEFAULT_CLASSES, logged_predictions
+from fieldfuse.plans.dataset import read_dataset
 from fieldfuse.runtime import in_parallel
 from fieldfuse.sources import files
 from fieldfuse.sources.tables import SCHEMAS, read_table, table_path, write_table

@@ -24,7 +24,6 @@ T = TypeVar("T")
 
 MIB = 1024 * 1024
 MAX_BROADCAST_BYTES = 16 * MIB
-ROW_OVERHEAD_BYTES = 32
 MAX_FETCH_BYTES = 512 * MIB
 SPREAD_BYTES_PER_CORE = 128 * MIB
 MAX_CONCURRENT_ACTIONS = 8
@@ -95,6 +94,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of `rows` as JSON text, which neither compression nor a guess can understate. Runs a job."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is small; a larger one is left to a shuffle join."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
@@ -107,9 +111,7 @@ def sized(keys: DataFrame) -> DataFrame:
     that whole table before it learned that the keys are few.
     """
     keys = checkpointed(keys)
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
-    n_bytes = keys.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(keys) if n_bytes <= MAX_BROADCAST_BYTES else keys
+    return F.broadcast(keys) if measured_bytes(keys) <= MAX_BROADCAST_BYTES else keys
 
 
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
@@ -126,10 +128,11 @@ def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFr
 
 
 def fetch_small(table: DataFrame, what: str, max_rows: int) -> pa.Table:
-    """Bring a stored lookup or model table into memory, refusing one that is too large for that."""
-    if estimated_bytes(table) > MAX_FETCH_BYTES:
+    """Bring a lookup or model table into memory, refusing one that is too large for that."""
+    limited = table.limit(max_rows + 1)
+    if estimated_bytes(table) > MAX_FETCH_BYTES and measured_bytes(limited) > MAX_FETCH_BYTES:
         raise ValueError(f"{what} is larger than {MAX_FETCH_BYTES // MIB} MiB")
-    fetched = table.limit(max_rows + 1).toArrow()
+    fetched = limited.toArrow()
     if fetched.num_rows > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows")
     return fetched

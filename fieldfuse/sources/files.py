@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -60,19 +61,22 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write settings or other small records as one UTF-8 JSON file."""
-    write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode())
+    """Write settings or other small records as one UTF-8 JSON file, which appears only once it is whole."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_bytes(spark, draft, json.dumps(document, ensure_ascii=False, indent=2).encode())
+    system, location = _locate(spark, path)
+    options = spark._jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(options, 1)
+    overwrite[0] = options.OVERWRITE
+    spark._jvm.org.apache.hadoop.fs.FileUtil.rename(system, _locate(spark, draft)[1], location, overwrite)
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
-    """Read what `write_document` wrote. A half-written file counts as missing."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"{path} is missing")
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readNBytes(MAX_DOCUMENT_BYTES)))
-    except ValueError as error:
-        raise FileNotFoundError(f"{path} is incomplete") from error
     finally:
         stream.close()
