@@ -28,6 +28,11 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
+def round_to(value: Column, decimals: int) -> Column:
+    """Round in floating point. Spark's `round` goes through decimal text, at many times the cost."""
+    return F.rint(value * 10**decimals) / 10**decimals + 0.0
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 if `whole` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
@@ -52,7 +57,3 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def array_sum(values: Column, result_type: str = "double") -> Column:
     return F.aggregate(values, F.lit(0).cast(result_type), lambda so_far, value: so_far + value)
-
-
-def euclidean_norm(vector: Column | str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value.cast("double") * value))

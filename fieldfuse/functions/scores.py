@@ -13,7 +13,6 @@ from fieldfuse.functions.numeric import total
 
 LABEL_SMOOTHING = 0.1
 RISK_LOSS_WEIGHT = 0.1
-PROBABILITY_DECIMALS = 4
 
 
 def are_valid_logits(logits: Column, n_classes: int) -> Column:
@@ -28,16 +27,19 @@ def predicted_class(scores: Column) -> Column:
     return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
 
 
-def _gaps(logits: Column, n_classes: int) -> tuple[Column, list[Column]]:
-    """The largest logit, and each logit less the largest, which `exp` takes without overflow."""
-    largest = F.array_max(logits).cast("double")
-    return largest, [F.get(logits, code) - largest for code in range(n_classes)]
+def ranked_classes(logits: Column, n_classes: int) -> Column:
+    """The class codes from the largest logit to the smallest; the higher code first on ties."""
+    entries = (F.struct(F.get(logits, code), F.lit(code).alias("code")) for code in range(n_classes))
+    return F.sort_array(F.array(*entries), asc=False)["code"]
+
 
+def is_in_top(logits: Column, code: Column, n_classes: int, k: int) -> Column:
+    return F.array_position(ranked_classes(logits, n_classes), code) <= k
 
-def softmax(logits: Column, n_classes: int) -> Column:
-    weights = [F.exp(gap) for gap in _gaps(logits, n_classes)[1]]
-    whole = total(weights)
-    return F.array(*(weight / whole for weight in weights))
+
+def softmax_weights(logits: Column, n_classes: int) -> Column:
+    """An array in proportion to the class probabilities, whose largest element is 1."""
+    return F.array(*(F.exp(gap) for gap in _gaps(logits, n_classes)[1]))
 
 
 def class_loss(logits: Column, y_true: Column, n_classes: int) -> Column:
@@ -58,31 +60,7 @@ def combined_loss(class_part: Column, risk_part: Column) -> Column:
     return class_part + risk_part * RISK_LOSS_WEIGHT
 
 
-def top_classes(logits: Column, terms: Column, n_classes: int, k: int) -> Column:
-    """The `k` likeliest classes as (label, probability), the higher code first on ties.
-
-    `terms` is the array of class names. Probabilities are rounded after ranking.
-    """
-    gaps = _gaps(logits, n_classes)[1]
-    whole = total(F.exp(gap) for gap in gaps)
-    candidates = [
-        F.struct(F.get(logits, code).alias("logit"), F.lit(code).alias("code"), (F.exp(gap) / whole).alias("share"))
-        for code, gap in enumerate(gaps)
-    ]
-    return F.transform(
-        F.slice(F.sort_array(F.array(*candidates), asc=False), 1, k),
-        lambda best: F.struct(
-            F.get(terms, best["code"]).alias("label"),
-            F.round(best["share"], PROBABILITY_DECIMALS).alias("probability"),
-        ),
-    )
-
-
-def is_in_top(logits: Column, y_true: Column, n_classes: int, k: int) -> Column:
-    """Whether `top_classes` would list the class `y_true`, found by counting instead of sorting."""
-    own = F.get(logits, y_true)
-    ahead = (
-        F.when(y_true < code, F.get(logits, code) >= own).otherwise(F.get(logits, code) > own).cast("int")
-        for code in range(n_classes)
-    )
-    return total(ahead) < k
+def _gaps(logits: Column, n_classes: int) -> tuple[Column, list[Column]]:
+    """The largest logit, and each logit less the largest, which `exp` takes without overflow."""
+    largest = F.array_max(logits).cast("double")
+    return largest, [F.get(logits, code) - largest for code in range(n_classes)]

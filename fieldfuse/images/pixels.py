@@ -10,10 +10,16 @@ import numpy as np
 # Weights of red, green and blue in a pixel's grey value (ITU-R BT.601).
 GREY_WEIGHTS = np.array([0.299, 0.587, 0.114], np.float32)
 
+# Each filter's weight by distance, and the distance at which it ends.
 FILTERS = {
-    "bilinear": lambda distance: np.maximum(1 - distance, 0),
-    "lanczos": lambda distance: np.sinc(distance) * np.sinc(distance / 3) * (distance < 3),
+    "bilinear": (lambda distance: np.maximum(1 - distance, 0), 1),
+    "lanczos": (lambda distance: np.sinc(distance) * np.sinc(distance / 3) * (distance < 3), 3),
 }
+BAND_PIXELS = 56
+
+# glibc hands freed memory back to the system until it has seen a block this large. Without it, every image would
+# fault the pages of its temporaries in anew, which doubles the cost of an augmentation.
+np.empty(16 * 1024 * 1024, np.uint8)
 
 
 class Box(NamedTuple):
@@ -28,21 +34,32 @@ def crop(image: np.ndarray, box: Box) -> np.ndarray:
 
 
 def resize(image: np.ndarray, height: int, width: int, method: str, keep: Box | None = None) -> np.ndarray:
-    """Resize with one matrix product per axis. With `keep`, only that part of the result is computed."""
+    """Resize one axis after the other, by matrix products. With `keep`, only that part of the result is computed."""
     keep = keep or Box(0, 0, height, width)
-    down = _resampling(image.shape[1], height, keep.top, keep.height, method)
-    across = _resampling(image.shape[2], width, keep.left, keep.width, method)
-    widened = image.astype(np.float32, order="C").reshape(-1, image.shape[2]) @ across.T
-    return _to_bytes(down @ widened.reshape(3, -1, keep.width))
-
-
-@functools.lru_cache(maxsize=256)
-def _resampling(source: int, target: int, first: int, count: int, method: str) -> np.ndarray:
-    """The weight of each source pixel in `count` target pixels. The filter widens when shrinking."""
-    scale = source / target
-    centres = (np.arange(first, first + count) + 0.5) * scale
-    weights = FILTERS[method](np.abs(np.arange(source) + 0.5 - centres[:, None]) / max(scale, 1.0))
-    return (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
+    widened = np.empty((3, image.shape[1], keep.width), np.float32)
+    for target, source, weights in _bands(image.shape[2], width, keep.left, keep.width, method):
+        np.matmul(image[:, :, source].astype(np.float32, order="C"), weights.T, out=widened[:, :, target])
+    resized = np.empty((3, keep.height, keep.width), np.float32)
+    for target, source, weights in _bands(image.shape[1], height, keep.top, keep.height, method):
+        np.matmul(weights, widened[:, source], out=resized[:, target])
+    return _to_bytes(resized)
+
+
+@functools.lru_cache(maxsize=512)
+def _bands(size: int, new_size: int, first: int, count: int, method: str) -> list[tuple[slice, slice, np.ndarray]]:
+    """Runs of target pixels, each with the source pixels that it draws on and their weights.
+
+    The filter widens when shrinking. Leaving out the source pixels beyond its reach saves most of the arithmetic.
+    """
+    (weight_at, radius), scale = FILTERS[method], size / new_size
+    stretch, bands = max(scale, 1.0), []
+    for start in range(0, count, BAND_PIXELS):
+        target = slice(start, min(start + BAND_PIXELS, count))
+        centres = (first + np.arange(target.start, target.stop) + 0.5) * scale
+        source = slice(max(0, int(centres[0] - radius * stretch)), min(size, int(centres[-1] + radius * stretch) + 1))
+        weights = weight_at(np.abs(np.arange(source.start, source.stop) + 0.5 - centres[:, None]) / stretch)
+        bands.append((target, source, (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)))
+    return bands
 
 
 def flip(image: np.ndarray, horizontal: bool, vertical: bool) -> np.ndarray:
@@ -75,7 +92,7 @@ def change_colours(
         elif step == "s":
             _blend(values, GREY_WEIGHTS @ values, saturation)
         else:
-            values = _turn_hue(values, hue)
+            _turn_hue(values, hue)
     return _to_bytes(values).reshape(image.shape)
 
 
@@ -85,17 +102,18 @@ def _blend(values: np.ndarray, grey: np.ndarray | float, factor: float) -> None:
     values.clip(0, 255, out=values)
 
 
-def _turn_hue(values: np.ndarray, turn: float) -> np.ndarray:
+def _turn_hue(values: np.ndarray, turn: float) -> None:
     """Move each pixel along the HSV colour hexagon, whose corners 0, 2 and 4 are red, green and blue."""
     red, green, blue = values
     highest, lowest = values.max(axis=0), values.min(axis=0)
     chroma = highest - lowest
     # The distance from red along the hexagon; it runs backwards where blue exceeds green.
-    from_red = ((highest - red) + (green - lowest) + (blue - lowest)) / (chroma + np.float32(1e-12))
-    turned = np.copysign(from_red, green - blue) + np.float32(6 * turn)
-    apart = turned - np.array([[0], [2], [4]], np.float32)
-    apart -= 6 * np.rint(apart / 6)
-    return lowest + chroma * (2 - np.abs(apart)).clip(0, 1)
+    from_red = ((highest - red) + (green - lowest) + (blue - lowest)) / (chroma + 1e-12)
+    hue = np.copysign(from_red, green - blue)
+    for corner, channel in zip((0, 2, 4), values):
+        apart = hue + (6 * turn - corner)
+        apart -= 6 * np.rint(apart / 6)
+        np.add(lowest, chroma * (2 - np.abs(apart)).clip(0, 1), out=channel)
 
 
 def normalize(image: np.ndarray, means: Sequence[float], deviations: Sequence[float]) -> np.ndarray:

@@ -4,6 +4,7 @@ A whole chain of steps, and the reduction of its result to features or statistic
 224 x 224 tensor takes 600 kB, so only what the caller asks for travels back to the JVM.
 """
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -43,11 +44,11 @@ def _tensor(image: np.ndarray) -> tuple:
 
 def _statistics(image: np.ndarray) -> tuple:
     _, height, width = image.shape
-    values = image.astype(np.float64, order="C")
-    corner = values[:, : (height + 1) // 2, : (width + 1) // 2].mean()
+    values = image.astype(np.float32, order="C")
+    corner = values[:, : (height + 1) // 2, : (width + 1) // 2].mean(dtype=np.float64)
     steps = np.diff(values, axis=2).ravel()
-    edge = np.sqrt(steps @ steps / steps.size) if steps.size else None
-    return height, width, image.size, *values.mean(axis=(1, 2)), corner, edge
+    edge = math.sqrt(steps @ steps / steps.size) if steps.size else None
+    return height, width, image.size, *values.mean(axis=(1, 2), dtype=np.float64), corner, edge
 
 
 PIXELS = Output("height int, width int, pixels binary", _pixels)

@@ -8,12 +8,12 @@ import onnxruntime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.functions.numeric import euclidean_norm
 from fieldfuse.images.table import Output
 from fieldfuse.runtime import fetch_small, local_table
 from fieldfuse.sources.tables import SCHEMAS
 
 DEFAULT_BACKBONE = "patch8"
+FEATURE_FIELDS = "n_features int, norm double, features array<float>"
 
 _sessions = weakref.WeakKeyDictionary()
 
@@ -69,9 +69,15 @@ def features_output(spark: SparkSession, **backbones: Backbone) -> Output:
     return Output(schema, lambda tensor: tuple(backbone.features(tensor) for backbone in shared.value))
 
 
-def describe_features(rows: DataFrame) -> DataFrame:
-    """Add `n_features` and the Euclidean `norm` of the column `features`."""
-    return rows.withColumns({"n_features": F.size("features"), "norm": euclidean_norm("features")})
+def described_features(spark: SparkSession, backbone: Backbone) -> Output:
+    """An image output with the `features`, their number and their Euclidean length."""
+    shared = spark.sparkContext.broadcast(backbone)
+
+    def describe(tensor: np.ndarray) -> tuple:
+        features = shared.value.features(tensor)
+        return len(features), np.linalg.norm(features.astype(np.float64)), features
+
+    return Output(FEATURE_FIELDS, describe)
 
 
 def _open_session(onnx: bytes) -> onnxruntime.InferenceSession:

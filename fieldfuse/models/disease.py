@@ -24,16 +24,17 @@ from fieldfuse.vocabulary import Vocabulary
 def embed_images(
     images: DataFrame, backbone: Backbone, network: Network, settings: ImageSettings = DEFAULT_IMAGES
 ) -> DataFrame:
-    """`image_path` and the projected `embedding` of each whole image."""
+    """`image_path`, the projected `embedding` and its Euclidean `norm` for each whole image."""
     network.check_features(backbone.n_features)
     shared = images.sparkSession.sparkContext.broadcast((backbone, network))
 
     def embed(tensor: np.ndarray) -> tuple:
         own_backbone, own_network = shared.value
-        return (own_network.embed(own_backbone.features(tensor)).astype(np.float32),)
+        embedding = own_network.embed(own_backbone.features(tensor))
+        return np.linalg.norm(embedding), embedding.astype(np.float32)
 
-    embedded = evaluation_views(images.where(is_whole()), settings, Output("embedding array<float>", embed))
-    return embedded.select("image_path", "embedding")
+    output = Output("norm double, embedding array<float>", embed)
+    return evaluation_views(images.where(is_whole()), settings, output).select("image_path", "norm", "embedding")
 
 
 def climate_folder(model_folder: str) -> str:
@@ -55,7 +56,7 @@ class DiseaseModel:
             raise ValueError("the network and the vocabulary differ in their number of classes")
 
     def embed(self, images: DataFrame) -> DataFrame:
-        return embed_images(images, self.backbone, self.network, self.image_settings)
+        return embed_images(images, self.backbone, self.network, self.image_settings).drop("norm")
 
     def score(self, rows: DataFrame, images: DataFrame, row_key: str = "sample_id", how: str = "inner") -> DataFrame:
         """Add `probabilities`, `embedding`, `logits`, `y_pred` and `risk_pred` to rows with raw features.

@@ -23,7 +23,7 @@ from fieldfuse.runtime import fetch_small
 PROBABILITIES = "probabilities"
 LEAF = -1
 MAX_TREES = 10_000
-PATHS_PER_BLOCK = 32_768
+PATHS_PER_BLOCK = 8_192
 
 
 @dataclass(frozen=True, eq=False)
@@ -81,13 +81,19 @@ class Forest:
 
     def probabilities(self, scaled: np.ndarray) -> np.ndarray:
         """The mean over the trees of each class's share of the leaf that a row reaches."""
-        block_rows = max(1, PATHS_PER_BLOCK // len(self.roots))
-        blocks = (scaled[start : start + block_rows] for start in range(0, len(scaled), block_rows))
-        return np.concatenate([self._shares.take(self._leaves(block), axis=0).mean(axis=0) for block in blocks])
+        # Few trees at a time keep their nodes in the processor's cache.
+        step, votes = max(1, PATHS_PER_BLOCK // len(scaled)), np.zeros((len(scaled), self.n_classes))
+        for first in range(0, len(self.roots), step):
+            for leaves in self._leaves(self.roots[first : first + step], scaled):
+                votes += self._shares.take(leaves, axis=0)
+        return votes / len(self.roots)
 
     def cut(self, n_trees: int, max_depth: int) -> "Forest":
         """The first `n_trees` trees, ending at `max_depth`."""
-        levels = self._levels(self.roots[:n_trees])[: max_depth + 1]
+        levels = [self.roots[:n_trees]]
+        for _ in range(max_depth):
+            splitting = levels[-1][self.feature[levels[-1]] != LEAF]
+            levels.append(self.children[splitting].ravel())
         feature, children = self.feature.copy(), self.children.copy()
         feature[levels[-1]] = LEAF
         children[levels[-1]] = levels[-1][:, None]
@@ -95,25 +101,15 @@ class Forest:
         roots, children = np.searchsorted(kept, levels[0]), np.searchsorted(kept, children[kept])
         return Forest(roots, feature[kept], self.threshold[kept], children, self.weights[kept])
 
-    def _leaves(self, scaled: np.ndarray) -> np.ndarray:
-        """Move all rows down all trees together, one level per step. The result is shaped (trees, rows)."""
+    def _leaves(self, roots: np.ndarray, scaled: np.ndarray) -> np.ndarray:
+        """Move all rows down some trees together, one level per step. The result is shaped (trees, rows)."""
         row_starts = np.arange(len(scaled)) * scaled.shape[1]
-        node = np.repeat(self.roots[:, None], len(scaled), axis=1)
-        for _ in range(self._depth):
-            goes_right = scaled.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
+        node = np.repeat(roots[:, None], len(scaled), axis=1)
+        while (feature := self.feature.take(node)).max() > LEAF:
+            goes_right = scaled.take(row_starts + feature) > self.threshold.take(node)
             node = self.children.take(2 * node + goes_right)
         return node
 
-    def _levels(self, roots: np.ndarray) -> list[np.ndarray]:
-        levels = [roots]
-        while len(splitting := levels[-1][self.feature[levels[-1]] != LEAF]):
-            levels.append(self.children[splitting].ravel())
-        return levels
-
-    @functools.cached_property
-    def _depth(self) -> int:
-        return len(self._levels(self.roots)) - 1
-
     @functools.cached_property
     def _shares(self) -> np.ndarray:
         totals = self.weights.sum(axis=1, keepdims=True)

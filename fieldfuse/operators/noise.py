@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import DEFAULT_SEED, Draws
-from fieldfuse.functions.numeric import clip
+from fieldfuse.functions.numeric import clip, round_to
 from fieldfuse.operators.risk import disease_label
 
 # Plausible ranges of the drawn values.
@@ -25,16 +25,16 @@ def draw_readings(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFr
     draws = Draws(seed, key)
     rain_deviation = F.greatest(F.col("r") * RAINFALL_DEVIATION_SHARE, F.lit(RAINFALL_DEVIATION_FLOOR))
     return rows.withColumns({
-        "avg_temperature_c": F.round(_around(draws, "t", F.col("ts")), 1),
-        "humidity_pct": F.round(clip(_around(draws, "h", F.col("hs")), *HUMIDITY_RANGE), 1),
-        "rainfall_mm": F.round(clip(_around(draws, "r", rain_deviation), *RAINFALL_RANGE), 1),
-        "soil_ph": F.round(clip(_around(draws, "ph", PH_DEVIATION), *PH_RANGE), 2),
+        "avg_temperature_c": round_to(_around(draws, "t", F.col("ts")), 1),
+        "humidity_pct": round_to(clip(_around(draws, "h", F.col("hs")), *HUMIDITY_RANGE), 1),
+        "rainfall_mm": round_to(clip(_around(draws, "r", rain_deviation), *RAINFALL_RANGE), 1),
+        "soil_ph": round_to(clip(_around(draws, "ph", PH_DEVIATION), *PH_RANGE), 2),
     })
 
 
 def draw_risk(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Set `disease_probability` around each row's `base_risk`, and `disease_label` from the rounded value."""
-    probability = F.round(clip(_around(Draws(seed, key), "base_risk", RISK_DEVIATION), *RISK_RANGE), 4)
+    probability = round_to(clip(_around(Draws(seed, key), "base_risk", RISK_DEVIATION), *RISK_RANGE), 4)
     return rows.withColumn("disease_probability", probability).withColumn("disease_label", disease_label())
 
 

@@ -39,12 +39,14 @@ def find_problems(samples: DataFrame, images: DataFrame, vocabulary: Vocabulary,
         message = F.format_string("sample %s has no whole image at %s", "sample_id", "image_path")
         checked = checked.where(F.assert_true(whole, message).isNull())
 
-    found = {name: F.when(~is_finite(name), "missing") for name in NUMBERS}
-    for name, kind in SAMPLE_KINDS.items():
-        found[name] = _missing(name).when(vocabulary.rejects(kind, name), "unknown")
-    found["image_path"] = _missing("image_path").when(whole.isNull(), "no_image").when(~whole, "broken_image")
-    entries = (F.struct(F.lit(name).alias("field"), problem.alias("problem")) for name, problem in found.items())
-    problems = F.filter(F.array(*entries), lambda entry: entry["problem"].isNotNull())
+    problems = F.concat(
+        *(_problem(name, missing=~is_finite(name)) for name in NUMBERS),
+        *(
+            _problem(name, missing=F.isnull(name), unknown=vocabulary.rejects(kind, name))
+            for name, kind in SAMPLE_KINDS.items()
+        ),
+        _problem("image_path", missing=F.isnull("image_path"), no_image=whole.isNull(), broken_image=~whole),
+    )
     return checked.select(*samples.columns, problems.alias("problems"))
 
 
@@ -66,5 +68,10 @@ def _image_states(images: DataFrame) -> DataFrame:
     return images.select("image_path", is_whole().alias("whole"))
 
 
-def _missing(name: str) -> Column:
-    return F.when(F.col(name).isNull(), "missing")
+def _problem(field: str, **checks: Column) -> Column:
+    """An array with the first of the named checks that holds, or an empty one."""
+    entries = (
+        F.when(holds, F.array(F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"))))
+        for problem, holds in checks.items()
+    )
+    return F.coalesce(*entries, F.array())

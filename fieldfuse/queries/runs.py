@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.functions.scores import predicted_class, softmax, top_classes
+from fieldfuse.functions.scores import predicted_class
 from fieldfuse.operators import breakdown, history, metrics
+from fieldfuse.operators.probabilities import with_softmax, with_top_classes
 from fieldfuse.operators.score_logs import DEFAULT_CLASSES, SCORE_KEY, logged_logits, logged_losses, logged_predictions
 from fieldfuse.plans.reports import confusion_counts, write_reports
 from fieldfuse.queries.inputs import SCORES_SQL, Inputs, known_sql, tallies_sql
@@ -147,14 +148,9 @@ JOIN names guesses ON guesses.code = y_pred"""
 
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged score as class probabilities, with its predicted class and that class's probability."""
-    logits = F.col("logits")
-    scores = logged_logits(Inputs(spark, data_dir).scores())
-    return scores.withColumn("probabilities", softmax(logits, DEFAULT_CLASSES)).select(
-        *SCORE_KEY,
-        predicted_class(logits).alias("y_pred"),
-        F.array_max("probabilities").alias("confidence"),
-        "probabilities",
-    )
+    scores = with_softmax(logged_logits(Inputs(spark, data_dir).scores()), DEFAULT_CLASSES, "probabilities")
+    y_pred, confidence = predicted_class(F.col("logits")), F.array_max("probabilities")
+    return scores.select(*SCORE_KEY, y_pred.alias("y_pred"), confidence.alias("confidence"), "probabilities")
 
 
 CLASS_PROBABILITIES_SQL = f"""
@@ -167,8 +163,8 @@ def top_k_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three likeliest diseases of each logged score."""
     inputs = Inputs(spark, data_dir)
     vocabulary = inputs.vocabulary
-    top = top_classes(F.col("logits"), vocabulary.array("class"), vocabulary.n_classes, 3)
-    ranked = logged_logits(inputs.scores(), vocabulary.n_classes).select(*SCORE_KEY, F.posexplode(top))
+    scores = with_top_classes(logged_logits(inputs.scores(), vocabulary.n_classes), vocabulary, 3, "top")
+    ranked = scores.select(*SCORE_KEY, F.posexplode_outer("top"))
     return ranked.select(*SCORE_KEY, (F.col("pos") + 1).alias("rank"), "col.label", "col.probability")
 
 
