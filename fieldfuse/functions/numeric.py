@@ -1,6 +1,5 @@
 """Arithmetic that is explicit about nulls, NaN and infinities."""
 
-import math
 import operator
 from collections.abc import Iterable
 from functools import reduce
@@ -9,18 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def is_finite(value: Column | str) -> Column:
+def is_finite(name: str) -> Column:
     """False for null, NaN and the infinities; never null. Spark orders NaN above infinity."""
-    value = as_column(value)
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return F.expr(f"`{name}` IS NOT NULL AND `{name}` > double('-inf') AND `{name}` < double('inf')")
 
 
-def finite_or(value: Column | str, default: float | None = None) -> Column:
-    return F.when(is_finite(value), as_column(value)).otherwise(default)
+def finite_or(name: str, default: float | None = None) -> Column:
+    return F.when(is_finite(name), F.col(name)).otherwise(default)
 
 
 def clip(value: Column, low: float, high: float) -> Column:
@@ -33,11 +27,6 @@ def round_to(value: Column, decimals: int) -> Column:
     return F.rint(value * 10**decimals) / 10**decimals + 0.0
 
 
-def ratio(part: Column, whole: Column) -> Column:
-    """`part / whole`, or 0 if `whole` is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division that stays exact beyond the range of doubles."""
     return F.call_function("div", dividend, F.lit(divisor))
@@ -53,7 +42,3 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
-
-
-def array_sum(values: Column, result_type: str = "double") -> Column:
-    return F.aggregate(values, F.lit(0).cast(result_type), lambda so_far, value: so_far + value)

@@ -1,66 +1,59 @@
-"""Expressions over arrays that hold one logit or probability per class.
+"""Expressions over an array column that holds one logit or probability per class. Columns are given by name.
 
 The number of classes is known when a query is built, so sums over classes are written out term by term.
 Unlike lambda functions over arrays, that keeps them inside whole-stage code generation.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fieldfuse.functions.numeric import total
-
 LABEL_SMOOTHING = 0.1
 RISK_LOSS_WEIGHT = 0.1
 
 
-def are_valid_logits(logits: Column, n_classes: int) -> Column:
+def per_class(template: str, n_classes: int, separator: str = ", ") -> str:
+    """SQL text that repeats `template` with `{code}` set to each class code."""
+    return separator.join(template.format(code=code) for code in range(n_classes))
+
+
+def are_valid_logits(logits: str, n_classes: int) -> Column:
     """Whether the array holds exactly one finite number per class."""
-    # array_contains is null rather than false when it passes a null element.
-    no_gaps = F.array_contains(logits, F.lit(-math.inf).cast("float")).eqNullSafe(False)
-    return no_gaps & (F.size(logits) == n_classes) & (F.array_max(logits) < math.inf)
+    # array_contains is null rather than false when it passes a null element, and NaN is larger than infinity.
+    return F.expr(f"""
+        size({logits}) = {n_classes}
+        AND array_contains({logits}, float('-inf')) <=> false
+        AND array_max({logits}) < float('inf')""")
 
 
-def predicted_class(scores: Column) -> Column:
+def predicted_class(scores: str) -> Column:
     """The position of the largest score, from 0; the lowest on ties."""
-    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    return F.expr(f"int(array_position({scores}, array_max({scores})) - 1)")
 
 
-def ranked_classes(logits: Column, n_classes: int) -> Column:
+def ranked_classes(logits: str, n_classes: int) -> Column:
     """The class codes from the largest logit to the smallest; the higher code first on ties."""
-    entries = (F.struct(F.get(logits, code), F.lit(code).alias("code")) for code in range(n_classes))
-    return F.sort_array(F.array(*entries), asc=False)["code"]
+    entries = per_class(f"struct(get({logits}, {{code}}) AS logit, {{code}} AS code)", n_classes)
+    return F.expr(f"sort_array(array({entries}), false).code")
 
 
-def is_in_top(logits: Column, code: Column, n_classes: int, k: int) -> Column:
-    return F.array_position(ranked_classes(logits, n_classes), code) <= k
+def is_in_top(logits: str, code: str, n_classes: int, k: int) -> Column:
+    return F.array_position(ranked_classes(logits, n_classes), F.col(code)) <= k
 
 
-def softmax_weights(logits: Column, n_classes: int) -> Column:
+def softmax_weights(logits: str, n_classes: int) -> Column:
     """An array in proportion to the class probabilities, whose largest element is 1."""
-    return F.array(*(F.exp(gap) for gap in _gaps(logits, n_classes)[1]))
+    return F.expr(f"array({per_class(f'exp({_gap(logits)})', n_classes)})")
 
 
-def class_loss(logits: Column, y_true: Column, n_classes: int) -> Column:
+def class_loss(logits: str, y_true: str, n_classes: int) -> Column:
     """Cross-entropy against a target that spreads `LABEL_SMOOTHING` of its mass over all classes."""
-    largest, gaps = _gaps(logits, n_classes)
-    log_whole = F.log(total(F.exp(gap) for gap in gaps))
-    true_gap = F.get(logits, y_true) - largest
-    return log_whole - true_gap * (1 - LABEL_SMOOTHING) - total(gaps) * (LABEL_SMOOTHING / n_classes)
-
-
-def risk_loss(risk_pred: Column, risk_true: Column) -> Column:
-    error = risk_pred - risk_true
-    return error * error
-
-
-def combined_loss(class_part: Column, risk_part: Column) -> Column:
-    """The cost that training minimises."""
-    return class_part + risk_part * RISK_LOSS_WEIGHT
+    weights, gaps = per_class(f"exp({_gap(logits)})", n_classes, " + "), per_class(_gap(logits), n_classes, " + ")
+    return F.expr(f"""
+        ln({weights})
+        - {1 - LABEL_SMOOTHING}D * {_gap(logits, y_true)}
+        - {LABEL_SMOOTHING}D * ({gaps}) / {n_classes}""")
 
 
-def _gaps(logits: Column, n_classes: int) -> tuple[Column, list[Column]]:
-    """The largest logit, and each logit less the largest, which `exp` takes without overflow."""
-    largest = F.array_max(logits).cast("double")
-    return largest, [F.get(logits, code) - largest for code in range(n_classes)]
+def _gap(logits: str, code: str = "{code}") -> str:
+    """A logit less the largest one, which `exp` takes without overflow."""
+    return f"(get({logits}, {code}) - double(array_max({logits})))"

@@ -65,8 +65,7 @@ STATISTICS = Output(
 
 def is_whole() -> Column:
     """Whether a row's sides are positive and its `pixels` hold three bytes for each pixel; never null."""
-    height, width = F.col("height"), F.col("width")
-    return ((height > 0) & (width > 0) & (F.length("pixels") == height * 3.0 * width)).eqNullSafe(True)
+    return F.expr("(height > 0 AND width > 0 AND length(pixels) = 3D * height * width) <=> true")
 
 
 def images_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray | None, dict[str, Any]]]:

@@ -5,9 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fieldfuse.functions.numeric import quotient
 from fieldfuse.images import pixels
 from fieldfuse.images.table import PIXELS, TENSOR, Output, map_images
 
@@ -62,13 +60,11 @@ def evaluation_views(images: DataFrame, settings: ImageSettings = DEFAULT_IMAGES
 
 def with_center_window(images: DataFrame, settings: ImageSettings) -> DataFrame:
     """Add `resized_height`, `resized_width`, and the offsets `crop_top`, `crop_left` of the central square."""
-    shortest = F.least("height", "width")
-    resized = {
-        f"resized_{side}": quotient(F.col(side).cast("bigint") * settings.short_side, shortest).cast("int")
-        for side in ("height", "width")
-    }
-    offsets = {
-        offset: F.rint((length - settings.size) / 2).cast("int")
-        for offset, length in zip(("crop_top", "crop_left"), resized.values())
-    }
-    return images.withColumns(resized | offsets)
+    height, width = (f"{settings.short_side}L * {side} div least(height, width)" for side in ("height", "width"))
+    return images.selectExpr(
+        "*",
+        f"int({height}) AS resized_height",
+        f"int({width}) AS resized_width",
+        f"int(rint(({height} - {settings.size}) / 2)) AS crop_top",
+        f"int(rint(({width} - {settings.size}) / 2)) AS crop_left",
+    )

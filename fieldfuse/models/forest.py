@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.functions.numeric import array_sum, ratio
 from fieldfuse.models.matrices import matrix_udf, to_column
 from fieldfuse.models.scaler import SCALED
 from fieldfuse.operators.encoding import FEATURES
@@ -120,25 +119,20 @@ def feature_importance(trees: DataFrame, features: Sequence[str] = FEATURES) ->
     """Each feature's mean share of the Gini gain of a tree, as `importance`, with its `rank`; largest first."""
     if trees.isEmpty():
         raise ValueError("there is no fitted forest")
-
-    def impurity(node: Column) -> Column:
-        weight = array_sum(node["weights"])
-        return weight - ratio(F.aggregate(node["weights"], F.lit(0.0), lambda so_far, w: so_far + w * w), weight)
-
-    def add_gain(gains: Column, node: Column) -> Column:
-        gain = impurity(node) - F.get("impurities", node["left_child"]) - F.get("impurities", node["right_child"])
-        return F.transform(gains, lambda so_far, i: F.when(i == node["feature"], so_far + gain).otherwise(so_far))
-
-    splits = F.filter("nodes", lambda node: node["feature"] != LEAF)
-    gains = trees.select(splits.alias("splits"), F.transform("nodes", impurity).alias("impurities")).select(
-        F.aggregate("splits", F.array_repeat(F.lit(0.0), len(features)), add_gain).alias("gains")
+    weight = "aggregate(node.weights, 0D, (so_far, w) -> so_far + w)"
+    squares = "aggregate(node.weights, 0D, (so_far, w) -> so_far + w * w)"
+    impurities = F.expr(f"transform(nodes, node -> {weight} - coalesce(try_divide({squares}, {weight}), 0))")
+    nodes = trees.withColumn("impurity", impurities).select("tree_id", "impurity", F.posexplode("nodes"))
+    splits = nodes.where(f"col.feature != {LEAF}").selectExpr(
+        "tree_id", "col.feature", "impurity[pos] - impurity[col.left_child] - impurity[col.right_child] AS gain"
     )
     # A tree without gain has null shares, which the mean skips.
-    shares = (F.avg(F.try_divide(F.col("gains")[i], array_sum(F.col("gains")))) for i in range(len(features)))
+    shares = splits.groupBy("tree_id").agg(
+        *(F.expr(f"try_divide(sum(if(feature = {i}, gain, 0)), sum(gain)) AS share_{i}") for i in range(len(features)))
+    )
     entries = (
-        F.struct((0.0 - F.coalesce(share, F.lit(0.0))).alias("negated"), F.lit(name).alias("feature"))
-        for share, name in zip(shares, features)
+        F.struct(F.expr(f"-coalesce(avg(share_{i}), 0) AS negated"), F.lit(name).alias("feature"))
+        for i, name in enumerate(features)
     )
-    ranked = gains.agg(F.sort_array(F.array(*entries)).alias("entries")).select(F.posexplode("entries"))
-    importance = (0.0 - F.col("col.negated")).alias("importance")
-    return ranked.select("col.feature", importance, (F.col("pos") + 1).alias("rank"))
+    ranked = shares.agg(F.sort_array(F.array(*entries)).alias("entries")).select(F.posexplode("entries"))
+    return ranked.selectExpr("col.feature", "-col.negated AS importance", "pos + 1 AS rank")

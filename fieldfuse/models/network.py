@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from fieldfuse.functions.scores import predicted_class
 from fieldfuse.models.forest import PROBABILITIES, Forest
@@ -145,5 +144,5 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _with_outputs(rows: DataFrame, outputs: Column) -> DataFrame:
-    y_pred = predicted_class(F.col("_outputs.logits")).alias("y_pred")
+    y_pred = predicted_class("_outputs.logits").alias("y_pred")
     return rows.withColumn("_outputs", outputs).select("*", "_outputs.*", y_pred).drop("_outputs")

@@ -17,7 +17,7 @@ def metrics_by_region_season(scores: DataFrame, samples: DataFrame, vocabulary:
     Values that are not known, and scores without a sample, count under `unknown`.
     """
     n_classes = vocabulary.n_classes
-    in_top3 = is_in_top(F.col("logits"), F.col("y_true"), n_classes, 3).alias("in_top3")
+    in_top3 = is_in_top("logits", "y_true", n_classes, 3).alias("in_top3")
     # Counting before the join leaves a sample at most one row per pair of classes, however often it was scored.
     outcomes = logged_predictions(scores, n_classes, in_top3).groupBy("sample_id", "y_true", "y_pred").agg(
         F.count("*").alias("times"), F.count_if("in_top3").alias("top3_hits")

@@ -3,9 +3,7 @@
 A run keeps the earliest epoch with its best validation F1, or its last epoch if that F1 never exceeds 0.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.numeric import finite_or, is_finite
@@ -23,35 +21,25 @@ F1_DECIMALS = 9
 
 def history_long(histories: DataFrame) -> DataFrame:
     """One row per finite value: `history_id`, `epoch`, `split`, `metric` and `value`."""
-    series = []
-    for name in SERIES:
-        split, metric = name.split("_")
-        series.append(F.struct(F.lit(split).alias("split"), F.lit(metric).alias("metric"), F.col(name).alias("values")))
-    points = histories.select("history_id", F.inline(F.array(*series))).select(
-        "history_id", "split", "metric", F.posexplode("values").alias("index", "value")
-    )
+    series = ", ".join("'{}', '{}', {}".format(*name.split("_"), name) for name in SERIES)
+    curves = histories.selectExpr("history_id", f"stack({len(SERIES)}, {series}) AS (split, metric, series)")
+    points = curves.select("history_id", "split", "metric", F.posexplode("series").alias("index", "value"))
     epoch = (F.col("index") + 1).alias("epoch")
     return points.where(is_finite("value")).select("history_id", epoch, "split", "metric", "value")
 
 
 def summarize_histories(histories: DataFrame) -> DataFrame:
     """Per history: its length, how many values are finite, NaN and null, and its last finite loss and F1."""
-    lists = [F.coalesce(name, F.array()) for name in SERIES]
-
-    def count(condition: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter(F.concat(*lists), condition))
-
-    def last_finite(name: str) -> Column:
-        return F.try_element_at(F.filter(name, is_finite), F.lit(-1)).alias(f"last_{name}")
-
-    return histories.select(
+    lists = [f"coalesce({name}, array())" for name in SERIES]
+    values, finite = f"concat({', '.join(lists)})", "value -> abs(value) < double('inf')"
+    return histories.selectExpr(
         "history_id",
-        F.greatest(*map(F.size, lists)).alias("n_epochs"),
-        count(is_finite).alias("n_finite"),
-        count(F.isnan).alias("n_nan"),
-        count(F.isnull).alias("n_null"),
-        last_finite("train_loss"),
-        last_finite("val_f1"),
+        f"greatest({', '.join(f'size({series})' for series in lists)}) AS n_epochs",
+        f"size(filter({values}, {finite})) AS n_finite",
+        f"size(filter({values}, value -> isnan(value))) AS n_nan",
+        f"size(filter({values}, value -> value IS NULL)) AS n_null",
+        f"try_element_at(filter(train_loss, {finite}), -1) AS last_train_loss",
+        f"try_element_at(filter(val_f1, {finite}), -1) AS last_val_f1",
     )
 
 

@@ -10,13 +10,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.naming import short_name
-from fieldfuse.functions.numeric import array_sum, ratio
+from fieldfuse.functions.scores import per_class
 from fieldfuse.vocabulary import Vocabulary
 
-MEASURES = ("precision", "recall", "f1")
 EMPTY_ROW_GUARD = 1e-8
 QUANTILE_ACCURACY = 2000
 
+_TALLY = """struct(
+    {{code}} AS code,
+    sum(if(y_true = {{code}}, {weight}, 0)) AS support,
+    sum(if(y_pred = {{code}}, {weight}, 0)) AS predicted,
+    sum(if(y_true = {{code}} AND y_pred = {{code}}, {weight}, 0)) AS hits)"""
+
+# The measures of a tally `t`; 0 / 0 counts as 0.
+_MEASURES = {
+    "precision": "coalesce(try_divide(t.hits, t.predicted), 0)",
+    "recall": "coalesce(try_divide(t.hits, t.support), 0)",
+    "f1": "coalesce(try_divide(2 * t.hits, t.support + t.predicted), 0)",
+}
+
 
 def tally_classes(
     predictions: DataFrame, by: Sequence[str], n_classes: int, *extra: Column, weight: str = "1"
@@ -26,30 +38,22 @@ def tally_classes(
     `extra` are further aggregates. `weight` names a count column if the rows are already pre-aggregated.
     This is a single aggregation, so it works on streams too.
     """
-    tallies = ", ".join(
-        f"""named_struct(
-            'code', {code},
-            'support', sum(if(y_true = {code}, {weight}, 0)),
-            'predicted', sum(if(y_pred = {code}, {weight}, 0)),
-            'hits', sum(if(y_true = {code} AND y_pred = {code}, {weight}, 0)))"""
-        for code in range(n_classes)
-    )
-    occurring = F.expr(f"filter(array({tallies}), tally -> tally.support + tally.predicted > 0)")
-    return predictions.groupBy(*by).agg(occurring.alias("classes"), *extra)
+    tallies = per_class(_TALLY.format(weight=weight), n_classes)
+    occurring = F.expr(f"filter(array({tallies}), t -> t.support + t.predicted > 0) AS classes")
+    return predictions.groupBy(*by).agg(occurring, *extra)
 
 
 def summary_metrics(
     predictions: DataFrame, by: Sequence[str], n_classes: int, *extra: Column, weight: str = "1"
 ) -> DataFrame:
     """`n`, `n_labels`, `accuracy` and `macro_f1` per group; the F1 mean covers the classes that occur in it."""
-    classes = F.col("classes")
-    n = array_sum(classes["support"], "bigint")
-    return tally_classes(predictions, by, n_classes, *extra, weight=weight).withColumns({
-        "n": n,
-        "n_labels": F.size(classes),
-        "accuracy": F.try_divide(array_sum(classes["hits"], "bigint"), n),
-        "macro_f1": F.try_divide(array_sum(F.transform(classes, f1_score)), F.size(classes)),
-    }).drop("classes")
+    return tally_classes(predictions, by, n_classes, *extra, weight=weight).selectExpr(
+        "* EXCEPT (classes)",
+        f"{_count('support')} AS n",
+        "size(classes) AS n_labels",
+        f"try_divide({_count('hits')}, {_count('support')}) AS accuracy",
+        f"{_mean('f1')} AS macro_f1",
+    )
 
 
 def label_domain(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -62,10 +66,6 @@ def label_domain(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def f1_score(tally: Column) -> Column:
-    return ratio(tally["hits"] * 2, tally["support"] + tally["predicted"])
-
-
 def class_report(
     predictions: DataFrame,
     by: Sequence[str],
@@ -78,63 +78,42 @@ def class_report(
     These are `macro avg`, `weighted avg` and `accuracy`. With `only_true`, a class that is only
     predicted has no row; the pooled counts are then no longer the accuracy and are named `micro avg`.
     """
-    classes, listed, lines = F.col("classes"), F.col("listed"), F.col("lines")
-    tallied = tally_classes(predictions, by, n_classes).withColumn(
-        "listed", F.filter(classes, lambda tally: tally["support"] > 0) if only_true else classes
-    )
-    counts = (array_sum(listed[count], "bigint").alias(count) for count in ("support", "predicted", "hits"))
-    measured = tallied.withColumns({
-        "lines": F.transform(listed, lambda tally: _report_line(name_of(tally["code"]), tally)),
-        "pooled": F.struct(*counts),
-    })
-    pooled_name = F.when(F.size(listed) < F.size(classes), "micro avg").otherwise("accuracy")
-    summaries = F.array(
-        _average_line("macro avg", lines, lambda line: F.lit(1)),
-        _average_line("weighted avg", lines, lambda line: line["support"]),
-        _report_line(pooled_name, F.col("pooled")),
-    )
-    return measured.select(*by, F.inline(F.when(F.size(lines) > 0, F.concat(lines, summaries))))
-
-
-def _report_line(name: Column, tally: Column) -> Column:
-    return F.struct(
-        name.alias("name"),
-        ratio(tally["hits"], tally["predicted"]).alias("precision"),
-        ratio(tally["hits"], tally["support"]).alias("recall"),
-        f1_score(tally).alias("f1"),
-        tally["support"].alias("support"),
-    )
-
-
-def _average_line(name: str, lines: Column, weight_of: Callable[[Column], Column]) -> Column:
-    whole = array_sum(F.transform(lines, weight_of))
-
-    def average(measure: str) -> Column:
-        weighted = F.aggregate(lines, F.lit(0.0), lambda so_far, line: so_far + line[measure] * weight_of(line))
-        return ratio(weighted, whole).alias(measure)
-
-    support = array_sum(lines["support"], "bigint").alias("support")
-    return F.struct(F.lit(name).alias("name"), *map(average, MEASURES), support)
+    tallied = tally_classes(predictions, by, n_classes)
+    if only_true:
+        tallied = tallied.withColumn("classes", F.expr("filter(classes, t -> t.support > 0)"))
+    measures = ", ".join(f"{formula} AS {name}" for name, formula in _MEASURES.items())
+    pooled = ", ".join(f"{_count(name)} AS {name}" for name in ("support", "predicted", "hits"))
+
+    def average(title: str, weight: str) -> str:
+        means = ", ".join(f"{_mean(name, weight)} AS {name}" for name in _MEASURES)
+        return f"struct(-1 AS code, '{title}' AS title, {means}, {_count('support')} AS support)"
+
+    lines = F.expr(f"""inline(if(size(classes) = 0, NULL, concat(
+        transform(classes, t -> struct(t.code AS code, string(NULL) AS title, {measures}, t.support AS support)),
+        array({average("macro avg", "1")}, {average("weighted avg", "t.support")}),
+        transform(array(struct({pooled})), t -> struct(
+            -1 AS code, if(t.predicted < t.support, 'micro avg', 'accuracy') AS title, {measures}, t.support AS support
+        ))
+    )))""")
+    name = F.coalesce("title", name_of(F.col("code"))).alias("name")
+    return tallied.select(*by, lines).select(*by, name, *_MEASURES, "support")
 
 
 def class_results(predictions: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`support`, `n_correct`, `recall`, `f1` and mean `loss` per `label`, and overall under the label `all`."""
-    losses = F.array(*(F.avg(F.when(F.col("y_true") == code, F.col("loss"))) for code in range(vocabulary.n_classes)))
-    tallied = tally_classes(predictions, [], vocabulary.n_classes, losses.alias("losses"), F.avg("loss").alias("loss"))
-
-    def line(label: Column, support: Column, hits: Column, f1: Column, loss: Column) -> Column:
-        values = {"label": label, "support": support, "n_correct": hits, "recall": ratio(hits, support), "f1": f1}
-        return F.struct(*(value.alias(name) for name, value in values.items()), loss.alias("loss"))
-
-    def class_line(tally: Column) -> Column:
-        label, loss = vocabulary.decode("class", tally["code"]), F.get("losses", tally["code"])
-        return line(label, tally["support"], tally["hits"], f1_score(tally), loss)
-
-    classes = F.col("classes")
-    macro_f1 = F.try_divide(array_sum(F.transform(classes, f1_score)), F.size(classes))
-    support, hits = array_sum(classes["support"], "bigint"), array_sum(classes["hits"], "bigint")
-    overall = line(F.lit("all"), support, hits, macro_f1, F.col("loss"))
-    return tallied.select(F.inline(F.concat(F.transform(classes, class_line), F.array(overall))))
+    losses = F.expr(f"array({per_class('avg(if(y_true = {code}, loss, NULL))', vocabulary.n_classes)}) AS losses")
+    tallied = tally_classes(predictions, [], vocabulary.n_classes, losses, F.avg("loss").alias("loss"))
+    lines = tallied.selectExpr(f"""inline(concat(
+        transform(classes, t -> struct(
+            t.code AS code, t.support AS support, t.hits AS n_correct, {_MEASURES["f1"]} AS f1, losses[t.code] AS loss
+        )),
+        array(struct(
+            -1 AS code, {_count("support")} AS support, {_count("hits")} AS n_correct, {_mean("f1")} AS f1, loss
+        ))
+    ))""")
+    label = F.coalesce(vocabulary.decode("class", "code"), F.lit("all")).alias("label")
+    recall = F.expr("coalesce(try_divide(n_correct, support), 0) AS recall")
+    return lines.select(label, "support", "n_correct", recall, "f1", "loss")
 
 
 def confusion_matrix(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -170,3 +149,15 @@ def loss_quantiles(losses: DataFrame, by: Sequence[str], percents: Sequence[int]
     sketch = F.percentile_approx("loss", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     groups = losses.groupBy(*by).agg(F.count("*").alias("n"), sketch.alias("quantiles"))
     return groups.select(*by, "n", *(F.col("quantiles")[i].alias(f"p{p}") for i, p in enumerate(percents)))
+
+
+def _count(name: str) -> str:
+    """SQL for the sum of one count over the tallies in `classes`."""
+    return f"aggregate(classes, 0L, (so_far, t) -> so_far + t.{name})"
+
+
+def _mean(measure: str, weight: str = "1") -> str:
+    """SQL for the weighted mean of a measure over the tallies in `classes`."""
+    return f"""try_divide(
+        aggregate(classes, 0D, (so_far, t) -> so_far + {weight} * {_MEASURES[measure]}),
+        aggregate(classes, 0D, (so_far, t) -> so_far + {weight}))"""

@@ -16,11 +16,10 @@ def list_photos(photos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Only the path decides. Whether the content decodes is judged later.
     """
     path = F.col("path")
-    folder = F.substring_index(path, "/", 1)
     one_level_deep = path.contains("/") & (F.substring_index(path, "/", 2) == path)
-    is_photo = any_of(path.endswith(ending) for ending in PHOTO_ENDINGS)
-    listed = photos.where(is_photo & one_level_deep & vocabulary.knows("class", folder))
-    return listed.withColumns({"label": folder, "class_idx": vocabulary.encode("class", folder)})
+    candidates = photos.where(any_of(path.endswith(ending) for ending in PHOTO_ENDINGS) & one_level_deep)
+    listed = candidates.withColumn("label", F.substring_index(path, "/", 1)).where(vocabulary.knows("class", "label"))
+    return listed.withColumn("class_idx", vocabulary.encode("class", "label"))
 
 
 def count_photos(listed: DataFrame, vocabulary: Vocabulary) -> DataFrame:

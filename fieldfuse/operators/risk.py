@@ -14,7 +14,7 @@ RISK_THRESHOLD = 0.45
 SEASONS = ("Spring", "Summer", "Autumn", "Winter")
 
 
-def disease_label(probability: Column | str = RISK, threshold: float = RISK_THRESHOLD) -> Column:
+def disease_label(probability: str = RISK, threshold: float = RISK_THRESHOLD) -> Column:
     """1 at or above the threshold, 0 below it, and null if the probability is not finite."""
     return (finite_or(probability) >= threshold).cast("int")
 

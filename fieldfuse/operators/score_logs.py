@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.numeric import is_finite
-from fieldfuse.functions.scores import are_valid_logits, class_loss, combined_loss, predicted_class, risk_loss
+from fieldfuse.functions.scores import RISK_LOSS_WEIGHT, are_valid_logits, class_loss, predicted_class
 
 DEFAULT_CLASSES = 8
 SCORE_KEY = ["run_id", "epoch", "sample_id"]
@@ -16,29 +16,35 @@ SCORE_KEY = ["run_id", "epoch", "sample_id"]
 
 def logged_logits(scores: DataFrame, n_classes: int = DEFAULT_CLASSES) -> DataFrame:
     """The key and `logits` of each score whose logits are valid, whatever its true class."""
-    return scores.where(are_valid_logits(F.col("logits"), n_classes)).select(*SCORE_KEY, "logits").distinct()
+    return scores.where(are_valid_logits("logits", n_classes)).select(*SCORE_KEY, "logits").distinct()
 
 
 def logged_predictions(scores: DataFrame, n_classes: int = DEFAULT_CLASSES, *extra: Column) -> DataFrame:
     """The key, `split`, `y_true`, `y_pred` and `extra` columns of each valid score. Works on streams too."""
-    y_pred = predicted_class(F.col("logits")).alias("y_pred")
+    y_pred = predicted_class("logits").alias("y_pred")
     return _valid(scores, n_classes).select(*SCORE_KEY, "split", "y_true", y_pred, *extra).distinct()
 
 
 def logged_losses(scores: DataFrame, n_classes: int = DEFAULT_CLASSES) -> DataFrame:
     """The key, `split`, `class_loss`, `risk_loss` and `loss` of each valid score whose risks are finite."""
     measurable = _valid(scores, n_classes).where(is_finite("risk_true") & is_finite("risk_pred"))
-    return with_losses(measurable, n_classes).select(*SCORE_KEY, "split", "class_loss", "risk_loss", "loss").distinct()
+    parts = with_losses(measurable, n_classes).select(*SCORE_KEY, "split", "class_loss", "risk_loss")
+    return parts.distinct().withColumn("loss", _combined_loss())
 
 
 def with_losses(scores: DataFrame, n_classes: int) -> DataFrame:
     """Add `class_loss`, `risk_loss` and `loss` to rows with `logits`, `y_true`, `risk_pred` and `risk_true`."""
     parts = scores.withColumns({
-        "class_loss": class_loss(F.col("logits"), F.col("y_true"), n_classes),
-        "risk_loss": risk_loss(F.col("risk_pred"), F.col("risk_true")),
+        "class_loss": class_loss("logits", "y_true", n_classes),
+        "risk_loss": F.expr("(risk_pred - risk_true) * (risk_pred - risk_true)"),
     })
-    return parts.withColumn("loss", combined_loss(F.col("class_loss"), F.col("risk_loss")))
+    return parts.withColumn("loss", _combined_loss())
+
+
+def _combined_loss() -> Column:
+    """The cost that training minimises."""
+    return F.expr(f"class_loss + {RISK_LOSS_WEIGHT}D * risk_loss")
 
 
 def _valid(scores: DataFrame, n_classes: int) -> DataFrame:
-    return scores.where(F.col("y_true").between(0, n_classes - 1) & are_valid_logits(F.col("logits"), n_classes))
+    return scores.where(F.col("y_true").between(0, n_classes - 1) & are_valid_logits("logits", n_classes))

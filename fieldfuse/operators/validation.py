@@ -71,7 +71,7 @@ def _image_states(images: DataFrame) -> DataFrame:
 def _problem(field: str, **checks: Column) -> Column:
     """An array with the first of the named checks that holds, or an empty one."""
     entries = (
-        F.when(holds, F.array(F.struct(F.lit(field).alias("field"), F.lit(problem).alias("problem"))))
+        F.when(holds, F.expr(f"array(struct('{field}' AS field, '{problem}' AS problem))"))
         for problem, holds in checks.items()
     )
     return F.coalesce(*entries, F.array())

@@ -149,7 +149,7 @@ JOIN names guesses ON guesses.code = y_pred"""
 def class_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged score as class probabilities, with its predicted class and that class's probability."""
     scores = with_softmax(logged_logits(Inputs(spark, data_dir).scores()), DEFAULT_CLASSES, "probabilities")
-    y_pred, confidence = predicted_class(F.col("logits")), F.array_max("probabilities")
+    y_pred, confidence = predicted_class("logits"), F.array_max("probabilities")
     return scores.select(*SCORE_KEY, y_pred.alias("y_pred"), confidence.alias("confidence"), "probabilities")
 
 

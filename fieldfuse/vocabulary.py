@@ -2,14 +2,13 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.functions import naming
-from fieldfuse.functions.numeric import as_column
 from fieldfuse.runtime import fetch_small
 
 OnUnknown = Literal["null", "first", "error"]
@@ -29,6 +28,7 @@ class Vocabulary:
     """
 
     terms: Mapping[str, Sequence[str]]
+    _arrays: dict[str, Column] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def from_table(cls, vocab_terms: DataFrame) -> "Vocabulary":
@@ -49,37 +49,36 @@ class Vocabulary:
 
     def array(self, kind: str) -> Column:
         """The terms of `kind` in code order."""
-        return F.lit(list(self.terms[kind]))
-
-    def knows(self, kind: str, value: Column | str) -> Column:
-        """Whether `value` is a term of `kind`; false for null."""
-        value = as_column(value)
-        return value.isNotNull() & value.isin(*self.terms[kind])
-
-    def rejects(self, kind: str, value: Column | str) -> Column:
-        """Whether `value` is given but is not a term of `kind`."""
-        value = as_column(value)
-        return value.isNotNull() & ~value.isin(*self.terms[kind])
-
-    def or_unknown(self, kind: str, value: Column | str) -> Column:
-        """`value` if it is a term of `kind`, else the text `unknown`; for grouping in reports."""
-        return F.when(self.knows(kind, value), as_column(value)).otherwise("unknown")
-
-    def encode(self, kind: str, value: Column | str, on_unknown: OnUnknown = "null") -> Column:
-        """The code of `value`. A null or unknown value gives null, the first code or an error."""
-        value = as_column(value)
-        code = (F.nullif(F.array_position(self.array(kind), value), F.lit(0)) - 1).cast("int")
+        if kind not in self._arrays:
+            self._arrays[kind] = F.lit(list(self.terms[kind]))
+        return self._arrays[kind]
+
+    def knows(self, kind: str, column: str) -> Column:
+        """Whether the value is a term of `kind`; false for null."""
+        return F.array_contains(self.array(kind), F.col(column)).eqNullSafe(True)
+
+    def rejects(self, kind: str, column: str) -> Column:
+        """Whether the value is given but is not a term of `kind`."""
+        return F.array_contains(self.array(kind), F.col(column)).eqNullSafe(False)
+
+    def or_unknown(self, kind: str, column: str) -> Column:
+        """The value if it is a term of `kind`, else the text `unknown`; for grouping in reports."""
+        return F.when(self.knows(kind, column), F.col(column)).otherwise("unknown")
+
+    def encode(self, kind: str, column: str, on_unknown: OnUnknown = "null") -> Column:
+        """The value's code. A null or unknown value gives null, the first code or an error."""
+        code = (F.nullifzero(F.array_position(self.array(kind), F.col(column))) - 1).cast("int")
         if on_unknown == "null":
             return code
         if on_unknown == "first":
             return F.coalesce(code, F.lit(0))
         if on_unknown == "error":
-            return F.coalesce(code, F.raise_error(F.format_string(f"unknown {kind}: %s", value)))
+            return F.coalesce(code, F.raise_error(F.format_string(f"unknown {kind}: %s", column)))
         raise ValueError(f"on_unknown must be null, first or error, not {on_unknown!r}")
 
     def decode(self, kind: str, code: Column | str) -> Column:
         """The term that has `code`, or null if none has."""
-        return F.get(self.array(kind), as_column(code))
+        return F.get(self.array(kind), code)
 
     def display_name(self, class_code: Column) -> Column:
         """A class's name for reports, crop included."""
