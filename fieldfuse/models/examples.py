@@ -57,21 +57,33 @@ def tensor_examples(
 
 def pixel_examples(split: DataFrame, images: DataFrame, climate: ClimateModel) -> DataFrame:
     """Each sample's targets and forest probabilities beside its stored image."""
-    scored = climate.score(with_targets(split)).select(*EXAMPLE_COLUMNS, "image_path")
-    return attach_images(scored, images).drop("image_path").withColumn("epoch", F.lit(EVALUATION))
+    return attach_images(_with_forest(split, climate), images).drop("image_path")
 
 
-def feature_examples(examples: DataFrame, backbones: dict[str, Backbone], settings: TrainingSettings) -> DataFrame:
-    """Replace the images of `pixel_examples` with one feature column per entry of `backbones`.
+def feature_examples(
+    split: DataFrame,
+    images: DataFrame,
+    climate: ClimateModel,
+    backbones: dict[str, Backbone],
+    settings: TrainingSettings,
+) -> DataFrame:
+    """Each sample's targets and forest probabilities beside one feature column per entry of `backbones`.
 
     Every sample gets its evaluation view. With `augment`, training samples get one more view per epoch. All views
     are embedded in one pass, so pixels are read once and the epochs read only features.
     """
-    output = features_output(examples.sparkSession, **backbones)
+    output = features_output(split.sparkSession, **backbones)
     if settings.augment:
+        # Which views an image needs depends on its sample's split, so here the join has to come first.
         last = F.when(F.col("split") == "train", settings.epochs).otherwise(EVALUATION)
-        per_epoch = examples.withColumn("epoch", F.explode(F.sequence(F.lit(EVALUATION), last)))
-        embedded = views_by_epoch(per_epoch, "sample_id", settings.seed, output=output)
+        epoch = F.explode(F.sequence(F.lit(EVALUATION), last))
+        per_epoch = pixel_examples(split, images, climate).withColumn("epoch", epoch)
+        examples = views_by_epoch(per_epoch, "sample_id", settings.seed, output=output)
     else:
-        embedded = evaluation_views(examples, output=output)
-    return embedded.select(*EXAMPLE_COLUMNS, *backbones, "epoch")
+        embedded = evaluation_views(spread(images.where(is_whole()), "image_path"), output=output)
+        examples = join_lookup(_with_forest(split, climate), embedded, "image_path", "sample_id")
+    return examples.select(*EXAMPLE_COLUMNS, *backbones, "epoch")
+
+
+def _with_forest(split: DataFrame, climate: ClimateModel) -> DataFrame:
+    return climate.score(with_targets(split)).select(*EXAMPLE_COLUMNS, "image_path", F.lit(EVALUATION).alias("epoch"))

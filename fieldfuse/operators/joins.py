@@ -1,11 +1,14 @@
-"""A join between two large tables that stays balanced when a few keys hold most rows."""
+"""Joins that check a size before they broadcast, keep pixels out of shuffles, and split hot keys."""
 
 import math
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fieldfuse.runtime import estimated_bytes, task_count
+from fieldfuse.runtime import MIB, checkpointed, estimated_bytes, measured_bytes, spread, task_count
+
+MAX_BROADCAST_BYTES = 16 * MIB
+NEARLY_ALL = 0.8
 
 ROWS_PER_SALT = 20_000
 SALTS_PER_TASK = 4
@@ -13,6 +16,37 @@ MAX_HOT_KEYS = 200
 LEAST_ROW_BYTES = 24
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if it is small; a larger one is left to a shuffle join."""
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+
+
+def sized(keys: DataFrame) -> DataFrame:
+    """Compute and measure a narrow join side, and mark it for broadcast if it turns out small.
+
+    Use it to pick rows from a table of photos or images. Left to guess the size, Spark would begin to shuffle
+    that whole table before it learned that the keys are few.
+    """
+    keys = checkpointed(keys)
+    return F.broadcast(keys) if measured_bytes(keys) <= MAX_BROADCAST_BYTES else keys
+
+
+def worth_embedding(images: DataFrame, rows: DataFrame) -> DataFrame:
+    """The images that `rows` name in `image_path`, and perhaps some more.
+
+    If the names are too many to broadcast and cover nearly all images, embedding the rest as well is cheaper than
+    shuffling every image to find them.
+    """
+    paths = checkpointed(rows.select("image_path").distinct())
+    if measured_bytes(paths) <= MAX_BROADCAST_BYTES:
+        named = images.join(F.broadcast(paths), "image_path", "left_semi")
+    elif paths.count() < NEARLY_ALL * images.count():
+        named = images.join(paths, "image_path", "left_semi")
+    else:
+        named = images
+    return spread(named, "image_path", source=images)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str, row_key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfuse.runtime import broadcast_if_small
+from fieldfuse.operators.joins import broadcast_if_small
 
 PROFILE_KEY = ["region", "season"]
 PRIOR_KEY = ["label", "region", "season"]

@@ -1,6 +1,5 @@
 """How jobs use the cluster: shared storage, code shipping, size checks and concurrent actions."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -12,7 +11,7 @@ from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,7 +22,6 @@ from fieldfuse.sources import files
 T = TypeVar("T")
 
 MIB = 1024 * 1024
-MAX_BROADCAST_BYTES = 16 * MIB
 MAX_FETCH_BYTES = 512 * MIB
 SPREAD_BYTES_PER_CORE = 128 * MIB
 MAX_CONCURRENT_ACTIONS = 8
@@ -59,15 +57,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def share_archive(spark: SparkSession, name: str, members: Mapping[str, bytes]) -> str:
-    """Write a zip archive into the shared folder and return its path."""
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for member, data in members.items():
-            archive.writestr(member, data)
-    path = f"{fresh_folder(spark, 'code')}/{name}"
-    files.write_bytes(spark, path, content.getvalue())
-    return path
+def pack_code(ending: str, members: Mapping[str, bytes]) -> str:
+    """Zip code into the application's own files, from where Spark serves it to every executor that ever joins."""
+    path = Path(SparkFiles.getRootDirectory(), "packed", f"fieldfuse-{uuid.uuid4().hex}.{ending}")
+    path.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for member, content in members.items():
+            archive.writestr(member, content)
+    return str(path)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -80,7 +77,7 @@ def ship_package(spark: SparkSession) -> None:
             module.relative_to(package.parent).as_posix(): module.read_bytes()
             for module in package.rglob("*.py")
         }
-        spark.sparkContext.addPyFile(share_archive(spark, f"fieldfuse-{uuid.uuid4().hex}.zip", modules))
+        spark.sparkContext.addPyFile(pack_code("zip", modules))
         _shipped_to.add(spark.sparkContext)
 
 
@@ -99,21 +96,6 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is small; a larger one is left to a shuffle join."""
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
-
-
-def sized(keys: DataFrame) -> DataFrame:
-    """Compute and measure a narrow join side, and mark it for broadcast if it turns out small.
-
-    Use it to pick rows from a table of photos or images. Left to guess the size, Spark would begin to shuffle
-    that whole table before it learned that the keys are few.
-    """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if measured_bytes(keys) <= MAX_BROADCAST_BYTES else keys
-
-
 def spread(rows: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
     """Deal `rows` to all cores ahead of costly per-row work, if their input is too small to fill them.
 

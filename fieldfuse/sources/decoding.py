@@ -7,7 +7,6 @@ first use by Janino, which is part of every Spark installation; there is no buil
 
 import functools
 import threading
-import uuid
 import weakref
 from importlib import resources
 
@@ -15,7 +14,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.runtime import share_archive
+from fieldfuse.runtime import pack_code
 
 FUNCTION_NAME = "fieldfuse_decode_photo"
 IMAGE_TYPE = "struct<height: int, width: int, pixels: binary>"
@@ -49,6 +48,5 @@ def _decoder(context: SparkContext):
     compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook(resources.files(__package__).joinpath("DecodePhoto.java").read_text())
     classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    spark = SparkSession.builder.getOrCreate()
-    context._jsc.addJar(share_archive(spark, f"fieldfuse-{uuid.uuid4().hex}.jar", classes))
+    context._jsc.addJar(pack_code("jar", classes))
     return compiler.getClassLoader().loadClass("fieldfuse.DecodePhoto").newInstance()

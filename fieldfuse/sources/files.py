@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,32 +52,21 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(int(match[1]) for match in matches if match)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write settings or other small records as one UTF-8 JSON file, which appears only once it is whole."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    write_bytes(spark, draft, json.dumps(document, ensure_ascii=False, indent=2).encode())
     system, location = _locate(spark, path)
-    options = spark._jvm.org.apache.hadoop.fs.Options.Rename
-    overwrite = spark.sparkContext._gateway.new_array(options, 1)
-    overwrite[0] = options.OVERWRITE
-    spark._jvm.org.apache.hadoop.fs.FileUtil.rename(system, _locate(spark, draft)[1], location, overwrite)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(json.dumps(document, ensure_ascii=False, indent=2).encode())
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, draft, location, overwrite)
 
 
 def read_document(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"{path} is missing")
-    stream = system.open(location)
-    try:
+    with closing(system.open(location)) as stream:
         return json.loads(bytes(stream.readNBytes(MAX_DOCUMENT_BYTES)))
-    finally:
-        stream.close()

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fieldfuse.runtime import local_table, sized
+from fieldfuse.operators.joins import sized
+from fieldfuse.runtime import local_table
 from fieldfuse.sources import files
 from fieldfuse.sources.tables import write_options
 
@@ -36,7 +38,7 @@ class ResumableStore:
     def append(self, rows: DataFrame) -> None:
         """Store `rows`, which hold each key once, as the next run."""
         run = max(self.runs(), default=0) + 1
-        stored = rows.select(local_table(self.spark, [], self.schema).columns)
+        stored = rows.select(StructType.fromDDL(self.schema).names)
         stored.write.options(**COMMIT_PER_TASK, **write_options(stored)).parquet(f"{self.folder}/{RUN}={run}")
 
     def all_versions(self) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from fieldfuse.runtime import MIB, local_table, task_count
 from fieldfuse.sources import files
@@ -13,6 +14,7 @@ from fieldfuse.sources.archive import FILE_SCHEMA, relative_to, with_file_size
 from fieldfuse.sources.tables import SCHEMAS, write_table
 
 BATCH = "batch"
+SNAPSHOT_BATCHES = 30
 
 # By default Spark ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -77,8 +79,9 @@ def for_each_change(
 class BatchTable:
     """A Parquet table with one partition per micro-batch.
 
-    A batch that is replayed after a stop replaces its own partition, so no row is lost or doubled. With a
-    `key`, writes are upserts: a key's row is the one from the latest batch that has it.
+    A batch that is replayed after a stop replaces its own partition, so no row is lost or doubled. With a `key`,
+    writes are upserts: a key's row is the one from the latest batch that has it. Every `SNAPSHOT_BATCHES`th
+    partition then holds the whole table, so a read never goes back further than that.
     """
 
     spark: SparkSession
@@ -87,20 +90,34 @@ class BatchTable:
     key: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store one batch and return it as read back."""
-        return write_table(rows.select(self._empty().columns), f"{self.folder}/{BATCH}={batch_id}")
-
-    def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.folder):
-            return self._empty()
-        rows = self.spark.read.schema(f"{self.schema}, {BATCH} bigint").parquet(self.folder)
-        if self.key:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop(BATCH, "_age")
-
-    def _empty(self) -> DataFrame:
-        return local_table(self.spark, [], self.schema)
+        """Store one batch and return its partition as read back."""
+        rows = rows.select(StructType.fromDDL(self.schema).names)
+        if self.key and batch_id and batch_id % SNAPSHOT_BATCHES == 0:
+            rows = self._newest(self._versions(batch_id - 1).unionByName(rows.withColumn(BATCH, F.lit(batch_id))))
+        return write_table(rows, self._partition(batch_id))
+
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The table as of a batch; by default, the last that was written to its end."""
+        if batch_id is None:
+            started = reversed(files.numbered_children(self.spark, self.folder, f"{BATCH}="))
+            batch_id = next((n for n in started if files.is_finished(self.spark, self._partition(n))), -1)
+        if batch_id < 0:
+            return local_table(self.spark, [], self.schema)
+        versions = self._versions(batch_id)
+        return self._newest(versions) if self.key and batch_id % SNAPSHOT_BATCHES else versions.drop(BATCH)
+
+    def _versions(self, batch_id: int) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {BATCH} bigint").option("basePath", self.folder)
+        if not self.key:
+            return reader.parquet(self.folder).where(F.col(BATCH) <= batch_id)
+        return reader.parquet(*map(self._partition, range(batch_id - batch_id % SNAPSHOT_BATCHES, batch_id + 1)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(BATCH)))
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).drop(BATCH, "_age")
+
+    def _partition(self, batch_id: int) -> str:
+        return f"{self.folder}/{BATCH}={batch_id}"
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

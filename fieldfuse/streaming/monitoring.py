@@ -51,7 +51,7 @@ def track_best_epochs(
 
     def revise(changed: DataFrame, batch_id: int) -> None:
         touched = epochs.write(changed, batch_id).select("run_id")
-        registry.write(best_epochs(epochs.read().join(touched, "run_id", "left_semi")), batch_id)
+        registry.write(best_epochs(epochs.read(batch_id).join(touched, "run_id", "left_semi")), batch_id)
 
     return for_each_change(validation_scores(scores, n_classes), revise, folder, interval)
 

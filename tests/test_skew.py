@@ -1,13 +1,12 @@
-"""Ranks and joins stay exact and balanced when one group holds most rows."""
+"""Ranks and joins stay exact and balanced when tables are large and one group holds most rows."""
 
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldfuse.operators import ranking
-from fieldfuse.operators.joins import join_lookup
-from tests.helpers import assert_same_rows, by
+from fieldfuse.operators import joins, ranking
+from tests.helpers import assert_same_rows, by, plan_of
 
 
 @pytest.fixture
@@ -75,6 +74,27 @@ def test_ties_share_a_rank(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_salted_join_equals_a_plain_join_and_splits_hot_keys(skewed, fixed_partitions, how):
     lookup = skewed.select("grp").distinct().where("grp != 'g3'").withColumn("size", F.length("grp"))
-    plain, salted = skewed.join(lookup, "grp", how), join_lookup(skewed, lookup, "grp", "id", how, rows_per_salt=50)
+    plain = skewed.join(lookup, "grp", how)
+    salted = joins.join_lookup(skewed, lookup, "grp", "id", how, rows_per_salt=50)
     assert_same_rows(salted.collect(), plain.collect())
     assert largest_task_share(salted) < 0.3 < 0.5 <= largest_task_share(plain)
+
+
+def test_only_small_join_sides_are_broadcast(spark, monkeypatch):
+    huge = spark.range(10**12)
+    assert "BroadcastHashJoin" not in plan_of(huge.join(joins.broadcast_if_small(huge), "id"))
+
+    few_of_many = spark.range(10**7).where("id % 1000000 = 0")
+    assert "BroadcastHashJoin" in plan_of(huge.join(joins.sized(few_of_many), "id"))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert "BroadcastHashJoin" not in plan_of(huge.join(joins.sized(few_of_many), "id"))
+
+
+def test_images_are_not_shuffled_to_spare_only_a_few(spark, monkeypatch):
+    def kept(n_named):
+        images, rows = (spark.range(n).toDF("image_path") for n in (100, n_named))
+        return joins.worth_embedding(images, rows.union(rows)).count()
+
+    assert kept(95) == 95
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    assert (kept(50), kept(95)) == (50, 100)

@@ -93,7 +93,7 @@ def test_a_missing_class_folder_is_a_warning(spark, tmp_path, caplog):
 def test_a_scan_keeps_pixels_and_quarantines_the_rest(spark, odd_dir, vocabulary, folder):
     photos, sound = read_photos(spark, f"{odd_dir}/photo_files.parquet"), f"{vocabulary.classes[1]}/upper.PNG"
     stored = by("path", scan_photos(photos, folder))
-    quarantined = by("path", spark.read.parquet(f"{folder}/status=quarantined"))
+    quarantined = by("path", spark.read.parquet(f"{folder}/photos/status=quarantined"))
     assert sorted([*stored, *quarantined]) == sorted(by("path", photos))
     assert {"empty.jpg", "cut.png", "text.jpg"} <= {Path(path).name for path in quarantined}
     assert np.array_equal(pixels_of(stored[sound]), noise_image(9, 14))

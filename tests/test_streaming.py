@@ -10,7 +10,7 @@ import pytest
 from fieldfuse.plans import stores
 from fieldfuse.queries import scoring, streams
 from fieldfuse.queries.inputs import Inputs
-from fieldfuse.streaming import ingest, monitoring, serving
+from fieldfuse.streaming import ingest, io, monitoring, serving
 from fieldfuse.streaming.io import STATE_SETTINGS, read_photo_stream, read_stream
 from tests.helpers import assert_same_rows, by, noise_image, pixels_of, png, run_sql, write_files
 
@@ -36,6 +36,19 @@ def forget_commit(folder, batch_id):
         Path(folder, "progress/commits", name).unlink()
 
 
+def test_upserts_survive_snapshots_and_an_unfinished_batch_is_not_seen(spark, folder, monkeypatch):
+    monkeypatch.setattr(io, "SNAPSHOT_BATCHES", 2)
+    table, expected = io.BatchTable(spark, folder, "name string, value int", key=["name"]), {}
+    assert table.read().collect() == []
+    for batch_id, changes in enumerate([{"a": 0, "b": 0}, {"b": 1}, {"c": 2, "b": 2}, {}, {"a": 4}, {"c": 5}]):
+        table.write(spark.createDataFrame(changes.items(), table.schema), batch_id)
+        expected |= changes
+        assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
+    assert {Path(path).parent.name for path in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    Path(folder, "batch=5/_SUCCESS").unlink()
+    assert dict(table.read().collect()) == {"a": 4, "b": 2, "c": 2}
+
+
 def test_epoch_metrics(spark, odd_dir, deliver, folder):
     deliver("epoch_scores", lambda scores: monitoring.track_epoch_metrics(scores, folder))
     expected = run_sql(odd_dir, streams.EPOCH_METRICS_STREAM_SQL)[1]
