@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fieldfuse.runtime import MIB, local_table, task_count
+from fieldfuse.runtime import MIB, local_table, set_defaults, task_count
 from fieldfuse.sources import files
 from fieldfuse.sources.archive import FILE_SCHEMA, relative_to, with_file_size
 from fieldfuse.sources.tables import SCHEMAS, write_table
@@ -63,16 +63,13 @@ def for_each_change(
     changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Pass each batch's new and changed rows to `handle`, which must be safe to repeat for a batch."""
-    conf = changes.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
     # A stream copies the session's settings as it starts, so they need not outlast this call.
-    for name in unset:
-        conf.set(name, STATE_SETTINGS[name])
+    applied = set_defaults(changes.sparkSession, STATE_SETTINGS)
     try:
         return start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
     finally:
-        for name in unset:
-            conf.unset(name)
+        for name in applied:
+            changes.sparkSession.conf.unset(name)
 
 
 @dataclass(frozen=True)
