@@ -1,22 +1,24 @@
 """The command line: `python -m fieldfuse <job> --help`."""
 
 import argparse
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from fieldfuse.functions.draws import DEFAULT_SEED
+from fieldfuse.inputs import Inputs
 from fieldfuse.models.backbone import DEFAULT_BACKBONE
 from fieldfuse.models.descent import DEFAULT_TRAINING, TrainingSettings
 from fieldfuse.models.disease import DiseaseModel
 from fieldfuse.models.growing import DEFAULT_FOREST, ForestSettings
 from fieldfuse.operators.risk import label_balance
 from fieldfuse.operators.slots import DEFAULT_REPLICATES
-from fieldfuse.plans import dataset, evaluation, prediction, reports, training
-from fieldfuse.queries.inputs import Inputs
+from fieldfuse.plans import dataset, evaluation, forest, prediction, reports, stores, training
 from fieldfuse.session import get_session
 from fieldfuse.sources.archive import read_photos
+from fieldfuse.sources.tables import write_table
 from fieldfuse.streaming import ingest, monitoring, serving
 from fieldfuse.streaming.io import read_photo_stream, read_stream
 
@@ -52,13 +54,19 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         tables.backbone(args.backbone),
         args.output,
         TrainingSettings(epochs=args.epochs, tune_backbone=args.tune_backbone, seed=args.seed),
-        ForestSettings(n_trees=args.trees, max_depth=args.depth, seed=args.seed),
+        _forest_settings(args),
         reuse_forest=args.reuse_forest,
         resume=args.resume,
     )
     spark.read.parquet(f"{args.output}/reports/test_metrics").show(truncate=False)
 
 
+def train_forest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit, validate and save the climate-only forest."""
+    samples, _ = dataset.read_dataset(spark, args.dataset)
+    forest.train_forest(samples, Inputs(spark, args.tables).vocabulary, args.output, _forest_settings(args))
+
+
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test a saved model on held-out samples."""
     samples, images = dataset.read_dataset(spark, args.dataset)
@@ -77,6 +85,25 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     reports.write_reports(spark, args.logs, args.model, args.dataset, vocabulary, args.output).show()
 
 
+def store_photos(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the archive's new photos to a table of 224 x 224 images."""
+    vocabulary = Inputs(spark, args.tables).vocabulary
+    stores.update_photo_store(read_photos(spark, args.photos, vocabulary.classes), vocabulary, args.output)
+
+
+def embed_images(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a dataset's new images to a table of backbone features."""
+    _, images = dataset.read_dataset(spark, args.dataset)
+    stores.update_feature_store(images, Inputs(spark, args.tables).backbone(args.backbone), args.output)
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of the standard tables, and write its result under its name."""
+    module, _, name = args.name.partition(".")
+    run_query = getattr(importlib.import_module(f"fieldfuse.queries.{module}"), name)
+    write_table(run_query(spark, args.tables), f"{args.output}/{name}").show()
+
+
 def serve(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer requests as they arrive, each once."""
     requests, model = read_stream(spark, args.requests, "diagnosis_requests"), DiseaseModel.load(spark, args.model)
@@ -134,16 +161,18 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(train, "dataset", "tables")
     command.add_argument("--backbone", default=DEFAULT_BACKBONE)
     command.add_argument("--epochs", type=int, default=DEFAULT_TRAINING.epochs)
-    command.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
-    command.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)
-    command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    _add_forest_options(command)
     command.add_argument("--tune-backbone", action="store_true", help="train the backbone too")
     command.add_argument("--reuse-forest", action="store_true", help="load the forest saved in the output folder")
     command.add_argument("--resume", action="store_true", help="go on from the last finished epoch")
 
+    _add_forest_options(add(train_forest, "dataset", "tables"))
     add(evaluate, "dataset", "model")
     add(predict, "requests", "photos", "model")
     add(report, "logs", "model", "dataset", "tables")
+    add(store_photos, "photos", "tables")
+    add(embed_images, "dataset", "tables").add_argument("--backbone", default=DEFAULT_BACKBONE)
+    add(query, "tables").add_argument("name", help="module and function, such as runs.epoch_metrics")
 
     for command in (
         add(serve, "requests", "photos", "model"),
@@ -157,6 +186,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_forest_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
+    command.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)
+    command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+
+def _forest_settings(args: argparse.Namespace) -> ForestSettings:
+    return ForestSettings(n_trees=args.trees, max_depth=args.depth, seed=args.seed)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -117,13 +117,12 @@ def _turn_hue(values: np.ndarray, turn: float) -> None:
 
 
 def normalize(image: np.ndarray, means: Sequence[float], deviations: Sequence[float]) -> np.ndarray:
-    """Floats (value / 255 - mean) / deviation, per channel."""
-    mean, deviation = (np.array(values, np.float32).reshape(3, 1, 1) for values in (means, deviations))
-    tensor = image.astype(np.float32, order="C")
-    tensor /= 255
+    """Floats (value / 255 - mean) / deviation per channel, worked out in double precision."""
+    mean, deviation = (255 * np.reshape(values, (3, 1, 1)) for values in (means, deviations))
+    tensor = image.astype(np.float64, order="C")
     tensor -= mean
-    tensor /= deviation
-    return tensor
+    tensor *= 1 / deviation
+    return tensor.astype(np.float32)
 
 
 def _to_bytes(values: np.ndarray) -> np.ndarray:

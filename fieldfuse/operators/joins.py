@@ -13,7 +13,9 @@ NEARLY_ALL = 0.8
 ROWS_PER_SALT = 20_000
 SALTS_PER_TASK = 4
 MAX_HOT_KEYS = 200
-LEAST_ROW_BYTES = 24
+
+# About what a row takes in Parquet. A table too small to fill one salt is not searched for hot keys.
+STORED_ROW_BYTES = 24
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -24,8 +26,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def sized(keys: DataFrame) -> DataFrame:
     """Compute and measure a narrow join side, and mark it for broadcast if it turns out small.
 
-    Use it to pick rows from a table of photos or images. Left to guess the size, Spark would begin to shuffle
-    that whole table before it learned that the keys are few.
+    Left to guess the size, Spark would begin to shuffle the other side, such as a whole table of photos, before it
+    learned that the keys are few.
     """
     keys = checkpointed(keys)
     return F.broadcast(keys) if measured_bytes(keys) <= MAX_BROADCAST_BYTES else keys
@@ -73,7 +75,7 @@ def join_lookup(
 
 def _hot_values(rows: DataFrame, on: str, rows_per_salt: int) -> list[Row]:
     """The most frequent values with their counts. Any value beyond the limit has under 0.5% of the rows."""
-    if estimated_bytes(rows) < rows_per_salt * LEAST_ROW_BYTES:
+    if estimated_bytes(rows) < rows_per_salt * STORED_ROW_BYTES:
         return []
     frequent = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
     return frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()

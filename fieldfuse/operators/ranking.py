@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import Draws
-from fieldfuse.operators.joins import join_lookup
+from fieldfuse.operators.joins import join_lookup, sized
 from fieldfuse.runtime import task_count
 
 BUCKETS_PER_TASK = 8
@@ -82,4 +82,5 @@ def _count_off(
     so_far = Window.partitionBy(cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = bucketed.withColumn("_within", F.sum(weight).over(so_far))
     position = (F.col("_offset") + F.col("_within")).alias("position")
-    return counted.join(offsets, cell).select(*rows.columns, position, "pool")
+    # Even offsets too many to broadcast cost the rows no second shuffle: the window has partitioned them by cell.
+    return counted.join(sized(offsets), cell).select(*rows.columns, position, "pool")

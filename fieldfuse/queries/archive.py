@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS
+from fieldfuse.inputs import Inputs
 from fieldfuse.operators import slots
 from fieldfuse.operators.encoding import CATEGORY_CODES, CLASS_CODE, READINGS
 from fieldfuse.operators.photos import count_photos
 from fieldfuse.plans import dataset
 from fieldfuse.plans.stores import scan_photos
-from fieldfuse.queries.inputs import LISTED_PHOTOS_SQL, Inputs
+from fieldfuse.queries.shared_sql import LISTED_PHOTOS_SQL
 from fieldfuse.runtime import fresh_folder
 
 

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS
+from fieldfuse.inputs import Inputs
 from fieldfuse.models.examples import tensor_examples
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators import encoding, sampling
 from fieldfuse.operators.encoding import CATEGORY_CODES, CLASS_CODE, ONE_HOT_COLUMNS
 from fieldfuse.operators.requests import distinct_requests, fill_defaults, measured_requests
 from fieldfuse.plans.screening import screen_samples
-from fieldfuse.queries.inputs import COMPLETE_SAMPLES_SQL, FEATURE_NAMES_SQL, MEASURED_REQUESTS_SQL, Inputs, scaled_sql
+from fieldfuse.queries.shared_sql import COMPLETE_SAMPLES_SQL, FEATURE_NAMES_SQL, MEASURED_REQUESTS_SQL, scaled_sql
 from fieldfuse.runtime import checkpointed, fresh_folder
 
 SCALED_NAMES = ("z_temperature", "z_humidity", "z_rainfall", "z_ph", "z_soil", "z_season", "z_region")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldfuse.images import augmentation, views
 from fieldfuse.images.augmentation import image_draws
 from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS, Transform, map_images
-from fieldfuse.queries.inputs import Inputs
+from fieldfuse.inputs import Inputs
 
 SIZE = ("height", "width")
 BOX = ("box_top", "box_left", "box_height", "box_width")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.scores import predicted_class
+from fieldfuse.inputs import Inputs
 from fieldfuse.operators import breakdown, history, metrics
 from fieldfuse.operators.probabilities import with_softmax, with_top_classes
 from fieldfuse.operators.score_logs import DEFAULT_CLASSES, SCORE_KEY, logged_logits, logged_losses, logged_predictions
 from fieldfuse.plans.reports import confusion_counts, write_reports
-from fieldfuse.queries.inputs import SCORES_SQL, Inputs, known_sql, tallies_sql
 from fieldfuse.queries.samples import RISK_PIVOT_SQL
 from fieldfuse.queries.scoring import FEATURE_IMPORTANCE_SQL
+from fieldfuse.queries.shared_sql import SCORES_SQL, known_sql, tallies_sql
 from fieldfuse.runtime import fresh_folder
 from fieldfuse.sources.tables import SCHEMAS, write_table
 from fieldfuse.sources.text import read_json, write_json

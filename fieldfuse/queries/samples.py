@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfuse.inputs import Inputs
 from fieldfuse.models import examples
 from fieldfuse.operators import risk
 from fieldfuse.operators.encoding import READINGS, unknown_categories
@@ -11,7 +12,7 @@ from fieldfuse.operators.noise import draw_readings, draw_risk
 from fieldfuse.operators.validation import audit_images
 from fieldfuse.plans.dataset import read_samples, write_manifest
 from fieldfuse.plans.screening import screen_samples
-from fieldfuse.queries.inputs import PRIORS_SQL, PROFILES_SQL, Inputs, known_sql
+from fieldfuse.queries.shared_sql import PRIORS_SQL, PROFILES_SQL, known_sql
 from fieldfuse.runtime import fresh_folder
 from fieldfuse.sources.text import write_csv
 

@@ -1,83 +1,4 @@
-"""The inputs that queries share: as DataFrames and models, and as pieces of SQL."""
-
-import functools
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
-
-from fieldfuse.images.table import is_whole
-from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone
-from fieldfuse.models.climate import ClimateModel
-from fieldfuse.models.disease import DiseaseModel
-from fieldfuse.models.forest import Forest
-from fieldfuse.models.matrices import read_tensors
-from fieldfuse.models.scaler import Scaler
-from fieldfuse.operators.lookups import flatten_lookup
-from fieldfuse.operators.photos import list_photos
-from fieldfuse.operators.validation import complete_samples
-from fieldfuse.runtime import spread
-from fieldfuse.sources.archive import read_photos
-from fieldfuse.sources.tables import read_table, table_path
-from fieldfuse.vocabulary import Vocabulary
-
-
-@dataclass(frozen=True)
-class Inputs:
-    """A folder of the standard tables."""
-
-    spark: SparkSession
-    data_dir: str
-
-    def path(self, name: str) -> str:
-        return table_path(self.data_dir, name)
-
-    def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
-
-    @functools.cached_property
-    def vocabulary(self) -> Vocabulary:
-        return Vocabulary.from_table(self.table("vocab_terms"))
-
-    def photos(self) -> DataFrame:
-        return read_photos(self.spark, self.path("photo_files"))
-
-    def listed_photos(self) -> DataFrame:
-        return list_photos(self.photos(), self.vocabulary)
-
-    def samples(self) -> DataFrame:
-        return self.table("leaf_samples")
-
-    def complete_samples(self) -> DataFrame:
-        return complete_samples(self.samples(), self.vocabulary)
-
-    def images(self) -> DataFrame:
-        return self.table("sample_images")
-
-    def whole_images(self) -> DataFrame:
-        return spread(self.images().where(is_whole()), "image_path")
-
-    def requests(self) -> DataFrame:
-        return self.table("diagnosis_requests")
-
-    def scores(self) -> DataFrame:
-        return self.table("epoch_scores")
-
-    def lookup(self) -> DataFrame:
-        return flatten_lookup(self.table("climate_profiles"), self.table("risk_priors"))
-
-    def scaler(self) -> Scaler:
-        weights = self.table("model_weights")
-        return Scaler.from_tensors(read_tensors(weights.where(weights.tensor.startswith("scaler."))))
-
-    @functools.cached_property
-    def climate(self) -> ClimateModel:
-        return ClimateModel(self.scaler(), Forest.from_table(self.table("forest_trees"), self.vocabulary.n_classes))
-
-    def backbone(self, name: str = DEFAULT_BACKBONE) -> Backbone:
-        return Backbone.from_table(self.table("backbones"), name)
-
-    def model(self) -> DiseaseModel:
-        return DiseaseModel.from_tables(self.spark, self.data_dir)
+"""Common table expressions that the SQL definitions of several queries build on."""
 
 
 def known_sql(kind: str, value: str) -> str:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS, map_images
+from fieldfuse.inputs import Inputs
 from fieldfuse.plans.prediction import top_answers
-from fieldfuse.queries.inputs import FOREST_SQL, MEASURED_REQUESTS_SQL, Inputs, known_sql, scaled_sql
 from fieldfuse.queries.runs import BEST_EPOCHS_SQL, EPOCH_METRICS_SQL
+from fieldfuse.queries.shared_sql import FOREST_SQL, MEASURED_REQUESTS_SQL, known_sql, scaled_sql
 from fieldfuse.runtime import fresh_folder
 from fieldfuse.streaming import ingest, monitoring, serving
 from fieldfuse.streaming.io import read_photo_stream, read_stream

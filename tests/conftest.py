@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from fieldfuse.queries.inputs import Inputs
+from fieldfuse.inputs import Inputs
 from fieldfuse.session import get_session
 from tests import odd_tables
 

@@ -3,11 +3,11 @@ from pathlib import Path
 import pytest
 
 from fieldfuse.cli import main
+from fieldfuse.inputs import Inputs
 from fieldfuse.models.descent import TrainingSettings
 from fieldfuse.models.growing import ForestSettings
 from fieldfuse.plans.end_to_end import build_train_predict
 from fieldfuse.queries import scoring
-from fieldfuse.queries.inputs import Inputs
 from tests.helpers import by, file_times, load, write_files
 
 
@@ -25,6 +25,8 @@ def test_the_batch_jobs_feed_each_other(spark, tiny_dir, tmp_path, capsys):
     training = {"dataset": dataset, "tables": tiny_dir, "output": trained, "backbone": "patch16"}
     run("train", epochs=2, trees=3, **training)
     Path(trained, "fits/fit-1/epoch-2/metrics.json").unlink()
+    with pytest.raises(ValueError, match="another forest or backbone"):
+        run("train", "--resume", **training | {"backbone": "patch4"})
     run("train", "--resume", **training)
     run("evaluate", dataset=tiny_dir, model=model, output=tmp_path / "tested")
     run("predict", requests=requests, photos=photos, model=model, output=tmp_path / "answered")
@@ -44,11 +46,15 @@ def test_the_batch_jobs_feed_each_other(spark, tiny_dir, tmp_path, capsys):
     ("track-best-epochs", "scores tables", "registry"),
     ("track-climate", "requests model", "daily"),
     ("track-risk", "samples tables", "risk"),
+    ("store-photos", "photos tables", "images"),
+    ("embed-images", "dataset tables", "patch8"),
+    ("train-forest --trees=2", "dataset tables", "predictions"),
+    ("query samples.risk_pivot", "tables", "risk_pivot"),
 ])
-def test_a_streaming_job_catches_up_and_ends(spark, tiny_dir, folder, job, options, table):
+def test_a_job_runs_to_its_end_and_fills_its_table(spark, tiny_dir, folder, job, options, table):
     tables = dict(requests="diagnosis_requests", photos="photo_files", scores="epoch_scores", samples="leaf_samples")
     paths = {option: f"{tiny_dir}/{name}.parquet" for option, name in tables.items()}
-    run(job, output=folder, **{option: paths.get(option, tiny_dir) for option in options.split()})
+    run(*job.split(), output=folder, **{option: paths.get(option, tiny_dir) for option in options.split()})
     assert spark.read.parquet(f"{folder}/{table}").count() > 0
 
 

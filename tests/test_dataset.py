@@ -7,11 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldfuse.inputs import Inputs
 from fieldfuse.operators import slots
 from fieldfuse.plans import dataset, stores
 from fieldfuse.plans.dataset import DatasetSettings
 from fieldfuse.queries import archive
-from fieldfuse.queries.inputs import Inputs
 from fieldfuse.sources.archive import read_photos
 from tests.helpers import assert_same_rows, by, file_times, load, pixels_of, png, write_files
 

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldfuse.inputs import Inputs
 from fieldfuse.models.examples import tensor_examples
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators.encoding import ordinal_encode
@@ -10,7 +11,6 @@ from fieldfuse.operators.sampling import stratified_split
 from fieldfuse.operators.validation import usable_samples
 from fieldfuse.plans.screening import screen_samples
 from fieldfuse.queries import features, samples
-from fieldfuse.queries.inputs import Inputs
 from fieldfuse.vocabulary import Vocabulary
 from tests import brute_force
 from tests.helpers import by, load, whole_images

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from fieldfuse.images import augmentation, views
 from fieldfuse.images.augmentation import image_draws
 from fieldfuse.images.table import map_images
+from fieldfuse.inputs import Inputs
 from fieldfuse.queries import images as queries
-from fieldfuse.queries.inputs import Inputs
 from tests import brute_force
 from tests.helpers import by, pixels_of, whole_images
 
@@ -71,7 +71,7 @@ def test_center_crop(results, images):
 
 def test_normalize(results):
     for row, original in results(queries.image_normalize):
-        assert np.allclose(row.tensor, brute_force.normalize(original).transpose(2, 0, 1).ravel(), atol=1e-6)
+        assert np.allclose(row.tensor, brute_force.normalize(original).transpose(2, 0, 1).ravel(), 1e-7, atol=0)
 
 
 def test_flip(results):

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
+from fieldfuse.inputs import Inputs
 from fieldfuse.operators.requests import distinct_requests
 from fieldfuse.plans.prediction import answer_requests
 from fieldfuse.queries import archive, features, runs, samples, scoring
-from fieldfuse.queries.inputs import Inputs
 from tests.helpers import plan_of
 
 SHUFFLES = {

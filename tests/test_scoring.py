@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from fieldfuse.inputs import Inputs
 from fieldfuse.models.disease import DiseaseModel, climate_folder, embed_images
 from fieldfuse.models.network import Network
 from fieldfuse.plans import evaluation, prediction, stores
 from fieldfuse.queries import samples, scoring, streams
-from fieldfuse.queries.inputs import Inputs
 from fieldfuse.sources.decoding import decode_photos
 from tests import brute_force
 from tests.helpers import assert_same_rows, by, load, pixels_of, run_sql, whole_images
@@ -100,7 +100,7 @@ def test_the_feature_store_embeds_each_image_once(spark, odd_dir, model, folder)
         store = stores.update_feature_store(images_now, model.backbone, folder)
     stored, at_once = by("image_path", store.all_versions()), by("image_path", scoring.image_embed(spark, odd_dir))
     assert {path: row[1:] for path, row in stored.items()} == {
-        path: (at_once[path].features, 1 if len(image) < 30 else 2) for path, image in whole_images(odd_dir).items()
+        path: (*at_once[path][1:], 1 if len(image) < 30 else 2) for path, image in whole_images(odd_dir).items()
     }
 
 

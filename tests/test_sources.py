@@ -66,9 +66,10 @@ def test_damaged_files_and_other_formats_give_null(spark):
     decoded = decode(
         spark, null=None, empty=b"", text=b"not a photo", bitmap=convert(spark, sound, "bmp"),
         jpeg_header=jpeg[:30], half_jpeg=jpeg[: len(jpeg) * 2 // 3], half_png=sound[: len(sound) // 2],
+        endless_jpeg=jpeg[:-2], endless_png=sound[:-12],
     )
     assert {(row.height, row.width, row.pixels) for row in decoded.values()} == {(None, None, None)}
-    assert len(decoded) == 7
+    assert len(decoded) == 9
 
 
 def test_a_folder_reads_like_its_table(spark, small_dir, vocabulary, tmp_path):

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fieldfuse.inputs import Inputs
 from fieldfuse.plans import stores
 from fieldfuse.queries import scoring, streams
-from fieldfuse.queries.inputs import Inputs
 from fieldfuse.streaming import ingest, io, monitoring, serving
 from fieldfuse.streaming.io import STATE_SETTINGS, read_photo_stream, read_stream
 from tests.helpers import assert_same_rows, by, noise_image, pixels_of, png, run_sql, write_files
