@@ -13,7 +13,7 @@ from fieldfuse.models.descent import TrainingSettings
 from fieldfuse.models.forest import PROBABILITIES
 from fieldfuse.models.scaler import SCALED, Scaler
 from fieldfuse.operators.encoding import CLASS_CODE
-from fieldfuse.operators.joins import join_lookup
+from fieldfuse.operators.joins import join_lookup, sized
 from fieldfuse.operators.risk import RISK
 from fieldfuse.runtime import spread
 
@@ -28,7 +28,7 @@ def with_targets(samples: DataFrame) -> DataFrame:
 def attach_images(samples: DataFrame, images: DataFrame) -> DataFrame:
     """Add each sample's `height`, `width` and `pixels`, keeping the samples whose image is whole."""
     whole = images.where(is_whole()).select("image_path", "height", "width", "pixels")
-    return spread(join_lookup(samples, whole, "image_path", "sample_id"), "sample_id", source=images)
+    return spread(join_lookup(sized(samples), whole, "image_path", "sample_id"), "sample_id", source=images)
 
 
 def tensor_examples(

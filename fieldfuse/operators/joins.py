@@ -58,6 +58,8 @@ def join_lookup(
     lookup rows are repeated, once per salt. All other values join as usual, so the result is that of a
     plain join. Null counts as a value here: it matches nothing, but would still fill one task.
     """
+    # Both sides grow with the data and may be far larger than their files, so neither is broadcast on a guess.
+    lookup = lookup.hint("merge")
     hot = _hot_values(rows, on, rows_per_salt)
     if not hot:
         return rows.join(lookup, on, how)
@@ -69,8 +71,7 @@ def join_lookup(
     n_salts = F.coalesce(*salts_by_value, F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), n_salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    # Broadcasting `rows` would undo the salting: one task would meet all copies of a hot lookup row.
-    return salted.join(repeated.hint("merge"), [on, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
 
 
 def _hot_values(rows: DataFrame, on: str, rows_per_salt: int) -> list[Row]:

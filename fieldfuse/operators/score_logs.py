@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fieldfuse.functions.numeric import is_finite
 from fieldfuse.functions.scores import RISK_LOSS_WEIGHT, are_valid_logits, class_loss, predicted_class
+from fieldfuse.operators.repeats import drop_repeats
 
 DEFAULT_CLASSES = 8
 SCORE_KEY = ["run_id", "epoch", "sample_id"]
@@ -16,20 +17,20 @@ SCORE_KEY = ["run_id", "epoch", "sample_id"]
 
 def logged_logits(scores: DataFrame, n_classes: int = DEFAULT_CLASSES) -> DataFrame:
     """The key and `logits` of each score whose logits are valid, whatever its true class."""
-    return scores.where(are_valid_logits("logits", n_classes)).select(*SCORE_KEY, "logits").distinct()
+    return drop_repeats(scores.where(are_valid_logits("logits", n_classes)).select(*SCORE_KEY, "logits"), SCORE_KEY)
 
 
 def logged_predictions(scores: DataFrame, n_classes: int = DEFAULT_CLASSES, *extra: Column) -> DataFrame:
     """The key, `split`, `y_true`, `y_pred` and `extra` columns of each valid score. Works on streams too."""
     y_pred = predicted_class("logits").alias("y_pred")
-    return _valid(scores, n_classes).select(*SCORE_KEY, "split", "y_true", y_pred, *extra).distinct()
+    return drop_repeats(_valid(scores, n_classes).select(*SCORE_KEY, "split", "y_true", y_pred, *extra), SCORE_KEY)
 
 
 def logged_losses(scores: DataFrame, n_classes: int = DEFAULT_CLASSES) -> DataFrame:
     """The key, `split`, `class_loss`, `risk_loss` and `loss` of each valid score whose risks are finite."""
     measurable = _valid(scores, n_classes).where(is_finite("risk_true") & is_finite("risk_pred"))
     parts = with_losses(measurable, n_classes).select(*SCORE_KEY, "split", "class_loss", "risk_loss")
-    return parts.distinct().withColumn("loss", _combined_loss())
+    return drop_repeats(parts, SCORE_KEY).withColumn("loss", _combined_loss())
 
 
 def with_losses(scores: DataFrame, n_classes: int) -> DataFrame:

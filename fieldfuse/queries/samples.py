@@ -139,7 +139,7 @@ UNPIVOT (
 def attach_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample that has a whole image, with its label and that image's pixels."""
     inputs = Inputs(spark, data_dir)
-    attached = examples.attach_images(inputs.samples(), inputs.images())
+    attached = examples.attach_images(inputs.samples().select("sample_id", "label", "image_path"), inputs.images())
     return attached.select("sample_id", "label", "image_path", "height", "width", "pixels")
 
 

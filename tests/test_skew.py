@@ -80,6 +80,12 @@ def test_salted_join_equals_a_plain_join_and_splits_hot_keys(skewed, fixed_parti
     assert largest_task_share(salted) < 0.3 < 0.5 <= largest_task_share(plain)
 
 
+def test_a_lookup_is_not_broadcast_on_a_guess(skewed):
+    for rows_per_salt in (50, 10**6):
+        joined = joins.join_lookup(skewed, skewed.select("grp").distinct(), "grp", "id", rows_per_salt=rows_per_salt)
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_only_small_join_sides_are_broadcast(spark, monkeypatch):
     huge = spark.range(10**12)
     assert "BroadcastHashJoin" not in plan_of(huge.join(joins.broadcast_if_small(huge), "id"))

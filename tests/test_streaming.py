@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fieldfuse.inputs import Inputs
+from fieldfuse.operators.requests import distinct_requests
 from fieldfuse.plans import stores
 from fieldfuse.queries import scoring, streams
 from fieldfuse.streaming import ingest, io, monitoring, serving
@@ -49,6 +50,15 @@ def test_upserts_survive_snapshots_and_an_unfinished_batch_is_not_seen(spark, fo
     assert dict(table.read().collect()) == {"a": 4, "b": 2, "c": 2}
 
 
+def test_copies_of_a_row_are_merged_before_they_reach_the_state(spark, tmp_path, folder):
+    spark.range(0, 30_000, 1, 1).selectExpr("id % 3 AS request_id").write.parquet(f"{tmp_path}/inbox")
+    requests, arrived = distinct_requests(read_stream(spark, f"{tmp_path}/inbox", "diagnosis_requests")), []
+    stream = io.for_each_change(requests, lambda rows, _: arrived.extend(rows.collect()), folder, interval=None)
+    stream.awaitTermination()
+    assert sorted(row.request_id for row in arrived) == [0, 1, 2]
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_epoch_metrics(spark, odd_dir, deliver, folder):
     deliver("epoch_scores", lambda scores: monitoring.track_epoch_metrics(scores, folder))
     expected = run_sql(odd_dir, streams.EPOCH_METRICS_STREAM_SQL)[1]
