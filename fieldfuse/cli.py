@@ -27,7 +27,7 @@ Job = Callable[[SparkSession, argparse.Namespace], None]
 PATHS = {
     "tables": "folder with the tables vocab_terms, climate_profiles, risk_priors and backbones",
     "photos": "folder with one subfolder per class, or a Parquet table of photo files",
-    "dataset": "a built dataset, or a folder with the tables leaf_samples and sample_images",
+    "dataset": "a built dataset, the tables leaf_samples and sample_images, or dataset.csv beside images/",
     "model": "a saved model, or a folder of model tables",
     "requests": "Parquet files of diagnosis requests",
     "scores": "Parquet files of logged scores",
@@ -49,7 +49,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the forest and the fusion network, test the best epoch and write reports."""
     tables = Inputs(spark, args.tables)
     training.train_model(
-        *dataset.read_dataset(spark, args.dataset),
+        *dataset.read_dataset(spark, args.dataset, args.label_column),
         tables.vocabulary,
         tables.backbone(args.backbone),
         args.output,
@@ -63,13 +63,13 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train_forest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, validate and save the climate-only forest."""
-    samples, _ = dataset.read_dataset(spark, args.dataset)
+    samples, _ = dataset.read_dataset(spark, args.dataset, args.label_column)
     forest.train_forest(samples, Inputs(spark, args.tables).vocabulary, args.output, _forest_settings(args))
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test a saved model on held-out samples."""
-    samples, images = dataset.read_dataset(spark, args.dataset)
+    samples, images = dataset.read_dataset(spark, args.dataset, args.label_column)
     evaluation.evaluate_model(samples, images, DiseaseModel.load(spark, args.model), args.output).show(truncate=False)
 
 
@@ -82,7 +82,8 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables behind the learning curves, confusion matrices, importances and risk map."""
     vocabulary = Inputs(spark, args.tables).vocabulary
-    reports.write_reports(spark, args.logs, args.model, args.dataset, vocabulary, args.output).show()
+    samples, _ = dataset.read_dataset(spark, args.dataset, args.label_column)
+    reports.write_reports(args.logs, args.model, samples, vocabulary, args.output).show()
 
 
 def store_photos(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -93,7 +94,7 @@ def store_photos(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def embed_images(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a dataset's new images to a table of backbone features."""
-    _, images = dataset.read_dataset(spark, args.dataset)
+    _, images = dataset.read_dataset(spark, args.dataset, args.label_column)
     stores.update_feature_store(images, Inputs(spark, args.tables).backbone(args.backbone), args.output)
 
 
@@ -150,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for name in (*paths, "output"):
             command.add_argument(f"--{name}", required=True, metavar="PATH", help=PATHS[name])
+        if "dataset" in paths:
+            command.add_argument("--label-column", default="label", help="the class column of a dataset.csv file")
         return command
 
     command = add(build_dataset, "photos", "tables")

@@ -1,6 +1,7 @@
 """A folder of the standard tables, opened as DataFrames, a vocabulary and models."""
 
 import functools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from fieldfuse.operators.lookups import flatten_lookup
 from fieldfuse.operators.photos import list_photos
 from fieldfuse.operators.validation import complete_samples
 from fieldfuse.runtime import spread
+from fieldfuse.sources import files
 from fieldfuse.sources.archive import read_photos
 from fieldfuse.sources.tables import read_table, table_path
 from fieldfuse.vocabulary import Vocabulary
@@ -36,11 +38,16 @@ class Inputs:
     def vocabulary(self) -> Vocabulary:
         return Vocabulary.from_table(self.table("vocab_terms"))
 
-    def photos(self) -> DataFrame:
-        return read_photos(self.spark, self.path("photo_files"))
+    def archive_path(self) -> str:
+        """The table `photo_files.parquet`, or else a folder `photo_files` with the photos as they are."""
+        table = self.path("photo_files")
+        return table if files.exists(self.spark, table) else f"{self.data_dir}/photo_files"
+
+    def photos(self, classes: Sequence[str] | None = None) -> DataFrame:
+        return read_photos(self.spark, self.archive_path(), classes)
 
     def listed_photos(self) -> DataFrame:
-        return list_photos(self.photos(), self.vocabulary)
+        return list_photos(self.photos(self.vocabulary.classes), self.vocabulary)
 
     def samples(self) -> DataFrame:
         return self.table("leaf_samples")

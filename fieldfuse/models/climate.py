@@ -12,7 +12,7 @@ from fieldfuse.models.matrices import fingerprint
 from fieldfuse.models.scaler import SCALED, Scaler
 from fieldfuse.operators.encoding import FEATURES
 from fieldfuse.sources import files
-from fieldfuse.sources.tables import read_finished
+from fieldfuse.sources.tables import read_finished, write_table
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class ClimateModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Replace any earlier save. The fingerprint comes last, so a save that stops is never taken as whole."""
-        self.forest.to_table(spark).write.mode("overwrite").parquet(f"{folder}/trees")
+        write_table(self.forest.to_table(spark), f"{folder}/trees")
         self.scaler.save(spark, folder)
         description = {"n_classes": self.forest.n_classes, "fingerprint": self.fingerprint()}
         files.write_document(spark, f"{folder}/climate.json", description)

@@ -17,7 +17,7 @@ from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators.joins import join_lookup
 from fieldfuse.runtime import in_parallel
 from fieldfuse.sources import files
-from fieldfuse.sources.tables import read_finished, read_table, table_path
+from fieldfuse.sources.tables import read_finished, read_table, table_path, write_table
 from fieldfuse.vocabulary import Vocabulary
 
 
@@ -77,11 +77,11 @@ class DiseaseModel:
         `model.json` comes last and holds a checksum of the rest, so pieces of two saves never load as one model.
         """
         writes = [
-            functools.partial(save_tensors, spark, self.network.tensors, f"{folder}/network"),
-            lambda: self.backbone.to_table(spark).write.mode("overwrite").parquet(f"{folder}/backbone"),
+            lambda: save_tensors(spark, self.network.tensors, f"{folder}/network"),
+            lambda: write_table(self.backbone.to_table(spark), f"{folder}/backbone"),
         ]
         if with_climate:
-            writes.append(functools.partial(self.climate.save, spark, climate_folder(folder)))
+            writes.append(lambda: self.climate.save(spark, climate_folder(folder)))
         in_parallel(spark, writes)
         files.write_document(spark, f"{folder}/model.json", {
             "vocabulary": self.vocabulary.terms,

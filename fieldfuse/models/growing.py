@@ -15,6 +15,9 @@ from fieldfuse.models.scaler import SCALED
 from fieldfuse.operators.encoding import CLASS_CODE, class_weights
 from fieldfuse.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, fresh_folder, in_parallel
 
+# Each task sends a histogram for every open node however few rows it has, so tasks should not be small.
+ROWS_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -34,16 +37,7 @@ def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: Fores
     Every tree draws from all rows, which stay partitioned. One MLlib fit leaves the cluster idle while it
     merges each level of its trees, so the trees are shared out among several fits that run side by side.
     """
-    spark = rows.sparkSession
-    weights = {row[CLASS_CODE]: row.weight for row in class_weights(rows, CLASS_CODE).collect()}
-    if not weights:
-        raise ValueError("there are no rows to fit the forest on")
-    every_class = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    points = checkpointed(rows.select(
-        F.col(CLASS_CODE).cast("double").alias("label", metadata=every_class),
-        array_to_vector(F.col(SCALED)).alias("features"),
-        F.get(F.lit([weights.get(code, 0.0) for code in range(n_classes)]), F.col(CLASS_CODE)).alias("weight"),
-    ))
+    spark, points = rows.sparkSession, _weighted_points(rows, n_classes)
     folder = fresh_folder(spark, "forest-parts")
     n_parts = min(MAX_CONCURRENT_ACTIONS, settings.n_trees)
     seeds = np.random.default_rng(settings.seed).integers(2**62, size=n_parts).tolist()
@@ -56,6 +50,7 @@ def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: Fores
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(n_features)),
             weightCol="weight",
+            cacheNodeIds=True,
             seed=seeds[part],
         ).fit(points).save(f"{folder}/part={part}")
         return f"{folder}/part={part}/data"
@@ -64,6 +59,21 @@ def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: Fores
     return _gather_trees(spark.read.option("basePath", folder).parquet(*saved), n_parts, n_classes)
 
 
+def _weighted_points(rows: DataFrame, n_classes: int) -> DataFrame:
+    """MLlib's input. It draws by position, so the rows are laid out by `sample_id`, the same on any cluster."""
+    classes = class_weights(rows, CLASS_CODE).collect()
+    if not classes:
+        raise ValueError("there are no rows to fit the forest on")
+    weights, n_rows = {row[CLASS_CODE]: row.weight for row in classes}, sum(row.n for row in classes)
+    laid_out = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), "sample_id").sortWithinPartitions("sample_id")
+    every_class = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    return checkpointed(laid_out.select(
+        F.col(CLASS_CODE).cast("double").alias("label", metadata=every_class),
+        array_to_vector(F.col(SCALED)).alias("features"),
+        F.get(F.lit([weights.get(code, 0.0) for code in range(n_classes)]), F.col(CLASS_CODE)).alias("weight"),
+    ))
+
+
 def _gather_trees(saved_nodes: DataFrame, n_parts: int, n_classes: int) -> DataFrame:
     """From MLlib's saved form, one row per node, to one row per tree. Node ids count from 0 within a tree."""
     saved = F.col("nodeData")

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from fieldfuse.runtime import fetch_small, local_table, ship_package
-from fieldfuse.sources.tables import SCHEMAS, read_finished
+from fieldfuse.sources.tables import SCHEMAS, read_finished, write_table
 
 Tensors = dict[str, np.ndarray]
 
@@ -69,8 +69,7 @@ def read_tensors(table: DataFrame) -> Tensors:
 
 def save_tensors(spark: SparkSession, tensors: Tensors, path: str) -> None:
     records = ({"tensor": name, "shape": values.shape, "weights": values.ravel()} for name, values in tensors.items())
-    writer = local_table(spark, records, SCHEMAS["model_weights"]).write.mode("overwrite")
-    writer.option("parquet.enable.dictionary", False).parquet(path)
+    write_table(local_table(spark, records, SCHEMAS["model_weights"]), path)
 
 
 def load_tensors(spark: SparkSession, path: str) -> Tensors:

@@ -13,7 +13,6 @@ from fieldfuse.operators.history import history_long
 from fieldfuse.operators.metrics import confusion_matrix, normalize_confusion
 from fieldfuse.operators.risk import risk_pivot
 from fieldfuse.operators.score_logs import DEFAULT_CLASSES, logged_predictions
-from fieldfuse.plans.dataset import read_dataset
 from fieldfuse.runtime import in_parallel
 from fieldfuse.sources import files
 from fieldfuse.sources.tables import SCHEMAS, read_table, table_path, write_table
@@ -41,17 +40,14 @@ def read_logs(spark: SparkSession, logs: str, n_classes: int, counts_path: str)
     return read_table(spark, logs, "run_histories"), counts
 
 
-def write_reports(
-    spark: SparkSession, logs: str, model: str, dataset: str, vocabulary: Vocabulary, folder: str
-) -> DataFrame:
+def write_reports(logs: str, model: str, samples: DataFrame, vocabulary: Vocabulary, folder: str) -> DataFrame:
     """Replace the learning curves, confusion shares, feature importances and risk map in `folder`.
 
     `model` is a saved model or a folder with the table `forest_trees`. Returns one row per `report`, as read back:
     its `n_rows`, and the count and sum of its finite plotted values.
     """
+    spark, seasons = samples.sparkSession, vocabulary.terms["season"]
     histories, confusion = read_logs(spark, logs, vocabulary.n_classes, f"{folder}/confusion_counts")
-    samples, _ = read_dataset(spark, dataset)
-    seasons = vocabulary.terms["season"]
     reports = {
         "history_long": (history_long(histories), ["value"]),
         "confusion_normalized": (normalize_confusion(confusion, ["run_id"], vocabulary), ["share"]),

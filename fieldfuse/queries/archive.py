@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS
+from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS, map_images
 from fieldfuse.inputs import Inputs
 from fieldfuse.operators import slots
 from fieldfuse.operators.encoding import CATEGORY_CODES, CLASS_CODE, READINGS
@@ -36,9 +36,9 @@ GROUP BY ROLLUP (term)"""
 
 
 def image_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size and colour statistics of every file that decodes as JPEG or PNG; the others are quarantined."""
-    scanned = scan_photos(Inputs(spark, data_dir).photos(), fresh_folder(spark, "photo-scan"), STATISTICS)
-    return scanned.select("path", "height", "width", *CHANNEL_MEANS, "corner")
+    """Decode every JPEG and PNG file into a table of RGB images, and return their sizes and colour statistics."""
+    scanned = scan_photos(Inputs(spark, data_dir).photos(), fresh_folder(spark, "photo-scan"))
+    return map_images(scanned, output=STATISTICS).select("path", "height", "width", *CHANNEL_MEANS, "corner")
 
 
 def seeded_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,5 +99,5 @@ def build_dataset_all_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build(inputs: Inputs, settings: dataset.DatasetSettings) -> DataFrame:
-    folder = fresh_folder(inputs.spark, "dataset")
-    return dataset.build_dataset(inputs.photos(), inputs.vocabulary, inputs.lookup(), folder, settings)
+    photos, folder = inputs.photos(inputs.vocabulary.classes), fresh_folder(inputs.spark, "dataset")
+    return dataset.build_dataset(photos, inputs.vocabulary, inputs.lookup(), folder, settings)

@@ -269,8 +269,8 @@ FROM (SELECT *, [train_loss, val_loss, train_acc, val_acc, train_f1, val_f1] AS
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the tables behind the four training charts, and return a summary of each."""
-    vocabulary, folder = Inputs(spark, data_dir).vocabulary, fresh_folder(spark, "reports")
-    return write_reports(spark, logs=data_dir, model=data_dir, dataset=data_dir, vocabulary=vocabulary, folder=folder)
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "reports")
+    return write_reports(data_dir, data_dir, inputs.samples(), inputs.vocabulary, folder)
 
 
 REPORT_TABLES_SQL = " UNION ALL ".join(

@@ -67,14 +67,14 @@ def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's top answer to each request that it can answer, once however often it arrives."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "serving")
     requests = _stream(inputs, "diagnosis_requests")
-    serving.serve_requests(requests, inputs.path("photo_files"), inputs.model(), folder).awaitTermination()
+    serving.serve_requests(requests, inputs.archive_path(), inputs.model(), folder).awaitTermination()
     return top_answers(serving.answer_table(spark, folder).read()).where(F.col("status") == "ok").drop("status")
 
 
 def photo_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving photo at 224 x 224, and return its original size and stored channel means."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "ingest")
-    photos = read_photo_stream(spark, inputs.path("photo_files"))
+    photos = read_photo_stream(spark, inputs.archive_path())
     ingest.ingest_photos(photos, inputs.vocabulary, folder).awaitTermination()
     stored = map_images(ingest.ingested_photos(spark, folder), output=STATISTICS)
     return stored.select("path", "label", "source_height", "source_width", *CHANNEL_MEANS)

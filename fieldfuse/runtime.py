@@ -23,9 +23,11 @@ T = TypeVar("T")
 
 MIB = 1024 * 1024
 MAX_FETCH_BYTES = 512 * MIB
-SPREAD_BYTES_PER_CORE = 128 * MIB
 MAX_CONCURRENT_ACTIONS = 8
 
+# A Parquet row group, which only one task can read, usually has up to this size.
+SPREAD_BYTES_PER_CORE = 128 * MIB
+
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
 

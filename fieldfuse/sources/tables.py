@@ -68,7 +68,9 @@ def read_finished(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def write_options(rows: DataFrame) -> dict[str, str]:
-    return IMAGE_TABLE_OPTIONS if "pixels" in rows.columns or "tensor" in rows.columns else {}
+    """Parquet options for `rows`. Readers here rely on the marker of a finished write, so it is always asked for."""
+    marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return marked | IMAGE_TABLE_OPTIONS if "pixels" in rows.columns else marked
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -127,9 +127,10 @@ def test_a_rebuild_prepares_only_added_and_replaced_images(spark, photos, vocabu
 
 def test_a_dataset_may_be_a_csv_file_beside_image_files(spark, tmp_path):
     image = np.full((4, 5, 3), 9, np.uint8)
-    folder = write_files(tmp_path, {"dataset.csv": b"image_path,label\nimages/a.jpg,x\n", "images/a.jpg": png(image)})
-    samples, images = dataset.read_dataset(spark, folder)
-    assert np.array_equal(pixels_of(samples.join(images, "image_path").first()), image)
+    folder = write_files(tmp_path, {"dataset.csv": b"image_path,kind\nimages/a.jpg,x\n", "images/a.jpg": png(image)})
+    samples, images = dataset.read_dataset(spark, folder, label_column="kind")
+    (sample,) = samples.join(images, "image_path").collect()
+    assert sample.label == "x" and np.array_equal(pixels_of(sample), image)
 
 
 def test_the_photo_store_prepares_each_photo_once(spark, photos, vocabulary, folder):

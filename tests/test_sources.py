@@ -1,5 +1,6 @@
 """Photo files, CSV and the resumable store. The damaged files here are made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -74,9 +75,13 @@ def test_damaged_files_and_other_formats_give_null(spark):
 
 def test_a_folder_reads_like_its_table(spark, small_dir, vocabulary, tmp_path):
     contents = {row["path"]: row["content"] for row in load(small_dir, "photo_files")}
+    expected = archive.image_index(spark, small_dir).where("n_bytes > 0")
+    write_files(tmp_path / "photo_files", contents)
+    shutil.copy(f"{small_dir}/vocab_terms.parquet", tmp_path)
+    assert_same_rows(archive.image_index(spark, str(tmp_path)).collect(), expected.collect())
+
     root = write_files(tmp_path / "photo [archive] 100%", contents)
     listed = list_photos(read_photos(spark, root, vocabulary.classes), vocabulary)
-    expected = archive.image_index(spark, small_dir).where("n_bytes > 0")
     assert_same_rows(listed.select(expected.columns).collect(), expected.collect())
     assert {row.path: row.content for row in read_photos(spark, root).collect()} == {
         path: content for path, content in contents.items() if content
