@@ -17,10 +17,6 @@ FILTERS = {
 }
 BAND_PIXELS = 56
 
-# glibc hands freed memory back to the system until it has seen a block this large. Without it, every image would
-# fault the pages of its temporaries in anew, which doubles the cost of an augmentation.
-np.empty(16 * 1024 * 1024, np.uint8)
-
 
 class Box(NamedTuple):
     top: int

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldfuse.runtime import set_defaults, ship_package
+from fieldfuse.runtime import keep_freed_memory, set_defaults, ship_package
 
 # Takes an image shaped (3, height, width) and the other columns of its row; returns an array of that form.
 Transform = Callable[[np.ndarray, Mapping[str, Any]], np.ndarray]
@@ -101,6 +101,7 @@ def map_images(images: DataFrame, transform: Transform = unchanged, output: Outp
             yield (None,) * len(produced_fields) if image is None else output.extract(transform(image, row))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_OUTPUT_BATCH):
                 part = batch.slice(start, ROWS_PER_OUTPUT_BATCH)

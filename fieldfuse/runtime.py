@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,15 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+def keep_freed_memory() -> None:
+    """Call at the start of a task that makes many short-lived arrays.
+
+    glibc hands freed memory back to the system until it has seen a block this large. Until then, every image and
+    every training step faults the pages of its temporaries in anew, which doubles its cost.
+    """
+    np.empty(16 * MIB, np.uint8)
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those `settings` that the session has not chosen itself, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
