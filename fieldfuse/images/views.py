@@ -58,6 +58,12 @@ def evaluation_views(images: DataFrame, settings: ImageSettings = DEFAULT_IMAGES
     return map_images(with_center_window(images, settings), settings.evaluation_view, output)
 
 
+def stretch_contrast(image: np.ndarray, row: Mapping) -> np.ndarray:
+    """An example of a transform for `map_images`: spread the image's values over the whole range of a byte."""
+    darkest, span = image.min(), np.ptp(image)
+    return np.rint((image - darkest) * (255 / span)).astype(np.uint8) if span else image
+
+
 def with_center_window(images: DataFrame, settings: ImageSettings) -> DataFrame:
     """Add `resized_height`, `resized_width`, and the offsets `crop_top`, `crop_left` of the central square."""
     height, width = (f"{settings.short_side}L * {side} div least(height, width)" for side in ("height", "width"))

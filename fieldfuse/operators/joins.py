@@ -10,11 +10,11 @@ from fieldfuse.runtime import MIB, checkpointed, estimated_bytes, measured_bytes
 MAX_BROADCAST_BYTES = 16 * MIB
 NEARLY_ALL = 0.8
 
-ROWS_PER_SALT = 20_000
+ROWS_PER_SALT = 2_000
 SALTS_PER_TASK = 4
 MAX_HOT_KEYS = 200
 
-# About what a row takes in Parquet. A table too small to fill one salt is not searched for hot keys.
+# About what a row takes in Parquet. A table too small to fill one task's salts is not searched for hot keys.
 STORED_ROW_BYTES = 24
 
 
@@ -76,7 +76,7 @@ def join_lookup(
 
 def _hot_values(rows: DataFrame, on: str, rows_per_salt: int) -> list[Row]:
     """The most frequent values with their counts. Any value beyond the limit has under 0.5% of the rows."""
-    if estimated_bytes(rows) < rows_per_salt * STORED_ROW_BYTES:
+    if estimated_bytes(rows) < SALTS_PER_TASK * rows_per_salt * STORED_ROW_BYTES:
         return []
     frequent = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
     return frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()

@@ -4,9 +4,6 @@ The operators deliver pixels or tensors by default. Queries whose results would
 statistics of each result instead.
 """
 
-from collections.abc import Mapping
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.images import augmentation, views
@@ -68,12 +65,8 @@ def augment_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return augmented.select("image_path", *BOX, *FLIPS, *COLOURS, "angle", "n_values", *CHANNEL_MEANS, "corner")
 
 
-def stretch_contrast(image: np.ndarray, row: Mapping) -> np.ndarray:
-    """An example of a caller's transform: spread the image's values over the whole range of a byte."""
-    darkest, span = image.min(), np.ptp(image)
-    return np.rint((image - darkest) * (255 / span)).astype(np.uint8) if span else image
-
-
-def custom_image_transform(spark: SparkSession, data_dir: str, transform: Transform = stretch_contrast) -> DataFrame:
+def custom_image_transform(
+    spark: SparkSession, data_dir: str, transform: Transform = views.stretch_contrast
+) -> DataFrame:
     """Each image after the caller's own `transform`, in place of the built-in views."""
     return map_images(Inputs(spark, data_dir).whole_images(), transform)
