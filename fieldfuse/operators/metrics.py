@@ -75,8 +75,8 @@ def class_report(
 ) -> DataFrame:
     """`name`, `precision`, `recall`, `f1` and `support` per group and class, followed by three summary rows.
 
-    These are `macro avg`, `weighted avg` and `accuracy`. With `only_true`, a class that is only
-    predicted has no row; the pooled counts are then no longer the accuracy and are named `micro avg`.
+    These are `macro avg`, `weighted avg` and `accuracy`. With `only_true`, a class that is only predicted has no
+    row; the pooled counts are then no longer the accuracy and are named `micro avg`.
     """
     tallied = tally_classes(predictions, by, n_classes)
     if only_true:

@@ -134,7 +134,7 @@ FROM diagnosis_requests sent"""
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scaled features that the stored model would see for each request with its required readings."""
     inputs = Inputs(spark, data_dir)
-    measured = measured_requests(inputs.requests(), inputs.vocabulary)
+    measured = measured_requests(inputs.requests().drop("sent_at"), inputs.vocabulary)
     return measured.select("request_id", *_scaled_columns(inputs.scaler()))
 
 

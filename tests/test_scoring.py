@@ -7,7 +7,9 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from fieldfuse.images.augmentation import augment_images, image_draws
 from fieldfuse.inputs import Inputs
 from fieldfuse.models.disease import DiseaseModel, climate_folder, embed_images
 from fieldfuse.models.network import Network
@@ -94,6 +96,12 @@ def test_augmented_features_differ_by_epoch_unless_the_image_is_black(spark, odd
         assert len(set(by_epoch.values())) == (1 if path == "black" else 5)
 
 
+def test_the_first_epoch_embeds_the_view_that_augmentation_reports(spark, tiny_dir, model):
+    views = by("image_path", augment_images(Inputs(spark, tiny_dir).whole_images(), image_draws()))
+    for path, row in by("image_path", scoring.embed_augmented_views(spark, tiny_dir).where("epoch = 1")).items():
+        assert row.features == close(model.backbone.features(np.float32(views[path].tensor).reshape(3, 224, 224)))
+
+
 def test_the_feature_store_embeds_each_image_once(spark, odd_dir, model, folder):
     images = Inputs(spark, odd_dir).images()
     for images_now in (images.where("height < 30"), images, images):
@@ -183,6 +191,14 @@ def test_predict_batch(spark, odd_dir, direct, vocabulary, expected_answers, fol
     assert quarantine.keys() == {key for key, row in answers.items() if row.status != "ok"}
 
 
+def test_the_stored_model_recognises_jpeg_and_png_photos_alike(spark, small_dir, model):
+    inputs = Inputs(spark, small_dir)
+    answers = prediction.answer_requests(inputs.requests().dropDuplicates(["image_path"]), inputs.photos(), model)
+    listed = answers.where("status = 'ok'").join(inputs.listed_photos(), F.expr("image_path = path"))
+    accuracy = listed.groupBy(F.hex(F.substring("content", 1, 2))).agg(F.expr("avg(int(top3[0].label = label))"))
+    assert {signature: share > 0.6 for signature, share in accuracy.collect()} == {"FFD8": True, "8950": True}
+
+
 def test_the_stream_gives_the_answers_of_the_batch(spark, odd_dir):
     batch = prediction.top_answers(scoring.predict_batch(spark, odd_dir)).where("status = 'ok'").drop("status")
     assert_same_rows(streams.predict_stream(spark, odd_dir).collect(), batch.collect())
