@@ -27,7 +27,7 @@ def shuffled_positions(rows: DataFrame, groups: Sequence[str], key: str, seed: i
     """
     drawn = rows.withColumn("_draw", Draws(seed, key, *groups).uniform(purpose))
     bucket = F.floor(F.col("_draw") * _bucket_count(rows.sparkSession))
-    return _count_off(drawn, groups, bucket, ["_draw", key]).drop("_draw")
+    return running_totals(drawn, groups, bucket, ["_draw", key]).drop("_draw")
 
 
 def ordered_positions(rows: DataFrame, groups: Sequence[str], key: str, section: Column | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def ordered_positions(rows: DataFrame, groups: Sequence[str], key: str, section:
     bucket = F.col("_range").cast("bigint")
     if section is not None:
         bucket += section.cast("bigint") * n_buckets
-    return _count_off(ranged, groups, bucket, [key]).drop("_range")
+    return running_totals(ranged, groups, bucket, [key]).drop("_range")
 
 
 def rank_descending(rows: DataFrame, score: str, key: str) -> DataFrame:
@@ -53,7 +53,7 @@ def rank_descending(rows: DataFrame, score: str, key: str) -> DataFrame:
     """
     levels = rows.groupBy(score).agg(F.count("*").alias("ties"))
     bucket = F.floor((1 - F.col(score)) * _bucket_count(rows.sparkSession))
-    counted = _count_off(levels, [], bucket, [F.desc(score)], weight=F.col("ties"))
+    counted = running_totals(levels, [], bucket, [F.desc(score)], weight=F.col("ties"))
     ranks = counted.select(score, (F.col("position") - F.col("ties") + 1).alias("rank"))
     return join_lookup(rows, ranks, on=score, row_key=key)
 
@@ -62,10 +62,13 @@ def _bucket_count(spark: SparkSession) -> int:
     return min(task_count(spark) * BUCKETS_PER_TASK, MAX_BUCKETS)
 
 
-def _count_off(
+def running_totals(
     rows: DataFrame, groups: Sequence[str], bucket: Column, order: Sequence[Column | str], weight: Column | None = None
 ) -> DataFrame:
-    """Add the running total of `weight` (1 by default) as `position`, and the group's total as `pool`."""
+    """Add the running total of `weight` (1 by default) as `position`, and the group's total as `pool`.
+
+    `bucket` must rise with `order`, and cut each group into parts that are small enough for one task.
+    """
     weight = F.lit(1) if weight is None else weight
     # Joining on a struct lets groups with null values match.
     bucketed = rows.withColumns({"_bucket": bucket, "_group": F.struct(*groups or [F.lit(0)])})

@@ -5,8 +5,9 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -101,6 +102,17 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """As `set_defaults`, for the actions of a `with` block only."""
+    applied = set_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle can keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -3,7 +3,8 @@
 import json
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -52,6 +53,18 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(int(match[1]) for match in matches if match)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder of a unique name in `parent`, and remove that folder when the `with` block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write settings or other small records as one UTF-8 JSON file, which appears only once it is whole."""
     system, location = _locate(spark, path)
@@ -68,5 +81,7 @@ def read_document(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"{path} is missing")
+    if system.getFileStatus(location).getLen() > MAX_DOCUMENT_BYTES:
+        raise ValueError(f"{path} is larger than the {MAX_DOCUMENT_BYTES} bytes that a settings file may have")
     with closing(system.open(location)) as stream:
-        return json.loads(bytes(stream.readNBytes(MAX_DOCUMENT_BYTES)))
+        return json.loads(bytes(stream.readAllBytes()))
