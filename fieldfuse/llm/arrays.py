@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finaliser, and the golden-ratio increment that goes with it.
 MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -64,8 +63,9 @@ def run_heads(values: np.ndarray) -> np.ndarray:
 
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct 64-bit keys, as signed numbers, and how often each occurs."""
-    counted = pc.value_counts(keys.view(np.int64))
-    return counted.field("values").to_numpy(), counted.field("counts").to_numpy()
+    ordered = np.sort(keys.view(np.int64))
+    heads = np.flatnonzero(run_heads(ordered))
+    return ordered[heads], np.diff(heads, append=len(ordered))
 
 
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -75,6 +75,11 @@ def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    """One list per item."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
 def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of string or binary values end to end, and their bounds. A null has no bytes."""
     values = values.cast(pa.large_binary()).fill_null(b"")

@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: stored steps, bounded batches of text, and row identity."""
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -13,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fieldfuse import runtime
+from fieldfuse.functions.draws import Draws
 from fieldfuse.llm.arrays import bounds_of, run_heads
+from fieldfuse.operators.joins import join_lookup
 from fieldfuse.runtime import MIB
 from fieldfuse.sources import files
 
@@ -22,6 +25,7 @@ Columns = Mapping[str, object]
 
 SLICE_BYTES = MIB
 SPREAD_BYTES_PER_CORE = 4 * MIB
+MAX_BROADCAST_ROWS = 100_000
 
 # Short row groups keep readers small even where one row holds megabytes.
 STEP_OPTIONS = {
@@ -54,6 +58,13 @@ def _write_step(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_pattern(path))
 
 
+def look_up(rows: DataFrame, table: DataFrame, on: str, row_key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a stored table of a few fixed-width columns: by broadcast if it is short, else salting hot keys."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, how)
+    return join_lookup(rows, table, on, row_key, how)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
@@ -124,3 +135,11 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     greatest = F.max_by("row", F.struct("row.text", F.to_json("row"))).alias("row")
     single = boxed(docs.where(has_id), "doc_id").groupBy("doc_id").agg(greatest)
     return unboxed(single).union(docs.where(~has_id))
+
+
+def sample_of(rows: DataFrame, max_rows: int, key: str, seed: int) -> DataFrame:
+    """A seeded sample of at most `max_rows`. It is the same, in the same order, on any cluster."""
+    draw = Draws(seed, key).uniform("sample")
+    # Thinning first keeps every partition from sending its own `max_rows`.
+    share = (max_rows + 8 * math.sqrt(max_rows)) / max(rows.count(), 1)
+    return rows.where(draw < share).orderBy(draw).limit(max_rows)

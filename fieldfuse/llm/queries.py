@@ -3,10 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.llm import mixing, packing, sharding, tokens, warc
+from fieldfuse.llm import context_tree, mixing, neighbours, packing, sharding, tokens, warc
+from fieldfuse.llm.frames import one_row_per_id
+from fieldfuse.llm.jaccard_join import similar_groups
+from fieldfuse.llm.quality_classifier import classify_documents
+from fieldfuse.llm.quality_rules import judge_documents
+from fieldfuse.llm.substring_dedup import remove_repeats
+from fieldfuse.llm.unigram import unigram_scores
+from fieldfuse.llm.words import single_spaced
 from fieldfuse.runtime import fresh_folder
 from fieldfuse.sources.tables import table_path
 
+QUERY_SPACING = 20
+QUALITY_THRESHOLD = 0.7
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
@@ -17,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings of largest inner product for each one whose id is a multiple of 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix takes from each document when the sources weigh 5, 2, 1 in turn and repeat up to thrice."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.cycled_weights(SOURCE_WEIGHTS))
@@ -35,6 +50,41 @@ def packing_layout(docs: DataFrame) -> DataFrame:
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at a Jaccard similarity of 0.75 between sets of five-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled good, learnt from three of four folds of the labels."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(4))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    return classify_documents(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        _held_out(4).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, and whether the quality rules keep it."""
+    return judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of 20 equal words, and a digest of the words it keeps."""
+    deduplicated = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context tree and under word unigrams, learnt from six of seven folds."""
+    docs = one_row_per_id(read_table(spark, data_dir, "documents"))
+    scores = context_tree.score_documents(docs, _held_out(7)).select("doc_id", "score", "bits_per_byte")
+    return unigram_scores(docs, _held_out(7)).join(scores, "doc_id", "left")
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, normalise the archives, and describe each record as it is read back through the index."""
     folder = fresh_folder(spark, "warc")
