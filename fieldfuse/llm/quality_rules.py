@@ -2,6 +2,9 @@
 
 Below the band a text is too predictable to be prose (menus, shouting, keyword lists); above it, too erratic
 (gibberish, or the wrong language). The models and bands are learnt from all documents of the corpus itself.
+
+A model finds its own training text likely, most of all where that is like nothing else. So the texts of a language
+are split in two by a hash, a model is counted on each half, and every text is scored by the half that it is not in.
 """
 
 import math
@@ -68,16 +71,21 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     with scratch(docs.sparkSession) as store:
         encoded = store(_measure_and_encode(texts, Lexicon.count(texts, rules.grams)))
         entries = kneser_ney.estimate(encoded.select("language", "symbols").distinct(), rules.grams, store)
-        parts = [
-            _score(encoded.where(F.col("language").isin(languages)), model, store)
-            for languages, model in kneser_ney.load_models(entries, rules.grams)
-        ]
-        nothing = encoded.drop("symbols").withColumn("log_perplexity", F.lit(0.0)).limit(0)
-        return stored(_apply_bands(reduce(DataFrame.union, parts, nothing), rules), "verdicts")
+        unscored, parts = encoded.withColumn("language", F.col("language").bitwiseXOR(1)), []
+        for halves, model in kneser_ney.load_models(entries, rules.grams):
+            parts.append(_score(unscored.where(F.col("language").isin(halves)), model, store))
+            unscored = unscored.where(~F.col("language").isin(halves))
+        # Where the other half is empty, every symbol is equally likely.
+        rest = unscored.drop("symbols").withColumn("log_perplexity", F.lit(math.log(rules.grams.n_symbols)))
+        scored = reduce(DataFrame.union, parts, rest).withColumn("language", F.shiftright("language", 1))
+        return stored(_apply_bands(scored, rules), "verdicts")
 
 
 def _measure_and_encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The counts of each text, and its words as symbols, which are all that later steps read."""
+    """The counts of each text, and its words as symbols, which are all that later steps read.
+
+    The lowest bit of `language` is the text's half, so that the halves get models as if they were languages.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(lexicon)
 
     def measure(batch: pa.RecordBatch) -> Columns:
@@ -85,7 +93,7 @@ def _measure_and_encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         return text_statistics(words, byte_histograms(words)) | {
             "doc_id": batch["doc_id"],
             "content_key": batch["content_key"],
-            "language": shared.value.languages(language_keys),
+            "language": 2 * shared.value.languages(language_keys) + (batch["content_key"].to_numpy() & 1),
             "symbols": as_blobs(shared.value.encode(words, language_keys), words.bounds),
         }
 
