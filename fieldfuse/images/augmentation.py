@@ -83,6 +83,8 @@ def with_all_draws(images: DataFrame, draws: Draws) -> DataFrame:
 
 
 def augmented_view(image: np.ndarray, row: Mapping, settings: ImageSettings) -> np.ndarray:
+    if settings.training_transform:
+        return settings.training_transform(image, row).astype(np.float32, copy=False)
     image = _crop(image, row, settings.size)
     for change in (_flip, _jitter, _rotate):
         image = change(image, row)

@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldfuse.runtime import keep_freed_memory, set_defaults, ship_package
+from fieldfuse.runtime import keep_freed_memory, ship_package
 
 # Takes an image shaped (3, height, width) and the other columns of its row; returns an array of that form.
 Transform = Callable[[np.ndarray, Mapping[str, Any]], np.ndarray]
 
 ROWS_PER_OUTPUT_BATCH = 64
 
-# Images always fill their Arrow batches. At Spark's default of 64 MB, each task would hold 200 MB off the heap.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
-
 
 @dataclass(frozen=True)
 class Output:
@@ -56,6 +53,7 @@ def _statistics(image: np.ndarray) -> tuple:
 
 PIXELS = Output("height int, width int, pixels binary", _pixels)
 TENSOR = Output("height int, width int, tensor array<float>", _tensor)
+TENSOR_NORM = Output("tensor_norm double", lambda image: (np.linalg.norm(image.astype(np.float64)),))
 
 # For checking images in bulk. `corner` is the mean of the top-left quarter, and `edge` the root mean square
 # difference between horizontal neighbours.
@@ -91,7 +89,6 @@ def map_images(images: DataFrame, transform: Transform = unchanged, output: Outp
     Images must be whole. A row without pixels gives null outputs.
     """
     ship_package(images.sparkSession)
-    set_defaults(images.sparkSession, BATCH_SETTINGS)
     produced = StructType.fromDDL(output.schema)
     passed = [field for field in images.schema if field.name not in ("pixels", *produced.names)]
     passed_names, produced_fields = [field.name for field in passed], to_arrow_schema(produced)

@@ -7,19 +7,25 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from fieldfuse.images import pixels
-from fieldfuse.images.table import PIXELS, TENSOR, Output, map_images
+from fieldfuse.images.table import PIXELS, TENSOR, Output, Transform, map_images
 
 IMAGE_SIZE = 224
 
 
 @dataclass(frozen=True)
 class ImageSettings:
-    """How an image is turned into a backbone's input. The channel statistics are those of ImageNet."""
+    """How an image is turned into a backbone's input. The channel statistics are those of ImageNet.
+
+    `training_transform` and `evaluation_transform` replace the built-in chains. They return the finished tensor, and
+    find the centre window and, in training, the random draws among the columns of their row.
+    """
 
     size: int = IMAGE_SIZE
     short_side: int = 256
     means: Sequence[float] = (0.485, 0.456, 0.406)
     deviations: Sequence[float] = (0.229, 0.224, 0.225)
+    training_transform: Transform | None = None
+    evaluation_transform: Transform | None = None
 
     def normalize(self, image: np.ndarray) -> np.ndarray:
         return pixels.normalize(image, self.means, self.deviations)
@@ -30,6 +36,8 @@ class ImageSettings:
         return pixels.resize(image, row["resized_height"], row["resized_width"], "bilinear", keep=window)
 
     def evaluation_view(self, image: np.ndarray, row: Mapping) -> np.ndarray:
+        if self.evaluation_transform:
+            return self.evaluation_transform(image, row).astype(np.float32, copy=False)
         return self.normalize(self.center_crop(image, row))
 
 
@@ -64,6 +72,11 @@ def stretch_contrast(image: np.ndarray, row: Mapping) -> np.ndarray:
     return np.rint((image - darkest) * (255 / span)).astype(np.uint8) if span else image
 
 
+def stretched_view(image: np.ndarray, row: Mapping) -> np.ndarray:
+    """An example of a transform for `ImageSettings`: the evaluation view after `stretch_contrast`."""
+    return DEFAULT_IMAGES.evaluation_view(stretch_contrast(image, row), row)
+
+
 def with_center_window(images: DataFrame, settings: ImageSettings) -> DataFrame:
     """Add `resized_height`, `resized_width`, and the offsets `crop_top`, `crop_left` of the central square."""
     height, width = (f"{settings.short_side}L * {side} div least(height, width)" for side in ("height", "width"))

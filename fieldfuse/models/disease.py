@@ -1,12 +1,12 @@
 """The whole model: everything that is needed to score a photo with its climate readings."""
 
 import functools
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfuse.images.table import Output, is_whole
+from fieldfuse.images.table import Output, Transform, is_whole
 from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings, evaluation_views
 from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone
 from fieldfuse.models.climate import ClimateModel
@@ -15,18 +15,20 @@ from fieldfuse.models.matrices import fingerprint, load_tensors, read_tensors, s
 from fieldfuse.models.network import Network
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators.joins import join_lookup
-from fieldfuse.runtime import in_parallel
+from fieldfuse.runtime import broadcast_once, in_parallel
 from fieldfuse.sources import files
 from fieldfuse.sources.tables import read_finished, read_table, table_path, write_table
 from fieldfuse.vocabulary import Vocabulary
 
+SAVED_IMAGE_SETTINGS = ("size", "short_side", "means", "deviations")
+
 
 def embed_images(
     images: DataFrame, backbone: Backbone, network: Network, settings: ImageSettings = DEFAULT_IMAGES
 ) -> DataFrame:
     """`image_path`, the projected `embedding` and its Euclidean `norm` for each whole image."""
     network.check_features(backbone.n_features)
-    shared = images.sparkSession.sparkContext.broadcast((backbone, network))
+    shared = broadcast_once(images.sparkSession, network, backbone, (backbone, network))
 
     def embed(tensor: np.ndarray) -> tuple:
         own_backbone, own_network = shared.value
@@ -64,7 +66,11 @@ class DiseaseModel:
         Each image is embedded once, where it is read, and only its embedding is joined to the rows that name it
         in `image_path`. With `how="left"`, rows without a whole image stay and have null results.
         """
-        embedded = join_lookup(rows, self.embed(images), "image_path", row_key, how)
+        return self.score_embedded(rows, self.embed(images), row_key, how)
+
+    def score_embedded(self, rows: DataFrame, embeddings: DataFrame, row_key: str, how: str = "inner") -> DataFrame:
+        """As `score`, from what `embed` returned."""
+        embedded = join_lookup(rows, embeddings, "image_path", row_key, how)
         return self.network.score_embeddings(self.climate.scaler.transform(embedded), self.climate.forest)
 
     def fingerprint(self) -> str:
@@ -85,7 +91,8 @@ class DiseaseModel:
         in_parallel(spark, writes)
         files.write_document(spark, f"{folder}/model.json", {
             "vocabulary": self.vocabulary.terms,
-            "image_settings": asdict(self.image_settings),
+            "image_settings": {name: getattr(self.image_settings, name) for name in SAVED_IMAGE_SETTINGS},
+            "own_transform": self.image_settings.evaluation_transform is not None,
             "backbone": self.backbone.name,
             "fingerprint": self.fingerprint(),
         })
@@ -104,18 +111,23 @@ class DiseaseModel:
         return cls(vocabulary, climate, backbone, Network.from_tensors(tensors))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "DiseaseModel":
-        """Load what `save` wrote, or a folder of model tables. Fails unless the folder holds one whole model."""
+    def load(cls, spark: SparkSession, folder: str, evaluation_transform: Transform | None = None) -> "DiseaseModel":
+        """Load what `save` wrote, or a folder of model tables. Fails unless the folder holds one whole model.
+
+        Code is not saved, so a model that was trained with a caller's `evaluation_transform` needs it again.
+        """
         if files.exists(spark, table_path(folder, "model_weights")):
             return cls.from_tables(spark, folder)
         saved = files.read_document(spark, f"{folder}/model.json")
+        if saved.get("own_transform") and not evaluation_transform:
+            raise ValueError(f"the model in {folder} needs the evaluation transform that it was trained with")
         climate, backbone, tensors = in_parallel(spark, [
             lambda: ClimateModel.load(spark, climate_folder(folder)),
             lambda: Backbone.from_table(read_finished(spark, f"{folder}/backbone", "backbones"), saved["backbone"]),
             lambda: load_tensors(spark, f"{folder}/network"),
         ])
-        vocabulary, settings = Vocabulary(saved["vocabulary"]), ImageSettings(**saved["image_settings"])
-        model = cls(vocabulary, climate, backbone, Network.from_tensors(tensors), settings)
+        settings = ImageSettings(**saved["image_settings"], evaluation_transform=evaluation_transform)
+        model = cls(Vocabulary(saved["vocabulary"]), climate, backbone, Network.from_tensors(tensors), settings)
         if model.fingerprint() != saved["fingerprint"]:
             raise FileNotFoundError(f"{folder} holds pieces of different saves")
         return model

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from fieldfuse.functions.draws import DEFAULT_SEED
 from fieldfuse.images.augmentation import EVALUATION, views_by_epoch
 from fieldfuse.images.table import TENSOR, Output, is_whole
-from fieldfuse.images.views import evaluation_views
+from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings, evaluation_views
 from fieldfuse.models.backbone import Backbone, features_output
 from fieldfuse.models.climate import ClimateModel
 from fieldfuse.models.descent import TrainingSettings
 from fieldfuse.models.forest import PROBABILITIES
 from fieldfuse.models.scaler import SCALED, Scaler
 from fieldfuse.operators.encoding import CLASS_CODE
-from fieldfuse.operators.joins import join_lookup, sized
+from fieldfuse.operators.joins import join_lookup, join_wide, worth_embedding
 from fieldfuse.operators.risk import RISK
 from fieldfuse.runtime import spread
 
@@ -28,7 +28,7 @@ def with_targets(samples: DataFrame) -> DataFrame:
 def attach_images(samples: DataFrame, images: DataFrame) -> DataFrame:
     """Add each sample's `height`, `width` and `pixels`, keeping the samples whose image is whole."""
     whole = images.where(is_whole()).select("image_path", "height", "width", "pixels")
-    return spread(join_lookup(sized(samples), whole, "image_path", "sample_id"), "sample_id", source=images)
+    return spread(join_wide(samples, whole, "image_path", "sample_id"), "sample_id", source=images)
 
 
 def tensor_examples(
@@ -38,6 +38,7 @@ def tensor_examples(
     epoch: int = 1,
     seed: int = DEFAULT_SEED,
     output: Output = TENSOR,
+    views: ImageSettings = DEFAULT_IMAGES,
 ) -> DataFrame:
     """Model-ready examples for an outside trainer: image tensor, scaled `climate`, `class_idx` and `prob`.
 
@@ -52,7 +53,7 @@ def tensor_examples(
         F.col(SCALED).alias("climate"),
         F.when(F.col("split") == "train", epoch).otherwise(EVALUATION).alias("epoch"),
     )
-    return views_by_epoch(attach_images(examples, images), "sample_id", seed, output=output)
+    return views_by_epoch(attach_images(examples, images), "sample_id", seed, views, output)
 
 
 def pixel_examples(split: DataFrame, images: DataFrame, climate: ClimateModel) -> DataFrame:
@@ -66,6 +67,7 @@ def feature_examples(
     climate: ClimateModel,
     backbones: dict[str, Backbone],
     settings: TrainingSettings,
+    views: ImageSettings = DEFAULT_IMAGES,
 ) -> DataFrame:
     """Each sample's targets and forest probabilities beside one feature column per entry of `backbones`.
 
@@ -78,9 +80,9 @@ def feature_examples(
         last = F.when(F.col("split") == "train", settings.epochs).otherwise(EVALUATION)
         epoch = F.explode(F.sequence(F.lit(EVALUATION), last))
         per_epoch = pixel_examples(split, images, climate).withColumn("epoch", epoch)
-        examples = views_by_epoch(per_epoch, "sample_id", settings.seed, output=output)
+        examples = views_by_epoch(per_epoch, "sample_id", settings.seed, views, output)
     else:
-        embedded = evaluation_views(spread(images.where(is_whole()), "image_path"), output=output)
+        embedded = evaluation_views(worth_embedding(images.where(is_whole()), split), views, output)
         examples = join_lookup(_with_forest(split, climate), embedded, "image_path", "sample_id")
     return examples.select(*EXAMPLE_COLUMNS, *backbones, "epoch")
 

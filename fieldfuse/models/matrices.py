@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -38,13 +39,13 @@ def to_column(values: np.ndarray | Mapping[str, np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(values) + 1) * values.shape[1], values.ravel())
 
 
-def matrix_udf(spark: SparkSession, function: Callable, return_type: str) -> Callable[..., Column]:
+def matrix_udf(spark: SparkSession, function: Callable | Broadcast, return_type: str) -> Callable[..., Column]:
     """Broadcast a numpy function of matrices and apply it to array columns, one Arrow batch at a time.
 
     A row in which any array is null is skipped and gives null.
     """
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(function)
+    shared = function if isinstance(function, Broadcast) else spark.sparkContext.broadcast(function)
     result_type = to_arrow_type(DataType.fromDDL(return_type))
 
     def apply(*columns: pa.Array) -> pa.Array:

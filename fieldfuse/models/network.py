@@ -15,6 +15,7 @@ from fieldfuse.functions.scores import predicted_class
 from fieldfuse.models.forest import PROBABILITIES, Forest
 from fieldfuse.models.matrices import Tensors, matrix_udf
 from fieldfuse.models.scaler import SCALED
+from fieldfuse.runtime import broadcast_once
 
 # Widths of the inner layers of a new network.
 WIDTHS = {"projector": 256, "hidden1": 256, "hidden2": 128, "risk1": 64}
@@ -109,7 +110,7 @@ class Network:
 
     def score_embeddings(self, rows: DataFrame, forest: Forest) -> DataFrame:
         """As `score_features`, from an `embedding` and `scaled` features; adds the `probabilities` in the same pass."""
-        function = functools.partial(self.heads_over_forest, forest)
+        function = broadcast_once(rows.sparkSession, self, forest, functools.partial(self.heads_over_forest, forest))
         heads = matrix_udf(rows.sparkSession, function, f"{HEAD_FIELDS}, {PROBABILITIES} array<double>")
         return _with_outputs(rows, heads("embedding", SCALED))
 

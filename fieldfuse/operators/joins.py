@@ -5,10 +5,12 @@ import math
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fieldfuse.functions.numeric import any_of
 from fieldfuse.runtime import MIB, checkpointed, estimated_bytes, measured_bytes, spread, task_count
 
 MAX_BROADCAST_BYTES = 16 * MIB
 NEARLY_ALL = 0.8
+MAX_PUSHED_KEYS = 1_000
 
 ROWS_PER_SALT = 2_000
 SALTS_PER_TASK = 4
@@ -29,8 +31,19 @@ def sized(keys: DataFrame) -> DataFrame:
     Left to guess the size, Spark would begin to shuffle the other side, such as a whole table of photos, before it
     learned that the keys are few.
     """
-    keys = checkpointed(keys)
-    return F.broadcast(keys) if measured_bytes(keys) <= MAX_BROADCAST_BYTES else keys
+    return _broadcast_if_measured_small(checkpointed(keys))
+
+
+def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `table` that have one of the distinct `keys`, a single column.
+
+    Few keys become a filter on the scan, which then skips the row groups that hold none of them.
+    """
+    (column,) = keys.columns
+    values = keys.limit(MAX_PUSHED_KEYS + 1).toArrow()[column].to_pylist()
+    if len(values) > MAX_PUSHED_KEYS:
+        return table.join(sized(keys), column, "left_semi")
+    return table.where(F.col(column).isin(values))
 
 
 def worth_embedding(images: DataFrame, rows: DataFrame) -> DataFrame:
@@ -63,20 +76,49 @@ def join_lookup(
     hot = _hot_values(rows, on, rows_per_salt)
     if not hot:
         return rows.join(lookup, on, how)
+    salted, repeated = _with_salts(rows, lookup, on, row_key, hot, rows_per_salt)
+    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+
+
+def join_wide(rows: DataFrame, wide: DataFrame, on: str, row_key: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
+    """An inner join to a table of large values, such as images, that is followed by costly work on every row.
+
+    Ordinary rows go to the task that reads their value, by broadcast if they are few. That would bring all rows of a
+    hot value together, so there the value goes to the rows, which are dealt to all tasks.
+    """
+    rows, wide = checkpointed(rows.where(F.col(on).isNotNull())), wide.hint("merge")
+    hot = _frequent_values(rows, on, rows_per_salt)
+    if not hot:
+        return _broadcast_if_measured_small(rows).join(wide, on)
+    is_hot = any_of(F.col(on) == value for value, _ in hot)
+    n_tasks = SALTS_PER_TASK * task_count(rows.sparkSession)
+    salted, repeated = _with_salts(rows.where(is_hot), wide.where(is_hot), on, row_key, hot, rows_per_salt)
+    dealt = salted.repartition(n_tasks, on, "_salt").join(repeated, [on, "_salt"]).drop("_salt")
+    return _broadcast_if_measured_small(rows.where(~is_hot)).join(wide, on).unionByName(dealt)
+
+
+def _broadcast_if_measured_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if measured_bytes(rows) <= MAX_BROADCAST_BYTES else rows
 
+
+def _with_salts(
+    rows: DataFrame, lookup: DataFrame, on: str, row_key: str, hot: list[Row], rows_per_salt: int
+) -> tuple[DataFrame, DataFrame]:
     most_salts = SALTS_PER_TASK * task_count(rows.sparkSession)
     salts_by_value = [
         F.when(F.col(on).eqNullSafe(value), min(math.ceil(count / rows_per_salt), most_salts)) for value, count in hot
     ]
     n_salts = F.coalesce(*salts_by_value, F.lit(1))
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_key), n_salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [on, "_salt"], how).drop("_salt")
+    return salted, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
 
 
 def _hot_values(rows: DataFrame, on: str, rows_per_salt: int) -> list[Row]:
+    is_small = estimated_bytes(rows) < SALTS_PER_TASK * rows_per_salt * STORED_ROW_BYTES
+    return [] if is_small else _frequent_values(rows, on, rows_per_salt)
+
+
+def _frequent_values(rows: DataFrame, on: str, rows_per_salt: int) -> list[Row]:
     """The most frequent values with their counts. Any value beyond the limit has under 0.5% of the rows."""
-    if estimated_bytes(rows) < SALTS_PER_TASK * rows_per_salt * STORED_ROW_BYTES:
-        return []
     frequent = rows.groupBy(on).count().where(F.col("count") > rows_per_salt)
     return frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()

@@ -5,7 +5,7 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import Broadcast, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,6 +32,7 @@ SPREAD_BYTES_PER_CORE = 128 * MIB
 
 _shipping = threading.Lock()
 _shipped_to = weakref.WeakSet()
+_broadcasts = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -94,25 +95,27 @@ def keep_freed_memory() -> None:
     np.empty(16 * MIB, np.uint8)
 
 
-def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those `settings` that the session has not chosen itself, and return their names."""
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those `settings` that the session has not chosen itself, for the actions of a `with` block."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
-    return unset
-
-
-@contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """As `set_defaults`, for the actions of a `with` block only."""
-    applied = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in applied:
+        for name in unset:
             spark.conf.unset(name)
 
 
+def broadcast_once(spark: SparkSession, owner: object, key: Hashable, value: object) -> Broadcast:
+    """Broadcast `value` unless that was done for this `owner` and `key` before. It is released with its owner."""
+    made = _broadcasts.setdefault(owner, {})
+    if (spark.sparkContext, key) not in made:
+        made[spark.sparkContext, key] = spark.sparkContext.broadcast(value)
+    return made[spark.sparkContext, key]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle can keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

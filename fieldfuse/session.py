@@ -8,6 +8,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Long-running streams checkpoint in every batch; let Spark remove what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Images and texts always fill their Arrow batches. At the default of 64 MB, a task holds 200 MB off the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
     # Recording the Python call site of each column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

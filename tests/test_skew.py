@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fieldfuse import runtime
+from fieldfuse.models.examples import attach_images
 from fieldfuse.operators import joins, ranking
 from tests.helpers import assert_same_rows, by, plan_of
 
@@ -80,6 +82,15 @@ def test_salted_join_equals_a_plain_join_and_splits_hot_keys(skewed, fixed_parti
     assert largest_task_share(salted) < 0.3 < 0.5 <= largest_task_share(plain)
 
 
+def test_the_samples_of_a_hot_image_are_split_although_they_could_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "SPREAD_BYTES_PER_CORE", 0)
+    images = spark.range(0, 99, 1, 1).selectExpr("string(id) image_path", "1 height", "1 width", "X'010203' pixels")
+    samples = spark.range(60_000).selectExpr("id sample_id", "string(if(id < 100, id, 7)) image_path")
+    attached = attach_images(samples, images)
+    assert by("sample_id", attached).keys() == set(range(60_000)) - {99}
+    assert largest_task_share(attached) < 0.3
+
+
 def test_a_lookup_is_not_broadcast_on_a_guess(skewed):
     for rows_per_salt in (50, 10**6):
         joined = joins.join_lookup(skewed, skewed.select("grp").distinct(), "grp", "id", rows_per_salt=rows_per_salt)
