@@ -1,66 +1,112 @@
 """Photo archives as DataFrames of `path`, `modified_at`, `n_bytes` and `content`.
 
 An archive is either a folder with one subfolder per class, or the same files packed into a Parquet table.
-Prefer the table beyond a few million photos: Spark has to list a folder file by file.
+Prefer the table beyond a few million photos: a folder has to be listed and opened file by file.
+
+Spark's file sources pass over empty files and names that start with `_` or `.`, such as a camera's `_DSC0001.JPG`.
+So tasks list and read folders themselves, with the functions of `ArchiveFiles.java`.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.runtime import local_table
+from fieldfuse.operators.joins import with_keys
+from fieldfuse.runtime import MIB, checkpointed, local_table, task_count
 from fieldfuse.sources import files
+from fieldfuse.sources.jvm import java_function, java_object
 from fieldfuse.sources.tables import read_as
 
 log = logging.getLogger(__name__)
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_SCHEMA = "file string, modified_millis bigint, n_bytes bigint"
+TASK_BYTES = 128 * MIB
+
+# Matches a path with an empty, `.` or `..` part. No file of an archive has one, and it could lead out of it.
+INDIRECT_PATH = r"(\A|/)\.{0,2}(/|\z)"
+
+
+def is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
-def read_photos(spark: SparkSession, path: str, classes: Sequence[str] | None = None) -> DataFrame:
+def read_photos(spark: SparkSession, path: str, folders: Sequence[str] | None = None) -> DataFrame:
     """Read a photo table if `path` ends in `.parquet`, else a photo folder."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_table(path):
         return with_file_size(read_as(spark, path, "photo_files"))
-    return read_photo_folder(spark, path, classes)
+    return read_photo_folder(spark, path, folders)
+
+
+def read_named_photos(names: DataFrame, path: str) -> DataFrame:
+    """The photos of the archive at `path` that the distinct `names` have as their `path`. No folder is listed."""
+    spark = names.sparkSession
+    if is_table(path):
+        return with_keys(read_photos(spark, path), names.select("path"))
+    root = existing_root(spark, path)
+    direct = names.where(~F.col("path").rlike(INDIRECT_PATH)).repartition(task_count(spark), "path")
+    described = _file_function(spark, "Describe", LISTING_SCHEMA, F.concat(F.lit(f"{root}/"), "path"))
+    return as_photos(direct.select(F.inline(F.array(described))).dropna(), root)
 
 
 def with_file_size(photo_table: DataFrame) -> DataFrame:
     return photo_table.select("path", "modified_at", F.length("content").cast("bigint").alias("n_bytes"), "content")
 
 
-def read_photo_folder(spark: SparkSession, root: str, classes: Sequence[str] | None = None) -> DataFrame:
-    """Read the files below `root`, with paths relative to it.
+def read_photo_folder(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """Read every file below `root`, with paths relative to it.
 
-    With `classes`, only their folders are visited, and a missing one is logged and skipped. Files are not
-    opened unless `content` is used. Spark passes over empty files and names that start with `_` or `.`.
+    With `folders`, only those are visited, each by a task of its own, and a missing one is logged and skipped.
+    Files are not opened unless `content` is used.
     """
+    root = existing_root(spark, root)
+    tops = [root] if folders is None else _existing_folders(spark, root, folders)
+    named = local_table(spark, ({"folder": top} for top in tops), "folder string")
+    listing = checkpointed(list_files(named.repartition(max(len(tops), 1))))
+    n_tasks = math.ceil((listing.agg(F.sum("n_bytes")).first()[0] or 0) / TASK_BYTES)
+    return as_photos(listing.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), "file"), root)
+
+
+def existing_root(spark: SparkSession, root: str) -> str:
     root = files.qualified(spark, root)
     if not files.exists(spark, root):
         raise FileNotFoundError(f"photo archive {root} is missing")
-    folders = [root] if classes is None else _class_folders(spark, root, classes)
-    if folders:
-        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        found = reader.load([files.literal_pattern(folder) for folder in folders])
-    else:
-        found = local_table(spark, [], FILE_SCHEMA)
-    return relative_to(found, root)
-
-
-def relative_to(found: DataFrame, root: str) -> DataFrame:
-    """Turn rows of Spark's binary file source into archive rows. `root` must be fully qualified."""
-    return found.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        "content",
+    return root
+
+
+def list_files(folders: DataFrame) -> DataFrame:
+    """A row of `LISTING_SCHEMA` for each file below the folders that the first column names. Works on streams too."""
+    spark = folders.sparkSession
+    sql = spark._jvm.org.apache.spark.sql
+    encoder = sql.Encoders.row(sql.types.StructType.fromDDL(LISTING_SCHEMA))
+    return DataFrame(folders._jdf.flatMap(_file_helper(spark, "ListFolder"), encoder), spark)
+
+
+def as_photos(listing: DataFrame, root: str) -> DataFrame:
+    """Turn listed files into archive rows. `root` must be fully qualified."""
+    return listing.select(
+        F.substr("file", F.lit(len(root) + 2)).alias("path"),
+        F.timestamp_millis("modified_millis").cast("timestamp_ntz").alias("modified_at"),
+        "n_bytes",
+        _file_function(listing.sparkSession, "Read", "binary", F.col("file")).alias("content"),
     )
 
 
-def _class_folders(spark: SparkSession, root: str, classes: Sequence[str]) -> list[str]:
+def _file_function(spark: SparkSession, name: str, returns: str, file: Column) -> Column:
+    return java_function(spark, f"fieldfuse_{name.lower()}_file", lambda: _file_helper(spark, name), returns)(file)
+
+
+def _file_helper(spark: SparkSession, name: str):
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    portable = spark._jvm.org.apache.spark.util.SerializableConfiguration(settings)
+    return java_object(spark, f"ArchiveFiles${name}").using(portable)
+
+
+def _existing_folders(spark: SparkSession, root: str, names: Sequence[str]) -> list[str]:
     folders = []
-    for folder in (f"{root}/{name}" for name in classes):
+    for folder in (f"{root}/{name}" for name in names):
         if files.exists(spark, folder):
             folders.append(folder)
         else:

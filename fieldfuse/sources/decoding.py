@@ -1,52 +1,25 @@
 """JPEG and PNG decoding as a column function that runs inside the JVM.
 
 Spark's image source only reads loose files, and accepts cut-off JPEGs. `DecodePhoto.java` calls the same
-JDK readers on a binary column instead, so it works on tables, folders and streams alike. It is compiled on
-first use by Janino, which is part of every Spark installation; there is no build step.
+JDK readers on a binary column instead, so it works on tables, folders and streams alike.
 """
 
-import functools
-import threading
-import weakref
-from importlib import resources
-
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfuse.runtime import pack_code
+from fieldfuse.sources.jvm import java_function, java_object
 
 FUNCTION_NAME = "fieldfuse_decode_photo"
 IMAGE_TYPE = "struct<height: int, width: int, pixels: binary>"
 
-_registering = threading.Lock()
-_registered_in = weakref.WeakSet()
-
 
 def decode_photos(photos: DataFrame) -> DataFrame:
     """Replace `content` with `height`, `width` and 8-bit RGB `pixels`, all null if it doesn't decode.
 
-    The bytes decide the format, not the file name. Grey fills all channels and alpha is dropped.
+    The bytes decide the format, not the file name. Grey fills all channels, CMYK is converted and alpha is dropped.
+    A sound photo that is too large for a row or for the executor's memory fails the job, saying so.
     """
-    _register(photos.sparkSession)
-    image = F.call_function(FUNCTION_NAME, "content")
+    spark = photos.sparkSession
+    decode = java_function(spark, FUNCTION_NAME, lambda: java_object(spark, "DecodePhoto"), IMAGE_TYPE)
     # Filters are not pushed through a generator, so no photo is decoded a second time to test it.
-    return photos.select("*", F.inline(F.array(image))).drop("content")
-
-
-def _register(spark: SparkSession) -> None:
-    with _registering:
-        if spark not in _registered_in:
-            image_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(IMAGE_TYPE)
-            spark._jsparkSession.udf().register(FUNCTION_NAME, _decoder(spark.sparkContext), image_type)
-            _registered_in.add(spark)
-
-
-@functools.lru_cache(maxsize=1)
-def _decoder(context: SparkContext):
-    """Compile the decoder, hand its classes to the executors and return an instance."""
-    compiler = context._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("DecodePhoto.java").read_text())
-    classes = {f"{name.replace('.', '/')}.class": bytes(code) for name, code in compiler.getBytecodes().items()}
-    context._jsc.addJar(pack_code("jar", classes))
-    return compiler.getClassLoader().loadClass("fieldfuse.DecodePhoto").newInstance()
+    return photos.select("*", F.inline(F.array(decode("content")))).drop("content")

@@ -22,8 +22,8 @@ def ingest_photos(
     """
     listed = list_photos(photos, vocabulary).repartition(task_count(photos.sparkSession), "path")
     prepared = with_status(prepare_photos(listed))
-    writer = prepared.writeStream.format("parquet").partitionBy("status")
-    return start(writer.options(path=f"{folder}/photos", **write_options(prepared)), folder, interval)
+    writer = prepared.writeStream.format("parquet").partitionBy("status").options(**write_options(prepared))
+    return start(photos.sparkSession, writer.option("path", f"{folder}/photos"), folder, interval)
 
 
 def ingested_photos(spark: SparkSession, folder: str, status: str = "stored") -> DataFrame:

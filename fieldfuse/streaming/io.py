@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fieldfuse.runtime import MIB, local_table, set_defaults, task_count
+from fieldfuse.runtime import MIB, local_table, task_count, temporary_defaults
 from fieldfuse.sources import files
-from fieldfuse.sources.archive import FILE_SCHEMA, relative_to, with_file_size
+from fieldfuse.sources.archive import as_photos, existing_root, is_table, list_files, with_file_size
 from fieldfuse.sources.tables import SCHEMAS, write_table
 
 BATCH = "batch"
@@ -42,34 +42,33 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
 
 
 def read_photo_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a photo table if `path` ends in `.parquet`, else the files that land in a photo folder."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Stream a photo table if `path` ends in `.parquet`, else the files that land in a photo folder.
+
+    A folder is listed at every trigger, and all files that the stream's state has not seen form one batch.
+    """
+    if is_table(path):
         return with_file_size(read_stream(spark, path, "photo_files", files_per_batch))
-    root = files.qualified(spark, path)
-    reader = _reader(spark, FILE_SCHEMA, files_per_batch).format("binaryFile").option("recursiveFileLookup", True)
-    return relative_to(reader.load(files.literal_pattern(root)), root)
+    root = existing_root(spark, path)
+    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+    return as_photos(list_files(triggers.select(F.lit(root))).dropDuplicates(["file"]), root)
 
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
     """Start from the progress saved in `folder`.
 
     With an `interval` such as "1 minute" the job keeps running; without, it catches up and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
+    # A stream copies the session's settings as it starts, so they need not outlast this call.
+    with temporary_defaults(spark, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
 def for_each_change(
     changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:
     """Pass each batch's new and changed rows to `handle`, which must be safe to repeat for a batch."""
-    # A stream copies the session's settings as it starts, so they need not outlast this call.
-    applied = set_defaults(changes.sparkSession, STATE_SETTINGS)
-    try:
-        return start(changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
-    finally:
-        for name in applied:
-            changes.sparkSession.conf.unset(name)
+    return start(changes.sparkSession, changes.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
 
 
 @dataclass(frozen=True)
