@@ -1,18 +1,25 @@
 """Answering diagnosis requests as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fieldfuse.models.disease import DiseaseModel
+from fieldfuse.operators.joins import with_keys
 from fieldfuse.operators.requests import distinct_requests
-from fieldfuse.plans.prediction import answer_requests, unanswered
-from fieldfuse.sources.archive import read_photos
+from fieldfuse.plans.prediction import as_answers, prepare_requests, score_prepared, unanswered
+from fieldfuse.runtime import checkpointed, task_count
+from fieldfuse.sources.archive import read_named_photos
+from fieldfuse.sources.decoding import decode_photos
+from fieldfuse.sources.store import ResumableStore
 from fieldfuse.streaming.io import BatchTable, for_each_change
 
 ANSWER_SCHEMA = """
     request_id bigint, image_path string, status string, unknown_category boolean,
     top3 array<struct<label: string, probability: double>>, risk_score double, raw_logits array<double>"""
 
+PHOTO_VERSION = ["path", "modified_at"]
+
 
 def answer_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/answers", ANSWER_SCHEMA)
@@ -22,18 +29,42 @@ def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/quarantine", "request_id bigint, image_path string, status string")
 
 
+def embedding_store(spark: SparkSession, folder: str, model: DiseaseModel) -> ResumableStore:
+    """The model's embedding of each version of a photo that was asked for; null if that doesn't decode."""
+    schema = "path string, modified_at timestamp_ntz, embedding array<float>"
+    return ResumableStore(spark, f"{folder}/embeddings/{model.fingerprint()}", "path", schema)
+
+
 def serve_requests(
     requests: DataFrame, photos_path: str, model: DiseaseModel, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add each request once to `answer_table`, and those that cannot be answered to `quarantine_table` too.
 
-    Batches go through the same code as batch prediction, against the archive as it is when they arrive.
+    Answers are those of batch prediction, against the archive as it is when they arrive. A photo is opened only
+    when a batch names it and `embedding_store` lacks it or has it from another modification time.
     """
     answers, quarantine = answer_table(requests.sparkSession, folder), quarantine_table(requests.sparkSession, folder)
 
     def answer(new_requests: DataFrame, batch_id: int) -> None:
-        photos = read_photos(new_requests.sparkSession, photos_path)
-        written = answers.write(answer_requests(new_requests, photos, model), batch_id)
+        prepared = prepare_requests(new_requests, model)
+        store = embedding_store(prepared.sparkSession, folder, model)
+        embeddings = _embeddings_of(prepared.select(F.col("image_path").alias("path")), photos_path, model, store)
+        written = answers.write(as_answers(score_prepared(prepared, embeddings, model), model), batch_id)
         quarantine.write(unanswered(written), batch_id)
 
     return for_each_change(distinct_requests(requests), answer, folder, interval)
+
+
+def _embeddings_of(names: DataFrame, photos_path: str, model: DiseaseModel, store: ResumableStore) -> DataFrame:
+    versions = checkpointed(read_named_photos(names.dropna().distinct(), photos_path).select(PHOTO_VERSION))
+
+    def stored() -> DataFrame:
+        return with_keys(store.all_versions(), versions.select("path"))
+
+    new = checkpointed(versions.join(stored(), PHOTO_VERSION, "left_anti"))
+    if not new.isEmpty():
+        photos = read_named_photos(new, photos_path).select(F.col("path").alias("image_path"), "content")
+        embedded = model.embed(decode_photos(photos.repartition(task_count(store.spark), "image_path")))
+        store.append(new.join(embedded.withColumnRenamed("image_path", "path").hint("merge"), "path", "left"))
+    current = stored().join(versions, PHOTO_VERSION, "left_semi")
+    return current.select(F.col("path").alias("image_path"), "embedding")

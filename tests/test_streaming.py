@@ -1,5 +1,6 @@
 """Streams get their rows shuffled, in several batches, with a restart and a replayed batch in between."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -110,6 +111,26 @@ def test_each_request_is_answered_or_quarantined_once(spark, odd_dir, model, del
     assert quarantined.keys() == {row.request_id for row in expected if row.status != "ok"}
 
 
+def test_a_photo_is_embedded_again_only_when_it_changes(spark, model, tmp_path, folder, monkeypatch):
+    photo, inbox, broadcasts = tmp_path / "archive/a/_1.png", f"{tmp_path}/inbox", []
+
+    def risk_after(content, modified, request_id):
+        write_files(photo.parent, {photo.name: content})
+        os.utime(photo, (modified, modified))
+        request = f"SELECT {request_id}L request_id, 'a/_1.png' image_path, 20D temperature, 60D humidity"
+        spark.sql(request).write.mode("append").parquet(inbox)
+        requests = read_stream(spark, inbox, "diagnosis_requests")
+        serving.serve_requests(requests, f"{tmp_path}/archive", model, folder).awaitTermination()
+        return by("request_id", serving.answer_table(spark, folder).read())[request_id].risk_score
+
+    first = risk_after(png(noise_image(9, 9)), modified=1000, request_id=1)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda _, value: broadcasts.append(value))
+    # Made-up damage that goes unnoticed, because a photo with a known time is not opened.
+    assert risk_after(b"damaged", modified=1000, request_id=2) == first is not None and not broadcasts
+    assert risk_after(b"damaged", modified=2000, request_id=3) is None and not broadcasts
+    assert serving.embedding_store(spark, folder, model).runs() == [1, 2]
+
+
 def test_each_photo_is_stored_or_quarantined_once(spark, odd_dir, vocabulary, deliver, folder):
     deliver("photo_files", lambda photos: ingest.ingest_photos(photos, vocabulary, folder))
     prepared = stores.prepare_photos(Inputs(spark, odd_dir).listed_photos())
@@ -123,8 +144,10 @@ def test_each_photo_is_stored_or_quarantined_once(spark, odd_dir, vocabulary, de
 
 
 def test_photos_can_arrive_as_files(spark, vocabulary, tmp_path, folder):
-    names = [f"{vocabulary.classes[0]}/{name}" for name in ("50% shade.png", "b.jpg")]
+    names = [f"{vocabulary.classes[0]}/{name}" for name in ("50% shade.png", "b.jpg", "_DSC0001.JPG", ".c.png")]
+    empty = f"{vocabulary.classes[0]}/empty.jpg"
     for name in names:
-        root = write_files(tmp_path / "archive", {name: png(noise_image(3, 4))})
+        root = write_files(tmp_path / "archive", {name: png(noise_image(3, 4)), empty: b""})
         ingest.ingest_photos(read_photo_stream(spark, root), vocabulary, folder).awaitTermination()
-    assert sorted(by("path", ingest.ingested_photos(spark, folder))) == names
+    assert sorted(by("path", ingest.ingested_photos(spark, folder))) == sorted(names)
+    assert list(by("path", ingest.ingested_photos(spark, folder, "quarantined"))) == [empty]
