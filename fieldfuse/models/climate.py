@@ -30,8 +30,9 @@ class ClimateModel:
     ) -> "ClimateModel":
         """Fit both parts on encoded training samples."""
         scaler = Scaler.fit(train, features)
-        trees = grow_trees(scaler.transform(train), len(scaler.features), n_classes, settings)
-        return cls(scaler, Forest.from_table(trees, n_classes))
+        scaled = scaler.transform(train)
+        grown = Forest.from_table(grow_trees(scaled, len(scaler.features), n_classes, settings), n_classes)
+        return cls(scaler, grown.with_full_leaves(scaled, settings.min_leaf_rows))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `scaled` and `probabilities` to rows with raw features. For scaled ones use `Forest.score`."""
@@ -44,17 +45,22 @@ class ClimateModel:
     def fingerprint(self) -> str:
         return fingerprint([self.scaler.means, self.scaler.scales, self.forest.threshold, self.forest.weights])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace any earlier save. The fingerprint comes last, so a save that stops is never taken as whole."""
+    def save(self, spark: SparkSession, folder: str, fitted_on: str | None = None) -> None:
+        """Replace any earlier save. The fingerprint comes last, so a save that stops is never taken as whole.
+
+        `fitted_on` identifies the training rows, for `load` to check.
+        """
         write_table(self.forest.to_table(spark), f"{folder}/trees")
         self.scaler.save(spark, folder)
-        description = {"n_classes": self.forest.n_classes, "fingerprint": self.fingerprint()}
+        description = {"n_classes": self.forest.n_classes, "fingerprint": self.fingerprint(), "fitted_on": fitted_on}
         files.write_document(spark, f"{folder}/climate.json", description)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ClimateModel":
-        """Raises FileNotFoundError unless the folder holds one whole save."""
+    def load(cls, spark: SparkSession, folder: str, fitted_on: str | None = None) -> "ClimateModel":
+        """Raises FileNotFoundError unless the folder holds one whole save, from the rows `fitted_on` if given."""
         description = files.read_document(spark, f"{folder}/climate.json")
+        if fitted_on not in (None, description.get("fitted_on")):
+            raise FileNotFoundError(f"the forest in {folder} was fitted on other rows")
         forest = Forest.from_table(saved_trees(spark, folder), description["n_classes"])
         model = cls(Scaler.load(spark, folder), forest)
         if model.fingerprint() != description["fingerprint"]:

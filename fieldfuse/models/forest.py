@@ -5,6 +5,7 @@ whatever grew it.
 """
 
 import functools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -89,17 +90,47 @@ class Forest:
 
     def cut(self, n_trees: int, max_depth: int) -> "Forest":
         """The first `n_trees` trees, ending at `max_depth`."""
-        levels = [self.roots[:n_trees]]
-        for _ in range(max_depth):
-            splitting = levels[-1][self.feature[levels[-1]] != LEAF]
-            levels.append(self.children[splitting].ravel())
+        return self._top(self.roots[:n_trees], self.feature != LEAF, max_depth)
+
+    def with_full_leaves(self, rows: DataFrame, min_rows: int) -> "Forest":
+        """Undo every split that sends fewer than `min_rows` of the `scaled` rows to one side.
+
+        While it grows a tree, MLlib counts a row as often as the bootstrap drew it, so one row can pass for three.
+        """
+        enough = self.row_counts(rows)[self.children].min(axis=1) >= min_rows
+        return self._top(self.roots, (self.feature != LEAF) & enough)
+
+    def row_counts(self, rows: DataFrame) -> np.ndarray:
+        """How many of the `scaled` rows pass through each node."""
+        reached = F.explode(matrix_udf(rows.sparkSession, self._leaves_by_row, "array<bigint>")(SCALED)).alias("leaf")
+        in_leaves = rows.select(reached).groupBy("leaf").count().toArrow()
+        counts = np.zeros(len(self.feature), np.int64)
+        counts[in_leaves["leaf"].to_numpy()] = in_leaves["count"].to_numpy()
+        for level in reversed(self._levels(self.roots, self.feature != LEAF)):
+            splitting = level[self.feature[level] != LEAF]
+            counts[splitting] = counts[self.children[splitting]].sum(axis=1)
+        return counts
+
+    def _levels(self, roots: np.ndarray, splits: np.ndarray, max_depth: float = math.inf) -> list[np.ndarray]:
+        """The nodes of each depth that are reached from `roots` through the nodes marked in `splits`."""
+        levels = [roots]
+        while len(levels) <= max_depth and len(levels[-1]):
+            levels.append(self.children[levels[-1][splits[levels[-1]]]].ravel())
+        return levels
+
+    def _top(self, roots: np.ndarray, splits: np.ndarray, max_depth: float = math.inf) -> "Forest":
+        """The forest of those `_levels`."""
+        levels = self._levels(roots, splits, max_depth)
+        leaves = np.append(np.flatnonzero(~splits), levels[-1])
         feature, children = self.feature.copy(), self.children.copy()
-        feature[levels[-1]] = LEAF
-        children[levels[-1]] = levels[-1][:, None]
+        feature[leaves], children[leaves] = LEAF, leaves[:, None]
         kept = np.sort(np.concatenate(levels))
         roots, children = np.searchsorted(kept, levels[0]), np.searchsorted(kept, children[kept])
         return Forest(roots, feature[kept], self.threshold[kept], children, self.weights[kept])
 
+    def _leaves_by_row(self, scaled: np.ndarray) -> np.ndarray:
+        return self._leaves(self.roots, scaled).T
+
     def _leaves(self, roots: np.ndarray, scaled: np.ndarray) -> np.ndarray:
         """Move all rows down some trees together, one level per step. The result is shaped (trees, rows)."""
         row_starts = np.arange(len(scaled)) * scaled.shape[1]

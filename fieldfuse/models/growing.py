@@ -15,16 +15,21 @@ from fieldfuse.models.scaler import SCALED
 from fieldfuse.operators.encoding import CLASS_CODE, class_weights
 from fieldfuse.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, fresh_folder, in_parallel
 
-# Each task sends a histogram for every open node however few rows it has, so tasks should not be small.
-ROWS_PER_TASK = 250_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """How the forest is grown.
+
+    The rows are laid out in `partitions` parts, which each concurrent fit scans with as many tasks. MLlib draws by
+    position, so this is part of the result, like the seed. A task sends a histogram for every open node however few
+    rows it has; about one part per million rows suits large tables.
+    """
+
     n_trees: int = 300
     max_depth: int = 12
     min_leaf_rows: int = 3
     max_bins: int = 32
+    partitions: int = 2
     seed: int = DEFAULT_SEED
 
 
@@ -37,7 +42,7 @@ def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: Fores
     Every tree draws from all rows, which stay partitioned. One MLlib fit leaves the cluster idle while it
     merges each level of its trees, so the trees are shared out among several fits that run side by side.
     """
-    spark, points = rows.sparkSession, _weighted_points(rows, n_classes)
+    spark, points = rows.sparkSession, _weighted_points(rows, n_classes, settings.partitions)
     folder = fresh_folder(spark, "forest-parts")
     n_parts = min(MAX_CONCURRENT_ACTIONS, settings.n_trees)
     seeds = np.random.default_rng(settings.seed).integers(2**62, size=n_parts).tolist()
@@ -59,13 +64,13 @@ def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: Fores
     return _gather_trees(spark.read.option("basePath", folder).parquet(*saved), n_parts, n_classes)
 
 
-def _weighted_points(rows: DataFrame, n_classes: int) -> DataFrame:
+def _weighted_points(rows: DataFrame, n_classes: int, n_partitions: int) -> DataFrame:
     """MLlib's input. It draws by position, so the rows are laid out by `sample_id`, the same on any cluster."""
     classes = class_weights(rows, CLASS_CODE).collect()
     if not classes:
         raise ValueError("there are no rows to fit the forest on")
-    weights, n_rows = {row[CLASS_CODE]: row.weight for row in classes}, sum(row.n for row in classes)
-    laid_out = rows.repartition(math.ceil(n_rows / ROWS_PER_TASK), "sample_id").sortWithinPartitions("sample_id")
+    weights = {row[CLASS_CODE]: row.weight for row in classes}
+    laid_out = rows.repartition(n_partitions, "sample_id").sortWithinPartitions("sample_id")
     every_class = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
     return checkpointed(laid_out.select(
         F.col(CLASS_CODE).cast("double").alias("label", metadata=every_class),
