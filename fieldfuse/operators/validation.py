@@ -1,8 +1,11 @@
 """Which samples training can use, and what is wrong with the others.
 
 A sample is complete if its terms are known and its numbers finite. It is usable if it also has a whole image.
+A table may lack any of the climate columns; only those that it has are checked.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +17,13 @@ from fieldfuse.operators.risk import RISK
 from fieldfuse.vocabulary import SAMPLE_KINDS, Vocabulary
 
 NUMBERS = (*READINGS, RISK)
+REQUIRED = ("label", RISK)
 
 
 def complete_samples(samples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """The complete samples, with their class and category codes."""
-    known = all_of(vocabulary.knows(kind, name) for name, kind in SAMPLE_KINDS.items())
-    return ordinal_encode(samples.where(known & all_of(map(is_finite, NUMBERS))), vocabulary)
+    known = all_of(vocabulary.knows(SAMPLE_KINDS[name], name) for name in _checked(samples, SAMPLE_KINDS))
+    return ordinal_encode(samples.where(known & all_of(map(is_finite, _checked(samples, NUMBERS)))), vocabulary)
 
 
 def usable_samples(samples: DataFrame, images: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -40,10 +44,10 @@ def find_problems(samples: DataFrame, images: DataFrame, vocabulary: Vocabulary,
         checked = checked.where(F.assert_true(whole, message).isNull())
 
     problems = F.concat(
-        *(_problem(name, missing=~is_finite(name)) for name in NUMBERS),
+        *(_problem(name, missing=~is_finite(name)) for name in _checked(samples, NUMBERS)),
         *(
-            _problem(name, missing=F.isnull(name), unknown=vocabulary.rejects(kind, name))
-            for name, kind in SAMPLE_KINDS.items()
+            _problem(name, missing=F.isnull(name), unknown=vocabulary.rejects(SAMPLE_KINDS[name], name))
+            for name in _checked(samples, SAMPLE_KINDS)
         ),
         _problem("image_path", missing=F.isnull("image_path"), no_image=whole.isNull(), broken_image=~whole),
     )
@@ -63,6 +67,10 @@ def audit_images(samples: DataFrame, images: DataFrame) -> DataFrame:
     return paths.select("image_path", "n_samples", finding.alias("finding")).where(F.col("finding").isNotNull())
 
 
+def _checked(samples: DataFrame, names: Iterable[str]) -> list[str]:
+    return [name for name in names if name in REQUIRED or name in samples.columns]
+
+
 def _image_states(images: DataFrame) -> DataFrame:
     """Reduce each image to a flag where it is read, so that no pixels enter a join."""
     return images.select("image_path", is_whole().alias("whole"))

@@ -25,11 +25,11 @@ def build_train_predict(
 ) -> DataFrame:
     """Build `{folder}/dataset`, train into `{folder}/training`, and answer into `{folder}/prediction`.
 
-    Each job reads only what the one before it wrote. Run again after a stop, it reuses the stored images and the
-    saved forest; take a new folder when the archive has changed.
+    Each job reads only what the one before it wrote. Run again after a stop, it reuses the stored images, and
+    the saved forest unless the archive has changed the training rows, so that no test row can have shaped it.
     """
     dataset, training = f"{folder}/dataset", f"{folder}/training"
     build_dataset(read_photos(spark, photos_path, vocabulary.classes), vocabulary, lookup, dataset)
     samples, images = read_dataset(spark, dataset)
-    train_model(samples, images, vocabulary, backbone, training, settings, forest_settings, reuse_forest=True)
+    train_model(samples, images, vocabulary, backbone, training, settings, forest_settings, reuse_forest="same_rows")
     return predict_batch(spark, requests_path, photos_path, model_folder(training), f"{folder}/prediction")
