@@ -3,9 +3,9 @@
 import argparse
 import importlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.functions.draws import DEFAULT_SEED
 from fieldfuse.inputs import Inputs
@@ -13,6 +13,7 @@ from fieldfuse.models.backbone import DEFAULT_BACKBONE
 from fieldfuse.models.descent import DEFAULT_TRAINING, TrainingSettings
 from fieldfuse.models.disease import DiseaseModel
 from fieldfuse.models.growing import DEFAULT_FOREST, ForestSettings
+from fieldfuse.operators.photos import class_folders
 from fieldfuse.operators.risk import label_balance
 from fieldfuse.operators.slots import DEFAULT_REPLICATES
 from fieldfuse.plans import dataset, evaluation, forest, prediction, reports, stores, training
@@ -36,24 +37,46 @@ PATHS = {
     "output": "folder for the results",
 }
 
+# Settings that are offered as options under their own names.
+DATASET_OPTIONS = {
+    "image_size": "side of the stored images",
+    "label_threshold": "risk from which a sample counts as diseased",
+    "risk_deviation": "noise added to the prior risk",
+}
+TRAINING_OPTIONS = {
+    "epochs": "passes over the training rows",
+    "batch_size": "rows per step",
+    "learning_rate": "in the first epoch",
+    "weight_decay": "of AdamW",
+    "train_percent": "of each class; the rest validates and tests",
+    "shards": "tasks that train side by side",
+    "averaging_steps": "steps of a shard between two averagings",
+}
+
 
 def build_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Pair archive photos with climate readings, using no photo twice."""
     tables = Inputs(spark, args.tables)
-    photos = read_photos(spark, args.photos, tables.vocabulary.classes)
-    settings = dataset.DatasetSettings(replicates=None if args.all_photos else args.replicates, seed=args.seed)
-    label_balance(dataset.build_dataset(photos, tables.vocabulary, tables.lookup(), args.output, settings)).show()
+    settings = dataset.DatasetSettings(
+        replicates=None if args.all_photos else args.replicates,
+        seed=args.seed,
+        folder_map=dict(args.folder),
+        **_values_of(DATASET_OPTIONS, args),
+    )
+    photos = read_photos(spark, args.photos, class_folders(tables.vocabulary, settings.folder_map))
+    samples = dataset.build_dataset(photos, tables.vocabulary, tables.lookup(), args.output, settings)
+    label_balance(samples, settings.label_threshold).show()
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the forest and the fusion network, test the best epoch and write reports."""
     tables = Inputs(spark, args.tables)
     training.train_model(
-        *dataset.read_dataset(spark, args.dataset, args.label_column),
+        *_read_dataset(spark, args),
         tables.vocabulary,
         tables.backbone(args.backbone),
         args.output,
-        TrainingSettings(epochs=args.epochs, tune_backbone=args.tune_backbone, seed=args.seed),
+        TrainingSettings(tune_backbone=args.tune_backbone, seed=args.seed, **_values_of(TRAINING_OPTIONS, args)),
         _forest_settings(args),
         reuse_forest=args.reuse_forest,
         resume=args.resume,
@@ -63,13 +86,13 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def train_forest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit, validate and save the climate-only forest."""
-    samples, _ = dataset.read_dataset(spark, args.dataset, args.label_column)
+    samples, _ = _read_dataset(spark, args)
     forest.train_forest(samples, Inputs(spark, args.tables).vocabulary, args.output, _forest_settings(args))
 
 
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test a saved model on held-out samples."""
-    samples, images = dataset.read_dataset(spark, args.dataset, args.label_column)
+    samples, images = _read_dataset(spark, args)
     evaluation.evaluate_model(samples, images, DiseaseModel.load(spark, args.model), args.output).show(truncate=False)
 
 
@@ -82,7 +105,7 @@ def predict(spark: SparkSession, args: argparse.Namespace) -> None:
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the tables behind the learning curves, confusion matrices, importances and risk map."""
     vocabulary = Inputs(spark, args.tables).vocabulary
-    samples, _ = dataset.read_dataset(spark, args.dataset, args.label_column)
+    samples, _ = _read_dataset(spark, args)
     reports.write_reports(args.logs, args.model, samples, vocabulary, args.output).show()
 
 
@@ -94,7 +117,7 @@ def store_photos(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def embed_images(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a dataset's new images to a table of backbone features."""
-    _, images = dataset.read_dataset(spark, args.dataset, args.label_column)
+    _, images = _read_dataset(spark, args)
     stores.update_feature_store(images, Inputs(spark, args.tables).backbone(args.backbone), args.output)
 
 
@@ -153,17 +176,20 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=True, metavar="PATH", help=PATHS[name])
         if "dataset" in paths:
             command.add_argument("--label-column", default="label", help="the class column of a dataset.csv file")
+            command.add_argument("--split-csv", action="store_true", help="no field has line breaks; read in parallel")
         return command
 
     command = add(build_dataset, "photos", "tables")
     size = command.add_mutually_exclusive_group()
     size.add_argument("--replicates", type=int, default=DEFAULT_REPLICATES, help="slots per class, region and season")
     size.add_argument("--all-photos", action="store_true", help="as many replicates as it takes to use every photo")
+    command.add_argument("--folder", nargs=2, action="append", default=[], metavar=("CLASS", "FOLDER"))
+    _add_settings(command, DATASET_OPTIONS, dataset.DEFAULT_DATASET)
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
     command = add(train, "dataset", "tables")
     command.add_argument("--backbone", default=DEFAULT_BACKBONE)
-    command.add_argument("--epochs", type=int, default=DEFAULT_TRAINING.epochs)
+    _add_settings(command, TRAINING_OPTIONS, DEFAULT_TRAINING)
     _add_forest_options(command)
     command.add_argument("--tune-backbone", action="store_true", help="train the backbone too")
     command.add_argument("--reuse-forest", action="store_true", help="load the forest saved in the output folder")
@@ -189,14 +215,30 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser, options: Mapping[str, str], defaults: object) -> None:
+    for name, meaning in options.items():
+        default = getattr(defaults, name)
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, type=type(default), default=default, help=f"{meaning} (default: {default})")
+
+
+def _values_of(options: Mapping[str, str], args: argparse.Namespace) -> dict:
+    return {name: getattr(args, name) for name in options}
+
+
+def _read_dataset(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return dataset.read_dataset(spark, args.dataset, args.label_column, line_breaks=not args.split_csv)
+
+
 def _add_forest_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
     command.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)
+    command.add_argument("--forest-partitions", type=int, default=DEFAULT_FOREST.partitions)
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
 
 def _forest_settings(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(n_trees=args.trees, max_depth=args.depth, seed=args.seed)
+    return ForestSettings(n_trees=args.trees, max_depth=args.depth, partitions=args.forest_partitions, seed=args.seed)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

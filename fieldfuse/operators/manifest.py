@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldfuse.operators.risk import disease_label
+from fieldfuse.operators.risk import RISK_THRESHOLD, disease_label
 
 
-def describe_dataset(samples: DataFrame) -> DataFrame:
+def describe_dataset(samples: DataFrame, threshold: float = RISK_THRESHOLD) -> DataFrame:
     """One row with the size and label balance of `samples`, and its classes and regions in first-seen order."""
-    label = disease_label()
+    label = disease_label(threshold=threshold)
     # One pass gives a row per class and a row per region; either kind adds up to the totals.
     groups = samples.groupingSets([["label"], ["region"]], "label", "region").agg(
         (F.grouping("label") == 0).alias("is_class"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import DEFAULT_SEED, Draws
 from fieldfuse.functions.numeric import clip, round_to
-from fieldfuse.operators.risk import disease_label
+from fieldfuse.operators.risk import RISK_THRESHOLD, disease_label
 
 # Plausible ranges of the drawn values.
 HUMIDITY_RANGE = (10.0, 99.0)
@@ -32,10 +32,17 @@ def draw_readings(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFr
     })
 
 
-def draw_risk(rows: DataFrame, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def draw_risk(
+    rows: DataFrame,
+    key: str,
+    seed: int = DEFAULT_SEED,
+    deviation: float = RISK_DEVIATION,
+    threshold: float = RISK_THRESHOLD,
+) -> DataFrame:
     """Set `disease_probability` around each row's `base_risk`, and `disease_label` from the rounded value."""
-    probability = round_to(clip(_around(Draws(seed, key), "base_risk", RISK_DEVIATION), *RISK_RANGE), 4)
-    return rows.withColumn("disease_probability", probability).withColumn("disease_label", disease_label())
+    probability = round_to(clip(_around(Draws(seed, key), "base_risk", deviation), *RISK_RANGE), 4)
+    drawn = rows.withColumn("disease_probability", probability)
+    return drawn.withColumn("disease_label", disease_label(threshold=threshold))
 
 
 def _around(draws: Draws, mean: str, deviation: Column | float) -> Column:

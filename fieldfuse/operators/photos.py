@@ -1,5 +1,7 @@
 """Which files of an archive count as labelled photos."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,17 @@ from fieldfuse.vocabulary import Vocabulary
 PHOTO_ENDINGS = (".jpg", ".JPG", ".jpeg", ".png")
 
 
-def list_photos(photos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def class_folders(vocabulary: Vocabulary, folder_map: Mapping[str, str] | None = None) -> list[str]:
+    """The top-level folder of each class, in code order: the one that `folder_map` gives it, or else its own name."""
+    by_class = {name: name for name in vocabulary.classes} | dict(folder_map or {})
+    if unknown := by_class.keys() - set(vocabulary.classes):
+        raise ValueError(f"the folder map names unknown classes: {sorted(unknown)}")
+    if len(set(by_class.values())) < len(by_class) or any("/" in folder for folder in by_class.values()):
+        raise ValueError("each class needs a top-level folder of its own")
+    return list(by_class.values())
+
+
+def list_photos(photos: DataFrame, vocabulary: Vocabulary, folder_map: Mapping[str, str] | None = None) -> DataFrame:
     """Keep the files with a photo ending that lie directly in a class's folder; add `label` and `class_idx`.
 
     Only the path decides. Whether the content decodes is judged later.
@@ -18,8 +30,10 @@ def list_photos(photos: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     path = F.col("path")
     one_level_deep = path.contains("/") & (F.substring_index(path, "/", 2) == path)
     candidates = photos.where(any_of(path.endswith(ending) for ending in PHOTO_ENDINGS) & one_level_deep)
-    listed = candidates.withColumn("label", F.substring_index(path, "/", 1)).where(vocabulary.knows("class", "label"))
-    return listed.withColumn("class_idx", vocabulary.encode("class", "label"))
+    folders = Vocabulary({"class": class_folders(vocabulary, folder_map)})
+    listed = candidates.withColumn("label", F.substring_index(path, "/", 1)).where(folders.knows("class", "label"))
+    coded = listed.withColumn("class_idx", folders.encode("class", "label"))
+    return coded.withColumn("label", vocabulary.decode("class", "class_idx")) if folder_map else coded
 
 
 def count_photos(listed: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,12 +1,14 @@
 """Queries over the photo archive, and the datasets that are built from it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS, map_images
 from fieldfuse.inputs import Inputs
 from fieldfuse.operators import slots
 from fieldfuse.operators.encoding import CATEGORY_CODES, CLASS_CODE, READINGS
-from fieldfuse.operators.photos import count_photos
+from fieldfuse.operators.lookups import attach_priors
+from fieldfuse.operators.photos import class_folders, count_photos
 from fieldfuse.plans import dataset
 from fieldfuse.plans.stores import scan_photos
 from fieldfuse.queries.shared_sql import LISTED_PHOTOS_SQL
@@ -98,6 +100,26 @@ def build_dataset_all_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _build(inputs: Inputs, settings: dataset.DatasetSettings) -> DataFrame:
-    photos, folder = inputs.photos(inputs.vocabulary.classes), fresh_folder(inputs.spark, "dataset")
+def build_from_folder_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from every readable photo, with the last class read from the folder `uploads` instead of its own.
+
+    Images are 96 x 96, risks stray by 0.02 and count as diseased from 0.3. Returns each sample beside its prior and
+    the size and mean value of its stored image.
+    """
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "dataset")
+    folder_map = {inputs.vocabulary.classes[-1]: "uploads"}
+    settings = dataset.DatasetSettings(
+        replicates=None, image_size=96, label_threshold=0.3, risk_deviation=0.02, folder_map=folder_map
+    )
+    samples = attach_priors(_build(inputs, settings, folder).drop("crop"), inputs.table("risk_priors"), how="inner")
+    stored = dataset.image_store(spark, folder).current().select("image_path", "height", "width", "pixels")
+    return samples.join(map_images(stored, output=STATISTICS), "image_path").select(
+        "source_path", "label", CLASS_CODE, "image_path", "region", "season", "base_risk", "disease_probability",
+        "disease_label", "height", "width", (sum(map(F.col, CHANNEL_MEANS)) / 3).alias("mean_value"),
+    )
+
+
+def _build(inputs: Inputs, settings: dataset.DatasetSettings, folder: str | None = None) -> DataFrame:
+    photos = inputs.photos(class_folders(inputs.vocabulary, settings.folder_map))
+    folder = folder or fresh_folder(inputs.spark, "dataset")
     return dataset.build_dataset(photos, inputs.vocabulary, inputs.lookup(), folder, settings)

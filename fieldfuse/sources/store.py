@@ -24,13 +24,14 @@ class ResumableStore:
 
     A run that stops keeps the files of its finished tasks, while half-written ones never become visible.
     The next run finds what is left to do with `missing`. Stored files are never changed: writing a key
-    again supersedes its earlier row.
+    again supersedes its earlier row. If the column `retired_without` is null in that row, the key is retired.
     """
 
     spark: SparkSession
     folder: str
     key: str
     schema: str
+    retired_without: str | None = None
 
     def runs(self) -> list[int]:
         return files.numbered_children(self.spark, self.folder, f"{RUN}=")
@@ -49,7 +50,7 @@ class ResumableStore:
         return self.spark.read.schema(schema).parquet(self.folder)
 
     def current(self) -> DataFrame:
-        """The newest row of each key.
+        """The newest row of each key that is not retired.
 
         Superseded rows are found from the keys alone. While they are few, no wide row is shuffled.
         """
@@ -58,7 +59,8 @@ class ResumableStore:
             return versions
         newest = F.max(RUN).over(Window.partitionBy(self.key))
         stale = versions.select(self.key, RUN, newest.alias("newest")).where(F.col(RUN) < F.col("newest"))
-        return versions.join(sized(stale), [self.key, RUN], "left_anti").select(versions.columns)
+        rows = versions.join(sized(stale), [self.key, RUN], "left_anti").select(versions.columns)
+        return rows.dropna(subset=self.retired_without) if self.retired_without else rows
 
     def missing(self, wanted: DataFrame, compare: Sequence[str] = ()) -> DataFrame:
         """The rows of `wanted` whose key is not stored, or whose newest row differs in `compare`."""

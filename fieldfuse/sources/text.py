@@ -23,17 +23,24 @@ def write_csv(rows: DataFrame, path: str) -> None:
     cleaned.write.mode("overwrite").csv(path, emptyValue="", **CSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read headed CSV files, with or without a byte-order mark; empty fields are null.
 
     Columns are matched to `schema` by name, so the files may hold them in any order. Columns that the
     schema doesn't declare are read as text, and nothing is inferred.
+
+    A file whose fields may hold `line_breaks` can only be read by one task. Without them, large files are split
+    among many; a first pass then makes sure of it, and fails if any line ends inside quotes.
     """
+    if not line_breaks:
+        n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+        if unfinished := spark.read.text(path).where(n_quotes % 2 == 1).first():
+            raise ValueError(f"{path} has a line that ends inside quotes: {unfinished.value[:200]!r}")
     declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    header = spark.read.csv(path, multiLine=True, **CSV_OPTIONS).columns
+    header = spark.read.csv(path, multiLine=line_breaks, **CSV_OPTIONS).columns
     names = [name.removeprefix(BYTE_ORDER_MARK) for name in header]
     typed = StructType([StructField(name, declared.get(name, StringType())) for name in names])
-    return spark.read.csv(path, schema=typed, multiLine=True, **CSV_OPTIONS)
+    return spark.read.csv(path, schema=typed, multiLine=line_breaks, **CSV_OPTIONS)
 
 
 def write_json(rows: DataFrame, path: str) -> None:

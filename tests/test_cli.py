@@ -4,6 +4,7 @@ import pytest
 
 from fieldfuse.cli import main
 from fieldfuse.inputs import Inputs
+from fieldfuse.models.climate import ClimateModel
 from fieldfuse.models.descent import TrainingSettings
 from fieldfuse.models.growing import ForestSettings
 from fieldfuse.plans.end_to_end import build_train_predict
@@ -21,9 +22,10 @@ def test_the_batch_jobs_feed_each_other(spark, tiny_dir, tmp_path, capsys):
     dataset, trained = tmp_path / "dataset", tmp_path / "trained"
     model = trained / "model"
 
-    run("build-dataset", photos=photos, tables=tiny_dir, output=dataset, replicates=1)
+    run("build-dataset", "--image-size=32", photos=photos, tables=tiny_dir, output=dataset, replicates=1)
     training = {"dataset": dataset, "tables": tiny_dir, "output": trained, "backbone": "patch16"}
-    run("train", epochs=2, trees=3, **training)
+    run("train", "--batch-size=8", "--learning-rate=1e-3", epochs=2, trees=3, shards=2, **training)
+    assert '"batch_size": 8' in Path(trained, "fits/fit-1/settings.json").read_text()
     Path(trained, "fits/fit-1/epoch-2/metrics.json").unlink()
     with pytest.raises(ValueError, match="another forest or backbone"):
         run("train", "--resume", **training | {"backbone": "patch4"})
@@ -58,12 +60,12 @@ def test_a_job_runs_to_its_end_and_fills_its_table(spark, tiny_dir, folder, job,
     assert spark.read.parquet(f"{folder}/{table}").count() > 0
 
 
-def test_a_second_end_to_end_run_reuses_images_and_forest(spark, tiny_dir, folder):
+def test_end_to_end_runs_reuse_images_and_forest_until_the_archive_changes(spark, tiny_dir, tmp_path, folder):
     inputs = Inputs(spark, tiny_dir)
 
-    def answers():
+    def answers(photos=inputs.path("photo_files")):
         return by("request_id", build_train_predict(
-            spark, inputs.path("photo_files"), inputs.path("diagnosis_requests"), inputs.vocabulary, inputs.lookup(),
+            spark, photos, inputs.path("diagnosis_requests"), inputs.vocabulary, inputs.lookup(),
             inputs.backbone("patch16"), folder, TrainingSettings(epochs=1), ForestSettings(n_trees=2),
         ).drop("raw_logits"))
 
@@ -72,3 +74,8 @@ def test_a_second_end_to_end_run_reuses_images_and_forest(spark, tiny_dir, folde
     assert answers() == first
     assert kept.items() <= file_times(folder).items()
     assert spark.read.parquet(f"{folder}/dataset/images").where("stored_in_run = 2").count() == 0
+
+    saved = ClimateModel.load(spark, f"{folder}/training/model/climate")
+    inputs.table("photo_files").where("month(modified_at) < 9").write.parquet(f"{tmp_path}/fewer.parquet")
+    answers(f"{tmp_path}/fewer.parquet")
+    assert ClimateModel.load(spark, f"{folder}/training/model/climate").scaler.n_rows < saved.scaler.n_rows

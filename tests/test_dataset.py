@@ -1,4 +1,5 @@
 import json
+import re
 from collections import Counter
 from itertools import product
 from pathlib import Path
@@ -122,7 +123,44 @@ def test_a_rebuild_prepares_only_added_and_replaced_images(spark, photos, vocabu
         assert images[path].stored_in_run == (1 if row.action == "kept" else 2)
 
     assert build(earlier) == old
-    assert old.items() <= sources(stored_images(spark, folder)).items()
+    assert sources(stored_images(spark, folder)) == old
+    assert set(by("image_path", dataset.image_changes(spark, folder).where("action = 'retired'"))) == new.keys() - old
+
+
+def test_a_rebuild_decodes_only_new_and_changed_photos(spark, photos, vocabulary, lookup, folder):
+    dataset.build_dataset(photos, vocabulary, lookup, folder, TWO_REPLICATES)
+    changed = F.col("path").endswith("/7.png")
+    # No content decodes any more, so a photo that is still readable was not decoded again.
+    later = photos.withColumns({"content": F.lit(b""), "n_bytes": F.col("n_bytes") + changed.cast("int")})
+    checked = dataset.check_photos(later, vocabulary, verdicts=dataset.verdict_store(spark, folder))
+    assert {Path(path).name for path, row in by("path", checked).items() if not row.readable} == {"7.png", "bad.jpg"}
+    assert checked.count() == 66
+
+
+def test_a_build_follows_the_callers_folders_size_threshold_and_noise(spark, small_dir, vocabulary):
+    rows = by("source_path", archive.build_from_folder_map(spark, small_dir))
+    scanned, folders = by("path", archive.image_scan(spark, small_dir)), [*vocabulary.classes[:7], "uploads"]
+    listed = re.compile(rf"({'|'.join(folders)})/[^/]*\.(jpg|JPG|jpeg|png)")
+    assert rows.keys() == set(filter(listed.fullmatch, scanned))
+    for path, row in rows.items():
+        assert folders[row.disease_class_idx] == path.split("/")[0]
+        assert row.label == vocabulary.classes[row.disease_class_idx] and row.label in row.image_path
+        assert (row.height, row.width, row.disease_label) == (96, 96, row.disease_probability >= 0.3)
+        assert row.mean_value == pytest.approx(sum(scanned[path][3:6]) / 3, rel=0.01)
+    assert np.std([row.disease_probability - row.base_risk for row in rows.values()]) == pytest.approx(0.02, rel=0.2)
+
+
+def test_a_rebuild_with_other_settings_replaces_images_and_manifest(spark, photos, vocabulary, lookup, folder):
+    dataset.build_dataset(photos, vocabulary, lookup, folder, TWO_REPLICATES)
+    first, second = vocabulary.classes[:2]
+    settings = DatasetSettings(2, image_size=8, label_threshold=0.0, folder_map={first: "absent", second: first})
+    built = dataset.build_dataset(photos, vocabulary, lookup, folder, settings)
+    images = dataset.image_store(spark, folder).current().collect()
+    assert Counter((row.label, row.height) for row in images) == {(second, 8): 48, (vocabulary.classes[3], 8): 5}
+    manifest = json.loads(next(Path(folder, "manifest").glob("*.json")).read_text())
+    assert (manifest["image_size"], manifest["n_positive"]) == ("8x8", built.where("disease_label = 1").count())
+    with pytest.raises(ValueError, match="folder of its own"):
+        dataset.check_photos(photos, vocabulary, {second: first})
 
 
 def test_a_dataset_may_be_a_csv_file_beside_image_files(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Photo files, CSV and the resumable store. The damaged files here are made up for the tests."""
 
 import shutil
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from fieldfuse.operators.photos import count_photos, list_photos
 from fieldfuse.plans.dataset import read_samples
 from fieldfuse.plans.stores import scan_photos
 from fieldfuse.queries import archive
-from fieldfuse.sources.archive import read_photos
+from fieldfuse.sources.archive import read_named_photos, read_photos
 from fieldfuse.sources.decoding import decode_photos
 from fieldfuse.sources.store import ResumableStore
 from fieldfuse.vocabulary import Vocabulary
@@ -61,6 +62,33 @@ def test_jpegs_decode_close_to_their_source(spark):
     assert np.abs(pixels_of(decoded["grey"]).astype(int) - grey).mean() < 1
 
 
+@pytest.mark.parametrize(("stored", "transform", "rgb"), [
+    ((255, 100, 0, 128), 0, (128, 50, 0)), ((76, 85, 255, 255), 2, (1, 255, 255)),
+])
+def test_four_channel_jpegs_become_rgb(spark, stored, transform, rgb):
+    java, image_io = spark._jvm.java, spark._jvm.javax.imageio
+    raster, buffer = java.awt.image.Raster.createInterleavedRaster(0, 8, 8, 4, None), java.io.ByteArrayOutputStream()
+    raster.setDataElements(0, 0, 8, 8, bytes(stored) * 64)
+    writer = image_io.ImageIO.getImageWritersByFormatName("jpeg").next()
+    stream = image_io.stream.MemoryCacheImageOutputStream(buffer)
+    writer.setOutput(stream)
+    image = image_io.IIOImage(java.awt.image.BufferedImage(1, 1, 1), None, None)
+    image.setRaster(raster)
+    writer.write(image)
+    stream.close()
+    plain = bytes(buffer.toByteArray())
+    adobe_segment = b"\xff\xee\x00\x0eAdobe\x00\x64" + bytes([0, 0, 0, 0, transform])
+    decoded = decode(spark, inks=plain[:2] + adobe_segment + plain[2:])
+    assert np.abs(pixels_of(decoded["inks"]).astype(int) - rgb).max() <= 2
+
+
+def test_a_photo_too_large_to_hold_is_an_error_but_an_impossible_header_is_damage(spark):
+    sound = png(noise_image(300, 300))
+    assert decode(spark, damaged=sound[:16] + struct.pack(">II", 10**6, 10**6) + sound[24:])["damaged"].pixels is None
+    with pytest.raises(Exception, match="30000 x 30000 pixels is too large"):
+        decode(spark, huge=sound[:16] + struct.pack(">II", 30_000, 30_000) + sound[24:])
+
+
 def test_damaged_files_and_other_formats_give_null(spark):
     sound = png(noise_image(60, 60))
     jpeg = convert(spark, sound, "jpeg")
@@ -75,7 +103,7 @@ def test_damaged_files_and_other_formats_give_null(spark):
 
 def test_a_folder_reads_like_its_table(spark, small_dir, vocabulary, tmp_path):
     contents = {row["path"]: row["content"] for row in load(small_dir, "photo_files")}
-    expected = archive.image_index(spark, small_dir).where("n_bytes > 0")
+    expected = archive.image_index(spark, small_dir)
     write_files(tmp_path / "photo_files", contents)
     shutil.copy(f"{small_dir}/vocab_terms.parquet", tmp_path)
     assert_same_rows(archive.image_index(spark, str(tmp_path)).collect(), expected.collect())
@@ -83,9 +111,22 @@ def test_a_folder_reads_like_its_table(spark, small_dir, vocabulary, tmp_path):
     root = write_files(tmp_path / "photo [archive] 100%", contents)
     listed = list_photos(read_photos(spark, root, vocabulary.classes), vocabulary)
     assert_same_rows(listed.select(expected.columns).collect(), expected.collect())
-    assert {row.path: row.content for row in read_photos(spark, root).collect()} == {
-        path: content for path, content in contents.items() if content
-    }
+    assert {row.path: row.content for row in read_photos(spark, root).collect()} == contents
+
+
+def test_empty_files_and_hidden_names_are_scanned_too(spark, tmp_path, folder):
+    sound = dict.fromkeys(["a/a.png", "a/_DSC0001.JPG", "a/.b.png", "_old/c.png"], png(noise_image(2, 3)))
+    photos = read_photos(spark, write_files(tmp_path / "archive", sound | {"a/e.jpg": b""}))
+    assert by("path", scan_photos(photos, folder)).keys() == sound.keys()
+    assert list(by("path", spark.read.parquet(f"{folder}/photos/status=quarantined"))) == ["a/e.jpg"]
+    assert "read_file" not in helpers.plan_of(photos.drop("content"))
+
+
+def test_named_photos_are_found_only_inside_the_archive(spark, tmp_path):
+    write_files(tmp_path, {"archive/a/_1.png": b"one", "archive/a/2.png": b"two", "outside.png": b"three"})
+    names = ["a/_1.png", "a/absent.png", "a", "", "../outside.png", "a//2.png", "a/./2.png", "a/2.png/", "a:\0"]
+    found = read_named_photos(spark.createDataFrame(zip(names), "path string"), f"{tmp_path}/archive")
+    assert [(row.path, row.n_bytes, row.content) for row in found.collect()] == [("a/_1.png", 3, b"one")]
 
 
 def test_a_missing_class_folder_is_a_warning(spark, tmp_path, caplog):
@@ -117,7 +158,27 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, encoding, line_end):
     write_files(tmp_path, {"samples.csv": line_end.join(lines).encode(encoding)})
     samples = read_samples(spark, f"{tmp_path}/samples.csv")
     assert samples.columns == ["soil_ph", "note", "image_path", "sample_id"]
-    assert list(map(tuple, samples.collect())) == [(7.25, "NA", "a.jpg", "a.jpg"), (None, 'x, "y"', "Ö.jpg", "Ö.jpg")]
+    assert_same_rows(samples.collect(), [(7.25, "NA", "a.jpg", "a.jpg"), (None, 'x, "y"', "Ö.jpg", "Ö.jpg")])
+
+
+def test_a_large_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    lines = ["sample_id,label", *(f'{number},"a, {"b" * 200}"' for number in range(50_000))]
+    write_files(tmp_path, {"large.csv": "\n".join(lines).encode("utf-8-sig"), "broken.csv": b'label\n"a\nb"'})
+    samples = read_samples(spark, f"{tmp_path}/large.csv", line_breaks=False)
+    assert samples.select(F.spark_partition_id()).distinct().count() > 1
+    assert samples.agg(F.count("*"), F.count_distinct("sample_id")).first() == (50_000, 50_000)
+    with pytest.raises(ValueError, match="ends inside quotes"):
+        read_samples(spark, f"{tmp_path}/broken.csv", line_breaks=False)
+
+
+def test_samples_that_share_an_image_get_unique_ids_in_any_order(spark, tmp_path):
+    def read(name, lines):
+        write_files(tmp_path, {name: "\n".join(["image_path,soil_ph", *lines]).encode()})
+        return by("sample_id", read_samples(spark, f"{tmp_path}/{name}"))
+
+    lines = ["a,1", "a,1", "a,2", "b,1", ",1", ",2"]
+    samples = read("forward.csv", lines)
+    assert len(samples) == 6 and "b" in samples and samples == read("backward.csv", lines[::-1])
 
 
 def test_the_newest_row_of_a_key_counts(spark, folder):
