@@ -59,7 +59,7 @@ def _write_step(rows: DataFrame, path: str) -> DataFrame:
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: str, row_key: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a stored table of a few fixed-width columns: by broadcast if it is short, else salting hot keys."""
+    """Join `rows` to a stored table of a few narrow columns: by broadcast if it is short, else salting hot keys."""
     if table.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), on, how)
     return join_lookup(rows, table, on, row_key, how)

@@ -114,7 +114,8 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_representatives(described: DataFrame, store: Store) -> DataFrame:
     """Start each `component_id` as the least id with an equal set. Only those representatives are joined."""
-    classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("doc_id").alias("n"))
+    equal_sets = described.where("n_shingles > 0").groupBy("digest")
+    classes = equal_sets.agg(F.min("doc_id").alias("least"), F.count("doc_id").alias("n"))
     joined = look_up(described, store(classes.where("n > 1")), "digest", "doc_id", "left")
     representative = F.when(F.col("doc_id").isNotNull(), F.coalesce("least", "doc_id"))
     return joined.select("doc_id", "n_shingles", representative.alias("component_id"))
@@ -168,7 +169,8 @@ def _rarest_first_buckets(sets: DataFrame, similarity: Similarity, store: Store)
     If that is the first shingle that a pair shares, the overlap is at most the shingles from there on. `reach` is the
     largest partner for which this would still be enough.
     """
-    listed = sets.withColumn("size", F.size("shingles")).select("doc_id", "size", F.explode("shingles").alias("shingle"))
+    sized_sets = sets.withColumn("size", F.size("shingles"))
+    listed = sized_sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     frequencies = store(listed.groupBy("shingle").count().where("count > 1"))
     remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("bigint")
     ranked = look_up(listed, frequencies, "shingle", "doc_id").withColumn("remaining", remaining)
@@ -207,7 +209,8 @@ def _unsettled_buckets(buckets: DataFrame, roots: DataFrame, store: Store) -> Da
         (F.sum("n") - largest["n"]).alias("n_outsiders"),
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("best_case"),
     )
-    return look_up(labelled, store(mixed.where("n_outsiders > 0")), "shingle", "doc_id").where(_within_reach("best_case"))
+    members = look_up(labelled, store(mixed.where("n_outsiders > 0")), "shingle", "doc_id")
+    return members.where(_within_reach("best_case"))
 
 
 def _pairs_across(unsettled: DataFrame) -> DataFrame:
@@ -223,7 +226,8 @@ def _pairs_across(unsettled: DataFrame) -> DataFrame:
 
     outsiders = unsettled.where("component_id != largest")
     outsiders = outsiders.select("shingle", own(n_rows, "row"), every(n_columns, "column"), "largest", *member)
-    others = unsettled.select("shingle", every(n_rows, "row"), own(n_columns, "column"), F.struct(*member).alias("other"))
+    other = F.struct(*member).alias("other")
+    others = unsettled.select("shingle", every(n_rows, "row"), own(n_columns, "column"), other)
     once = F.expr("other.component_id = largest OR other.component_id < component_id")
     pairs = outsiders.join(others.hint("merge"), ["shingle", "row", "column"]).where(once & _within_reach("other"))
     return pairs.select(

@@ -57,7 +57,7 @@ class Lexicon:
         if space.n_symbols <= FIRST_WORD_SYMBOL:
             raise ValueError(f"more than {FIRST_WORD_SYMBOL} symbols are needed to leave room for words")
         schema = "language_key bigint, word bigint, n bigint"
-        counted = map_texts(texts.select("language_key", "text"), _count_words, schema, slice_bytes=COUNTING_SLICE_BYTES)
+        counted = map_texts(texts.select("language_key", "text"), _count_words, schema, "text", COUNTING_SLICE_BYTES)
         counts = counted.groupBy("language_key", "word").agg(F.sum("n").alias("n"))
         rank = F.row_number().over(Window.partitionBy("language_key").orderBy(F.desc("n"), "word"))
         frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)

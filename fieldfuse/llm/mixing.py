@@ -99,7 +99,7 @@ def _targets(sizes: DataFrame, weight: Column, budget_share: float, max_copies:
     Sources hit their limits in order of limit per weight. Supposing that just those before a given source do
     yields a level that is never too high and is right for one source, so the greatest such level is the answer.
     """
-    sources = sizes.groupBy("group").agg(F.sum("words").alias("source_size")).withColumn("source", F.col("group.source"))
+    sources = sizes.groupBy("group").agg(F.sum("words").alias("source_size")).select("*", "group.source")
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     limit = F.col("source_size") * float(max_copies)
     in_order = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "group")

@@ -118,7 +118,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         visits = min(2 * reach + 1, index.n_ranges) * index.n_parts
         n_values = (n_vectors + n_queries * visits) * search.n_curves * size
         n_tasks = max(task_count(spark), math.ceil(n_values / VALUES_PER_TASK))
-        placed = _in_cells(store(_with_ranges(vectors, index, False)), store(_with_ranges(queries, index, True)), index, reach)
+        vectors = store(_with_ranges(vectors, index, are_queries=False))
+        queries = store(_with_ranges(queries, index, are_queries=True))
+        placed = _in_cells(vectors, queries, index, reach)
         found = _search_cells(placed.repartitionByRange(n_tasks, "cell"), search.k)
         n_mergers = max(task_count(spark), math.ceil(n_queries * search.k / PENDING_MATCHES))
         return stored(_merge_windows(found.repartition(n_mergers, "query_id"), search.k), "neighbours")
@@ -129,7 +131,8 @@ def _usable(rows: DataFrame) -> DataFrame:
         return value.isNotNull() & (F.abs(value) < math.inf)
 
     is_single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
-    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<float>" if is_single else "array<double>"))
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = rows.select(F.col("vec_id").cast("bigint"), embedding)
     is_sound = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
     return spread(rows).where(F.col("vec_id").isNotNull() & is_sound)
 

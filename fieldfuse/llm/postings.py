@@ -38,7 +38,9 @@ class Postings(NamedTuple):
 TYPES = Postings(np.uint64, np.int64, np.int32)
 
 
-def repeated_postings(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Postings], n_postings: float) -> DataFrame:
+def repeated_postings(
+    texts: DataFrame, postings_of: Callable[[pa.RecordBatch], Postings], n_postings: float
+) -> DataFrame:
     """Every posting whose key another has too: `doc_id`, `place`, `earlier_doc_id` and `earlier_place`.
 
     Each posting but the earliest of its key appears once with some earlier one. A posting that is named as the
@@ -46,21 +48,22 @@ def repeated_postings(texts: DataFrame, postings_of: Callable[[pa.RecordBatch],
     their rows and places; the rows are sorted by all their columns but `text`. `n_postings` is a rough total.
     """
     n_tasks = max(task_count(texts.sparkSession), math.ceil(n_postings / POSTINGS_PER_TASK))
+    n_buckets = n_tasks * BUCKETS_PER_TASK
 
     def pack(batch: pa.RecordBatch) -> Columns:
         postings = _spread_local_repeats(postings_of(batch))
-        buckets = (mix(postings.keys) % (n_tasks * BUCKETS_PER_TASK)).astype(np.min_scalar_type(n_tasks * BUCKETS_PER_TASK))
+        buckets = (mix(postings.keys) % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         heads = np.flatnonzero(run_heads(buckets[order]))
         bounds = np.append(heads, len(order))
         packs = (as_blobs(column.astype(kind), bounds) for column, kind in zip(postings.take(order), TYPES))
         return dict(zip(Postings._fields, packs), bucket=buckets[order[heads]])
 
-    # A fixed order gives a retried task the same slices, and so the same packs, as its first attempt.
+    # Both sorts give a retried task the batches of its first attempt, and so the same output.
     ordered = texts.sortWithinPartitions([name for name in texts.columns if name != "text"])
     packs = map_texts(ordered, pack, "bucket int, keys binary, doc_ids binary, places binary", slice_bytes=SLICE_BYTES)
     schema = "doc_id bigint, place int, earlier_doc_id bigint, earlier_place int"
-    return map_batches(packs.repartition(n_tasks, "bucket"), _match_packs, schema)
+    return map_batches(packs.repartition(n_tasks, "bucket").sortWithinPartitions(packs.columns), _match_packs, schema)
 
 
 def _spread_local_repeats(postings: Postings) -> Postings:

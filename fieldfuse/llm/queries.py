@@ -1,4 +1,9 @@
-"""Ready-made corpus queries. Each takes a session and the folder that holds the corpus tables."""
+"""Ready-made corpus queries, and SQL for DuckDB that states some of them.
+
+Each query takes a session and the folder that holds the corpus tables.
+"""
+
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +15,7 @@ from fieldfuse.llm.quality_classifier import classify_documents
 from fieldfuse.llm.quality_rules import judge_documents
 from fieldfuse.llm.substring_dedup import remove_repeats
 from fieldfuse.llm.unigram import unigram_scores
-from fieldfuse.llm.words import single_spaced
+from fieldfuse.llm.words import WORD_PATTERN, single_spaced
 from fieldfuse.runtime import fresh_folder
 from fieldfuse.sources.tables import table_path
 
@@ -55,6 +60,26 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, data_dir, "documents"))
 
 
+JACCARD_JOIN_SQL = f"""
+WITH RECURSIVE
+lowered AS (
+    SELECT doc_id, translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text FROM documents
+),
+texts AS (SELECT doc_id, regexp_extract_all(text, '{WORD_PATTERN}') AS words FROM lowered),
+starts AS (SELECT *, unnest(range(1, greatest(len(words) - 3, 2))) AS start FROM texts WHERE len(words) > 0),
+shingles AS (SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle FROM starts),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS partner FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 75 * (a.n + b.n - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents UNION SELECT partner, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, n AS n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being labelled good, learnt from three of four folds of the labels."""
     labels = read_table(spark, data_dir, "labels").where(~_held_out(4))
@@ -75,7 +100,25 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier runs of 20 equal words, and a digest of the words it keeps."""
     deduplicated = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return deduplicated.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced("text"), 256).alias("kept_sha256"))
+    kept_sha256 = F.sha2(single_spaced("text"), 256).alias("kept_sha256")
+    return deduplicated.select("doc_id", "n_words", "n_removed", kept_sha256)
+
+
+SUBSTRING_DEDUP_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(text, '{WORD_PATTERN}') AS words FROM documents),
+places AS (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM texts),
+windows AS (
+    SELECT doc_id, place, words[place] AS word, place + 19 <= len(words) AS is_whole,
+           array_to_string(words[place:place + 19], ' ') AS phrase
+    FROM places
+),
+judged AS (
+    SELECT *, is_whole AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS repeats FROM windows
+),
+marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS cut FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (cut) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT cut), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +144,19 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+WARC_ROUND_TRIP_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha1(coalesce(html, '')) AS payload_digest FROM pages
+),
+resolved AS (
+    SELECT *, if(payload_bytes >= 1000, max(page_id) OVER (PARTITION BY payload_digest), page_id) AS holder
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest, if(holder = page_id, 'response', 'revisit') AS record_type,
+       nullif(holder, page_id) AS refers_to
+FROM resolved"""
+
+
 def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard among 24 and its slot there, and the shard it would have if a 25th were added."""
     data = F.coalesce("text", F.lit("")).cast("binary")

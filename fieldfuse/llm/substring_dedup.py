@@ -263,7 +263,8 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _without_spans(words: Words, number: int, spans: pa.StructArray) -> tuple[bytes, int]:
-    (first_word, end_word), (first_byte, end_byte) = words.bounds[number:number + 2], words.byte_bounds[number:number + 2]
+    first_word, end_word = words.bounds[number:number + 2]
+    first_byte, end_byte = words.byte_bounds[number:number + 2]
     removed = covered(spans.field("start").to_numpy(), spans.field("stop").to_numpy(), end_word - first_word)
     starts, stops = true_runs(removed)
     word_bytes = np.append(words.starts[first_word:end_word], end_byte)

@@ -79,7 +79,8 @@ class Words:
 
     def as_array(self) -> pa.Array:
         """Every word as a binary value."""
-        buffers = [None, pa.py_buffer(bounds_of(self.stops - self.starts)), pa.py_buffer(self.data[~is_space(self.data)])]
+        offsets, data = bounds_of(self.stops - self.starts), self.data[~is_space(self.data)]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
 
