@@ -26,7 +26,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of 20 words that occurred earlier, and drop what that empties. Repeated ids count once; null ones stay."""
+    """Cut runs of 20 words seen earlier, and drop what that empties. Repeated ids count once; null ones stay."""
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
