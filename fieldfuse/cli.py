@@ -49,6 +49,7 @@ TRAINING_OPTIONS = {
     "learning_rate": "in the first epoch",
     "weight_decay": "of AdamW",
     "train_percent": "of each class; the rest validates and tests",
+    "tuned_blocks": "last blocks that --tune-backbone trains",
     "shards": "tasks that train side by side",
     "averaging_steps": "steps of a shard between two averagings",
 }

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.images.table import is_whole
-from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone
+from fieldfuse.models.backbone import DEEP_BACKBONE, DEFAULT_BACKBONE, Backbone
 from fieldfuse.models.climate import ClimateModel
 from fieldfuse.models.disease import DiseaseModel
 from fieldfuse.models.forest import Forest
@@ -79,6 +79,9 @@ class Inputs:
         return ClimateModel(self.scaler(), Forest.from_table(self.table("forest_trees"), self.vocabulary.n_classes))
 
     def backbone(self, name: str = DEFAULT_BACKBONE) -> Backbone:
+        """A row of `backbones` or, under the name `deep`, the network of `backbone_blocks`."""
+        if name == DEEP_BACKBONE:
+            return Backbone.from_blocks(self.table("backbone_blocks"))
         return Backbone.from_table(self.table("backbones"), name)
 
     def model(self) -> DiseaseModel:

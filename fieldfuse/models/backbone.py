@@ -1,7 +1,10 @@
 """Image networks that turn a normalised tensor into a feature vector."""
 
+import math
 import weakref
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import onnxruntime
@@ -9,21 +12,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfuse.images.table import Output
+from fieldfuse.models.matrices import Tensors
 from fieldfuse.runtime import fetch_small, local_table
 from fieldfuse.sources.tables import SCHEMAS
 
 DEFAULT_BACKBONE = "patch8"
+DEEP_BACKBONE = "deep"
 FEATURE_FIELDS = "n_features int, norm double, features array<float>"
+MAX_BLOCKS = 200
 
 _sessions = weakref.WeakKeyDictionary()
 
 
+class Block(NamedTuple):
+    """Each square of the input gives one place of the output, with channels max(0, kernel[f] . square + bias[f]).
+
+    `kernel` is shaped (outputs, inputs, patch, patch).
+    """
+
+    kernel: np.ndarray
+    bias: np.ndarray
+
+    def squares(self, tensor: np.ndarray) -> np.ndarray:
+        """One row per square of a channel-first tensor, laid out like a row of the kernel."""
+        _, n_inputs, patch, _ = self.kernel.shape
+        grid = tensor.reshape(n_inputs, -1, patch, tensor.shape[2] // patch, patch)
+        return grid.transpose(1, 3, 0, 2, 4).reshape(-1, n_inputs * patch**2)
+
+    def activations(self, squares: np.ndarray) -> np.ndarray:
+        responses = squares @ self.kernel.reshape(len(self.bias), -1).T
+        responses += self.bias
+        return responses.clip(0, np.inf, out=responses)
+
+    def by_inputs(self, by_responses: np.ndarray) -> np.ndarray:
+        """From a gradient by this block's responses to that by the activations of the block before it."""
+        (_, n_inputs, patch, _), side = self.kernel.shape, math.isqrt(len(by_responses))
+        grid = (by_responses @ self.kernel.reshape(len(self.bias), -1)).reshape(side, side, n_inputs, patch, patch)
+        return grid.transpose(0, 3, 1, 4, 2).reshape(-1, n_inputs)
+
+
+class Step(NamedTuple):
+    block: Block
+    squares: np.ndarray
+    activations: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class Backbone:
     """Any ONNX network from [batch, 3, size, size] to `n_features` values, such as an exported ResNet.
 
     A patch network may be given by its weights instead: feature f is the mean of
-    max(0, kernel[f] . square + bias[f]) over all `patch` x `patch` squares. That form can be fine-tuned.
+    max(0, kernel[f] . square + bias[f]) over all `patch` x `patch` squares of the tensor, or of what the blocks of
+    its `stem` make of it. That form can be fine-tuned.
     """
 
     name: str
@@ -32,6 +72,7 @@ class Backbone:
     patch: int | None = None
     kernel: np.ndarray | None = None
     bias: np.ndarray | None = None
+    stem: Sequence[Block] = ()
 
     @classmethod
     def from_table(cls, backbones: DataFrame, name: str = DEFAULT_BACKBONE) -> "Backbone":
@@ -42,24 +83,49 @@ class Backbone:
         n_features, onnx, patch = (found[column][0].as_py() for column in ("n_features", "onnx", "patch"))
         return cls(name, n_features, onnx, patch, kernel, bias)
 
+    @classmethod
+    def from_blocks(cls, backbone_blocks: DataFrame, name: str = DEEP_BACKBONE) -> "Backbone":
+        """The network whose blocks apply in the order of their `position`."""
+        rows = fetch_small(backbone_blocks, f"backbone {name}", MAX_BLOCKS).sort_by("position").to_pylist()
+        if not rows:
+            raise ValueError(f"backbone {name} has no blocks")
+        *stem, last = (
+            Block(
+                np.float32(row["kernel"]).reshape(row["n_outputs"], row["n_inputs"], row["patch"], row["patch"]),
+                np.float32(row["bias"]),
+            )
+            for row in rows
+        )
+        return cls(name, len(last.bias), None, rows[-1]["patch"], last.kernel.ravel(), last.bias, stem)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         return local_table(spark, [vars(self) | {"backbone": self.name}], SCHEMAS["backbones"])
 
     def features(self, tensor: np.ndarray) -> np.ndarray:
         if self.onnx is None:
-            return self.activations(self.squares(tensor)).mean(axis=0)
+            return self.trace(tensor)[-1].activations.mean(axis=0)
         session = _sessions.get(self) or _sessions.setdefault(self, _open_session(self.onnx))
         return session.run(None, {session.get_inputs()[0].name: tensor[None]})[0].ravel()
 
-    def squares(self, tensor: np.ndarray) -> np.ndarray:
-        """One row per square of the tensor, laid out like a row of the kernel."""
-        grid = tensor.reshape(3, -1, self.patch, tensor.shape[2] // self.patch, self.patch)
-        return grid.transpose(1, 3, 0, 2, 4).reshape(-1, 3 * self.patch**2)
+    def trace(self, tensor: np.ndarray) -> list[Step]:
+        """What goes into and comes out of each block, for a square tensor."""
+        last, steps = Block(self.kernel.reshape(self.n_features, -1, self.patch, self.patch), self.bias), []
+        for block in (*self.stem, last):
+            if steps:
+                side = math.isqrt(len(steps[-1].activations))
+                tensor = steps[-1].activations.T.reshape(-1, side, side)
+            squares = block.squares(tensor)
+            steps.append(Step(block, squares, block.activations(squares)))
+        return steps
 
-    def activations(self, squares: np.ndarray) -> np.ndarray:
-        responses = squares @ self.kernel.reshape(self.n_features, -1).T
-        responses += self.bias
-        return responses.clip(0, np.inf, out=responses)
+
+def stem_tensors(stem: Sequence[Block]) -> Tensors:
+    return {f"stem{at}.{part}": values for at, block in enumerate(stem) for part, values in block._asdict().items()}
+
+
+def stem_of(tensors: Tensors) -> list[Block]:
+    n_blocks = sum(name.startswith("stem") for name in tensors) // len(Block._fields)
+    return [Block(tensors[f"stem{at}.kernel"], tensors[f"stem{at}.bias"]) for at in range(n_blocks)]
 
 
 def features_output(spark: SparkSession, **backbones: Backbone) -> Output:

@@ -1,17 +1,17 @@
 """The whole model: everything that is needed to score a photo with its climate readings."""
 
 import functools
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.images.table import Output, Transform, is_whole
 from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings, evaluation_views
-from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone
+from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone, stem_of, stem_tensors
 from fieldfuse.models.climate import ClimateModel
 from fieldfuse.models.forest import Forest
-from fieldfuse.models.matrices import fingerprint, load_tensors, read_tensors, save_tensors
+from fieldfuse.models.matrices import Tensors, fingerprint, load_tensors, read_tensors, save_tensors
 from fieldfuse.models.network import Network
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators.joins import join_lookup
@@ -75,7 +75,10 @@ class DiseaseModel:
 
     def fingerprint(self) -> str:
         backbone = self.backbone.kernel if self.backbone.onnx is None else self.backbone.onnx
-        return fingerprint([self.climate.fingerprint().encode(), backbone, *self.network.tensors.values()])
+        return fingerprint([self.climate.fingerprint().encode(), backbone, *self._tensors().values()])
+
+    def _tensors(self) -> Tensors:
+        return self.network.tensors | stem_tensors(self.backbone.stem)
 
     def save(self, spark: SparkSession, folder: str, with_climate: bool = True) -> None:
         """Replace any earlier save. Leave out the climate part if it has been saved there already.
@@ -83,7 +86,7 @@ class DiseaseModel:
         `model.json` comes last and holds a checksum of the rest, so pieces of two saves never load as one model.
         """
         writes = [
-            lambda: save_tensors(spark, self.network.tensors, f"{folder}/network"),
+            lambda: save_tensors(spark, self._tensors(), f"{folder}/network"),
             lambda: write_table(self.backbone.to_table(spark), f"{folder}/backbone"),
         ]
         if with_climate:
@@ -126,6 +129,7 @@ class DiseaseModel:
             lambda: Backbone.from_table(read_finished(spark, f"{folder}/backbone", "backbones"), saved["backbone"]),
             lambda: load_tensors(spark, f"{folder}/network"),
         ])
+        backbone = replace(backbone, stem=stem_of(tensors))
         settings = ImageSettings(**saved["image_settings"], evaluation_transform=evaluation_transform)
         model = cls(Vocabulary(saved["vocabulary"]), climate, backbone, Network.from_tensors(tensors), settings)
         if model.fingerprint() != saved["fingerprint"]:

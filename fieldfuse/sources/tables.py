@@ -28,6 +28,8 @@ SCHEMAS = {
     "risk_priors": "label string, crop string, base_risk string",
     "backbones": """
         backbone string, patch int, n_features int, kernel array<float>, bias array<float>, onnx binary""",
+    "backbone_blocks": """
+        block string, position int, patch int, n_inputs int, n_outputs int, kernel array<float>, bias array<float>""",
     "forest_trees": """
         tree_id bigint, class_codes array<int>,
         nodes array<struct<feature: int, threshold: double, left_child: int, right_child: int,
