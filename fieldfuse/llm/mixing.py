@@ -102,10 +102,9 @@ def _targets(sizes: DataFrame, weight: Column, budget_share: float, max_copies:
     sources = sizes.groupBy("group").agg(F.sum("words").alias("source_size")).select("*", "group.source")
     weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
     limit = F.col("source_size") * float(max_copies)
-    in_order = Window.orderBy(F.try_divide(limit, "weight").asc_nulls_last(), "group")
-    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spent = F.sum(limit).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - limit
-    open_weight = F.sum("weight").over(in_order.rowsBetween(0, Window.unboundedFollowing))
+    headroom, everything = F.try_divide(limit, "weight"), Window.partitionBy()
+    spent = F.sum(limit).over(Window.orderBy(headroom.asc_nulls_last(), "group")) - limit
+    open_weight = F.sum("weight").over(Window.orderBy(headroom.desc_nulls_first(), F.desc("group")))
     budget = F.sum("source_size").over(everything) * budget_share
     levels = weighted.withColumn("level", F.try_divide(budget - spent, open_weight))
     share = F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")
