@@ -4,13 +4,16 @@ Below the band a text is too predictable to be prose (menus, shouting, keyword l
 (gibberish, or the wrong language). The models and bands are learnt from all documents of the corpus itself.
 
 A model finds its own training text likely, most of all where that is like nothing else. So the texts of a language
-are split in two by a hash, a model is counted on each half, and every text is scored by the half that it is not in.
+are split in two, a model is counted on each half, and every text is scored by the half that it is not in. The split
+follows a min-hash, which keeps near copies together, so that they don't make each other look predictable either.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from fieldfuse.llm.frames import Columns, Store, boxed, map_texts, scratch, spre
 from fieldfuse.llm.kneser_ney import GramSpace, HashedModel
 from fieldfuse.llm.lexicon import Lexicon
 from fieldfuse.llm.text_statistics import byte_histograms, text_statistics
-from fieldfuse.llm.words import Words
+from fieldfuse.llm.words import Words, window_hashes
 from fieldfuse.operators.joins import sized
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -93,13 +96,20 @@ def _measure_and_encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         return text_statistics(words, byte_histograms(words)) | {
             "doc_id": batch["doc_id"],
             "content_key": batch["content_key"],
-            "language": 2 * shared.value.languages(language_keys) + (batch["content_key"].to_numpy() & 1),
+            "language": 2 * shared.value.languages(language_keys) + _halves(words),
             "symbols": as_blobs(shared.value.encode(words, language_keys), words.bounds),
         }
 
     return map_texts(texts, measure, f"{MEASURED_SCHEMA}, symbols binary")
 
 
+def _halves(words: Words) -> np.ndarray:
+    """0 or 1 per text, by the least fingerprint of its pairs of words."""
+    pairs = window_hashes(words.hashes, 2)
+    spans = itertools.pairwise(words.bounds.tolist())
+    return np.array([pairs[start:stop - 1].min() & 1 if stop - start > 1 else 0 for start, stop in spans], np.int64)
+
+
 def _score(encoded: DataFrame, model: HashedModel, store: Store) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
