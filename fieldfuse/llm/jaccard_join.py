@@ -4,7 +4,8 @@ Under any one order of all shingles, two sets that are similar enough share a sh
 so. Each further order is another such filter, and a pair must pass them all before its sets are compared:
 
 1. Hash order, with a longer prefix of which several shingles must be shared, rules out most documents at once.
-2. Rarest-first order, by exact counts among the others, puts documents in buckets and bounds their overlap.
+2. Rarest-first order, by exact counts among the others, puts documents in buckets. Places in that order and short
+   signatures bound their overlap.
 3. Further random orders are tested on each pair that a bucket proposes.
 
 All pairs of a large group of near copies would be too many, and the groups do not need them. So each document is
@@ -13,6 +14,7 @@ tried. No link that could change a group is lost.
 """
 
 import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,6 +38,12 @@ SHINGLES_PER_EXTRA = 10
 # A bucket is searched in tiles of about this many documents a side.
 TILE_SIDE = 1000
 
+# So many partners of a document are tried at a time, while many more are proposed.
+N_PICKS = 4
+
+# A set's parity signature has this many words of 64 bits.
+SIGNATURE_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -53,6 +61,10 @@ class Similarity:
         """What a set of this size shares with any partner, and so the least size of one."""
         return (size * self.percent + 99) // 100
 
+    def is_enough(self, overlap: Column, sizes: Column) -> Column:
+        """Whether two sets whose sizes add up to `sizes` are linked by this overlap."""
+        return overlap * (100 + self.percent) >= sizes * self.percent
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as ascending fingerprints. Fewer words than a shingle make one shingle."""
         words = Words(pc.ascii_lower(texts))
@@ -90,12 +102,11 @@ def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
         members = store(_with_representatives(store(_describe(texts, similarity)), store))
         suspects = store(_screen(texts.where("doc_id IS NOT NULL"), members, similarity))
         sets = store(_sets_and_prefixes(texts.join(sized(suspects), "doc_id", "left_semi"), similarity))
-        buckets = store(_rarest_first_buckets(sets, similarity, store))
+        shared = store(_listed(sets).groupBy("shingle").count().where("count > 1"))
+        buckets = store(_rarest_first_buckets(sets, shared, similarity))
 
         roots = connected_components(_verified(_pairs_with_hubs(buckets, store), sets, similarity, store), store)
-        unsettled = store(_unsettled_buckets(buckets, roots, store))
-        if not unsettled.isEmpty():
-            roots = connected_components(_verified(_pairs_across(unsettled), sets, similarity, store), store, roots)
+        roots = _settle(buckets, sets, shared, roots, similarity, store)
         return stored(with_root(members, roots, "component_id", "doc_id"), "similar-groups")
 
 
@@ -163,17 +174,18 @@ def _sets_and_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, spell_out, "doc_id bigint, shingles array<bigint>, prefixes array<array<int>>")
 
 
-def _rarest_first_buckets(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _listed(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("size", F.size("shingles")).select("doc_id", "size", F.explode("shingles").alias("shingle"))
+
+
+def _rarest_first_buckets(sets: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each `shingle` of each rarest-first prefix, unless no other set has it.
 
     If that is the first shingle that a pair shares, the overlap is at most the shingles from there on. `reach` is the
     largest partner for which this would still be enough.
     """
-    sized_sets = sets.withColumn("size", F.size("shingles"))
-    listed = sized_sets.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    frequencies = store(listed.groupBy("shingle").count().where("count > 1"))
     remaining = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")).cast("bigint")
-    ranked = look_up(listed, frequencies, "shingle", "doc_id").withColumn("remaining", remaining)
+    ranked = look_up(_listed(sets), shared, "shingle", "doc_id").withColumn("remaining", remaining)
     in_prefix = F.col("remaining") * 100 >= F.col("size").cast("bigint") * similarity.percent
     reach = F.expr(f"remaining * {100 + similarity.percent} div {similarity.percent} - size")
     return ranked.where(in_prefix).select("shingle", "doc_id", "size", reach.alias("reach"))
@@ -193,6 +205,43 @@ def _pairs_with_hubs(buckets: DataFrame, store: Store) -> DataFrame:
     return votes.where(F.col("left") != F.col("right")).groupBy("left").agg(favourite)
 
 
+def _settle(
+    buckets: DataFrame, sets: DataFrame, shared: DataFrame, roots: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """Extend `roots` by every link that is left between its components.
+
+    Where the hubs missed a group, nearly all its pairs are proposed. Trying a few random partners per document then
+    joins the group, and the other pairs fall away. That goes on while it halves the proposals; the rest are all tried.
+    """
+    unsettled, n_before = store(_unsettled_buckets(buckets, roots, store)), math.inf
+    if unsettled.isEmpty():
+        return roots
+    signatures = store(_signatures(sets.join(sized(unsettled.select("doc_id").distinct()), "doc_id"), shared))
+    for turn in itertools.count():
+        pairs = _pairs_across(unsettled.join(signatures, "doc_id"), similarity)
+        picks = F.array(*(F.min_by("right", F.xxhash64("left", "right", F.lit([turn, n]))) for n in range(N_PICKS)))
+        drawn = store(pairs.groupBy("left").agg(F.array_distinct(picks).alias("picks"), F.count("*").alias("n")))
+        if not (n_pairs := drawn.agg(F.sum("n")).first()[0]):
+            return roots
+        is_last = n_pairs <= N_PICKS * unsettled.count() or 2 * n_pairs > n_before
+        tried = pairs.distinct() if is_last else drawn.select("left", F.explode("picks").alias("right"))
+        roots, n_before = connected_components(_verified(tried, sets, similarity, store), store, roots), n_pairs
+        if is_last:
+            return roots
+        unsettled = store(_unsettled_buckets(unsettled.select(buckets.columns), roots, store))
+
+
+def _signatures(sets: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each set's number of shingles that others have too, `n_shared`, and a `signature` in which each flips one bit.
+
+    Two sets differ in at least as many of those shingles as their signatures do in bits (Sandes et al., 2020).
+    """
+    bit, word = F.expr("shiftleft(1L, int(shingle & 63))"), F.pmod(F.shiftright("shingle", 6), F.lit(SIGNATURE_WORDS))
+    signature = F.array(*(F.bit_xor(F.when(word == at, bit).otherwise(0)) for at in range(SIGNATURE_WORDS)))
+    by_set = look_up(_listed(sets), shared, "shingle", "doc_id").groupBy("doc_id")
+    return by_set.agg(F.count("*").alias("n_shared"), signature.alias("signature"))
+
+
 def _unsettled_buckets(buckets: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
     """The members of buckets that span several components, unless no member of another component is within reach.
 
@@ -213,10 +262,13 @@ def _unsettled_buckets(buckets: DataFrame, roots: DataFrame, store: Store) -> Da
     return members.where(_within_reach("best_case"))
 
 
-def _pairs_across(unsettled: DataFrame) -> DataFrame:
-    """The pairs of different components in a bucket. Nothing is spent on pairs within its largest component."""
+def _pairs_across(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """A bucket's pairs of different components that neither reach nor signatures rule out.
+
+    Nothing is spent on pairs within its largest component.
+    """
     n_rows, n_columns = (F.ceil(F.col(count) / TILE_SIDE) for count in ("n_outsiders", "n_members"))
-    member = "doc_id", "component_id", "size", "reach"
+    member = "doc_id", "component_id", "size", "reach", "n_shared", "signature"
 
     def own(n_tiles: Column, name: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), n_tiles).alias(name)
@@ -229,10 +281,13 @@ def _pairs_across(unsettled: DataFrame) -> DataFrame:
     other = F.struct(*member).alias("other")
     others = unsettled.select("shingle", every(n_rows, "row"), own(n_columns, "column"), other)
     once = F.expr("other.component_id = largest OR other.component_id < component_id")
-    pairs = outsiders.join(others.hint("merge"), ["shingle", "row", "column"]).where(once & _within_reach("other"))
-    return pairs.select(
+    apart = sum(F.bit_count(F.expr(f"signature[{at}] ^ other.signature[{at}]")) for at in range(SIGNATURE_WORDS))
+    sizes = F.col("size").cast("bigint") + F.col("other.size")
+    near = similarity.is_enough((F.col("n_shared") + F.col("other.n_shared") - apart) / 2, sizes)
+    pairs = outsiders.join(others.hint("merge"), ["shingle", "row", "column"])
+    return pairs.where(once & _within_reach("other") & near).select(
         F.greatest("doc_id", "other.doc_id").alias("left"), F.least("doc_id", "other.doc_id").alias("right")
-    ).distinct()
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -247,5 +302,4 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity, store:
     likely = store(with_both(store(pairs), "prefixes").where(all_meet).select("left", "right"))
     overlap = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("bigint")
     sizes = F.size("left_shingles").cast("bigint") + F.size("right_shingles")
-    linked = overlap * (100 + similarity.percent) >= sizes * similarity.percent
-    return with_both(likely, "shingles").where(linked).select("left", "right")
+    return with_both(likely, "shingles").where(similarity.is_enough(overlap, sizes)).select("left", "right")

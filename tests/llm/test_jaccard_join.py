@@ -57,6 +57,23 @@ def test_crowds_of_copies_around_the_threshold_lose_no_link(spark, monkeypatch,
     assert groups_of(similar_groups(documents(spark, rows), similarity)) == expected
 
 
+def test_many_groups_in_one_bucket_are_joined_without_verifying_all_their_pairs(spark, monkeypatch):
+    # Two of these texts are linked only if their own word stands at the same place.
+    def variant(number):
+        return " ".join(f"own{number}" if at == 10 + number % 20 else f"w{at}" for at in range(40))
+
+    verify, n_tried = jaccard_join._verified, []
+
+    def counting(pairs, *arguments):
+        n_tried.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    groups = groups_of(similar_groups(documents(spark, rows_of(list(map(variant, range(6000)))))))
+    assert groups == Counter((number, 36, number % 20) for number in range(6000))
+    assert sum(n_tried) < 30_000
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
