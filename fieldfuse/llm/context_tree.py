@@ -24,10 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import bounds_of, item_sums, joined_bytes, run_heads
-from fieldfuse.llm.frames import Columns, map_batches, scratch, spread, stored, texts_of
+from fieldfuse.llm.frames import Columns, map_batches, scratch, spread, stored, tasks_for, texts_of
 from fieldfuse.llm.key_tables import count_keys, sum_weights
 from fieldfuse.llm.words import LOW_BYTES, is_space, octets
-from fieldfuse.runtime import task_count
 
 # It fills the context before a text and marks its end. No word holds it.
 BOUNDARY = "\n"
@@ -97,7 +96,7 @@ def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _code_lengths(counts: DataFrame, depth: int) -> DataFrame:
     """Each gram's `key` and `n_all`, and the `bits` that its last byte costs after its context."""
-    n_tasks = max(task_count(counts.sparkSession), math.ceil(counts.count() / GRAMS_PER_TASK))
+    n_tasks = tasks_for(counts.sparkSession, counts.count(), GRAMS_PER_TASK)
     subtree = F.shiftright("key", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
     by_subtree = counts.repartition(n_tasks, subtree)
 

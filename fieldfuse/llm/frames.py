@@ -101,6 +101,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int) ->
             yield batch.slice(start, stop - start)
 
 
+def tasks_for(spark: SparkSession, n_items: float, most_per_task: int) -> int:
+    """Enough tasks that none gets more than `most_per_task`. More fill the cluster, while each gets a hundredth."""
+    worth_starting = math.ceil(n_items / max(most_per_task / 100, 1))
+    return max(1, math.ceil(n_items / most_per_task), min(runtime.task_count(spark), worth_starting))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small for Spark to give every core a split. Larger ones stay where they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ of the curve where they fill their space evenly. So the width is measured, again
 """
 
 import itertools
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import DEFAULT_SEED
 from fieldfuse.llm.arrays import as_lists, ramp, run_heads
-from fieldfuse.llm.frames import Columns, map_batches, sample_of, scratch, spread, stored
+from fieldfuse.llm.frames import Columns, map_batches, sample_of, scratch, spread, stored, tasks_for
 from fieldfuse.llm.hilbert import Curves
-from fieldfuse.runtime import local_table, task_count
+from fieldfuse.runtime import local_table
+
+log = logging.getLogger(__name__)
 
 RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 
@@ -115,14 +118,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
 
         index = _build_index(vectors, n_vectors, radius, search)
         reach = _measure_reach(vectors, queries, index, search)
+        log.info("windows reach %d of %d ranges to each side", reach, index.n_ranges)
         visits = min(2 * reach + 1, index.n_ranges) * index.n_parts
         n_values = (n_vectors + n_queries * visits) * search.n_curves * size
-        n_tasks = max(task_count(spark), math.ceil(n_values / VALUES_PER_TASK))
+        n_tasks = tasks_for(spark, n_values, VALUES_PER_TASK)
         vectors = store(_with_ranges(vectors, index, are_queries=False))
         queries = store(_with_ranges(queries, index, are_queries=True))
         placed = _in_cells(vectors, queries, index, reach)
         found = _search_cells(placed.repartitionByRange(n_tasks, "cell"), search.k)
-        n_mergers = max(task_count(spark), math.ceil(n_queries * search.k / PENDING_MATCHES))
+        n_mergers = tasks_for(spark, n_queries * search.k, PENDING_MATCHES)
         return stored(_merge_windows(found.repartition(n_mergers, "query_id"), search.k), "neighbours")
 
 

@@ -4,7 +4,6 @@ A posting is a fingerprint with its document and a place there. They are so many
 would cost more than the posting itself, so they are shuffled in packs, one per slice of text and bucket of keys.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
@@ -14,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fieldfuse.llm.arrays import as_blobs, joined_bytes, mix, run_heads
-from fieldfuse.llm.frames import Columns, map_batches, map_texts
-from fieldfuse.runtime import MIB, task_count
+from fieldfuse.llm.frames import Columns, map_batches, map_texts, tasks_for
+from fieldfuse.runtime import MIB
 
 POSTINGS_PER_TASK = 1_000_000
 BUCKETS_PER_TASK = 8
@@ -47,7 +46,7 @@ def repeated_postings(
     earlier one also appears with itself, possibly more than once. `postings_of` must list postings in the order of
     their rows and places; the rows are sorted by all their columns but `text`. `n_postings` is a rough total.
     """
-    n_tasks = max(task_count(texts.sparkSession), math.ceil(n_postings / POSTINGS_PER_TASK))
+    n_tasks = tasks_for(texts.sparkSession, n_postings, POSTINGS_PER_TASK)
     n_buckets = n_tasks * BUCKETS_PER_TASK
 
     def pack(batch: pa.RecordBatch) -> Columns:

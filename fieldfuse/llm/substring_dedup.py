@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from fieldfuse.llm.arrays import bounds_of, covered, run_heads, true_runs
 from fieldfuse.llm.frames import (
     SLICE_BYTES, Columns, Store, boxed, look_up, map_batches, map_texts, one_row_per_id, scratch, slices, spread,
-    stored, texts_of, unboxed,
+    stored, tasks_for, texts_of, unboxed,
 )
 from fieldfuse.llm.postings import Postings, repeated_postings
 from fieldfuse.llm.suffix_automaton import AUTOMATON_SCHEMA, SuffixAutomaton, build_automaton
 from fieldfuse.llm.words import Words, window_hashes
-from fieldfuse.runtime import MIB, ship_package, task_count
+from fieldfuse.runtime import MIB, ship_package
 
 # No passage reaches across a multiple of this many windows, so none is long, however long its document.
 SECTION_WINDOWS = 1024
@@ -205,7 +205,7 @@ def _automata(references: DataFrame, n_shards: int) -> DataFrame:
                 }
                 yield {name: [value] for name, value in automaton.items()}
 
-    dealt = references.repartition(_task_count(references, n_shards), "shard")
+    dealt = references.repartition(tasks_for(references.sparkSession, n_shards, AUTOMATA_PER_TASK), "shard")
     shards = dealt.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct(*EXCERPT))).alias("excerpts"))
     schema = f"shard bigint, bounds array<bigint>, doc_ids array<bigint>, firsts array<int>, {AUTOMATON_SCHEMA}"
     return map_batches(shards, build, schema)
@@ -216,7 +216,8 @@ def _streams_with_automata(excerpts: DataFrame, automata: DataFrame, fit_broadca
     loads = store(excerpts.groupBy("shard").agg(F.ceil(F.sum("n_words") / STREAM_WORDS).alias("n_streams")))
     stream = F.pmod(F.hash("doc_id", "section"), "n_streams")
     dealt = look_up(excerpts, loads, "shard", "doc_id").withColumn("stream", stream)
-    dealt = dealt.repartition(_task_count(excerpts, _total(loads, "n_streams")), "shard", "stream")
+    n_tasks = tasks_for(excerpts.sparkSession, _total(loads, "n_streams"), AUTOMATA_PER_TASK)
+    dealt = dealt.repartition(n_tasks, "shard", "stream")
     streams = dealt.groupBy("shard", "stream").agg(F.collect_list(F.struct(*EXCERPT)).alias("excerpts"))
     if fit_broadcast:
         return streams.join(F.broadcast(automata), "shard")
@@ -225,11 +226,6 @@ def _streams_with_automata(excerpts: DataFrame, automata: DataFrame, fit_broadca
     return streams.join(copies.hint("merge"), ["shard", "stream"])
 
 
-def _task_count(rows: DataFrame, n_automata: int) -> int:
-    """Rows that hold an automaton are large and slow, so a task gets only a few."""
-    return max(task_count(rows.sparkSession), math.ceil(n_automata / AUTOMATA_PER_TASK))
-
-
 def _match_streams(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[Columns]:
     for batch in batches:
         for row in range(len(batch)):

@@ -12,7 +12,6 @@ import gzip
 import io
 import itertools
 import json
-import math
 import posixpath
 import re
 import uuid
@@ -29,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfuse.llm import warc_format
-from fieldfuse.llm.frames import Columns, Store, map_batches, scratch, slices, spread, stored
+from fieldfuse.llm.frames import Columns, Store, map_batches, scratch, slices, spread, stored, tasks_for
 from fieldfuse.operators.joins import join_lookup, sized
-from fieldfuse.runtime import MIB, task_count
+from fieldfuse.runtime import MIB
 from fieldfuse.sources import files
 
 ARCHIVE_ENDING = ".warc.gz"
@@ -132,7 +131,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
             yield {name: [record[name] for record in records] for name in records[0]}
 
     members = index.select("archive", "offset", "length", F.floor(F.col("offset") / RANGE_BYTES).alias("range"))
-    n_tasks = max(task_count(spark), math.ceil((members.agg(F.sum("length")).first()[0] or 0) / TASK_BYTES))
+    n_tasks = tasks_for(spark, members.agg(F.sum("length")).first()[0] or 0, TASK_BYTES)
     ranges = members.repartition(n_tasks, "archive", "range").sortWithinPartitions("archive", "offset")
     return map_batches(ranges, read, RECORD_SCHEMA)
 
