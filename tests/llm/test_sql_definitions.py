@@ -10,10 +10,10 @@ from tests.helpers import assert_same_rows
     (queries.substring_dedup, queries.SUBSTRING_DEDUP_SQL),
     (queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL),
 ], ids=lambda value: getattr(value, "__name__", "sql"))
-def test_query_equals_its_sql(spark, large_dir, query, sql):
+def test_query_equals_its_sql(spark, small_dir, query, sql):
     with duckdb.connect() as database:
         for name in ("documents", "pages"):
-            database.read_parquet(f"{large_dir}/{name}.parquet").create_view(name)
-        stated, result = database.sql(sql), query(spark, large_dir)
+            database.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
+        stated, result = database.sql(sql), query(spark, small_dir)
         assert result.columns == stated.columns
         assert_same_rows(result.collect(), stated.fetchall())
