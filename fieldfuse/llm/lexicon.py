@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import tally
-from fieldfuse.llm.frames import Columns, map_texts
+from fieldfuse.llm.frames import Columns, Store, map_texts
 from fieldfuse.llm.kneser_ney import N_MARKERS, GramSpace
 from fieldfuse.llm.words import Words
 from fieldfuse.runtime import MIB
@@ -52,7 +52,7 @@ class Lexicon:
     symbols: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, space: GramSpace) -> Self:
+    def count(cls, texts: DataFrame, space: GramSpace, store: Store) -> Self:
         """From exact counts of all words of `text`, by `language_key`."""
         if space.n_symbols <= FIRST_WORD_SYMBOL:
             raise ValueError(f"more than {FIRST_WORD_SYMBOL} symbols are needed to leave room for words")
@@ -61,7 +61,7 @@ class Lexicon:
         counts = counted.groupBy("language_key", "word").agg(F.sum("n").alias("n"))
         rank = F.row_number().over(Window.partitionBy("language_key").orderBy(F.desc("n"), "word"))
         frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)
-        fetched = frequent.orderBy("language_key", "rank").limit(MAX_LEXICON_WORDS + 1).toArrow()
+        fetched = store(frequent).limit(MAX_LEXICON_WORDS + 1).toArrow()
         if len(fetched) > MAX_LEXICON_WORDS:
             raise ValueError(f"so many languages would need more than {MAX_LEXICON_WORDS} words")
         language, word, rank = (fetched[name].to_numpy() for name in ("language_key", "word", "rank"))

@@ -72,7 +72,7 @@ def _content_key() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = spread(texts_of(docs, F.xxhash64("lang").alias("language_key"), _content_key()))
     with scratch(docs.sparkSession) as store:
-        encoded = store(_measure_and_encode(texts, Lexicon.count(texts, rules.grams)))
+        encoded = store(_measure_and_encode(texts, Lexicon.count(texts, rules.grams, store)))
         entries = kneser_ney.estimate(encoded.select("language", "symbols").distinct(), rules.grams, store)
         unscored, parts = encoded.withColumn("language", F.col("language").bitwiseXOR(1)), []
         for halves, model in kneser_ney.load_models(entries, rules.grams):
