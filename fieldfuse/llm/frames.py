@@ -35,8 +35,12 @@ STEP_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
-# Once a step is written, nothing can need its shuffle files again.
-STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Once a step is written, nothing can need its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts fill their Arrow batches, of which the JVM and the Python worker each hold several copies.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -76,7 +80,7 @@ def map_batches(
         runtime.keep_freed_memory()
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, fields)
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
