@@ -2,7 +2,8 @@
 
 Every vector has a key on each of several Hilbert curves, and each curve is cut into ranges of equally many vectors.
 A query is compared with the window of ranges around its own key on every curve; the best of all windows are merged
-and ranked by their exact inner product.
+and ranked by their exact inner product. A task holds a stretch of many ranges at a time, so a query travels once per
+stretch and not once per range. Where queries crowd, as the copies of one vector do, several tasks share them.
 
 How wide a window must be depends on the data: a few ranges where vectors lie near a low-dimensional surface, much
 of the curve where they fill their space evenly. So the width is measured, against brute force for a sample of queries.
@@ -16,13 +17,14 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import DEFAULT_SEED
 from fieldfuse.llm.arrays import as_lists, ramp, run_heads
-from fieldfuse.llm.frames import Columns, map_batches, sample_of, scratch, spread, stored, tasks_for
+from fieldfuse.llm.frames import Columns, Store, look_up, map_batches, sample_of, scratch, spread, stored, tasks_for
 from fieldfuse.llm.hilbert import Curves
 from fieldfuse.runtime import local_table
 
@@ -33,6 +35,7 @@ RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
 MIN_RANGES, MAX_RANGES = 64, 65_536
 SAMPLES_PER_RANGE = 16
 CELL_ROWS = 4096
+STRETCH_VALUES = 4_000_000
 VALUES_PER_TASK = 20_000_000
 SCORES_PER_STEP = 1_000_000
 PENDING_MATCHES = 1_000_000
@@ -59,6 +62,9 @@ class Vectors(NamedTuple):
         values = pa.table(rows)["embedding"].combine_chunks().flatten().to_numpy()
         return cls(rows["vec_id"].to_numpy(), values.reshape(len(rows), -1).astype(np.float64))
 
+    def take(self, which: np.ndarray | slice) -> Self:
+        return Vectors(self.ids[which], self.values[which])
+
 
 class Matches(NamedTuple):
     query_id: np.ndarray
@@ -119,13 +125,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search =
         index = _build_index(vectors, n_vectors, radius, search)
         reach = _measure_reach(vectors, queries, index, search)
         log.info("windows reach %d of %d ranges to each side", reach, index.n_ranges)
-        visits = min(2 * reach + 1, index.n_ranges) * index.n_parts
-        n_values = (n_vectors + n_queries * visits) * search.n_curves * size
-        n_tasks = tasks_for(spark, n_values, VALUES_PER_TASK)
         vectors = store(_with_ranges(vectors, index, are_queries=False))
         queries = store(_with_ranges(queries, index, are_queries=True))
-        placed = _in_cells(vectors, queries, index, reach)
-        found = _search_cells(placed.repartitionByRange(n_tasks, "cell"), search.k)
+
+        n_cells = search.n_curves * index.n_ranges * index.n_parts
+        n_stretches = min(tasks_for(spark, n_vectors * search.n_curves * size, STRETCH_VALUES), n_cells)
+        held, asking = _in_stretches(vectors, queries, index, reach, n_cells // n_stretches)
+        # With as many queries per team as vectors per stretch, the vectors' further copies at most double the shuffle.
+        placed = _in_teams(held, asking, math.ceil(n_vectors * search.n_curves / n_stretches), store)
+        found = _search_windows(placed, search.k)
         n_mergers = tasks_for(spark, n_queries * search.k, PENDING_MATCHES)
         return stored(_merge_windows(found.repartition(n_mergers, "query_id"), search.k), "neighbours")
 
@@ -203,36 +211,49 @@ def _with_ranges(rows: DataFrame, index: CurveIndex, are_queries: bool) -> DataF
     return map_batches(rows, locate, f"vec_id bigint, embedding {embedding_type}, ranges array<bigint>")
 
 
-def _in_cells(vectors: DataFrame, queries: DataFrame, index: CurveIndex, reach: int) -> DataFrame:
-    """A vector lies in one `cell` of each curve, and a query in all cells of its windows. Cells follow the curves."""
+def _in_stretches(
+    vectors: DataFrame, queries: DataFrame, index: CurveIndex, reach: int, cells_per_stretch: int
+) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries with the `first` and `last` of their cells, once for each `stretch` that these touch.
 
-    def by_curve(rows: DataFrame) -> DataFrame:
-        return rows.select("vec_id", "embedding", F.posexplode("ranges").alias("curve", "range"))
+    Cells are numbered along the curves. On each curve a vector lies in one cell, and a query in all of its window.
+    """
 
     def first_cell(of_range: Column) -> Column:
         return (F.col("curve").cast("bigint") * index.n_ranges + of_range) * index.n_parts
 
+    def placed(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+        by_curve = rows.select("vec_id", "embedding", F.posexplode("ranges").alias("curve", "range"))
+        stretch = F.explode(F.sequence(F.floor(first / cells_per_stretch), F.floor(last / cells_per_stretch)))
+        cells = first.alias("first"), last.alias("last")
+        return by_curve.select("vec_id", "embedding", *cells, stretch.alias("stretch"))
+
     own = F.col("range")
     home = first_cell(own) + F.pmod(F.xxhash64("vec_id"), F.lit(index.n_parts))
     low, high = F.greatest(own - reach, F.lit(0)), F.least(own + reach + 1, F.lit(index.n_ranges))
-    window = F.explode(F.sequence(first_cell(low), first_cell(high) - 1))
-    held = by_curve(vectors).select(home.alias("cell"), F.lit(False).alias("is_query"), "vec_id", "embedding")
-    return held.union(by_curve(queries).select(window, F.lit(True), "vec_id", "embedding"))
+    return placed(vectors, home, home), placed(queries, first_cell(low), first_cell(high) - 1)
+
+
+def _in_teams(held: DataFrame, asking: DataFrame, team_size: int, store: Store) -> DataFrame:
+    """Split each stretch's queries into teams of about `team_size`. Each `team` gets all its vectors, and a task."""
+    sizes = store(asking.groupBy("stretch").agg(F.ceil(F.count("*") / team_size).alias("n_teams")))
 
+    def dealt(rows: DataFrame, team: Column, is_query: bool) -> DataFrame:
+        with_team = look_up(rows, sizes, "stretch", "vec_id").withColumn("team", team)
+        return with_team.drop("n_teams").withColumn("is_query", F.lit(is_query))
 
-def _search_cells(placed: DataFrame, k: int) -> DataFrame:
-    """Hold one cell's vectors at a time while its queries stream past. A task returns each query's best `k`."""
+    every_team = F.explode(F.sequence(F.lit(0), F.col("n_teams") - 1))
+    one_team = F.pmod(F.xxhash64("vec_id"), "n_teams")
+    placed = dealt(held, every_team, is_query=False).union(dealt(asking, one_team, is_query=True))
+    return placed.repartitionByRange(sizes.agg(F.sum("n_teams")).first()[0], "stretch", "team")
+
+
+def _search_windows(placed: DataFrame, k: int) -> DataFrame:
+    """Hold one stretch's vectors at a time while a team's queries stream past. A task returns each query's best `k`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Matches]:
-        for _, runs in itertools.groupby(_uniform_runs(batches), lambda run: run["cell"][0].as_py()):
-            held = []
-            for run in runs:
-                if not run["is_query"][0].as_py():
-                    held.append(run)
-                elif held:
-                    queries, block = Vectors.of(run), Vectors.of(pa.concat_batches(held))
-                    for query, vector, score in _best_pairs(queries, block, k):
-                        yield Matches(queries.ids[query], block.ids[vector], score)
+        for _, team in _groups(batches, "stretch", "team"):
+            yield from _search_stretch(team, k)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         best = _keep_best(compare(batches), k)
@@ -241,15 +262,47 @@ def _search_cells(placed: DataFrame, k: int) -> DataFrame:
         yield {"query_id": best.query_id[bounds[:-1]], **lists}
 
     schema = "query_id bigint, vec_id array<bigint>, score array<double>"
-    return map_batches(placed.sortWithinPartitions("cell", "is_query"), search, schema)
+    return map_batches(placed.sortWithinPartitions("stretch", "team", "is_query", "first", "last"), search, schema)
+
+
+def _search_stretch(team: Iterable[pa.RecordBatch], k: int) -> Iterator[Matches]:
+    """The rows are a stretch's vectors in the order of their cells, and then queries in that of their windows."""
+    cells, held = np.empty(0), None
+    for (is_query,), rows in _groups(team, "is_query"):
+        if not is_query:
+            cells, held = _contenders(pa.Table.from_batches(rows), k)
+            continue
+        for (first, last), runs in _groups(rows, "first", "last"):
+            start, stop = np.searchsorted(cells, [first, last + 1])
+            if start == stop:
+                continue
+            window = held.take(slice(start, stop))
+            for queries in map(Vectors.of, runs):
+                for query, vector, score in _best_pairs(queries, window, k):
+                    yield Matches(queries.ids[query], window.ids[vector], score)
+
+
+def _contenders(rows: pa.Table, k: int) -> tuple[np.ndarray, Vectors]:
+    """The cells and vectors of the rows that can be among some query's best `k`.
+
+    Copies of a vector tie, so in a cell only their least `k` ids can, and one more in case the query is among these.
+    """
+    cells, vectors = rows["first"].to_numpy(), Vectors.of(rows)
+    originals, _ = pd.factorize(np.array([values.tobytes() for values in vectors.values], object))
+    can_win = pd.Series(vectors.ids).groupby([cells, originals]).rank("dense").to_numpy() <= k + 1
+    return cells[can_win], vectors.take(can_win)
 
 
-def _uniform_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices that hold only the vectors, or only the queries, of one cell."""
-    for batch in batches:
-        kinds = 2 * batch["cell"].to_numpy() + batch["is_query"].to_numpy(zero_copy_only=False)
-        for start, stop in itertools.pairwise([*np.flatnonzero(run_heads(kinds)), len(batch)]):
-            yield batch.slice(start, stop - start)
+def _groups(batches: Iterable[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """As `itertools.groupby` by the columns `names`, with each group's rows in slices of the batches."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            heads = np.any([run_heads(batch[name].to_numpy(zero_copy_only=False)) for name in names], axis=0)
+            for start, stop in itertools.pairwise([*np.flatnonzero(heads), len(batch)]):
+                yield batch.slice(start, stop - start)
+
+    return itertools.groupby(runs(), lambda run: tuple(run[name][0].as_py() for name in names))
 
 
 def _merge_windows(found: DataFrame, k: int) -> DataFrame:

@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fieldfuse.llm import neighbours, queries
+from fieldfuse.llm.frames import scratch
 from fieldfuse.llm.hilbert import hilbert_keys
 from fieldfuse.llm.neighbours import Search, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
@@ -44,6 +46,27 @@ def test_unequal_lengths_and_a_third_of_copies(spark, monkeypatch):
     assert recall(result, values, range(0, 6000, 10)) >= 0.9
 
 
+def test_the_length_of_the_stretches_does_not_change_the_result(spark, monkeypatch):
+    values = np.random.default_rng(1).normal(size=(1500, 6)).astype(np.float32)
+    values[::3] = 2 * values[0]
+    vectors = spark.createDataFrame(list(enumerate(values.tolist())), SCHEMA)
+    in_long_stretches = sorted(nearest_neighbours(vectors, vectors, Search(k=3)).collect())
+    monkeypatch.setattr(neighbours, "STRETCH_VALUES", 3000)
+    assert sorted(nearest_neighbours(vectors, vectors, Search(k=3)).collect()) == in_long_stretches
+
+
+def test_queries_that_crowd_one_stretch_are_shared_by_many_tasks(spark):
+    held = spark.range(1000).selectExpr("id AS vec_id", "id div 100 AS stretch")
+    asking = spark.range(900).selectExpr("id AS vec_id", "if(id < 800, 0L, id % 10) AS stretch")
+    with scratch(spark) as store:
+        placed = neighbours._in_teams(held, asking, 100, store).withColumn("task", F.spark_partition_id()).toPandas()
+    asked, vectors = placed[placed.is_query], placed[~placed.is_query]
+    assert sorted(asked.vec_id) == list(range(900))
+    assert asked.groupby("task").size().max() < 300
+    assert vectors.groupby(["stretch", "team"]).size().tolist() == [100] * 18
+    assert (placed.groupby(["stretch", "team"]).task.nunique() == 1).all()
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [2.0, 1.0]), (3, [2.0, 7.0]), (4, [-1.0, 0.0]), (4, [-3.0, 0.0])]
     odd = [None, [], [0.0, 0.0], [9.0, None], [math.nan, 1.0], [math.inf, 1.0], [9.0, 9.0, 9.0]]
