@@ -150,6 +150,8 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 def sample_of(rows: DataFrame, max_rows: int, key: str, seed: int) -> DataFrame:
     """A seeded sample of at most `max_rows`. It is the same, in the same order, on any cluster."""
     draw = Draws(seed, key).uniform("sample")
-    # Thinning first keeps every partition from sending its own `max_rows`.
-    share = (max_rows + 8 * math.sqrt(max_rows)) / max(rows.count(), 1)
+    # Thinning first keeps every partition from sending its own `max_rows`. Rows with one key share their draw, so it
+    # goes by the number of keys, with room for chance and for the error of that estimate.
+    n_keys = rows.agg(F.approx_count_distinct(key)).first()[0]
+    share = (1.5 * max_rows + 8 * math.sqrt(max_rows)) / max(n_keys, 1)
     return rows.where(draw < share).orderBy(draw).limit(max_rows)

@@ -75,6 +75,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 3, 2.0), (0, 2, 5, 2.0), (0, 3, 4, -1.0)]
 
 
+def test_a_query_may_be_repeated_far_more_often_than_the_trial_sample_is_long(spark):
+    vectors = spark.createDataFrame([(0, [1.0, 0.0])] * 2000 + [(1, [2.0, 1.0]), (2, [3.0, 1.0])], SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0"), Search(n_trial_queries=1))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 2, 3.0), (0, 2, 1, 2.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_candidates_give_no_rows(spark, rows):
     vectors = spark.createDataFrame(rows, SCHEMA)
