@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import DEFAULT_SEED, Draws
-from fieldfuse.llm.frames import boxed, scratch, stored, unboxed
+from fieldfuse.llm.frames import Store, boxed, scratch, stored, unboxed
 from fieldfuse.llm.words import word_count
 from fieldfuse.operators.ranking import running_totals
 from fieldfuse.runtime import checkpointed, task_count
@@ -38,8 +38,7 @@ def named_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def cycled_weights(cycle: Sequence[float]) -> Column:
     """Weights dealt in turn to the sources, in order of code points, with null last."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in cycle]), turn % len(cycle))
+    return F.get(F.lit([float(weight) for weight in cycle]), (F.col("source_number") % len(cycle)).cast("int"))
 
 
 def plan_mix(
@@ -47,8 +46,9 @@ def plan_mix(
 ) -> DataFrame:
     """Per row of `docs`: `doc_id`, `source`, `size` in words, `source_size`, `target`, `rate` and whole `copies`.
 
-    The sources share `budget_share` of all words by `weight`, an expression over `source`. A target stops at
-    `max_copies` times its source's size, and the excess goes to the others by weight.
+    The sources share `budget_share` of all words by `weight`, an expression over `source` and `source_number`, its
+    place from 0 in order of code points. A target stops at `max_copies` times its source's size, and the excess goes
+    to the others by weight. There may be any number of sources.
 
     The null source is a source. A null or empty text has size 0 and is kept once; texts of any length count in full.
     A source of weight 0 gets no copies. Every row counts, whether its id is null or repeated, and rows equal in id,
@@ -81,7 +81,7 @@ def _plan(docs: DataFrame, weight: Column, budget_share: float, max_copies: int,
         counted = docs.groupBy(_unit(), word_count("text").alias("size")).agg(F.count("*").alias("rows"))
         units = store(counted.withColumns({"group": F.struct("unit.source"), "words": F.col("size") * F.col("rows")}))
         sizes = store(units.groupBy("group", "size").agg(F.sum("words").alias("words")))
-        sources = store(_targets(sizes, weight, budget_share, max_copies))
+        sources = _targets(sizes, weight, budget_share, max_copies, store)
         n_parts = max(1, math.ceil(sources.count() / MAX_BROADCAST_SOURCES))
 
         def join_sources(rows: DataFrame, per_source: DataFrame) -> DataFrame:
@@ -93,22 +93,36 @@ def _plan(docs: DataFrame, weight: Column, budget_share: float, max_copies: int,
         return stored(_top_up(rounded, max_copies, join_sources), "mix")
 
 
-def _targets(sizes: DataFrame, weight: Column, budget_share: float, max_copies: int) -> DataFrame:
-    """Water filling: every source gets `level * weight` words or its limit, whichever is less.
+def _targets(sizes: DataFrame, weight: Column, budget_share: float, max_copies: int, store: Store) -> DataFrame:
+    """Water filling: every source gets `level * weight` words or its limit, whichever is less."""
+    sources = sizes.groupBy("group").agg(F.sum("words").alias("source_size")).select("*", "group.source")
+    order = F.col("source").asc_nulls_last()
+    ranged = store(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
+    numbered = running_totals(ranged, [], F.col("range"), [order]).withColumn("source_number", F.col("position") - 1)
+    weight = F.greatest(weight.cast("double"), F.lit(0.0)).alias("weight")
+    weighted, limit = store(numbered.select("group", "source_size", weight)), F.col("source_size") * max_copies
+    return weighted.withColumn("target", F.least(limit, F.col("weight") * _level(weighted, limit, budget_share)))
+
 
-    Sources hit their limits in order of limit per weight. Supposing that just those before a given source do
-    yields a level that is never too high and is right for one source, so the greatest such level is the answer.
+def _level(sources: DataFrame, limit: Column, budget_share: float) -> float:
+    """The words per weight that use up the budget (after Michelot, 1986).
+
+    Sharing what the full sources leave among the others gives a level that is never too high. It is raised that way
+    until no further source fills up, which takes a few aggregations and no sort.
     """
-    sources = sizes.groupBy("group").agg(F.sum("words").alias("source_size")).select("*", "group.source")
-    weighted = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-    limit = F.col("source_size") * float(max_copies)
-    headroom, everything = F.try_divide(limit, "weight"), Window.partitionBy()
-    spent = F.sum(limit).over(Window.orderBy(headroom.asc_nulls_last(), "group")) - limit
-    open_weight = F.sum("weight").over(Window.orderBy(headroom.desc_nulls_first(), F.desc("group")))
-    budget = F.sum("source_size").over(everything) * budget_share
-    levels = weighted.withColumn("level", F.try_divide(budget - spent, open_weight))
-    share = F.coalesce(F.max("level").over(everything), F.lit(0.0)) * F.col("weight")
-    return levels.select("group", "source_size", "weight", F.least(limit, share).alias("target"))
+    level = 0.0
+    while True:
+        is_full = limit <= F.col("weight") * level
+        # Decimal sums don't depend on the order of their terms, so reruns agree to the last digit.
+        size, spent, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.sum(F.when(is_full, limit).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(38, 20)"))),
+        ).first()
+        raised = (size * budget_share - spent) / float(open_weight) if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _rate(max_copies: int) -> Column:

@@ -1,10 +1,13 @@
+import itertools
 import math
 from collections import Counter
 
 import pytest
 
-from fieldfuse.llm import queries
+from fieldfuse.llm import mixing, queries
+from fieldfuse.llm.frames import scratch
 from fieldfuse.llm.mixing import cycled_weights, mix_documents, named_weights, plan_mix
+from fieldfuse.runtime import temporary_defaults
 from tests.llm.corpus import bag, documents, odd_rows, with_clashing_columns, words_of
 
 
@@ -27,6 +30,28 @@ def test_targets_are_capped_and_reshared_and_rates_are_tilted(spark):
     assert Counter(plan) == Counter(plan_mix(docs.repartition(3), cycled_weights([5, 2, 1])).collect())
 
 
+def test_many_sources_get_their_targets_without_meeting_in_one_task(spark):
+    sizes = {f"site-{number}": 1 + number**3 % 997 for number in range(3000)} | {"\U0001f600": 5, "\uffff": 0, None: 9}
+    names = [*sorted(sizes.keys() - {None}), None]
+    weights, expected = dict(zip(names, itertools.cycle([5, 2, 1]))), {}
+    left, open_weight = sum(sizes.values()), sum(weights.values())
+    for name in sorted(names, key=lambda name: sizes[name] / weights[name]):
+        expected[name] = min(3 * sizes[name], left * weights[name] / open_weight)
+        left, open_weight = left - expected[name], open_weight - weights[name]
+
+    rows = [((name,), size) for name, size in sizes.items()]
+    counted = spark.createDataFrame(rows, "group struct<source: string>, words bigint")
+    with scratch(spark) as store, temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        targets = mixing._targets(counted, cycled_weights([5, 2, 1]), 1.0, 3, store)
+        assert len(targets.inputFiles()) > 1
+        assert {row.group.source: row.target for row in targets.collect()} == pytest.approx(expected)
+
+
+def test_a_budget_beyond_all_limits_takes_every_copy(spark):
+    docs = documents(spark, [(number, "w " * (1 + number), "en", f"s{number % 2}", 0) for number in range(6)])
+    assert bag(plan_mix(docs, cycled_weights([0.7, 0.1]), budget_share=10), "copies") == {(3,): 6}
+
+
 def test_odd_rows_are_copied_as_planned(spark):
     docs, weight = with_clashing_columns(documents(spark, odd_rows())), named_weights({"s0": 1, None: 1, "s2": 2})
     plan = plan_mix(docs, weight).collect()
