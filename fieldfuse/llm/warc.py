@@ -23,7 +23,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +34,9 @@ from fieldfuse.runtime import MIB
 from fieldfuse.sources import files
 
 ARCHIVE_ENDING = ".warc.gz"
-INDEX_ENDING = ".index.jsonl"
+
+# The sidecar of an archive. Spark's readers would pass over it if its name began with the archive's `_` or `.`.
+INDEX_NAME = "index-{archive}.jsonl"
 
 MANIFEST_SCHEMA = "archive string, n_records bigint"
 INDEX_SCHEMA = "archive string, offset bigint, length bigint, record_type string, record_id string, url string"
@@ -89,8 +91,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
     """Rewrite every `*.warc.gz` of the folder `source` into `target`, with one member per record and an index.
 
     Records keep their bytes and order, however the input was cut into members. Each file is streamed once, by one
-    task, in constant memory. A corrupt or cut-off file fails the job by name. Returns each file's `archive` name
-    and `n_records`; an empty folder gives no rows.
+    task, in constant memory. A corrupt or cut-off file fails the job by name. Empty files count, and so do names that
+    start with `_` or `.`. Returns each file's `archive` name and `n_records`; an empty folder gives no rows.
     """
     if files.qualified(spark, source) == files.qualified(spark, target):
         raise ValueError("archives cannot be normalised in place")
@@ -104,14 +106,17 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
                 raise ValueError(f"{path} is no sound archive: {error}") from error
             yield {"archive": [posixpath.basename(path)], "n_records": [n_records]}
 
-    listing = spark.read.load(files.literal_pattern(source), "binaryFile", pathGlobFilter=f"*{ARCHIVE_ENDING}")
-    return stored(map_batches(listing.select("path"), normalise, MANIFEST_SCHEMA), "archives")
+    with scratch(spark) as store:
+        listing = store(_list_archives(spark, files.qualified(spark, source)))
+        n_files, n_bytes = listing.agg(F.count("*"), F.sum("n_bytes")).first()
+        n_tasks = min(tasks_for(spark, n_bytes or 0, TASK_BYTES), max(n_files, 1))
+        return stored(map_batches(listing.repartition(n_tasks), normalise, MANIFEST_SCHEMA), "archives")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The sidecar indexes of a normalised folder: where each record's member lies, with its type, id and url."""
     return spark.read.json(
-        files.literal_pattern(folder), INDEX_SCHEMA, mode="FAILFAST", pathGlobFilter=f"*{INDEX_ENDING}"
+        files.literal_pattern(folder), INDEX_SCHEMA, mode="FAILFAST", pathGlobFilter=INDEX_NAME.format(archive="*")
     )
 
 
@@ -168,12 +173,24 @@ def _encode_page(page: dict, date: str) -> bytes:
     return warc_format.encode_record(headers | revisit, head)
 
 
+def _list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` and `n_bytes` of each archive. A task lists them, since Spark's file sources skip some files."""
+
+    def list_folder(_: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        system, location = _locate(folder)
+        entries = system.get_file_info(FileSelector(location))
+        found = [entry for entry in entries if entry.is_file and entry.base_name.endswith(ARCHIVE_ENDING)]
+        yield {"path": [f"{folder}/{entry.base_name}" for entry in found], "n_bytes": [entry.size for entry in found]}
+
+    return map_batches(spark.range(1, numPartitions=1), list_folder, "path string, n_bytes bigint")
+
+
 def _normalise_file(path: str, folder: str, level: int) -> int:
     name, n_records = posixpath.basename(path), 0
     system, location = _locate(path)
     # The index is closed last, so it never names an archive that is not there.
     with (
-        _new_file(f"{folder}/{name}{INDEX_ENDING}") as index,
+        _new_file(f"{folder}/{INDEX_NAME.format(archive=name)}") as index,
         _new_file(f"{folder}/{name}") as archive,
         system.open_input_stream(location, compression=None, buffer_size=RANGE_BYTES) as packed,
         gzip.GzipFile(fileobj=packed, mode="rb") as inflated,

@@ -1,6 +1,7 @@
 """The bytes of WARC 1.1 records (ISO 28500): headers, HTTP blocks, and one gzip member per record."""
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -11,6 +12,7 @@ LINE_END = b"\r\n"
 RECORD_END = 2 * LINE_END
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 COPY_BYTES = MIB
+MAX_HEAD_BYTES = 64 * MIB
 
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -25,10 +27,16 @@ def http_head(payload_bytes: int) -> bytes:
 
 
 def read_fields(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
-    """Read `Name: value` lines up to an empty one. Returns them by lower-case name, and the bytes that were read."""
-    fields, lines, name = {}, [], ""
+    """Read `Name: value` lines up to an empty one. Returns them by lower-case name, and the bytes that were read.
+
+    Headers that don't end within `MAX_HEAD_BYTES` are an error, so that a corrupt file cannot fill the memory.
+    """
+    fields, lines, name, room = {}, [], "", MAX_HEAD_BYTES
     while True:
-        lines.append(stream.readline())
+        lines.append(stream.readline(room + 1))
+        room -= len(lines[-1])
+        if room < 0:
+            raise ValueError(f"a record's headers don't end within {MAX_HEAD_BYTES} bytes")
         line = lines[-1].rstrip(LINE_END).decode(errors="replace")
         if not line:
             return fields, b"".join(lines)
@@ -76,6 +84,6 @@ def labelled_digest(sha1_hex: str) -> str:
 def bare_digest(labelled: str | None) -> str | None:
     """The lower-case hex of a SHA-1 header in base 32 or 16; None for any other header."""
     algorithm, _, value = (labelled or "").partition(":")
-    if algorithm.lower() != "sha1":
+    if algorithm.lower() != "sha1" or not re.fullmatch(r"[A-Za-z2-7]{32}|[0-9A-Fa-f]{40}", value):
         return None
     return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value.lower()

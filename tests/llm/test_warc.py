@@ -1,10 +1,11 @@
 import gzip
 import hashlib
+import io
 from collections import Counter
 
 import pytest
 
-from fieldfuse.llm import warc
+from fieldfuse.llm import warc, warc_format
 from fieldfuse.llm.warc_format import encode_record
 from tests.llm.corpus import bag, with_clashing_columns
 
@@ -53,6 +54,24 @@ def test_each_record_of_a_foreign_archive_becomes_a_member(spark, tmp_path):
     assert bag(warc.read_records(index.where("url = 'urn:7'"), f"{tmp_path}/out"), "payload") == {(b"block 7",): 2}
 
 
+def test_hidden_names_empty_files_and_malformed_digests_lose_no_record(spark, tmp_path):
+    # A made-up digest with the length of base 32 but not its alphabet.
+    record = encode_record({"WARC-Payload-Digest": "sha1:" + "1" * 32}, b"block")
+    for name in ("_a", ".b"):
+        (tmp_path / f"{name}.warc.gz").write_bytes(gzip.compress(record))
+    (tmp_path / "empty.warc.gz").touch()
+    manifest = warc.normalise_archives(spark, str(tmp_path), f"{tmp_path}/out")
+    assert dict(manifest.collect()) == {"_a.warc.gz": 1, ".b.warc.gz": 1, "empty.warc.gz": 0}
+    records = warc.read_records(warc.read_index(spark, f"{tmp_path}/out"), f"{tmp_path}/out")
+    assert bag(records, "payload", "declared_digest") == {(b"block", None): 2}
+
+
+def test_endless_headers_are_refused(monkeypatch):
+    monkeypatch.setattr(warc_format, "MAX_HEAD_BYTES", 100)
+    with pytest.raises(ValueError, match="don't end within"):
+        warc_format.read_fields(io.BytesIO(b"Name: " + b"x" * 100))
+
+
 def test_a_cut_off_archive_fails_by_name_and_leaves_no_file(spark, tmp_path):
     # Deliberately cut short.
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(encode_record({}, b"x" * 100)[:-50]))
