@@ -127,6 +127,19 @@ def test_a_rebuild_prepares_only_added_and_replaced_images(spark, photos, vocabu
     assert set(by("image_path", dataset.image_changes(spark, folder).where("action = 'retired'"))) == new.keys() - old
 
 
+def test_a_rebuild_replaces_the_image_of_a_photo_that_changed_in_place(spark, photos, vocabulary, lookup, folder):
+    changed, white = F.col("path").endswith("/102.png"), png(np.full((6, 9, 3), 255, np.uint8))
+    later = photos.withColumns({
+        "content": F.when(changed, F.lit(white)).otherwise(F.col("content")),
+        "modified_at": F.timestamp_add("HOUR", changed.cast("int"), "modified_at"),
+    })
+    for archive_now in (photos, later):
+        dataset.build_dataset(archive_now, vocabulary, lookup, folder, TWO_REPLICATES)
+    (change,) = dataset.image_changes(spark, folder).where("action != 'kept'").collect()
+    assert (change.action, Path(change.source_path).name) == ("replaced", "102.png")
+    assert (pixels_of(by("image_path", dataset.image_store(spark, folder).current())[change.image_path]) == 255).all()
+
+
 def test_a_rebuild_decodes_only_new_and_changed_photos(spark, photos, vocabulary, lookup, folder):
     dataset.build_dataset(photos, vocabulary, lookup, folder, TWO_REPLICATES)
     changed = F.col("path").endswith("/7.png")
