@@ -170,12 +170,16 @@ def _adjusted_counts(texts: DataFrame, space: GramSpace, store: Store) -> DataFr
 
 
 def _discounts(counts: DataFrame) -> DataFrame:
-    """What grams seen once, twice and more often give up, per language and level; half if the data can't tell."""
-    seen = {times: F.count_if(F.col("n") == times) for times in range(1, 5)}
+    return counts.groupBy("language", "level").agg(discounts_of("n").alias("discounts"))
+
+
+def discounts_of(count: str) -> Column:
+    """An aggregate of what grams seen once, twice and more often give up; half if the data can't tell."""
+    seen = {times: F.count_if(F.col(count) == times) for times in range(1, 5)}
     scale = F.try_divide(seen[1], seen[1] + 2 * seen[2])
 
     def discount(times: int) -> Column:
         estimated = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
         return F.when((estimated > 0) & (estimated < times), estimated).otherwise(times / 2)
 
-    return counts.groupBy("language", "level").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
+    return F.array(*map(discount, (1, 2, 3)))

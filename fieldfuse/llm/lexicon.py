@@ -3,7 +3,7 @@
 Function words, capitals and punctuation carry the rhythm of prose. A model over them tells prose from lists,
 shouting and word salad, yet has too few symbols to learn passages by heart. That matters when it is trained on the
 very corpus that it judges: under an open vocabulary, a sound text would look suspiciously predictable as soon as it
-had a few near copies.
+had a few near copies. Junk of ordinary shapes is left to `word_model`, which tells all words apart.
 """
 
 import string

@@ -3,6 +3,10 @@
 Below the band a text is too predictable to be prose (menus, shouting, keyword lists); above it, too erratic
 (gibberish, or the wrong language). The models and bands are learnt from all documents of the corpus itself.
 
+A text must satisfy two kinds of model. One reads its rhythm, from frequent words and the shapes of the others. The
+other tells all words apart, and so finds junk of ordinary shape. Its band has only an upper edge: words that are
+easy to predict mark a quotation or a copy, of which deduplication must be able to keep one.
+
 A model finds its own training text likely, most of all where that is like nothing else. So the texts of a language
 are split in two, a model is counted on each half, and every text is scored by the half that it is not in. The split
 follows a min-hash, which keeps near copies together, so that they don't make each other look predictable either.
@@ -20,10 +24,11 @@ from pyspark.sql import functions as F
 
 from fieldfuse.llm import kneser_ney
 from fieldfuse.llm.arrays import as_blobs
-from fieldfuse.llm.frames import Columns, Store, boxed, map_texts, scratch, spread, stored, texts_of, unboxed
+from fieldfuse.llm.frames import Columns, Store, boxed, look_up, map_texts, scratch, spread, stored, texts_of, unboxed
 from fieldfuse.llm.kneser_ney import GramSpace, HashedModel
 from fieldfuse.llm.lexicon import Lexicon
 from fieldfuse.llm.text_statistics import byte_histograms, text_statistics
+from fieldfuse.llm.word_model import word_log_perplexities
 from fieldfuse.llm.words import Words, window_hashes
 from fieldfuse.operators.joins import sized
 
@@ -50,6 +55,8 @@ class QualityRules:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: `doc_id`, the `COUNTS`, `base_failed`, `perplexity`, its band `lowest` to `highest`, and `kept`.
 
+    `perplexity` is that of the rhythm. The one over all words is `word_perplexity`, with its limit `word_highest`.
+
     A text fails the base rules if it is too short, or if too many of its words lie in repeated windows; null and
     empty texts therefore do. Texts of any length count in full. A null `lang` is a language of its own. Every row is
     judged, whether its id is null or repeated. Copies of a text count once in models and bands, and share a verdict;
@@ -72,6 +79,7 @@ def _content_key() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = spread(texts_of(docs, F.xxhash64("lang").alias("language_key"), _content_key()))
     with scratch(docs.sparkSession) as store:
+        by_words = _score_words(texts, store)
         encoded = store(_measure_and_encode(texts, Lexicon.count(texts, rules.grams, store)))
         entries = kneser_ney.estimate(encoded.select("language", "symbols").distinct(), rules.grams, store)
         unscored, parts = encoded.withColumn("language", F.col("language").bitwiseXOR(1)), []
@@ -81,9 +89,22 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         # Where the other half is empty, every symbol is equally likely.
         rest = unscored.drop("symbols").withColumn("log_perplexity", F.lit(math.log(rules.grams.n_symbols)))
         scored = reduce(DataFrame.union, parts, rest).withColumn("language", F.shiftright("language", 1))
+        scored = store(look_up(scored, by_words, "content_key", "doc_id"))
         return stored(_apply_bands(scored, rules), "verdicts")
 
 
+def _score_words(texts: DataFrame, store: Store) -> DataFrame:
+    """The `word_log_perplexity` of each `content_key`. The large tables behind it are removed at once."""
+
+    def halve(batch: pa.RecordBatch) -> Columns:
+        return dict(zip(batch.column_names, batch.columns), half=_halves(Words(batch["text"])))
+
+    distinct = texts.select("content_key", "language_key", "text").distinct()
+    halved = map_texts(distinct, halve, "content_key bigint, language_key bigint, half bigint, text string")
+    with scratch(texts.sparkSession) as store_briefly:
+        return store(word_log_perplexities(store_briefly(halved), store_briefly))
+
+
 def _measure_and_encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The counts of each text, and its words as symbols, which are all that later steps read.
 
@@ -123,23 +144,36 @@ def _score(encoded: DataFrame, model: HashedModel, store: Store) -> DataFrame:
 
 
 def _apply_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    n_words, log_perplexity, centre = F.col("n_words"), F.col("log_perplexity"), F.col("quartiles")[1]
+    n_words, log_perplexity, by_words = F.col("n_words"), F.col("log_perplexity"), F.col("word_log_perplexity")
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
 
-    # Rounding leaves a few thousand distinct values, so the exact quartiles take bounded memory.
     distinct = scored.where(~base_failed).dropDuplicates(["content_key"])
-    quartiles = F.percentile(F.round(log_perplexity, 3), [0.25, 0.5, 0.75]).alias("quartiles")
-    bands = distinct.groupBy("language").agg(quartiles)
+    bands = distinct.groupBy("language").agg(
+        _quantiles(log_perplexity).alias("quantiles"), _quantiles(by_words).alias("word_quantiles")
+    )
 
-    usual = rules.band_iqrs * (F.col("quartiles")[2] - F.col("quartiles")[0])
-    reach = F.greatest(usual, F.lit(math.log(rules.min_band_factor))) + rules.chance_width / F.sqrt(n_words + 1)
+    centre, reach = _centre_and_reach(F.col("quantiles"), rules)
+    word_centre, word_reach = _centre_and_reach(F.col("word_quantiles"), rules)
+    inside = (F.abs(log_perplexity - centre) <= reach) & (by_words - word_centre <= word_reach)
     return scored.join(F.broadcast(bands), "language", "left").select(
         "doc_id",
         "content_key",
         *COUNTS,
         base_failed.alias("base_failed"),
-        (~base_failed & (F.abs(log_perplexity - centre) <= reach)).alias("kept"),
+        (~base_failed & inside).alias("kept"),
         F.exp(log_perplexity).alias("perplexity"),
         F.exp(centre - reach).alias("lowest"),
         F.exp(centre + reach).alias("highest"),
+        F.exp(by_words).alias("word_perplexity"),
+        F.exp(word_centre + word_reach).alias("word_highest"),
     )
+
+
+def _quantiles(log_perplexity: Column) -> Column:
+    # Rounding leaves a few thousand distinct values, so the exact quantiles take bounded memory.
+    return F.percentile(F.round(log_perplexity, 3), [0.25, 0.5, 0.75])
+
+
+def _centre_and_reach(quantiles: Column, rules: QualityRules) -> tuple[Column, Column]:
+    usual = F.greatest(rules.band_iqrs * (quantiles[2] - quantiles[0]), F.lit(math.log(rules.min_band_factor)))
+    return quantiles[1], usual + rules.chance_width / F.sqrt(F.col("n_words") + 1)

@@ -1,13 +1,16 @@
+import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from fieldfuse.llm import kneser_ney, queries
+from fieldfuse.llm import key_tables, kneser_ney, queries
 from fieldfuse.llm.frames import scratch
 from fieldfuse.llm.kneser_ney import BEGIN, END, GramSpace
 from fieldfuse.llm.quality_rules import COUNTS, filter_documents, judge_documents
+from fieldfuse.llm.word_model import word_log_perplexities
 from tests.llm.corpus import bag, documents, odd_rows, prose, rows_of, with_clashing_columns, words_of
 
 
@@ -64,6 +67,45 @@ def test_hashed_models_equal_the_recursive_definition(spark, monkeypatch):
         assert found.reshape(-1, 9).sum(axis=1) == pytest.approx(1, rel=1e-5)
 
 
+def test_word_models_equal_the_recursive_definition(spark, monkeypatch):
+    monkeypatch.setattr(key_tables, "MAX_BROADCAST_KEYS", 50)
+    draw, words = random.Random(2), range(2, 900)
+    texts = [
+        (number % 2, number // 2 % 2, draw.choices(words, [1 / word for word in words], k=draw.randint(0, 40)))
+        for number in range(100)
+    ]
+    texts += [(0, 0, []), (0, 1, [901] * 80), (2, 0, [2, 3, 2])]
+    rows = [(key, language, half, " ".join(map(str, text)) or None) for key, (language, half, text) in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "content_key long, language_key long, half long, text string")
+    with scratch(spark) as store:
+        found = dict(word_log_perplexities(frame, store).collect())
+
+    def expected(language, half, text):
+        n_symbols = 1 + len({word for other in texts if other[0] == language for word in other[2]})
+        probability = plain_kneser_ney([other[2] for other in texts if other[:2] == (language, 1 - half)], n_symbols)
+        padded = (BEGIN, BEGIN, *text, END)
+        return -np.mean([math.log(probability(padded[at:at + 3])) for at in range(len(text) + 1)])
+
+    assert found == pytest.approx({key: expected(*text) for key, text in enumerate(texts)})
+
+
+def test_gibberish_of_ordinary_shape_is_rejected(spark):
+    draw, vocabulary = random.Random(3), words_of(prose(0, 4000))
+    texts = [" ".join(draw.choices(vocabulary, k=1000)) for _ in range(300)]
+    frequent = dict(Counter(word for text in texts for word in words_of(text)).most_common(400))
+
+    # Made-up junk: all but the frequent words get random letters, and keep their case, length and punctuation.
+    def garbled(word):
+        letters = "".join(draw.sample(string.ascii_lowercase, 26))
+        return word.translate(str.maketrans(string.ascii_letters, letters + letters.upper()))
+
+    junk = [" ".join(word if word in frequent else garbled(word) for word in words_of(text)) for text in texts[:5]]
+    verdicts = judge_documents(documents(spark, rows_of(junk + texts[5:]))).collect()
+    assert {row.doc_id for row in verdicts if not row.kept} == set(range(5))
+    assert all(row.lowest < row.perplexity < row.highest for row in verdicts)
+    assert all(row.kept == (row.word_perplexity <= row.word_highest) for row in verdicts)
+
+
 def test_odd_rows_are_counted_and_filtered(spark):
     rows = odd_rows() + rows_of([prose(n, 19 + n) for n in range(30)])
     docs = with_clashing_columns(documents(spark, rows))
