@@ -7,9 +7,10 @@ A text must satisfy two kinds of model. One reads its rhythm, from frequent word
 other tells all words apart, and so finds junk of ordinary shape. Its band has only an upper edge: words that are
 easy to predict mark a quotation or a copy, of which deduplication must be able to keep one.
 
-A model finds its own training text likely, most of all where that is like nothing else. So the texts of a language
-are split in two, a model is counted on each half, and every text is scored by the half that it is not in. The split
-follows a min-hash, which keeps near copies together, so that they don't make each other look predictable either.
+A model finds its own training text likely, most of all where that is like nothing else. So the distinct lines of a
+language are split in two, a model is counted on each half, and every line is scored by the half that it is not in.
+However many texts share a line, it is thus never predicted by heart. The split follows a min-hash, which keeps near
+copies together, so that they don't make each other look predictable either.
 """
 
 import itertools
@@ -29,19 +30,23 @@ from fieldfuse.llm.kneser_ney import GramSpace, HashedModel
 from fieldfuse.llm.lexicon import Lexicon
 from fieldfuse.llm.text_statistics import byte_histograms, text_statistics
 from fieldfuse.llm.word_model import word_log_perplexities
-from fieldfuse.llm.words import Words, window_hashes
+from fieldfuse.llm.words import WORD_PATTERN, Words, window_hashes
 from fieldfuse.operators.joins import sized
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURED_SCHEMA = ", ".join(f"{name} bigint" for name in ("doc_id", "content_key", "language", *COUNTS))
+MEASURED_SCHEMA = ", ".join(f"{name} bigint" for name in ("doc_id", "content_key", "language_key", *COUNTS))
+LINE_SCHEMA = "line_key bigint, language_key bigint, half bigint, text string"
+ENCODED_SCHEMA = "line_key bigint, n_words bigint, language bigint"
+LOG_PERPLEXITIES = ("log_perplexity", "word_log_perplexity")
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A band is centred on its language's median log perplexity.
 
-    It reaches `band_iqrs` interquartile ranges to each side, and at least a factor of `min_band_factor`. A text of
-    n words gets `chance_width / sqrt(n)` more, since its mean strays further by chance.
+    It reaches `band_iqrs` times the span of the densest half of the texts to each side, and at least a factor of
+    `min_band_factor`. That span is the interquartile range of a bell curve, but a minority far from the others does
+    not stretch it. A text of n words gets `chance_width / sqrt(n)` more, since its mean strays further by chance.
     """
 
     min_words: int = 20
@@ -59,8 +64,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     A text fails the base rules if it is too short, or if too many of its words lie in repeated windows; null and
     empty texts therefore do. Texts of any length count in full. A null `lang` is a language of its own. Every row is
-    judged, whether its id is null or repeated. Copies of a text count once in models and bands, and share a verdict;
-    a perplexity on the edge of its band is inside. Other columns are ignored, and no rows give no rows.
+    judged, whether its id is null or repeated. Copies of a line count once in the models. Copies of a text count once
+    in the bands, and share a verdict; a perplexity on the edge of its band is inside. Other columns are ignored, and
+    no rows give no rows.
     """
     return _verdicts(docs, rules).drop("content_key")
 
@@ -79,56 +85,68 @@ def _content_key() -> Column:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     texts = spread(texts_of(docs, F.xxhash64("lang").alias("language_key"), _content_key()))
     with scratch(docs.sparkSession) as store:
-        by_words = _score_words(texts, store)
-        encoded = store(_measure_and_encode(texts, Lexicon.count(texts, rules.grams, store)))
-        entries = kneser_ney.estimate(encoded.select("language", "symbols").distinct(), rules.grams, store)
-        unscored, parts = encoded.withColumn("language", F.col("language").bitwiseXOR(1)), []
-        for halves, model in kneser_ney.load_models(entries, rules.grams):
-            parts.append(_score(unscored.where(F.col("language").isin(halves)), model, store))
-            unscored = unscored.where(~F.col("language").isin(halves))
-        # Where the other half is empty, every symbol is equally likely.
-        rest = unscored.drop("symbols").withColumn("log_perplexity", F.lit(math.log(rules.grams.n_symbols)))
-        scored = reduce(DataFrame.union, parts, rest).withColumn("language", F.shiftright("language", 1))
-        scored = store(look_up(scored, by_words, "content_key", "doc_id"))
-        return stored(_apply_bands(scored, rules), "verdicts")
-
-
-def _score_words(texts: DataFrame, store: Store) -> DataFrame:
-    """The `word_log_perplexity` of each `content_key`. The large tables behind it are removed at once."""
-
-    def halve(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(batch.column_names, batch.columns), half=_halves(Words(batch["text"])))
-
-    distinct = texts.select("content_key", "language_key", "text").distinct()
-    halved = map_texts(distinct, halve, "content_key bigint, language_key bigint, half bigint, text string")
+        perplexities = _score_texts(texts, rules.grams, store)
+        measured = store(map_texts(texts, _measure, MEASURED_SCHEMA))
+        return stored(_apply_bands(store(look_up(measured, perplexities, "content_key", "doc_id")), rules), "verdicts")
+
+
+def _measure(batch: pa.RecordBatch) -> Columns:
+    words = Words(batch["text"])
+    return dict(zip(batch.column_names, batch.columns)) | text_statistics(words, byte_histograms(words))
+
+
+def _score_texts(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
+    """Both log perplexities of each `content_key`, over all its lines. A text without words is one empty line."""
+    filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
+    placed = texts.select("content_key", "language_key", F.explode_outer(filled).alias("text"))
+    placed = placed.withColumn("line_key", F.xxhash64("language_key", "text"))
+    lines = store(map_texts(placed.drop("content_key").distinct(), _halve, LINE_SCHEMA))
     with scratch(texts.sparkSession) as store_briefly:
-        return store(word_log_perplexities(store_briefly(halved), store_briefly))
+        by_words = store(word_log_perplexities(lines, store_briefly))
+    scores = store(_score_rhythm(spread(lines), space, store).join(by_words, "line_key"))
+
+    uses, weight = store(placed.groupBy("content_key", "line_key").count()), F.col("count") * (F.col("n_words") + 1)
+    means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in LOG_PERPLEXITIES]
+    return store(look_up(uses, scores, "line_key", "content_key").groupBy("content_key").agg(*means))
+
+
+def _halve(batch: pa.RecordBatch) -> Columns:
+    """Add each line's `half`, 0 or 1, by the least fingerprint of its pairs of words, or by its only word."""
+    words = Words(batch["text"])
+    pairs, spans = window_hashes(words.hashes, 2), itertools.pairwise(words.bounds.tolist())
+    least = [pairs[at:stop - 1].min() if stop - at > 1 else words.hashes[at:stop].sum() for at, stop in spans]
+    return dict(zip(batch.column_names, batch.columns), half=np.array(least, np.uint64).view(np.int64) & 1)
+
 
+def _score_rhythm(lines: DataFrame, space: GramSpace, store: Store) -> DataFrame:
+    encoded = store(_encode(lines, Lexicon.count(lines, space, store)))
+    entries = kneser_ney.estimate(encoded.select("language", "symbols").distinct(), space, store)
+    unscored, parts = encoded.withColumn("language", F.col("language").bitwiseXOR(1)), []
+    for halves, model in kneser_ney.load_models(entries, space):
+        parts.append(_score(unscored.where(F.col("language").isin(halves)), model, store))
+        unscored = unscored.where(~F.col("language").isin(halves))
+    # Where the other half is empty, every symbol is equally likely.
+    rest = unscored.drop("symbols").withColumn("log_perplexity", F.lit(math.log(space.n_symbols)))
+    return reduce(DataFrame.union, parts, rest)
 
-def _measure_and_encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """The counts of each text, and its words as symbols, which are all that later steps read.
 
-    The lowest bit of `language` is the text's half, so that the halves get models as if they were languages.
+def _encode(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The words of each line as symbols.
+
+    The lowest bit of `language` is the line's half, so that the halves get models as if they were languages.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(lexicon)
+    shared = lines.sparkSession.sparkContext.broadcast(lexicon)
 
-    def measure(batch: pa.RecordBatch) -> Columns:
+    def encode(batch: pa.RecordBatch) -> Columns:
         words, language_keys = Words(batch["text"]), batch["language_key"].to_numpy()
-        return text_statistics(words, byte_histograms(words)) | {
-            "doc_id": batch["doc_id"],
-            "content_key": batch["content_key"],
-            "language": 2 * shared.value.languages(language_keys) + _halves(words),
+        return {
+            "line_key": batch["line_key"],
+            "n_words": words.counts,
+            "language": 2 * shared.value.languages(language_keys) + batch["half"].to_numpy(),
             "symbols": as_blobs(shared.value.encode(words, language_keys), words.bounds),
         }
 
-    return map_texts(texts, measure, f"{MEASURED_SCHEMA}, symbols binary")
-
-
-def _halves(words: Words) -> np.ndarray:
-    """0 or 1 per text, by the least fingerprint of its pairs of words."""
-    pairs = window_hashes(words.hashes, 2)
-    spans = itertools.pairwise(words.bounds.tolist())
-    return np.array([pairs[start:stop - 1].min() & 1 if stop - start > 1 else 0 for start, stop in spans], np.int64)
+    return map_texts(lines, encode, f"{ENCODED_SCHEMA}, symbols binary")
 
 
 def _score(encoded: DataFrame, model: HashedModel, store: Store) -> DataFrame:
@@ -138,7 +156,7 @@ def _score(encoded: DataFrame, model: HashedModel, store: Store) -> DataFrame:
         return dict(zip(batch.column_names, batch.columns), log_perplexity=shared.value.log_perplexities(batch))
 
     try:
-        return store(map_texts(encoded, score, f"{MEASURED_SCHEMA}, log_perplexity double", "symbols"))
+        return store(map_texts(encoded, score, f"{ENCODED_SCHEMA}, log_perplexity double", "symbols"))
     finally:
         shared.destroy()
 
@@ -148,14 +166,17 @@ def _apply_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
 
     distinct = scored.where(~base_failed).dropDuplicates(["content_key"])
-    bands = distinct.groupBy("language").agg(
-        _quantiles(log_perplexity).alias("quantiles"), _quantiles(by_words).alias("word_quantiles")
-    )
-
-    centre, reach = _centre_and_reach(F.col("quantiles"), rules)
-    word_centre, word_reach = _centre_and_reach(F.col("word_quantiles"), rules)
+    both = _band(log_perplexity, rules).alias("band"), _band(by_words, rules).alias("word_band")
+    rough = distinct.join(F.broadcast(distinct.groupBy("language_key").agg(*both)), "language_key")
+    # A crowd far from the others, such as near copies of one text, still pulls at the bands. So they are drawn again.
+    usual = rough.where(F.abs(log_perplexity - F.col("band.centre")) <= F.col("band.reach"))
+    bands = usual.groupBy("language_key").agg(*both)
+
+    chance = rules.chance_width / F.sqrt(n_words + 1)
+    centre, reach = F.col("band.centre"), F.col("band.reach") + chance
+    word_centre, word_reach = F.col("word_band.centre"), F.col("word_band.reach") + chance
     inside = (F.abs(log_perplexity - centre) <= reach) & (by_words - word_centre <= word_reach)
-    return scored.join(F.broadcast(bands), "language", "left").select(
+    return scored.join(F.broadcast(bands), "language_key", "left").select(
         "doc_id",
         "content_key",
         *COUNTS,
@@ -169,11 +190,10 @@ def _apply_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _quantiles(log_perplexity: Column) -> Column:
-    # Rounding leaves a few thousand distinct values, so the exact quantiles take bounded memory.
-    return F.percentile(F.round(log_perplexity, 3), [0.25, 0.5, 0.75])
-
-
-def _centre_and_reach(quantiles: Column, rules: QualityRules) -> tuple[Column, Column]:
-    usual = F.greatest(rules.band_iqrs * (quantiles[2] - quantiles[0]), F.lit(math.log(rules.min_band_factor)))
-    return quantiles[1], usual + rules.chance_width / F.sqrt(F.col("n_words") + 1)
+def _band(log_perplexity: Column, rules: QualityRules) -> Column:
+    """An aggregate of the `centre`, and the `reach` before chance is allowed for."""
+    # Rounding leaves a few thousand distinct values, so the exact percentiles take bounded memory.
+    percentiles = F.percentile(F.round(log_perplexity, 3), [percent / 100 for percent in range(101)])
+    spans = F.zip_with(F.slice(percentiles, 1, 51), F.slice(percentiles, 51, 51), lambda low, high: high - low)
+    reach = F.greatest(rules.band_iqrs * F.array_min(spans), F.lit(math.log(rules.min_band_factor)))
+    return F.struct(percentiles[50].alias("centre"), reach.alias("reach"))

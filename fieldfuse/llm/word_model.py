@@ -29,13 +29,13 @@ CROWDING_COUNT = 64
 
 
 def word_log_perplexities(texts: DataFrame, store: Store) -> DataFrame:
-    """Per row of `content_key`, `language_key`, `half` and `text`: the key and its `word_log_perplexity`.
+    """Per row of `line_key`, `language_key`, `half` and `text`: the key and its `word_log_perplexity`.
 
     That is the mean negative natural log probability per word, the text's end included, under the model of the other
     half of its language. Both models of a language spread what they hold back evenly over all its words.
     """
     tagged = spread(texts).select(
-        F.col("content_key").alias("doc_id"),
+        F.col("line_key").alias("doc_id"),
         (F.col("half") == 1).alias("held_out"),
         F.concat_ws(" ", "language_key", "text").alias("text"),
     )
@@ -43,7 +43,7 @@ def word_log_perplexities(texts: DataFrame, store: Store) -> DataFrame:
     log_probability = F.when(F.col("held_out"), F.col("weight_0")).otherwise(F.col("weight_1"))
     n_predicted = (F.col("n_keys") - 2) / len(PLACES)
     per_word = (-log_probability / n_predicted).alias("word_log_perplexity")
-    return sums.select(F.col("doc_id").alias("content_key"), per_word)
+    return sums.select(F.col("doc_id").alias("line_key"), per_word)
 
 
 def _padded(tagged: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -76,7 +76,7 @@ def test_word_models_equal_the_recursive_definition(spark, monkeypatch):
     ]
     texts += [(0, 0, []), (0, 1, [901] * 80), (2, 0, [2, 3, 2])]
     rows = [(key, language, half, " ".join(map(str, text)) or None) for key, (language, half, text) in enumerate(texts)]
-    frame = spark.createDataFrame(rows, "content_key long, language_key long, half long, text string")
+    frame = spark.createDataFrame(rows, "line_key long, language_key long, half long, text string")
     with scratch(spark) as store:
         found = dict(word_log_perplexities(frame, store).collect())
 
@@ -136,6 +136,19 @@ def test_bands_reject_on_both_sides_and_differ_by_language(spark):
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == set(range(12))
 
 
+@pytest.mark.parametrize("addition", ["\n" + prose(999, 100), " buy now {}" * 60], ids=["line", "pair"])
+def test_what_a_third_of_the_texts_share_does_not_open_the_band(spark, addition):
+    # Made-up junk: keyword lists.
+    junk = [" | ".join(words_of(prose(500 + n, 200))) for n in range(12)]
+    plain = [prose(n, 200) for n in range(200)]
+    sharing = [prose(200 + n, 100) + addition.format(*words_of(prose(600 + n, 60))) for n in range(100)]
+    verdicts = judge_documents(documents(spark, rows_of(junk + plain + sharing))).collect()
+    rejected = {row.doc_id for row in verdicts if not row.kept}
+    assert rejected & set(range(212)) == set(range(12))
+    if addition.startswith("\n"):
+        assert len(rejected) == 12
+
+
 def test_no_rows_give_no_rows(spark):
     assert filter_documents(documents(spark, [])).count() == 0
 
