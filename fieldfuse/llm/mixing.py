@@ -24,9 +24,6 @@ TOLERANCE = 1e-4
 # Tables of one row per source are broadcast up to this many rows, and shuffled beyond it.
 MAX_BROADCAST_SOURCES = 100_000
 
-# How many of the documents that just missed being rounded up are tried against the words that a source still lacks.
-RUNNERS_UP = 256
-
 JoinSources = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -90,7 +87,8 @@ def _plan(docs: DataFrame, weight: Column, budget_share: float, max_copies: int,
         tilts = _solve_tilts(sizes, sources, max_copies, join_sources, n_parts)
         rated = join_sources(units, tilts).withColumn("rate", _rate(max_copies))
         rounded = store(_round_in_order(rated, max_copies, seed, join_sources))
-        return stored(_top_up(rounded, max_copies, join_sources), "mix")
+        topped = store(_top_up(rounded, max_copies, join_sources, store))
+        return stored(_overshoot(topped, max_copies, join_sources), "mix")
 
 
 def _targets(sizes: DataFrame, weight: Column, budget_share: float, max_copies: int, store: Store) -> DataFrame:
@@ -186,32 +184,39 @@ def _round_in_order(rated: DataFrame, max_copies: int, seed: int, join_sources:
     )
 
 
-def _top_up(rounded: DataFrame, max_copies: int, join_sources: JoinSources) -> DataFrame:
+def _top_up(rounded: DataFrame, max_copies: int, join_sources: JoinSources, store: Store) -> DataFrame:
     """Close the gap that the first document too long to fit has left, with shorter ones from further down the order.
 
-    Those that fit are taken in turn. Then the shortest of the rest is, if overshooting ends nearer the target.
-    In a source with few documents the order wraps around to those that were rounded up already.
+    Those that fit are taken in turn, and the order wraps around while any has a copy to spare. Each pass takes all
+    up to the next that is too long, and drops those that exceed what is then lacking.
     """
-    helpful = join_sources(rounded, _lacking(rounded)).where(f"copies < {max_copies} AND words > 0")
-    turn = F.row_number().over(Window.partitionBy("group").orderBy("had_turn", "priority", "unit"))
-    queue = F.sort_array(F.collect_list(F.struct("turn", F.struct("words", "unit").alias("doc"))))["doc"]
-    waiting = helpful.where("words < 2 * lacking").withColumn("turn", turn).where(F.col("turn") <= RUNNERS_UP)
-    queues = waiting.groupBy("group", "lacking").agg(queue.alias("queue"))
-
-    def take_if_it_fits(state: Column, doc: Column) -> Column:
-        rest, taken = state["rest"] - doc["words"], F.array_append(state["taken"], doc)
-        return F.when(rest >= 0, F.struct(rest.alias("rest"), taken.alias("taken"))).otherwise(state)
-
-    def overshoot_if_nearer(state: Column) -> Column:
-        shortest = F.array_min(F.array_except("queue", state["taken"]))
-        nearer = shortest["words"] < 2 * state["rest"]
-        return F.when(nearer, F.array_append(state["taken"], shortest)).otherwise(state["taken"])
-
-    nothing = F.struct(F.col("lacking").alias("rest"), F.slice("queue", 1, 0).alias("taken"))
-    taken = F.aggregate("queue", nothing, take_if_it_fits, overshoot_if_nearer)
-    added = queues.select(F.explode(taken["unit"]).alias("unit"), F.lit(1).alias("added"))
-    copies = (F.col("copies") + F.coalesce("added", F.lit(0))).cast("int").alias("copies")
-    return rounded.join(added, "unit", "left").select("unit", "size", "rows", "source_size", "target", "rate", copies)
+    laps = F.explode(F.sequence(F.lit(1), max_copies - F.col("copies")))
+    waiting = join_sources(rounded, _lacking(rounded)).where(f"copies < {max_copies} AND words BETWEEN 1 AND lacking")
+    waiting = waiting.withColumn("lap", laps).withColumn("lap", F.col("lap") + F.col("had_turn").cast("int"))
+    columns = "unit", "group", "words", "lap", "priority"
+    waiting, taken = store(waiting.select(*columns, "lacking")), rounded.select("unit").limit(0)
+    bucket = F.struct("lap", F.floor(F.col("priority") * task_count(rounded.sparkSession)))
+    while not waiting.isEmpty():
+        queued = store(running_totals(waiting, ["group"], bucket, ["priority", "unit"], F.col("words")))
+        fitting = queued.where("position <= lacking")
+        taken = taken.union(fitting.select("unit"))
+        gaps = fitting.groupBy("group").agg(F.min(F.col("lacking") - F.col("position")).alias("lacking"))
+        waiting = join_sources(queued.where("position > lacking").select(*columns), gaps).where("words <= lacking")
+    return _with_copies(rounded, taken)
+
+
+def _overshoot(topped: DataFrame, max_copies: int, join_sources: JoinSources) -> DataFrame:
+    """Add a copy of each source's shortest document that has one to spare, if that ends nearer the target."""
+    spare = topped.where(f"copies < {max_copies} AND words > 0")
+    nearer = join_sources(spare, _lacking(topped)).where("words < 2 * lacking")
+    shortest = F.min(F.struct("words", "copies", "unit"))["unit"].alias("unit")
+    final = _with_copies(topped, nearer.groupBy("group").agg(shortest))
+    return final.select("unit", "size", "rows", "source_size", "target", "rate", "copies")
+
+
+def _with_copies(units: DataFrame, taken: DataFrame) -> DataFrame:
+    added = units.join(taken.groupBy("unit").count(), "unit", "left")
+    return added.withColumn("copies", (F.col("copies") + F.coalesce("count", F.lit(0))).cast("int")).drop("count")
 
 
 def _lacking(units: DataFrame) -> DataFrame:

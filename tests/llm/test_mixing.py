@@ -47,6 +47,14 @@ def test_many_sources_get_their_targets_without_meeting_in_one_task(spark):
         assert {row.group.source: row.target for row in targets.collect()} == pytest.approx(expected)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
+    sizes = [10_000] + [3] * 1000
+    docs = documents(spark, [(number, "w " * size, "en", "s", 0) for number, size in enumerate(sizes)])
+    plan = plan_mix(docs, cycled_weights([1]), budget_share=7000 / sum(sizes)).collect()
+    assert sum(row.copies * row.size for row in plan) == 6999
+    assert {row.copies for row in plan if row.size == 3} == {2, 3}
+
+
 def test_a_budget_beyond_all_limits_takes_every_copy(spark):
     docs = documents(spark, [(number, "w " * (1 + number), "en", f"s{number % 2}", 0) for number in range(6)])
     assert bag(plan_mix(docs, cycled_weights([0.7, 0.1]), budget_share=10), "copies") == {(3,): 6}
