@@ -10,7 +10,7 @@ so. Each further order is another such filter, and a pair must pass them all bef
 
 All pairs of a large group of near copies would be too many, and the groups do not need them. So each document is
 first tried against one well-placed partner. After that, only pairs that those links have not connected already are
-tried. No link that could change a group is lost.
+tried. No link that could change a group is lost. Only `count_links` verifies all pairs.
 """
 
 import itertools
@@ -96,20 +96,45 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unboxed(boxed(docs, "doc_id").join(sized(later), "doc_id", "left_anti"))
 
 
+def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Per document of `similar_groups`: `doc_id`, `n_shingles`, and `n_links`, how many others it is linked with.
+
+    Equal sets are compared once and weighted by their copies. All other likely pairs are verified, so the work grows
+    with the square of a group of near copies.
+    """
+    texts = spread(one_row_per_id(texts_of(docs)))
+    with scratch(texts.sparkSession) as store:
+        members, sets, shared, buckets = _index(texts, similarity, store)
+        no_roots = members.select("doc_id", "component_id").limit(0)
+        signed = _unsettled_buckets(buckets, no_roots, store).join(store(_signatures(sets, shared)), "doc_id")
+        links = store(_verified(_pairs_across(store(signed), similarity).distinct(), sets, similarity, store))
+
+        copies = store(members.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("component_id").count())
+        partners = look_up(links.union(links.select("right", "left")), copies.toDF("right", "count"), "right", "left")
+        linked = copies.union(partners.select("left", "count")).groupBy("component_id")
+        totals = store(linked.agg((F.sum("count") - 1).alias("n_links")))
+        counted = look_up(members, totals, "component_id", "doc_id", "left")
+        return stored(counted.select("doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links")), "links")
+
+
 def _groups(texts: DataFrame, similarity: Similarity) -> DataFrame:
     texts = spread(texts)
     with scratch(texts.sparkSession) as store:
-        members = store(_with_representatives(store(_describe(texts, similarity)), store))
-        suspects = store(_screen(texts.where("doc_id IS NOT NULL"), members, similarity))
-        sets = store(_sets_and_prefixes(texts.join(sized(suspects), "doc_id", "left_semi"), similarity))
-        shared = store(_listed(sets).groupBy("shingle").count().where("count > 1"))
-        buckets = store(_rarest_first_buckets(sets, shared, similarity))
-
+        members, sets, shared, buckets = _index(texts, similarity, store)
         roots = connected_components(_verified(_pairs_with_hubs(buckets, store), sets, similarity, store), store)
         roots = _settle(buckets, sets, shared, roots, similarity, store)
         return stored(with_root(members, roots, "component_id", "doc_id"), "similar-groups")
 
 
+def _index(texts: DataFrame, similarity: Similarity, store: Store) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """All documents with their representatives; the sets that may have partners, their shared shingles and buckets."""
+    members = store(_with_representatives(store(_describe(texts, similarity)), store))
+    suspects = store(_screen(texts.where("doc_id IS NOT NULL"), members, similarity))
+    sets = store(_sets_and_prefixes(texts.join(sized(suspects), "doc_id", "left_semi"), similarity))
+    shared = store(_listed(sets).groupBy("shingle").count().where("count > 1"))
+    return members, sets, shared, store(_rarest_first_buckets(sets, shared, similarity))
+
+
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The size of each set, and a 128-bit `digest` of it."""
 

@@ -6,7 +6,7 @@ import pytest
 
 from fieldfuse.llm import frames, jaccard_join, queries
 from fieldfuse.llm.components import connected_components
-from fieldfuse.llm.jaccard_join import Similarity, drop_near_duplicates, similar_groups
+from fieldfuse.llm.jaccard_join import Similarity, count_links, drop_near_duplicates, similar_groups
 from tests.llm.corpus import (
     bag, documents, edited, lowered_words, odd_rows, prose, rows_of, texts_by_id, with_clashing_columns,
 )
@@ -74,6 +74,18 @@ def test_many_groups_in_one_bucket_are_joined_without_verifying_all_their_pairs(
     assert sum(n_tried) < 30_000
 
 
+def test_links_are_counted_within_groups_and_among_copies(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_SIDE", 20)
+    texts = [edited(prose(n % 2, 80), n, n % 3) for n in range(120)]
+    rows = rows_of(texts + texts[:10]) + odd_rows()
+    sets = {doc_id: shingles(text, 5) for doc_id, text in texts_by_id(rows).items()}
+    expected = dict.fromkeys([*sets, None], 0)
+    for (doc_id, a), (_, b) in itertools.permutations(sets.items(), 2):
+        expected[doc_id] += bool(a) and 7 * len(a & b) >= 3 * (len(a) + len(b))
+    assert len(set(expected.values())) > 5
+    assert dict(count_links(documents(spark, rows)).select("doc_id", "n_links").collect()) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
 
