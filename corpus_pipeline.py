@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from fieldfuse.llm.frames import stored
 from fieldfuse.llm.jaccard_join import drop_near_duplicates
 from fieldfuse.llm.mixing import cycled_weights, mix_documents
+from fieldfuse.llm.packing import pack_pieces
 from fieldfuse.llm.quality_rules import filter_documents
-from fieldfuse.llm.queries import SOURCE_WEIGHTS, packing_layout, read_table
+from fieldfuse.llm.queries import SEQUENCE_TOKENS, SOURCE_WEIGHTS, TOKENIZER_FILE, read_table
 from fieldfuse.llm.substring_dedup import without_repeats
+from fieldfuse.llm.tokens import cut_documents, tokenizer_path
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, copies included, in sequences of 2048. A null text is an end token alone."""
-    return packing_layout(docs)
+    """Place the tokens of every row, copies included, in sequences of 2048. A null text is an end token alone.
+
+    A row of the result is a piece with its token `ids` and its place; `assemble_sequences` strings the pieces together.
+    """
+    pieces = cut_documents(docs, tokenizer_path(TOKENIZER_FILE), SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
 
 STAGES = [
