@@ -77,11 +77,15 @@ def existing_root(spark: SparkSession, root: str) -> str:
 
 
 def list_files(folders: DataFrame) -> DataFrame:
-    """A row of `LISTING_SCHEMA` for each file below the folders that the first column names. Works on streams too."""
+    """A row of `LISTING_SCHEMA` for each file below the folders that the first column names. Works on streams too.
+
+    Their direct children are listed first and dealt out, so that many tasks walk the subfolders.
+    """
     spark = folders.sparkSession
     sql = spark._jvm.org.apache.spark.sql
     encoder = sql.Encoders.row(sql.types.StructType.fromDDL(LISTING_SCHEMA))
-    return DataFrame(folders._jdf.flatMap(_file_helper(spark, "ListFolder"), encoder), spark)
+    children = folders._jdf.flatMap(_file_helper(spark, "ListChildren"), encoder).repartition(task_count(spark))
+    return DataFrame(children.flatMap(_file_helper(spark, "ListFolder"), encoder), spark)
 
 
 def as_photos(listing: DataFrame, root: str) -> DataFrame:

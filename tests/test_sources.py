@@ -12,7 +12,7 @@ from fieldfuse.operators.photos import count_photos, list_photos
 from fieldfuse.plans.dataset import read_samples
 from fieldfuse.plans.stores import scan_photos
 from fieldfuse.queries import archive
-from fieldfuse.sources.archive import read_named_photos, read_photos
+from fieldfuse.sources.archive import existing_root, list_files, read_named_photos, read_photos
 from fieldfuse.sources.decoding import decode_photos
 from fieldfuse.sources.store import ResumableStore
 from fieldfuse.vocabulary import Vocabulary
@@ -122,6 +122,17 @@ def test_empty_files_and_hidden_names_are_scanned_too(spark, tmp_path, folder):
     assert "read_file" not in helpers.plan_of(photos.drop("content"))
 
 
+def test_the_subfolders_of_an_archive_are_walked_by_many_tasks(spark, tmp_path):
+    contents = {f"class{n}/{name}": b"x" * n for n in range(8) for name in ("a.png", "deep/b.png")} | {"top.png": b""}
+    root = existing_root(spark, write_files(tmp_path / "archive", contents))
+    listed = list_files(spark.range(1, numPartitions=1).select(F.lit(root)))
+    rows = listed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.file, row.n_bytes) for row in rows) == sorted(
+        (f"{root}/{name}", len(content)) for name, content in contents.items()
+    )
+    assert len({row.task for row in rows}) >= 4
+
+
 def test_named_photos_are_found_only_inside_the_archive(spark, tmp_path):
     write_files(tmp_path, {"archive/a/_1.png": b"one", "archive/a/2.png": b"two", "outside.png": b"three"})
     names = ["a/_1.png", "a/absent.png", "a", "", "../outside.png", "a//2.png", "a/./2.png", "a/2.png/", "a:\0"]
