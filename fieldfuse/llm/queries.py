@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from fieldfuse.llm import context_tree, mixing, neighbours, packing, sharding, tokens, warc
 from fieldfuse.llm.frames import one_row_per_id
 from fieldfuse.llm.jaccard_join import similar_groups
+from fieldfuse.llm.language_id import fit_languages, identify_languages
+from fieldfuse.llm.lexical_search import rank_documents
 from fieldfuse.llm.quality_classifier import classify_documents
 from fieldfuse.llm.quality_rules import judge_documents
 from fieldfuse.llm.substring_dedup import remove_repeats
+from fieldfuse.llm.term_automaton import TERM_PATTERN
 from fieldfuse.llm.unigram import unigram_scores
 from fieldfuse.llm.words import WORD_PATTERN, single_spaced
 from fieldfuse.runtime import fresh_folder
@@ -170,6 +173,41 @@ def hash_tree_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", sharding.regular_tree(N_SHARDS + 1)))
 
 
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best under BM25."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+TERMS_SQL = f"""unnest(regexp_extract_all(
+    translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'), '{TERM_PATTERN}'
+))"""
+
+LEXICAL_SEARCH_SQL = f"""
+WITH terms AS (SELECT doc_id, {TERMS_SQL} AS term FROM documents),
+counts AS (SELECT doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counts GROUP BY doc_id),
+norms AS (SELECT doc_id, 50 + 50 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {TERMS_SQL} AS term FROM benchmark)
+    JOIN counts USING (term) JOIN weights USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50"""
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learnt from three of four folds, and how many spans of one language it has."""
+    docs = read_table(spark, data_dir, "documents")
+    return identify_languages(docs, fit_languages(docs.where(~_held_out(4)))).select(
+        "doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def _held_out(n_folds: int) -> Column:
     """Whether the checksum of the id puts a row in fold 2. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(2)

@@ -9,10 +9,11 @@ from tests.helpers import assert_same_rows
     (queries.jaccard_join, queries.JACCARD_JOIN_SQL),
     (queries.substring_dedup, queries.SUBSTRING_DEDUP_SQL),
     (queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL),
+    (queries.lexical_search, queries.LEXICAL_SEARCH_SQL),
 ], ids=lambda value: getattr(value, "__name__", "sql"))
 def test_query_equals_its_sql(spark, small_dir, query, sql):
     with duckdb.connect() as database:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "benchmark"):
             database.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
         stated, result = database.sql(sql), query(spark, small_dir)
         assert result.columns == stated.columns
