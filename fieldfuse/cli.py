@@ -1,6 +1,7 @@
 """The command line: `python -m fieldfuse <job> --help`."""
 
 import argparse
+import dataclasses
 import importlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -8,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldfuse.functions.draws import DEFAULT_SEED
+from fieldfuse.images.views import ImageSettings
 from fieldfuse.inputs import Inputs
 from fieldfuse.models.backbone import DEFAULT_BACKBONE
 from fieldfuse.models.descent import DEFAULT_TRAINING, TrainingSettings
@@ -18,6 +20,7 @@ from fieldfuse.operators.risk import label_balance
 from fieldfuse.operators.slots import DEFAULT_REPLICATES
 from fieldfuse.plans import dataset, evaluation, forest, prediction, reports, stores, training
 from fieldfuse.session import get_session
+from fieldfuse.sources import files
 from fieldfuse.sources.archive import read_photos
 from fieldfuse.sources.tables import write_table
 from fieldfuse.streaming import ingest, monitoring, serving
@@ -51,7 +54,7 @@ TRAINING_OPTIONS = {
     "train_percent": "of each class; the rest validates and tests",
     "tuned_blocks": "last blocks that --tune-backbone trains",
     "shards": "tasks that train side by side",
-    "averaging_steps": "steps of a shard between two averagings",
+    "averaging_steps": "most steps of a shard between two averagings",
 }
 
 
@@ -81,6 +84,7 @@ def train(spark: SparkSession, args: argparse.Namespace) -> None:
         _forest_settings(args),
         reuse_forest=args.reuse_forest,
         resume=args.resume,
+        views=_image_settings(spark, args),
     )
     spark.read.parquet(f"{args.output}/reports/test_metrics").show(truncate=False)
 
@@ -192,6 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--backbone", default=DEFAULT_BACKBONE)
     _add_settings(command, TRAINING_OPTIONS, DEFAULT_TRAINING)
     _add_forest_options(command)
+    command.add_argument("--image-settings", metavar="PATH", help="a JSON file with your own image chains")
     command.add_argument("--tune-backbone", action="store_true", help="train the backbone too")
     command.add_argument("--reuse-forest", action="store_true", help="load the forest saved in the output folder")
     command.add_argument("--resume", action="store_true", help="go on from the last finished epoch")
@@ -231,6 +236,11 @@ def _read_dataset(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFr
     return dataset.read_dataset(spark, args.dataset, args.label_column, line_breaks=not args.split_csv)
 
 
+def _image_settings(spark: SparkSession, args: argparse.Namespace) -> ImageSettings:
+    views = ImageSettings.parse(files.read_document(spark, args.image_settings) if args.image_settings else {})
+    return dataclasses.replace(views, preparation=views.preparation or dataset.photo_preparation(spark, args.dataset))
+
+
 def _add_forest_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
     command.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.draws import DEFAULT_SEED, Draws
-from fieldfuse.images import pixels
+from fieldfuse.images import steps
+from fieldfuse.images.steps import IMAGE_SIZE
 from fieldfuse.images.table import PIXELS, TENSOR, Output, map_images
-from fieldfuse.images.views import DEFAULT_IMAGES, IMAGE_SIZE, ImageSettings, with_center_window
+from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings, with_center_window
 
 # Ranges of the random changes.
 CROP_AREA = (0.7, 1.0)
@@ -34,22 +35,22 @@ def image_draws(key: str = "image_path", epoch: Column | int = 1, seed: int = DE
 
 def random_crop_images(images: DataFrame, draws: Draws, size: int = IMAGE_SIZE, output: Output = PIXELS) -> DataFrame:
     """Cut out a random box (`box_top`, `box_left`, `box_height`, `box_width`) and resize it to a square."""
-    return map_images(_with_box(images, draws), lambda image, row: _crop(image, row, size), output)
+    return map_images(_with_box(images, draws), lambda image, row: steps.random_crop(image, row, size), output)
 
 
 def flip_images(images: DataFrame, draws: Draws, output: Output = PIXELS) -> DataFrame:
     """Mirror horizontally (`flip_h`) and vertically (`flip_v`), each half of the time."""
-    return map_images(images.withColumns(_flips(draws)), _flip, output)
+    return map_images(images.withColumns(_flips(draws)), steps.flip, output)
 
 
 def jitter_images(images: DataFrame, draws: Draws, output: Output = PIXELS) -> DataFrame:
     """Change `brightness`, `contrast`, `saturation` and `hue`, in the order of their initials in `step_order`."""
-    return map_images(images.withColumns(_colour_changes(draws)), _jitter, output)
+    return map_images(images.withColumns(_colour_changes(draws)), steps.color_jitter, output)
 
 
 def rotate_images(images: DataFrame, draws: Draws, output: Output = PIXELS) -> DataFrame:
     """Turn by a random `angle`."""
-    return map_images(images.withColumns(_angle(draws)), _rotate, output)
+    return map_images(images.withColumns(_angle(draws)), steps.rotate, output)
 
 
 def augment_images(
@@ -85,8 +86,8 @@ def with_all_draws(images: DataFrame, draws: Draws) -> DataFrame:
 def augmented_view(image: np.ndarray, row: Mapping, settings: ImageSettings) -> np.ndarray:
     if settings.training_transform:
         return settings.training_transform(image, row).astype(np.float32, copy=False)
-    image = _crop(image, row, settings.size)
-    for change in (_flip, _jitter, _rotate):
+    image = steps.random_crop(image, row, settings.size)
+    for change in (steps.flip, steps.color_jitter, steps.rotate):
         image = change(image, row)
     return settings.normalize(image)
 
@@ -132,20 +133,3 @@ def _colour_changes(draws: Draws) -> dict[str, Column]:
 
 def _angle(draws: Draws) -> dict[str, Column]:
     return {"angle": draws.uniform("angle", -MAX_DEGREES, MAX_DEGREES)}
-
-
-def _crop(image: np.ndarray, row: Mapping, size: int) -> np.ndarray:
-    box = pixels.Box(row["box_top"], row["box_left"], row["box_height"], row["box_width"])
-    return pixels.resize(pixels.crop(image, box), size, size, "bilinear")
-
-
-def _flip(image: np.ndarray, row: Mapping) -> np.ndarray:
-    return pixels.flip(image, row["flip_h"], row["flip_v"])
-
-
-def _jitter(image: np.ndarray, row: Mapping) -> np.ndarray:
-    return pixels.change_colours(image, row["step_order"], **{name: row[name] for name in COLOUR_RANGES})
-
-
-def _rotate(image: np.ndarray, row: Mapping) -> np.ndarray:
-    return pixels.rotate(image, row["angle"])

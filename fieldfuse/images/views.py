@@ -1,52 +1,89 @@
 """The fixed image transforms: storing, evaluating and normalising."""
 
+import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from fieldfuse.images import pixels
+from fieldfuse.images import pixels, steps
+from fieldfuse.images.chains import ImageChain
+from fieldfuse.images.steps import IMAGE_SIZE
 from fieldfuse.images.table import PIXELS, TENSOR, Output, Transform, map_images
 
-IMAGE_SIZE = 224
+# What a description says of a transform that is not an `ImageChain`.
+UNSAVED_CODE = "code"
 
 
 @dataclass(frozen=True)
 class ImageSettings:
-    """How an image is turned into a backbone's input. The channel statistics are those of ImageNet.
+    """How an image is turned into a backbone's input.
 
     `training_transform` and `evaluation_transform` replace the built-in chains. They return the finished tensor, and
-    find the centre window and, in training, the random draws among the columns of their row.
+    find the centre window and, in training, the random draws among the columns of their row. Give each as an
+    `ImageChain`, and it is saved with the model.
+
+    `preparation` is what made the dataset's images out of photos. Photos that come with requests go through it too.
     """
 
     size: int = IMAGE_SIZE
-    short_side: int = 256
-    means: Sequence[float] = (0.485, 0.456, 0.406)
-    deviations: Sequence[float] = (0.229, 0.224, 0.225)
+    short_side: int = steps.SHORT_SIDE
+    means: Sequence[float] = steps.CHANNEL_MEANS
+    deviations: Sequence[float] = steps.CHANNEL_DEVIATIONS
     training_transform: Transform | None = None
     evaluation_transform: Transform | None = None
+    preparation: ImageChain | None = None
+
+    @classmethod
+    def parse(cls, description: Mapping, evaluation_transform: Transform | None = None) -> "ImageSettings":
+        """From what `describe` gave, or any part of it. An evaluation transform that was code must be given again."""
+        settings = dict(description)
+        for name in ("training_transform", "evaluation_transform", "preparation"):
+            if settings.get(name) == UNSAVED_CODE:
+                settings[name] = evaluation_transform if name == "evaluation_transform" else _unsaved
+                if settings[name] is None:
+                    raise ValueError("the model needs the evaluation transform that it was trained with")
+            elif settings.get(name) is not None:
+                settings[name] = ImageChain.parse(settings[name])
+        return cls(**settings)
+
+    def describe(self) -> dict:
+        """All settings, in a form that JSON can hold."""
+        return {
+            name: value.describe() if isinstance(value, ImageChain) else UNSAVED_CODE if callable(value) else value
+            for name, value in vars(self).items()
+        }
 
     def normalize(self, image: np.ndarray) -> np.ndarray:
         return pixels.normalize(image, self.means, self.deviations)
 
     def center_crop(self, image: np.ndarray, row: Mapping) -> np.ndarray:
-        """Needs the columns of `with_center_window`."""
-        window = pixels.Box(row["crop_top"], row["crop_left"], self.size, self.size)
-        return pixels.resize(image, row["resized_height"], row["resized_width"], "bilinear", keep=window)
+        return steps.center_crop(image, row, self.size, self.short_side)
 
     def evaluation_view(self, image: np.ndarray, row: Mapping) -> np.ndarray:
         if self.evaluation_transform:
-            return self.evaluation_transform(image, row).astype(np.float32, copy=False)
+            window = steps.center_window(image, self.size, self.short_side)
+            return self.evaluation_transform(image, {**row, **window}).astype(np.float32, copy=False)
         return self.normalize(self.center_crop(image, row))
 
+    def photo_view(self, image: np.ndarray, row: Mapping) -> np.ndarray:
+        """The evaluation view of a photo that is not yet prepared as the dataset's images are."""
+        if self.preparation:
+            image = self.preparation(image, row)
+        return self.evaluation_view(image, {**row, "height": image.shape[1], "width": image.shape[2]})
+
+
+def _unsaved(image: np.ndarray, row: Mapping) -> np.ndarray:
+    raise ValueError("the training transform was code, which is not saved with a model")
+
 
 DEFAULT_IMAGES = ImageSettings()
 
 
 def resize_images(images: DataFrame, size: int = IMAGE_SIZE, output: Output = PIXELS) -> DataFrame:
     """Resize to a square with a Lanczos filter, ignoring the aspect ratio."""
-    return map_images(images, lambda image, row: pixels.resize(image, size, size, "lanczos"), output)
+    return map_images(images, functools.partial(steps.resize, size=size), output)
 
 
 def normalize_images(images: DataFrame, settings: ImageSettings = DEFAULT_IMAGES, output: Output = TENSOR) -> DataFrame:
@@ -66,17 +103,6 @@ def evaluation_views(images: DataFrame, settings: ImageSettings = DEFAULT_IMAGES
     return map_images(with_center_window(images, settings), settings.evaluation_view, output)
 
 
-def stretch_contrast(image: np.ndarray, row: Mapping) -> np.ndarray:
-    """An example of a transform for `map_images`: spread the image's values over the whole range of a byte."""
-    darkest, span = image.min(), np.ptp(image)
-    return np.rint((image - darkest) * (255 / span)).astype(np.uint8) if span else image
-
-
-def stretched_view(image: np.ndarray, row: Mapping) -> np.ndarray:
-    """An example of a transform for `ImageSettings`: the evaluation view after `stretch_contrast`."""
-    return DEFAULT_IMAGES.evaluation_view(stretch_contrast(image, row), row)
-
-
 def with_center_window(images: DataFrame, settings: ImageSettings) -> DataFrame:
     """Add `resized_height`, `resized_width`, and the offsets `crop_top`, `crop_left` of the central square."""
     height, width = (f"{settings.short_side}L * {side} div least(height, width)" for side in ("height", "width"))

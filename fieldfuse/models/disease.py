@@ -1,13 +1,14 @@
 """The whole model: everything that is needed to score a photo with its climate readings."""
 
 import functools
+import json
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfuse.images.table import Output, Transform, is_whole
-from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings, evaluation_views
+from fieldfuse.images.table import Output, Transform, is_whole, map_images
+from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings
 from fieldfuse.models.backbone import DEFAULT_BACKBONE, Backbone, stem_of, stem_tensors
 from fieldfuse.models.climate import ClimateModel
 from fieldfuse.models.forest import Forest
@@ -17,14 +18,13 @@ from fieldfuse.models.scaler import Scaler
 from fieldfuse.operators.joins import join_lookup
 from fieldfuse.runtime import broadcast_once, in_parallel
 from fieldfuse.sources import files
+from fieldfuse.sources.decoding import decode_photos
 from fieldfuse.sources.tables import read_finished, read_table, table_path, write_table
 from fieldfuse.vocabulary import Vocabulary
 
-SAVED_IMAGE_SETTINGS = ("size", "short_side", "means", "deviations")
-
 
 def embed_images(
-    images: DataFrame, backbone: Backbone, network: Network, settings: ImageSettings = DEFAULT_IMAGES
+    images: DataFrame, backbone: Backbone, network: Network, view: Transform = DEFAULT_IMAGES.evaluation_view
 ) -> DataFrame:
     """`image_path`, the projected `embedding` and its Euclidean `norm` for each whole image."""
     network.check_features(backbone.n_features)
@@ -36,7 +36,7 @@ def embed_images(
         return np.linalg.norm(embedding), embedding.astype(np.float32)
 
     output = Output("norm double, embedding array<float>", embed)
-    return evaluation_views(images.where(is_whole()), settings, output).select("image_path", "norm", "embedding")
+    return map_images(images.where(is_whole()), view, output).select("image_path", "norm", "embedding")
 
 
 def climate_folder(model_folder: str) -> str:
@@ -58,7 +58,12 @@ class DiseaseModel:
             raise ValueError("the network and the vocabulary differ in their number of classes")
 
     def embed(self, images: DataFrame) -> DataFrame:
-        return embed_images(images, self.backbone, self.network, self.image_settings).drop("norm")
+        return embed_images(images, self.backbone, self.network, self.image_settings.evaluation_view).drop("norm")
+
+    def embed_photos(self, photos: DataFrame) -> DataFrame:
+        """As `embed`, from the `content` of photo files, which are first prepared as the training images were."""
+        decoded = decode_photos(photos, "image_path")
+        return embed_images(decoded, self.backbone, self.network, self.image_settings.photo_view).drop("norm")
 
     def score(self, rows: DataFrame, images: DataFrame, row_key: str = "sample_id", how: str = "inner") -> DataFrame:
         """Add `probabilities`, `embedding`, `logits`, `y_pred` and `risk_pred` to rows with raw features.
@@ -75,7 +80,8 @@ class DiseaseModel:
 
     def fingerprint(self) -> str:
         backbone = self.backbone.kernel if self.backbone.onnx is None else self.backbone.onnx
-        return fingerprint([self.climate.fingerprint().encode(), backbone, *self._tensors().values()])
+        views = json.dumps(self.image_settings.describe()).encode()
+        return fingerprint([self.climate.fingerprint().encode(), views, backbone, *self._tensors().values()])
 
     def _tensors(self) -> Tensors:
         return self.network.tensors | stem_tensors(self.backbone.stem)
@@ -94,8 +100,7 @@ class DiseaseModel:
         in_parallel(spark, writes)
         files.write_document(spark, f"{folder}/model.json", {
             "vocabulary": self.vocabulary.terms,
-            "image_settings": {name: getattr(self.image_settings, name) for name in SAVED_IMAGE_SETTINGS},
-            "own_transform": self.image_settings.evaluation_transform is not None,
+            "image_settings": self.image_settings.describe(),
             "backbone": self.backbone.name,
             "fingerprint": self.fingerprint(),
         })
@@ -117,20 +122,18 @@ class DiseaseModel:
     def load(cls, spark: SparkSession, folder: str, evaluation_transform: Transform | None = None) -> "DiseaseModel":
         """Load what `save` wrote, or a folder of model tables. Fails unless the folder holds one whole model.
 
-        Code is not saved, so a model that was trained with a caller's `evaluation_transform` needs it again.
+        Image chains are part of the save. Only an `evaluation_transform` that was a plain function is needed again.
         """
         if files.exists(spark, table_path(folder, "model_weights")):
             return cls.from_tables(spark, folder)
         saved = files.read_document(spark, f"{folder}/model.json")
-        if saved.get("own_transform") and not evaluation_transform:
-            raise ValueError(f"the model in {folder} needs the evaluation transform that it was trained with")
+        settings = ImageSettings.parse(saved["image_settings"], evaluation_transform)
         climate, backbone, tensors = in_parallel(spark, [
             lambda: ClimateModel.load(spark, climate_folder(folder)),
             lambda: Backbone.from_table(read_finished(spark, f"{folder}/backbone", "backbones"), saved["backbone"]),
             lambda: load_tensors(spark, f"{folder}/network"),
         ])
         backbone = replace(backbone, stem=stem_of(tensors))
-        settings = ImageSettings(**saved["image_settings"], evaluation_transform=evaluation_transform)
         model = cls(Vocabulary(saved["vocabulary"]), climate, backbone, Network.from_tensors(tensors), settings)
         if model.fingerprint() != saved["fingerprint"]:
             raise FileNotFoundError(f"{folder} holds pieces of different saves")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fieldfuse.images.views import ImageSettings
 from fieldfuse.models.backbone import Backbone
 from fieldfuse.models.descent import DEFAULT_TRAINING, TrainingSettings
 from fieldfuse.models.growing import DEFAULT_FOREST, ForestSettings
-from fieldfuse.plans.dataset import build_dataset, read_dataset
+from fieldfuse.plans.dataset import build_dataset, photo_preparation, read_dataset
 from fieldfuse.plans.prediction import predict_batch
 from fieldfuse.plans.training import model_folder, train_model
 from fieldfuse.sources.archive import read_photos
@@ -30,6 +31,7 @@ def build_train_predict(
     """
     dataset, training = f"{folder}/dataset", f"{folder}/training"
     build_dataset(read_photos(spark, photos_path, vocabulary.classes), vocabulary, lookup, dataset)
+    views = ImageSettings(preparation=photo_preparation(spark, dataset))
     samples, images = read_dataset(spark, dataset)
-    train_model(samples, images, vocabulary, backbone, training, settings, forest_settings, reuse_forest="same_rows")
+    train_model(samples, images, vocabulary, backbone, training, settings, forest_settings, "same_rows", views=views)
     return predict_batch(spark, requests_path, photos_path, model_folder(training), f"{folder}/prediction")

@@ -6,7 +6,7 @@ statistics of each result instead.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldfuse.images import augmentation, views
+from fieldfuse.images import augmentation, steps, views
 from fieldfuse.images.augmentation import image_draws
 from fieldfuse.images.table import CHANNEL_MEANS, STATISTICS, Transform, map_images
 from fieldfuse.inputs import Inputs
@@ -66,7 +66,7 @@ def augment_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_image_transform(
-    spark: SparkSession, data_dir: str, transform: Transform = views.stretch_contrast
+    spark: SparkSession, data_dir: str, transform: Transform = steps.stretch_contrast
 ) -> DataFrame:
     """Each image after the caller's own `transform`, in place of the built-in views."""
     return map_images(Inputs(spark, data_dir).whole_images(), transform)

@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 LISTING_SCHEMA = "file string, modified_millis bigint, n_bytes bigint"
 TASK_BYTES = 128 * MIB
 
+# A photo counts as unchanged while these stay the same.
+PHOTO_VERSION = ["path", "modified_at", "n_bytes"]
+
 # Matches a path with an empty, `.` or `..` part. No file of an archive has one, and it could lead out of it.
 INDIRECT_PATH = r"(\A|/)\.{0,2}(/|\z)"
 

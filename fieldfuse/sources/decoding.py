@@ -13,13 +13,14 @@ FUNCTION_NAME = "fieldfuse_decode_photo"
 IMAGE_TYPE = "struct<height: int, width: int, pixels: binary>"
 
 
-def decode_photos(photos: DataFrame) -> DataFrame:
+def decode_photos(photos: DataFrame, name: str = "path") -> DataFrame:
     """Replace `content` with `height`, `width` and 8-bit RGB `pixels`, all null if it doesn't decode.
 
     The bytes decide the format, not the file name. Grey fills all channels, CMYK is converted and alpha is dropped.
-    A sound photo that is too large for a row or for the executor's memory fails the job, saying so.
+    A damaged file gives nulls whatever size it claims, and takes bounded memory. Only a photo whose pixels are all
+    there, but too many for a row or for the executor, fails the job; the error has its column `name`.
     """
     spark = photos.sparkSession
     decode = java_function(spark, FUNCTION_NAME, lambda: java_object(spark, "DecodePhoto"), IMAGE_TYPE)
     # Filters are not pushed through a generator, so no photo is decoded a second time to test it.
-    return photos.select("*", F.inline(F.array(decode("content")))).drop("content")
+    return photos.select("*", F.inline(F.array(decode("content", name)))).drop("content")

@@ -9,8 +9,7 @@ from fieldfuse.operators.joins import with_keys
 from fieldfuse.operators.requests import distinct_requests
 from fieldfuse.plans.prediction import as_answers, prepare_requests, score_prepared, unanswered
 from fieldfuse.runtime import checkpointed, task_count
-from fieldfuse.sources.archive import read_named_photos
-from fieldfuse.sources.decoding import decode_photos
+from fieldfuse.sources.archive import PHOTO_VERSION, read_named_photos
 from fieldfuse.sources.store import ResumableStore
 from fieldfuse.streaming.io import BatchTable, for_each_change
 
@@ -18,8 +17,6 @@ ANSWER_SCHEMA = """
     request_id bigint, image_path string, status string, unknown_category boolean,
     top3 array<struct<label: string, probability: double>>, risk_score double, raw_logits array<double>"""
 
-PHOTO_VERSION = ["path", "modified_at"]
-
 
 def answer_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/answers", ANSWER_SCHEMA)
@@ -31,7 +28,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> BatchTable:
 
 def embedding_store(spark: SparkSession, folder: str, model: DiseaseModel) -> ResumableStore:
     """The model's embedding of each version of a photo that was asked for; null if that doesn't decode."""
-    schema = "path string, modified_at timestamp_ntz, embedding array<float>"
+    schema = "path string, modified_at timestamp_ntz, n_bytes bigint, embedding array<float>"
     return ResumableStore(spark, f"{folder}/embeddings/{model.fingerprint()}", "path", schema)
 
 
@@ -40,8 +37,8 @@ def serve_requests(
 ) -> StreamingQuery:
     """Add each request once to `answer_table`, and those that cannot be answered to `quarantine_table` too.
 
-    Answers are those of batch prediction, against the archive as it is when they arrive. A photo is opened only
-    when a batch names it and `embedding_store` lacks it or has it from another modification time.
+    Answers are those of batch prediction, against the archive as it is when they arrive. A photo is decoded only
+    when a batch names it and `embedding_store` lacks it or has it with another time or size.
     """
     answers, quarantine = answer_table(requests.sparkSession, folder), quarantine_table(requests.sparkSession, folder)
 
@@ -64,7 +61,7 @@ def _embeddings_of(names: DataFrame, photos_path: str, model: DiseaseModel, stor
     new = checkpointed(versions.join(stored(), PHOTO_VERSION, "left_anti"))
     if not new.isEmpty():
         photos = read_named_photos(new, photos_path).select(F.col("path").alias("image_path"), "content")
-        embedded = model.embed(decode_photos(photos.repartition(task_count(store.spark), "image_path")))
+        embedded = model.embed_photos(photos.repartition(task_count(store.spark), "image_path"))
         store.append(new.join(embedded.withColumnRenamed("image_path", "path").hint("merge"), "path", "left"))
     current = stored().join(versions, PHOTO_VERSION, "left_semi")
     return current.select(F.col("path").alias("image_path"), "embedding")

@@ -48,19 +48,37 @@ def image_row(path, image):
 
 
 def png(values, colour_type=RGB, palette=None):
+    header = struct.pack(">IIBBBBB", values.shape[1], values.shape[0], 8 * values.itemsize, colour_type, 0, 0, 0)
+    return png_of(header, zlib.compress(b"".join(b"\0" + row.tobytes() for row in values)), palette)
+
+
+def png_of(header, compressed_rows, palette=None):
     def chunk(kind, data):
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data))
 
-    header = struct.pack(">IIBBBBB", values.shape[1], values.shape[0], 8 * values.itemsize, colour_type, 0, 0, 0)
     return b"".join([
         b"\x89PNG\r\n\x1a\n",
         chunk(b"IHDR", header),
         b"" if palette is None else chunk(b"PLTE", palette.tobytes()),
-        chunk(b"IDAT", zlib.compress(b"".join(b"\0" + row.tobytes() for row in values))),
+        chunk(b"IDAT", compressed_rows),
         chunk(b"IEND", b""),
     ])
 
 
+def convert(spark, png_bytes, format_name):
+    """Re-encode a PNG with the JDK's writers."""
+    streams, image_io = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
+    buffer = streams.ByteArrayOutputStream()
+    assert image_io.write(image_io.read(streams.ByteArrayInputStream(png_bytes)), format_name, buffer)
+    return bytes(buffer.toByteArray())
+
+
+def claiming(jpeg, side):
+    """Made-up damage: a JPEG whose header claims a square of another size."""
+    sides_at = jpeg.index(b"\xff\xc0") + 5
+    return jpeg[:sides_at] + struct.pack(">HH", side, side) + jpeg[sides_at + 4:]
+
+
 def write_files(root, contents):
     for name, content in contents.items():
         path = Path(root, name)

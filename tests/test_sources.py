@@ -2,6 +2,7 @@
 
 import shutil
 import struct
+import zlib
 from pathlib import Path
 
 import numpy as np
@@ -17,19 +18,11 @@ from fieldfuse.sources.decoding import decode_photos
 from fieldfuse.sources.store import ResumableStore
 from fieldfuse.vocabulary import Vocabulary
 from tests import brute_force, helpers
-from tests.helpers import assert_same_rows, by, load, noise_image, pixels_of, png, write_files
+from tests.helpers import assert_same_rows, by, convert, load, noise_image, pixels_of, png, write_files
 
 
 def decode(spark, **contents):
-    return by("name", decode_photos(spark.createDataFrame(contents.items(), "name string, content binary")))
-
-
-def convert(spark, png_bytes, format_name):
-    """Re-encode a PNG with the JDK's writers."""
-    streams, image_io = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
-    buffer = streams.ByteArrayOutputStream()
-    assert image_io.write(image_io.read(streams.ByteArrayInputStream(png_bytes)), format_name, buffer)
-    return bytes(buffer.toByteArray())
+    return by("name", decode_photos(spark.createDataFrame(contents.items(), "name string, content binary"), "name"))
 
 
 def gradient():
@@ -82,11 +75,26 @@ def test_four_channel_jpegs_become_rgb(spark, stored, transform, rgb):
     assert np.abs(pixels_of(decoded["inks"]).astype(int) - rgb).max() <= 2
 
 
-def test_a_photo_too_large_to_hold_is_an_error_but_an_impossible_header_is_damage(spark):
+def test_a_damaged_file_gives_null_whatever_size_it_claims(spark):
     sound = png(noise_image(300, 300))
-    assert decode(spark, damaged=sound[:16] + struct.pack(">II", 10**6, 10**6) + sound[24:])["damaged"].pixels is None
-    with pytest.raises(Exception, match="30000 x 30000 pixels is too large"):
-        decode(spark, huge=sound[:16] + struct.pack(">II", 30_000, 30_000) + sound[24:])
+    sizes = (10**6, 10**6), (30_000, 30_000), (2**31 - 1, 1), (5_000, 5_000), (300, 301)
+    damaged = {f"png {size}": sound[:16] + struct.pack(">II", *size) + sound[24:] for size in sizes}
+    for side in (400, 5_000, 30_000, 65_500):
+        inflated = helpers.claiming(convert(spark, sound, "jpeg"), side)
+        damaged |= {f"jpeg {side}": inflated, f"cut-off jpeg {side}": inflated[:-999]}
+    decoded = decode(spark, **damaged)
+    assert decoded.keys() == damaged.keys() and {row.pixels for row in decoded.values()} == {None}
+
+
+def test_a_large_sound_photo_decodes_and_one_too_large_for_a_row_is_named(spark):
+    grey = png(np.full((4100, 4100, 1), 77, np.uint8), helpers.GREY)
+    photos = spark.createDataFrame([("a", grey), ("b", convert(spark, grey, "jpeg"))], "path string, content binary")
+    ends = decode_photos(photos.coalesce(1)).selectExpr("length(pixels)", "substr(pixels, -1)").collect()
+    assert list(map(tuple, ends)) == [(3 * 4100**2, bytes([77]))] * 2
+
+    one_bit = helpers.png_of(struct.pack(">IIBBBBB", 24_000, 24_000, 1, 0, 0, 0, 0), zlib.compress(bytes(24_000 * 3001)))
+    with pytest.raises(Exception, match="poster: a photo of 24000 x 24000 pixels is too large"):
+        decode(spark, poster=one_bit)
 
 
 def test_damaged_files_and_other_formats_give_null(spark):

@@ -123,12 +123,14 @@ def test_a_photo_is_embedded_again_only_when_it_changes(spark, model, tmp_path,
         serving.serve_requests(requests, f"{tmp_path}/archive", model, folder).awaitTermination()
         return by("request_id", serving.answer_table(spark, folder).read())[request_id].risk_score
 
-    first = risk_after(png(noise_image(9, 9)), modified=1000, request_id=1)
+    sound = png(noise_image(9, 9))
+    first = risk_after(sound, modified=1000, request_id=1)
     monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda _, value: broadcasts.append(value))
-    # Made-up damage that goes unnoticed, because a photo with a known time is not opened.
-    assert risk_after(b"damaged", modified=1000, request_id=2) == first is not None and not broadcasts
-    assert risk_after(b"damaged", modified=2000, request_id=3) is None and not broadcasts
-    assert serving.embedding_store(spark, folder, model).runs() == [1, 2]
+    # Made-up damage that goes unnoticed, because a photo with a known time and size is not opened.
+    assert risk_after(sound[::-1], modified=1000, request_id=2) == first is not None and not broadcasts
+    assert risk_after(sound[::-1], modified=2000, request_id=3) is None and not broadcasts
+    assert risk_after(b"damaged", modified=1000, request_id=4) is None and not broadcasts
+    assert serving.embedding_store(spark, folder, model).runs() == [1, 2, 3]
 
 
 def test_each_photo_is_stored_or_quarantined_once(spark, odd_dir, vocabulary, deliver, folder):
