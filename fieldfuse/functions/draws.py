@@ -6,11 +6,16 @@ values. Hashing the key gives every row the same draws wherever and whenever it
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 
+# The increment of SplitMix64, and the shifts and multipliers of its finaliser.
+SPLITMIX_INCREMENT = 0x9E3779B97F4A7C15
+SPLITMIX_ROUNDS = (30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)
+
 
 class Draws:
     """Draws for the row that `key` identifies. Draws with different purposes are independent."""
@@ -30,3 +35,11 @@ class Draws:
         """Standard normal, by the Box-Muller transform."""
         radius = F.sqrt(F.log(self.uniform(f"{purpose}.radius")) * -2.0)
         return radius * F.cos(self.uniform(f"{purpose}.angle", 0.0, 2 * math.pi))
+
+
+def scramble(keys: np.ndarray) -> np.ndarray:
+    """64 random bits for each 64-bit key of an array, for draws that are made inside a task."""
+    bits = keys.view(np.uint64) + SPLITMIX_INCREMENT
+    for shift, multiplier in SPLITMIX_ROUNDS:
+        bits = (bits ^ bits >> shift) * multiplier
+    return bits

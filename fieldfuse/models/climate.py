@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfuse.models.branches import BranchedForest
 from fieldfuse.models.forest import PROBABILITIES, Forest, feature_importance
-from fieldfuse.models.growing import ForestSettings, grow_trees
+from fieldfuse.models.growing import ForestSettings, grow_forest
 from fieldfuse.models.matrices import fingerprint
 from fieldfuse.models.scaler import SCALED, Scaler
 from fieldfuse.operators.encoding import FEATURES
@@ -30,9 +31,8 @@ class ClimateModel:
     ) -> "ClimateModel":
         """Fit both parts on encoded training samples."""
         scaler = Scaler.fit(train, features)
-        scaled = scaler.transform(train)
-        grown = Forest.from_table(grow_trees(scaled, len(scaler.features), n_classes, settings), n_classes)
-        return cls(scaler, grown.with_full_leaves(scaled, settings.min_leaf_rows))
+        grown, _ = grow_forest(scaler.transform(train), len(scaler.features), n_classes, settings)
+        return cls(scaler, grown.in_memory())
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `scaled` and `probabilities` to rows with raw features. For scaled ones use `Forest.score`."""
@@ -68,6 +68,42 @@ class ClimateModel:
         return model
 
 
+@dataclass(frozen=True)
+class FullClimateModel:
+    """A scaler with a forest of any size, whose branches stay in a table."""
+
+    scaler: Scaler
+    forest: BranchedForest
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """`sample_id`, `leaves` and `probabilities` for rows with raw features."""
+        return self.forest.score(self.scaler.transform(rows))
+
+    def in_memory(self) -> ClimateModel:
+        """The same model in the form that the fusion network builds on, if it is small enough."""
+        return ClimateModel(self.scaler, self.forest.in_memory())
+
+    def fingerprint(self) -> str:
+        branches = self.forest.branches.agg(F.bit_xor(F.xxhash64("branch", "nodes.threshold"))).first()
+        return fingerprint([self.scaler.means, self.scaler.scales, self.forest.crown.threshold, branches])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Replace any earlier save. The fingerprint comes last, so a save that stops is never taken as whole."""
+        self.forest.save(folder)
+        self.scaler.save(spark, folder)
+        description = {"n_classes": self.forest.crown.n_classes, "fingerprint": self.fingerprint()}
+        files.write_document(spark, f"{folder}/forest.json", description)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "FullClimateModel":
+        """Raises FileNotFoundError unless the folder holds one whole save."""
+        description = files.read_document(spark, f"{folder}/forest.json")
+        model = cls(Scaler.load(spark, folder), BranchedForest.load(spark, folder, description["n_classes"]))
+        if model.fingerprint() != description["fingerprint"]:
+            raise FileNotFoundError(f"{folder} holds pieces of different saves")
+        return model
+
+
 def saved_trees(spark: SparkSession, folder: str) -> DataFrame:
     return read_finished(spark, f"{folder}/trees", "forest_trees")
 

@@ -45,6 +45,10 @@ class Forest:
         table = fetch_small(trees, "the forest", MAX_TREES).sort_by("tree_id")
         if not table.num_rows:
             raise ValueError("there is no fitted forest")
+        return cls.from_arrow(table, n_classes)
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table, n_classes: int) -> "Forest":
         node_lists = table["nodes"].combine_chunks()
         nodes, tree_of_node = node_lists.flatten(), node_lists.value_parent_indices().to_numpy()
         roots = np.searchsorted(tree_of_node, np.arange(table.num_rows))
@@ -60,16 +64,19 @@ class Forest:
         return cls(roots, feature, nodes.field("threshold").to_numpy(), children, weights)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(pa.table(self.to_arrow(np.arange(len(self.roots)))))
+
+    def to_arrow(self, tree_ids: np.ndarray) -> pa.RecordBatch:
         bounds = np.append(self.roots, len(self.feature))
         own_root = np.repeat(self.roots, np.diff(bounds))
         left, right = np.where(self.feature == LEAF, LEAF, self.children.T - own_root).astype(np.int32)
         nodes = {"feature": self.feature, "threshold": self.threshold, "left_child": left, "right_child": right}
         all_classes = np.arange(self.n_classes, dtype=np.int32)
-        return spark.createDataFrame(pa.table({
-            "tree_id": np.arange(len(self.roots)),
+        return pa.record_batch({
+            "tree_id": tree_ids,
             "class_codes": to_column(np.tile(all_classes, (len(self.roots), 1))),
             "nodes": pa.ListArray.from_arrays(bounds, to_column(nodes | {"weights": self.weights})),
-        }))
+        })
 
     @property
     def n_classes(self) -> int:
@@ -84,70 +91,65 @@ class Forest:
         # Few trees at a time keep their nodes in the processor's cache.
         step, votes = max(1, PATHS_PER_BLOCK // len(scaled)), np.zeros((len(scaled), self.n_classes))
         for first in range(0, len(self.roots), step):
-            for leaves in self._leaves(self.roots[first : first + step], scaled):
-                votes += self._shares.take(leaves, axis=0)
+            for leaves in self.descend(self.roots[first : first + step, None], scaled, np.arange(len(scaled))):
+                votes += self.shares.take(leaves, axis=0)
         return votes / len(self.roots)
 
-    def cut(self, n_trees: int, max_depth: int) -> "Forest":
-        """The first `n_trees` trees, ending at `max_depth`."""
-        return self._top(self.roots[:n_trees], self.feature != LEAF, max_depth)
-
-    def with_full_leaves(self, rows: DataFrame, min_rows: int) -> "Forest":
-        """Undo every split that sends fewer than `min_rows` of the `scaled` rows to one side.
-
-        While it grows a tree, MLlib counts a row as often as the bootstrap drew it, so one row can pass for three.
-        """
-        enough = self.row_counts(rows)[self.children].min(axis=1) >= min_rows
-        return self._top(self.roots, (self.feature != LEAF) & enough)
-
-    def row_counts(self, rows: DataFrame) -> np.ndarray:
-        """How many of the `scaled` rows pass through each node."""
-        reached = F.explode(matrix_udf(rows.sparkSession, self._leaves_by_row, "array<bigint>")(SCALED)).alias("leaf")
-        in_leaves = rows.select(reached).groupBy("leaf").count().toArrow()
-        counts = np.zeros(len(self.feature), np.int64)
-        counts[in_leaves["leaf"].to_numpy()] = in_leaves["count"].to_numpy()
-        for level in reversed(self._levels(self.roots, self.feature != LEAF)):
-            splitting = level[self.feature[level] != LEAF]
-            counts[splitting] = counts[self.children[splitting]].sum(axis=1)
-        return counts
-
-    def _levels(self, roots: np.ndarray, splits: np.ndarray, max_depth: float = math.inf) -> list[np.ndarray]:
-        """The nodes of each depth that are reached from `roots` through the nodes marked in `splits`."""
-        levels = [roots]
+    def leaves(self, scaled: np.ndarray) -> np.ndarray:
+        """The position of the leaf that each row reaches in each tree, shaped (rows, trees)."""
+        return self.descend(self.roots, scaled, np.arange(len(scaled))[:, None])
+
+    def descend(self, nodes: np.ndarray, scaled: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Move `rows` of `scaled` from `nodes` down to their leaves, all together and one level per step."""
+        nodes, row_starts = np.broadcast_arrays(nodes, rows * scaled.shape[1])
+        while (feature := self.feature.take(nodes)).max() > LEAF:
+            goes_right = scaled.take(row_starts + feature) > self.threshold.take(nodes)
+            nodes = self.children.take(2 * nodes + goes_right)
+        return nodes
+
+    def cut(self, n_trees: int, max_depth: float = math.inf) -> "Forest":
+        """The first `n_trees` trees, ending at `max_depth`, each with its nodes level by level."""
+        levels, trees = [self.roots[:n_trees]], [np.arange(len(self.roots))[:n_trees]]
         while len(levels) <= max_depth and len(levels[-1]):
-            levels.append(self.children[levels[-1][splits[levels[-1]]]].ravel())
-        return levels
-
-    def _top(self, roots: np.ndarray, splits: np.ndarray, max_depth: float = math.inf) -> "Forest":
-        """The forest of those `_levels`."""
-        levels = self._levels(roots, splits, max_depth)
-        leaves = np.append(np.flatnonzero(~splits), levels[-1])
-        feature, children = self.feature.copy(), self.children.copy()
-        feature[leaves], children[leaves] = LEAF, leaves[:, None]
-        kept = np.sort(np.concatenate(levels))
-        roots, children = np.searchsorted(kept, levels[0]), np.searchsorted(kept, children[kept])
-        return Forest(roots, feature[kept], self.threshold[kept], children, self.weights[kept])
-
-    def _leaves_by_row(self, scaled: np.ndarray) -> np.ndarray:
-        return self._leaves(self.roots, scaled).T
-
-    def _leaves(self, roots: np.ndarray, scaled: np.ndarray) -> np.ndarray:
-        """Move all rows down some trees together, one level per step. The result is shaped (trees, rows)."""
-        row_starts = np.arange(len(scaled)) * scaled.shape[1]
-        node = np.repeat(roots[:, None], len(scaled), axis=1)
-        while (feature := self.feature.take(node)).max() > LEAF:
-            goes_right = scaled.take(row_starts + feature) > self.threshold.take(node)
-            node = self.children.take(2 * node + goes_right)
-        return node
+            splits = self.feature[levels[-1]] != LEAF
+            levels.append(self.children[levels[-1][splits]].ravel())
+            trees.append(trees[-1][splits].repeat(2))
+        feature, threshold, children = self.feature.copy(), self.threshold.copy(), self.children.copy()
+        feature[levels[-1]], threshold[levels[-1]], children[levels[-1]] = LEAF, 0, levels[-1][:, None]
+        kept = np.concatenate(levels)[np.argsort(np.concatenate(trees), kind="stable")]
+        return Forest(levels[0], feature, threshold, children, self.weights).rearranged(kept)
+
+    def grafted(self, leaves: np.ndarray, branches: "Forest") -> "Forest":
+        """This forest with each of some `leaves` replaced by a tree of `branches`."""
+        successors = np.arange(len(self.feature))
+        successors[leaves] = len(self.feature) + branches.roots
+        return Forest(
+            successors[self.roots],
+            np.concatenate([self.feature, branches.feature]),
+            np.concatenate([self.threshold, branches.threshold]),
+            np.concatenate([successors[self.children], len(self.feature) + branches.children]),
+            np.concatenate([self.weights, branches.weights]),
+        ).cut(len(self.roots))
+
+    def rearranged(self, nodes: np.ndarray) -> "Forest":
+        """The forest of these `nodes`, in this order. They must include every root and child."""
+        places = np.empty(len(self.feature), np.int64)
+        places[nodes] = np.arange(len(nodes))
+        roots, children = places[self.roots], places[self.children[nodes]]
+        return Forest(roots, self.feature[nodes], self.threshold[nodes], children, self.weights[nodes])
 
     @functools.cached_property
-    def _shares(self) -> np.ndarray:
+    def shares(self) -> np.ndarray:
+        """Each class's share of the weight of each node."""
         totals = self.weights.sum(axis=1, keepdims=True)
         return self.weights / np.where(totals > 0, totals, 1.0)
 
 
 def feature_importance(trees: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Each feature's mean share of the Gini gain of a tree, as `importance`, with its `rank`; largest first."""
+    """Each feature's mean share of the Gini gain of a tree, as `importance`, with its `rank`; largest first.
+
+    A tree may come in several rows, each a part of it.
+    """
     if trees.isEmpty():
         raise ValueError("there is no fitted forest")
     weight = "aggregate(node.weights, 0D, (so_far, w) -> so_far + w)"

@@ -1,95 +1,193 @@
-"""Growing a random forest with MLlib."""
+"""Growing a class-balanced random forest (Breiman, 2001) with exact cuts, the same on any cluster.
+
+The top of each tree, its crown, grows level by level from rows that stay where they are: tasks count classes by node and
+value, and Spark adds up these histograms and picks each node's cut. Once a node is small enough, its rows are sent to one
+task, which grows the whole branch below it (Panda et al., 2009). Both apply the rule of `cuts`, so where the hand-over
+happens changes nothing.
+"""
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldfuse.functions.draws import DEFAULT_SEED
+from fieldfuse.functions.draws import DEFAULT_SEED, scramble
+from fieldfuse.models.bootstrap import DRAWS, with_draws
+from fieldfuse.models.branches import BRANCH_SCHEMA, BranchedForest, pairs_at_a_time, teams_by_size, visits
+from fieldfuse.models.cuts import CutRule, Cuts, Saplings
+from fieldfuse.models.forest import LEAF
+from fieldfuse.models.matrices import to_matrix
 from fieldfuse.models.scaler import SCALED
 from fieldfuse.operators.encoding import CLASS_CODE, class_weights
-from fieldfuse.runtime import MAX_CONCURRENT_ACTIONS, checkpointed, fresh_folder, in_parallel
+from fieldfuse.runtime import checkpointed, in_parallel, task_count
+
+# A task takes several branches, until they have about this many rows between them.
+ROWS_PER_TEAM = 50_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How the forest is grown.
+    """How the forest is grown. Without a `max_depth`, trees grow until their leaves are pure or cannot be cut.
 
-    The rows are laid out in `partitions` parts, which each concurrent fit scans with as many tasks. MLlib draws by
-    position, so this is part of the result, like the seed. A task sends a histogram for every open node however few
-    rows it has; about one part per million rows suits large tables.
+    Nodes of up to `task_rows` distinct rows are finished by one task. That bounds its memory and shapes no tree.
     """
 
     n_trees: int = 300
-    max_depth: int = 12
+    max_depth: int | None = 12
     min_leaf_rows: int = 3
-    max_bins: int = 32
-    partitions: int = 2
+    task_rows: int = 250_000
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.min_leaf_rows, self.task_rows) < 1:
+            raise ValueError("n_trees, min_leaf_rows and task_rows must be at least 1")
+
 
 DEFAULT_FOREST = ForestSettings()
 
 
-def grow_trees(rows: DataFrame, n_features: int, n_classes: int, settings: ForestSettings) -> DataFrame:
-    """Fit a class-balanced forest to the `scaled` features and class codes of `rows`; return its trees.
+def grow_forest(
+    rows: DataFrame, n_features: int, n_classes: int, settings: ForestSettings
+) -> tuple[BranchedForest, DataFrame]:
+    """Fit a forest to the `scaled` features and class codes of `rows`, which have a unique `sample_id`.
 
-    Every tree draws from all rows, which stay partitioned. One MLlib fit leaves the cluster idle while it
-    merges each level of its trees, so the trees are shared out among several fits that run side by side.
+    Also returns those three columns with the `draws` of each tree.
     """
-    spark, points = rows.sparkSession, _weighted_points(rows, n_classes, settings.partitions)
-    folder = fresh_folder(spark, "forest-parts")
-    n_parts = min(MAX_CONCURRENT_ACTIONS, settings.n_trees)
-    seeds = np.random.default_rng(settings.seed).integers(2**62, size=n_parts).tolist()
-
-    def fit_part(part: int) -> str:
-        RandomForestClassifier(
-            numTrees=len(range(part, settings.n_trees, n_parts)),
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minInstancesPerNode=settings.min_leaf_rows,
-            featureSubsetStrategy=str(math.isqrt(n_features)),
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=seeds[part],
-        ).fit(points).save(f"{folder}/part={part}")
-        return f"{folder}/part={part}/data"
-
-    saved = in_parallel(spark, (functools.partial(fit_part, part) for part in range(n_parts)))
-    return _gather_trees(spark.read.option("basePath", folder).parquet(*saved), n_parts, n_classes)
-
-
-def _weighted_points(rows: DataFrame, n_classes: int, n_partitions: int) -> DataFrame:
-    """MLlib's input. It draws by position, so the rows are laid out by `sample_id`, the same on any cluster."""
-    classes = class_weights(rows, CLASS_CODE).collect()
+    rows, n_bins = rows.select("sample_id", CLASS_CODE, SCALED), task_count(rows.sparkSession)
+    shares = [step / n_bins for step in range(1, n_bins + 1)]
+    classes, bin_edges = in_parallel(rows.sparkSession, [
+        class_weights(rows, CLASS_CODE).collect,
+        rows.agg(*(F.percentile_approx(F.col(SCALED)[feature], shares) for feature in range(n_features))).first,
+    ])
     if not classes:
         raise ValueError("there are no rows to fit the forest on")
-    weights = {row[CLASS_CODE]: row.weight for row in classes}
-    laid_out = rows.repartition(n_partitions, "sample_id").sortWithinPartitions("sample_id")
-    every_class = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    return checkpointed(laid_out.select(
-        F.col(CLASS_CODE).cast("double").alias("label", metadata=every_class),
-        array_to_vector(F.col(SCALED)).alias("features"),
-        F.get(F.lit([weights.get(code, 0.0) for code in range(n_classes)]), F.col(CLASS_CODE)).alias("weight"),
-    ))
-
-
-def _gather_trees(saved_nodes: DataFrame, n_parts: int, n_classes: int) -> DataFrame:
-    """From MLlib's saved form, one row per node, to one row per tree. Node ids count from 0 within a tree."""
-    saved = F.col("nodeData")
-    node = F.struct(
-        saved["split"]["featureIndex"].alias("feature"),
-        F.coalesce(F.get(saved["split"]["leftCategoriesOrThreshold"], 0), F.lit(0.0)).alias("threshold"),
-        saved["leftChild"].alias("left_child"),
-        saved["rightChild"].alias("right_child"),
-        saved["impurityStats"].alias("weights"),
+    weights = [next((row.weight for row in classes if row[CLASS_CODE] == code), 0.0) for code in range(n_classes)]
+    max_depth = math.inf if settings.max_depth is None else settings.max_depth
+    rule = CutRule(weights, n_features, settings.min_leaf_rows, max_depth)
+    points = with_draws(rows, sum(row.n for row in classes), settings.n_trees, settings.seed)
+
+    roots = np.arange(settings.n_trees)
+    keys = scramble(scramble(np.full_like(roots, settings.seed)) + roots.view(np.uint64))
+    crown = Saplings(rule, keys, np.zeros_like(roots), _root_tallies(points, rule, settings.n_trees))
+    level = roots
+    while len(level := level[crown.may_split(level)]):
+        children = _split_level(points, crown, level, np.array(bin_edges))
+        level = children[crown.tallies[children, -1] > settings.task_rows]
+    return _grow_branches(points, crown, settings.task_rows), points
+
+
+def _root_tallies(points: DataFrame, rule: CutRule, n_trees: int) -> np.ndarray:
+    drawn = points.select(CLASS_CODE, F.posexplode(DRAWS).alias("tree", "n")).groupBy("tree", CLASS_CODE)
+    tallies = np.zeros((n_trees, rule.n_classes + 1), np.int64)
+    for tree, code, n_draws, n_rows in drawn.agg(F.sum("n"), F.count_if(F.col("n") > 0)).collect():
+        tallies[tree, [code, -1]] += n_draws, n_rows
+    return tallies
+
+
+def _split_level(points: DataFrame, crown: Saplings, level: np.ndarray, bin_edges: np.ndarray) -> np.ndarray:
+    """Cut the nodes of `level` and return their children. Only nodes that their first features fail try the others."""
+    rule, children = crown.rule, []
+    for turns in (np.arange(rule.n_tried), np.arange(rule.n_tried, rule.n_features)):
+        if len(turns) and len(level := level[crown.feature[level] == LEAF]):
+            turn_of = np.full((len(crown.keys), rule.n_features), -1, np.int16)
+            turn_of[level[:, None], crown.feature_orders(level)[:, turns]] = turns
+            shared = points.sparkSession.sparkContext.broadcast((*crown.as_forest(), turn_of))
+            best = _best_cuts(_histograms(points, rule, shared, bin_edges), rule).toArrow().sort_by("node")
+            shared.destroy()
+            nodes, features, below, above, *left = (column.to_numpy() for column in best.columns)
+            children.append(crown.split(Cuts(nodes, features, below, above, np.column_stack(left))))
+    return np.concatenate(children)
+
+
+def _tally_names(rule: CutRule) -> list[str]:
+    return [*(f"draws_{code}" for code in range(rule.n_classes)), "n_rows"]
+
+
+def _histograms(points: DataFrame, rule: CutRule, shared: Broadcast, bin_edges: np.ndarray) -> DataFrame:
+    """The tally of every `value` of each `feature` that a `node` tries in some `turn`. Values ascend with their `bin`."""
+    keys, names = ["node", "turn", "feature", "bin", "value"], _tally_names(rule)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forest, numbers, turn_of = shared.value
+        for batch in pairs_at_a_time(batches, forest):
+            values, labels, draws = to_matrix(batch[SCALED]), batch[CLASS_CODE].to_numpy(), to_matrix(batch[DRAWS])
+            nodes = numbers[forest.leaves(values)]
+            for feature, edges in enumerate(bin_edges):
+                distinct, ranks = np.unique(values[:, feature], return_inverse=True)
+                rows, trees = np.nonzero((turn_of[nodes, feature] >= 0) & (draws > 0))
+                codes, groups = np.unique(nodes[rows, trees] * len(distinct) + ranks[rows], return_inverse=True)
+                node, value = codes // len(distinct), distinct[codes % len(distinct)]
+                turn, bins = turn_of[node, feature].astype(np.int64), np.searchsorted(edges, value)
+                tallies = rule.tallies(groups, len(codes), labels[rows], draws[rows, trees])
+                yield pa.record_batch([node, turn, np.full_like(node, feature), bins, value, *tallies.T], keys + names)
+
+    schema = ", ".join(f"{name} {'double' if name == 'value' else 'bigint'}" for name in keys + names)
+    return points.drop("sample_id").mapInArrow(count, schema).groupBy(keys).agg(*(F.sum(n).alias(n) for n in names))
+
+
+def _best_cuts(histograms: DataFrame, rule: CutRule) -> DataFrame:
+    """The columns of `Cuts`. Each bin of a histogram is summed by a task of its own, and the earlier bins are added."""
+    names, cell = _tally_names(rule), ["node", "turn", "bin"]
+    all_bins, in_bin = Window.partitionBy("node", "turn").orderBy("bin"), Window.partitionBy(cell).orderBy("value")
+    earlier, whole = (all_bins.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    bins = histograms.groupBy(cell).agg(F.min("value").alias("least"), *(F.sum(name).alias(name) for name in names))
+    bins = bins.select(
+        *cell,
+        F.lead("least").over(all_bins).alias("next_bin"),
+        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"earlier_{name}") for name in names),
+        *(F.sum(name).over(whole).alias(f"whole_{name}") for name in names),
     )
-    trees = saved_nodes.groupBy((F.col("treeID") * n_parts + F.col("part")).cast("bigint").alias("tree_id")).agg(
-        F.sort_array(F.collect_list(F.struct(saved["id"], node.alias("node"))))["node"].alias("nodes")
+    so_far = in_bin.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cuts = histograms.join(bins.hint("shuffle_hash"), cell).select(
+        "node",
+        "turn",
+        "feature",
+        "value",
+        F.coalesce(F.lead("value").over(in_bin), "next_bin").alias("above"),
+        *((F.col(f"earlier_{name}") + F.sum(name).over(so_far)).alias(f"left_{name}") for name in names),
+        *(f"whole_{name}" for name in names),
     )
-    return trees.select("tree_id", F.lit(list(range(n_classes))).alias("class_codes"), "nodes")
+    left = [F.col(f"left_{name}") for name in names]
+    right = [F.col(f"whole_{name}") - F.col(f"left_{name}") for name in names]
+    preference = F.greatest("turn", F.lit(rule.n_tried - 1)), F.desc("merit"), "turn", "value"
+    allowed = cuts.where(rule.allows(left, right)).withColumn("merit", rule.merit(left, right))
+    ranked = allowed.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy(*preference)))
+    return ranked.where("place = 1").select("node", "feature", "value", "above", *left)
+
+
+def _grow_branches(points: DataFrame, crown: Saplings, task_rows: int) -> BranchedForest:
+    spark, (forest, numbers) = points.sparkSession, crown.as_forest()
+    leaves = np.flatnonzero(forest.feature == LEAF)
+    n_rows = crown.tallies[numbers[leaves], -1]
+    # A larger leaf is final, or Spark would have cut it.
+    is_open = crown.may_split(numbers[leaves]) & (n_rows <= task_rows)
+    teams = teams_by_size(forest, leaves[is_open], n_rows[is_open], ROWS_PER_TEAM)
+    shared = spark.sparkContext.broadcast((crown, numbers))
+
+    def grow(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        team = pa.concat_batches(list(batches))
+        rows = team["branches"].value_parent_indices().to_numpy()
+        branches, nodes = np.unique(team["branches"].flatten(), return_inverse=True)
+        drawn = to_matrix(team[SCALED])[rows], team[CLASS_CODE].to_numpy()[rows], team[DRAWS].flatten().to_numpy()
+        yield _branch_rows(*shared.value, branches, (nodes, *drawn))
+
+    sent = visits(points.select(CLASS_CODE, SCALED, DRAWS), forest, teams)
+    tables = [sent.repartitionById(int(teams.max()) + 1 or 1, "team").groupBy("team").applyInArrow(grow, BRANCH_SCHEMA)]
+    if not is_open.all():
+        tables.append(spark.createDataFrame(pa.table(_branch_rows(crown, numbers, leaves[~is_open]))))
+    return BranchedForest(forest, checkpointed(functools.reduce(DataFrame.union, tables)))
+
+
+def _branch_rows(crown: Saplings, numbers: np.ndarray, branches: np.ndarray, rows: tuple = ()) -> pa.RecordBatch:
+    """The branches at some leaves of the crown, grown from `rows`. Without rows, each is a single leaf."""
+    nodes = numbers[branches]
+    saplings = Saplings(crown.rule, crown.keys[nodes], crown.depths[nodes], crown.tallies[nodes])
+    if rows:
+        saplings.grow_out(*rows)
+    return saplings.as_forest()[0].to_arrow(crown.trees[nodes]).append_column("branch", pa.array(branches))

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfuse.functions.numeric import finite_or
 from fieldfuse.models.matrices import Tensors
 from fieldfuse.operators.encoding import FEATURES, present_features
 from fieldfuse.runtime import local_table
@@ -13,6 +16,10 @@ from fieldfuse.sources import files
 
 SCALED = "scaled"
 
+# A double is a whole number of at most 56 bits times a power of two. Products of its halves fit in 64 bits.
+HALF_BITS = 28
+LEAST_EXPONENT = -1074
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -31,11 +38,19 @@ class Scaler:
         """One pass over those `features` that `rows` has.
 
         The scale is the population deviation, or 1 for a constant feature. MLlib's scaler would take the
-        sample deviation.
+        sample deviation. Values that are not finite are left out. The sums are exact, so the statistics are the same
+        to the last bit in any order of the rows, and no outlier overflows them.
         """
         present = present_features(rows, features)
-        scales = (F.when(F.min(name) == F.max(name), 1.0).otherwise(F.stddev_pop(name)) for name in present)
-        return cls(present, *rows.agg(F.array(*map(F.avg, present)), F.array(*scales), F.count("*")).first())
+        n_rows, moments = 0, [[0, 0, 0] for _ in present]
+        for feature, exponent, n_all, n, linear, high, cross, low in _exact_sums(rows, present).collect():
+            n_rows += n_all * (feature == 0)
+            if n:
+                unit = Fraction(2) ** exponent
+                squares = (((int(high) << HALF_BITS) + 2 * int(cross)) << HALF_BITS) + int(low)
+                moments[feature] = [a + b for a, b in zip(moments[feature], (n, int(linear) * unit, squares * unit**2))]
+        means, scales = zip(*(_mean_and_scale(*sums) for sums in moments))
+        return cls(present, list(means), list(scales), n_rows)
 
     @classmethod
     def from_tensors(cls, tensors: Tensors, features: Sequence[str] = FEATURES) -> "Scaler":
@@ -65,3 +80,24 @@ class Scaler:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaler":
         return cls(**files.read_document(spark, f"{folder}/scaler.json"))
+
+
+def _exact_sums(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per feature and binary exponent: counts, the sum of the mantissas, and sums of products of their halves."""
+    values = rows.select(F.posexplode(F.array(*map(finite_or, features)).cast("array<double>")).alias("feature", "x"))
+    halves = values.selectExpr(
+        "feature",
+        f"greatest(floor(log2(abs(x))) - {2 * HALF_BITS - 2}, {LEAST_EXPONENT}) AS exponent",
+        "bigint(x / pow(2, exponent)) AS mantissa",
+        f"shiftright(mantissa, {HALF_BITS}) AS high",
+        f"mantissa & {2**HALF_BITS - 1} AS low",
+    )
+    sums = (F.sum(F.expr(term).cast("decimal(28)")) for term in ("mantissa", "high * high", "high * low", "low * low"))
+    return halves.groupBy("feature", "exponent").agg(F.count("*"), F.count("mantissa"), *sums)
+
+
+def _mean_and_scale(n: int, total: Fraction, squares: Fraction) -> tuple[float | None, float | None]:
+    if not n:
+        return None, None
+    variance = squares / n - (total / n) ** 2
+    return float(total / n), float((Decimal(variance.numerator) / variance.denominator).sqrt()) or 1.0
