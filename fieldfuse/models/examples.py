@@ -16,6 +16,7 @@ from fieldfuse.operators.encoding import CLASS_CODE
 from fieldfuse.operators.joins import join_lookup, join_wide, worth_embedding
 from fieldfuse.operators.risk import RISK
 from fieldfuse.runtime import spread
+from fieldfuse.sources.buckets import is_bucketed
 
 EXAMPLE_COLUMNS = ("sample_id", "split", "y_true", "risk_true", PROBABILITIES)
 
@@ -26,9 +27,13 @@ def with_targets(samples: DataFrame) -> DataFrame:
 
 
 def attach_images(samples: DataFrame, images: DataFrame) -> DataFrame:
-    """Add each sample's `height`, `width` and `pixels`, keeping the samples whose image is whole."""
+    """Add each sample's `height`, `width` and `pixels`, keeping the samples whose image is whole.
+
+    The images of a built or packed dataset are bucketed. Samples go to them, however many there are.
+    """
     whole = images.where(is_whole()).select("image_path", "height", "width", "pixels")
-    return spread(join_wide(samples, whole, "image_path", "sample_id"), "sample_id", source=images)
+    attached = join_wide(samples, whole, "image_path", "sample_id")
+    return attached if is_bucketed(images) else spread(attached, "sample_id", source=images)
 
 
 def tensor_examples(

@@ -46,6 +46,16 @@ def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.where(F.col(column).isin(values))
 
 
+def newest_versions(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """Of rows that share a `key`, the one with the highest `version`.
+
+    Only the keys that have several rows are joined back, and on the key alone, so rows bucketed by it stay in place.
+    """
+    counted = rows.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_newest"), F.count("*").alias("_n"))
+    is_older = (F.col(key) == F.col("_key")) & (F.col(version) < F.col("_newest"))
+    return rows.join(sized(counted.where("_n > 1").drop("_n")), is_older, "left_anti")
+
+
 def worth_embedding(images: DataFrame, rows: DataFrame) -> DataFrame:
     """The images that `rows` name in `image_path`, and perhaps some more.
 

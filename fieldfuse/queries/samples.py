@@ -10,7 +10,7 @@ from fieldfuse.operators.encoding import READINGS, unknown_categories
 from fieldfuse.operators.lookups import attach_priors, attach_profiles
 from fieldfuse.operators.noise import draw_readings, draw_risk
 from fieldfuse.operators.validation import audit_images
-from fieldfuse.plans.dataset import read_samples, write_manifest
+from fieldfuse.plans.dataset import pack_dataset, read_dataset, read_samples, write_manifest
 from fieldfuse.plans.screening import screen_samples
 from fieldfuse.queries.shared_sql import PRIORS_SQL, PROFILES_SQL, known_sql
 from fieldfuse.runtime import fresh_folder
@@ -148,6 +148,18 @@ SELECT sample_id, label, image_path, height, width, pixels
 FROM leaf_samples JOIN sample_images USING (image_path) WHERE {IS_WHOLE_SQL}"""
 
 
+def attach_bucketed_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `attach_images`, from a packed copy of the dataset, whose pixels no join has to move again."""
+    inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "packed")
+    pack_dataset(inputs.samples(), inputs.images(), folder)
+    samples, images = read_dataset(spark, folder)
+    attached = examples.attach_images(samples.select("sample_id", "image_path"), images)
+    return attached.select("sample_id", "image_path", "height", "width", "pixels")
+
+
+ATTACH_BUCKETED_IMAGES_SQL = f"SELECT * EXCLUDE label FROM ({ATTACH_IMAGES_SQL})"
+
+
 def image_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image paths that are missing, broken, unused or used by several samples."""
     inputs = Inputs(spark, data_dir)

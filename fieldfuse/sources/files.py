@@ -3,6 +3,7 @@
 import json
 import re
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 
 MAX_DOCUMENT_BYTES = 16 * 1024 * 1024
 
+# The paths that each running Spark application has claimed, and so may remove again.
+_claimed = weakref.WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -43,16 +47,35 @@ def is_finished(spark: SparkSession, table: str) -> bool:
     return exists(spark, f"{table}/_SUCCESS")
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries of `folder`; none if it is missing."""
+    system, location = _locate(spark, folder)
+    return [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+
+
 def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers N, ascending, for which `folder` holds an entry named `{prefix}N`."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    matches = (re.fullmatch(re.escape(prefix) + r"(\d+)", name) for name in names)
+    matches = (re.fullmatch(re.escape(prefix) + r"(\d+)", name) for name in children(spark, folder))
     return sorted(int(match[1]) for match in matches if match)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Note that this application is about to make `path`, which must not exist yet, and return it."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    _claimed.setdefault(spark.sparkContext, set()).add(qualified(spark, path))
+    return path
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this application has claimed and made. Any other is left alone."""
+    own, path = _claimed.get(spark.sparkContext, set()), qualified(spark, path)
+    if path in own:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        own.remove(path)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder of a unique name in `parent`, and remove that folder when the `with` block ends."""

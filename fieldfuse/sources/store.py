@@ -1,26 +1,63 @@
-"""An append-only Parquet table for rows that are costly to compute, such as images and feature vectors."""
+"""An append-only Parquet table for rows that are costly to compute, such as images and feature vectors.
 
+    {folder}/stored_in_run=N/   the rows that run N added
+             merged-ID/         runs that a compaction has merged, bucketed and sorted by key
+             _manifest-N        which of these folders count; the highest N is in force
+
+A compaction writes its folder first and a new manifest last, so a reader sees either the old files or the new ones,
+wherever it stops. One job at a time may write to a store.
+"""
+
+import functools
+import math
+import uuid
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fieldfuse.operators.joins import sized
-from fieldfuse.runtime import local_table
+from fieldfuse.operators.joins import newest_versions, with_keys
+from fieldfuse.runtime import local_table, task_count
 from fieldfuse.sources import files
+from fieldfuse.sources.buckets import deal_buckets, most_buckets, read_bucketed, write_bucketed
 from fieldfuse.sources.tables import write_options
 
 RUN = "stored_in_run"
+MERGED, MANIFEST = "merged-", "_manifest-"
 
 # Each task publishes its files when it finishes, rather than the job publishing all of them at its end.
 COMMIT_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# `tidy` merges once there are this many unmerged runs.
+MOST_LOOSE_RUNS = 16
+
+# `reserve` lets buckets grow to this multiple of their planned size before it makes more of them.
+BUCKET_GROWTH = 4
+
+
+class MergedPart(NamedTuple):
+    name: str
+    n_buckets: int
+    n_rows: int
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The `parts`, oldest first, hold the runs up to `merged_runs`. Later runs have `run_buckets` buckets, or none."""
+
+    number: int = 0
+    parts: Sequence[MergedPart] = ()
+    merged_runs: int = 0
+    run_buckets: int = 0
+
 
 @dataclass(frozen=True)
 class ResumableStore:
-    """Rows identified by `key`, which each run adds to a partition `stored_in_run=N` of its own.
+    """Rows identified by `key`, which each run adds to a folder of its own.
 
     A run that stops keeps the files of its finished tasks, while half-written ones never become visible.
     The next run finds what is left to do with `missing`. Stored files are never changed: writing a key
@@ -34,33 +71,31 @@ class ResumableStore:
     retired_without: str | None = None
 
     def runs(self) -> list[int]:
-        return files.numbered_children(self.spark, self.folder, f"{RUN}=")
+        manifest = self._manifest()
+        return [*range(1, manifest.merged_runs + 1), *self._loose_runs(manifest)]
 
-    def append(self, rows: DataFrame) -> None:
-        """Store `rows`, which hold each key once, as the next run."""
+    def append(self, rows: DataFrame, most_per_file: int = 0) -> None:
+        """Store `rows`, which hold each key once, as the next run. They are not shuffled."""
         run = max(self.runs(), default=0) + 1
-        stored = rows.select(StructType.fromDDL(self.schema).names)
-        stored.write.options(**COMMIT_PER_TASK, **write_options(stored)).parquet(f"{self.folder}/{RUN}={run}")
+        stored = rows.select(*StructType.fromDDL(self.schema).names, F.lit(run).alias(RUN))
+        self._write(stored, f"{RUN}={run}", self._manifest().run_buckets, most_per_file)
 
     def all_versions(self) -> DataFrame:
-        """Every row ever stored, with its `stored_in_run`."""
-        schema = f"{self.schema}, {RUN} int"
-        if not self.runs():
-            return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.folder)
+        """Every row with its `stored_in_run`, superseded ones included until a compaction drops them."""
+        return self._read(self._manifest())
 
     def current(self) -> DataFrame:
         """The newest row of each key that is not retired.
 
-        Superseded rows are found from the keys alone. While they are few, no wide row is shuffled.
+        Superseded rows are found from the keys alone. While they are few, or if the store is bucketed, no wide row is
+        shuffled.
         """
         versions = self.all_versions()
-        if len(self.runs()) < 2:
-            return versions
-        newest = F.max(RUN).over(Window.partitionBy(self.key))
-        stale = versions.select(self.key, RUN, newest.alias("newest")).where(F.col(RUN) < F.col("newest"))
-        rows = versions.join(sized(stale), [self.key, RUN], "left_anti").select(versions.columns)
-        return rows.dropna(subset=self.retired_without) if self.retired_without else rows
+        return versions if len(self.runs()) < 2 else self._in_force(versions)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the distinct `keys`. For a few keys, only their buckets of a merged part are opened."""
+        return self._in_force(with_keys(self.all_versions(), keys.select(self.key)))
 
     def missing(self, wanted: DataFrame, compare: Sequence[str] = ()) -> DataFrame:
         """The rows of `wanted` whose key is not stored, or whose newest row differs in `compare`."""
@@ -68,3 +103,114 @@ class ResumableStore:
         if compare:
             stored = stored.groupBy(self.key).agg(*(F.max_by(name, RUN).alias(name) for name in compare))
         return wanted.join(stored, [self.key, *compare], "left_anti")
+
+    def reserve(self, n_rows: int, rows_per_file: int) -> None:
+        """Keep all runs in the same buckets from now on, enough for `n_rows`, so that a join never shuffles them.
+
+        Rows that are stored without buckets, or in far too few, are compacted first.
+        """
+        manifest, needed = self._manifest(), self._bucket_count(n_rows, rows_per_file)
+        if needed > BUCKET_GROWTH * manifest.run_buckets:
+            n_buckets = max(needed, min(task_count(self.spark), math.isqrt(n_rows)))
+            self.adopt(replace(self._merge(manifest, 0, rows_per_file, n_buckets), run_buckets=n_buckets))
+
+    def dealt(self, rows: DataFrame, n_tasks: int) -> DataFrame:
+        """Lay out `rows` for the buckets of `reserve`. Do this before they become wide, and `append` them after."""
+        return deal_buckets(rows, self.key, self._manifest().run_buckets, n_tasks)
+
+    def compact(self, rows_per_file: int) -> None:
+        """Merge everything into files of about `rows_per_file` rows, and never twice as many.
+
+        Rows keep their `stored_in_run`. DataFrames that were opened before must be opened again.
+        """
+        self.adopt(self.draft_compaction(rows_per_file))
+
+    def tidy(self, rows_per_file: int) -> None:
+        """Merge the latest runs once they are many. Call it after every append to a store that gets small ones.
+
+        Earlier parts join in only if they are not much larger. A row is thus rewritten, and a lookup opens a file, only
+        about once for each doubling of the store.
+        """
+        manifest = self._manifest()
+        if len(self._loose_runs(manifest)) < MOST_LOOSE_RUNS:
+            return
+        kept, n_rows = list(manifest.parts), self._read(replace(manifest, parts=())).count()
+        while kept and kept[-1].n_rows <= 2 * n_rows:
+            n_rows += kept.pop().n_rows
+        self.adopt(self._merge(manifest, len(kept), rows_per_file, manifest.run_buckets))
+
+    def draft_compaction(self, rows_per_file: int) -> Manifest:
+        """Write the files of `compact`. They count for nothing until the returned manifest is adopted."""
+        draft = self._merge(self._manifest(), 0, rows_per_file)
+        return replace(draft, run_buckets=draft.parts[0].n_buckets) if draft.run_buckets and draft.parts else draft
+
+    def adopt(self, draft: Manifest) -> None:
+        """Put a drafted manifest in force, then remove those `leftovers` that this Spark application wrote itself."""
+        if draft.number != self._manifest().number + 1:
+            raise RuntimeError(f"{self.folder} was compacted again since this draft was written")
+        path = files.claim(self.spark, f"{self.folder}/{MANIFEST}{draft.number}")
+        files.write_document(self.spark, path, asdict(draft))
+        for leftover in self.leftovers():
+            files.remove_if_own(self.spark, leftover)
+
+    def leftovers(self) -> list[str]:
+        """Replaced runs, parts and manifests, and abandoned drafts. Nothing reads them, and they can be deleted."""
+        manifest = self._manifest()
+        in_use = {f"{MANIFEST}{manifest.number}", *self._folders(manifest)}
+        names = (name for name in files.children(self.spark, self.folder) if name.startswith((RUN, MERGED, MANIFEST)))
+        return [f"{self.folder}/{name}" for name in sorted(names) if name not in in_use]
+
+    def _manifest(self) -> Manifest:
+        numbers = files.numbered_children(self.spark, self.folder, MANIFEST)
+        if not numbers:
+            return Manifest()
+        saved = files.read_document(self.spark, f"{self.folder}/{MANIFEST}{numbers[-1]}")
+        return Manifest(**saved | {"parts": [MergedPart(*part) for part in saved["parts"]]})
+
+    def _loose_runs(self, manifest: Manifest) -> list[int]:
+        runs = files.numbered_children(self.spark, self.folder, f"{RUN}=")
+        return [run for run in runs if run > manifest.merged_runs]
+
+    def _folders(self, manifest: Manifest) -> dict[str, int]:
+        """The folders that count, with their numbers of buckets."""
+        runs = {f"{RUN}={run}": manifest.run_buckets for run in self._loose_runs(manifest)}
+        return {part.name: part.n_buckets for part in manifest.parts} | runs
+
+    def _read(self, manifest: Manifest) -> DataFrame:
+        schema, alike = f"{self.schema}, {RUN} int", defaultdict(list)
+        for name, n_buckets in self._folders(manifest).items():
+            alike[n_buckets].append(name)
+        plain = [files.literal_pattern(f"{self.folder}/{name}") for name in alike.pop(0, [])]
+        tables = [read_bucketed(self.spark, self.folder, names, schema, self.key, n) for n, names in alike.items()]
+        if plain:
+            tables.append(self.spark.read.schema(schema).parquet(*plain))
+        return functools.reduce(DataFrame.union, tables) if tables else local_table(self.spark, [], schema)
+
+    def _in_force(self, versions: DataFrame) -> DataFrame:
+        rows = newest_versions(versions, self.key, RUN)
+        return rows.dropna(subset=self.retired_without) if self.retired_without else rows
+
+    def _merge(self, manifest: Manifest, n_kept: int, rows_per_file: int, n_buckets: int = 0) -> Manifest:
+        """Write all but the first `n_kept` parts as one, and return the manifest that would put it in their place."""
+        parts, last_run = list(manifest.parts[:n_kept]), max(self._loose_runs(manifest), default=manifest.merged_runs)
+        if last_run:
+            versions = self._read(replace(manifest, parts=manifest.parts[n_kept:]))
+            n_rows = versions.select(self.key).distinct().count()
+            n_buckets = n_buckets or self._bucket_count(n_rows, rows_per_file)
+            parts.append(MergedPart(f"{MERGED}{uuid.uuid4().hex}", n_buckets, n_rows))
+            rows = deal_buckets(newest_versions(versions, self.key, RUN), self.key, n_buckets, n_buckets)
+            self._write(rows, parts[-1].name, n_buckets, 2 * rows_per_file)
+        return replace(manifest, number=manifest.number + 1, parts=parts, merged_runs=last_run)
+
+    def _bucket_count(self, n_rows: int, rows_per_file: int) -> int:
+        if rows_per_file < 1:
+            raise ValueError("a file must hold at least one row")
+        return min(max(1, math.ceil(n_rows / rows_per_file)), most_buckets(self.spark))
+
+    def _write(self, rows: DataFrame, name: str, n_buckets: int, most_per_file: int) -> None:
+        path = files.claim(self.spark, f"{self.folder}/{name}")
+        options = COMMIT_PER_TASK | write_options(rows) | {"maxRecordsPerFile": most_per_file}
+        if n_buckets:
+            write_bucketed(rows, path, self.key, n_buckets, options)
+        else:
+            rows.write.options(**options).parquet(path)

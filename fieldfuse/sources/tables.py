@@ -37,6 +37,9 @@ SCHEMAS = {
     "model_weights": "tensor string, shape array<int>, weights array<float>",
 }
 
+# At 224 x 224, about 75 MB of pixels.
+IMAGES_PER_FILE = 500
+
 # A reader holds one row group in memory, so tables of pixels get short ones.
 IMAGE_TABLE_OPTIONS = {
     "compression": "zstd",

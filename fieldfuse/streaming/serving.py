@@ -17,6 +17,8 @@ ANSWER_SCHEMA = """
     request_id bigint, image_path string, status string, unknown_category boolean,
     top3 array<struct<label: string, probability: double>>, risk_score double, raw_logits array<double>"""
 
+EMBEDDINGS_PER_FILE = 10_000
+
 
 def answer_table(spark: SparkSession, folder: str) -> BatchTable:
     return BatchTable(spark, f"{folder}/answers", ANSWER_SCHEMA)
@@ -63,5 +65,6 @@ def _embeddings_of(names: DataFrame, photos_path: str, model: DiseaseModel, stor
         photos = read_named_photos(new, photos_path).select(F.col("path").alias("image_path"), "content")
         embedded = model.embed_photos(photos.repartition(task_count(store.spark), "image_path"))
         store.append(new.join(embedded.withColumnRenamed("image_path", "path").hint("merge"), "path", "left"))
+        store.tidy(EMBEDDINGS_PER_FILE)
     current = stored().join(versions, PHOTO_VERSION, "left_semi")
     return current.select(F.col("path").alias("image_path"), "embedding")
