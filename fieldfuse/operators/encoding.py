@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.functions.numeric import any_of
-from fieldfuse.vocabulary import SAMPLE_KINDS, OnUnknown, Vocabulary
+from fieldfuse.runtime import checkpointed, fetch_small
+from fieldfuse.vocabulary import CATEGORY_KINDS, SAMPLE_KINDS, OnUnknown, Vocabulary
 
 CLASS_CODE = "disease_class_idx"
 CODE_COLUMNS = {
@@ -22,6 +23,7 @@ CATEGORY_CODES = ("soil_type_encoded", "season_encoded", "region_encoded")
 FEATURES = (*READINGS, *CATEGORY_CODES)
 
 ONE_HOT_COLUMNS = ("season", "region", "soil_type")
+MAX_INDICATORS = 10_000
 
 
 def ordinal_encode(rows: DataFrame, vocabulary: Vocabulary, on_unknown: OnUnknown = "null") -> DataFrame:
@@ -33,6 +35,29 @@ def ordinal_encode(rows: DataFrame, vocabulary: Vocabulary, on_unknown: OnUnknow
     })
 
 
+def encode_categories(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """As `ordinal_encode`, for soil, season and region but not for the class."""
+    present = (name for name in CATEGORY_KINDS if name in rows.columns)
+    return rows.withColumns({CODE_COLUMNS[name]: vocabulary.encode(CATEGORY_KINDS[name], name) for name in present})
+
+
+def one_hot_observed(rows: DataFrame) -> DataFrame:
+    """Add a boolean such as `region_North Vale` for every season, region and soil that occurs, by code point.
+
+    Names hold the values exactly, so two may differ only in case. Null sets none. No vocabulary is needed, but the
+    columns follow the data; more than `MAX_INDICATORS` are refused.
+    """
+    columns = [name for name in ONE_HOT_COLUMNS if name in rows.columns]
+    texts = [F.col(name).cast("string") for name in columns]
+    observed = rows.select(F.posexplode(F.array(*texts)).alias("place", "value")).dropna().distinct()
+    fetched = fetch_small(checkpointed(observed), "the list of category values", MAX_INDICATORS).to_pydict()
+    flags = [
+        texts[place].eqNullSafe(value).alias(f"{SAMPLE_KINDS[columns[place]]}_{value}")
+        for place, value in sorted(zip(fetched["place"], fetched["value"]))
+    ]
+    return rows.select("*", *flags)
+
+
 def one_hot_encode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add a boolean such as `region_north_vale` for every season, region and soil term, sorted within its kind.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fieldfuse.operators.joins import with_keys
 from fieldfuse.runtime import MIB, checkpointed, local_table, task_count
 from fieldfuse.sources import files
-from fieldfuse.sources.jvm import java_function, java_object
+from fieldfuse.sources.jvm import file_function, file_helper
 from fieldfuse.sources.tables import read_as
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def read_named_photos(names: DataFrame, path: str) -> DataFrame:
         return with_keys(read_photos(spark, path), names.select("path"))
     root = existing_root(spark, path)
     direct = names.where(~F.col("path").rlike(INDIRECT_PATH)).repartition(task_count(spark), "path")
-    described = _file_function(spark, "Describe", LISTING_SCHEMA, F.concat(F.lit(f"{root}/"), "path"))
+    described = file_function(spark, "ArchiveFiles$DescribeFile", LISTING_SCHEMA)(F.concat(F.lit(f"{root}/"), "path"))
     return as_photos(direct.select(F.inline(F.array(described))).dropna(), root)
 
 
@@ -87,30 +87,22 @@ def list_files(folders: DataFrame) -> DataFrame:
     spark = folders.sparkSession
     sql = spark._jvm.org.apache.spark.sql
     encoder = sql.Encoders.row(sql.types.StructType.fromDDL(LISTING_SCHEMA))
-    children = folders._jdf.flatMap(_file_helper(spark, "ListChildren"), encoder).repartition(task_count(spark))
-    return DataFrame(children.flatMap(_file_helper(spark, "ListFolder"), encoder), spark)
+    list_children, walk = file_helper(spark, "ArchiveFiles$ListChildren"), file_helper(spark, "ArchiveFiles$ListFolder")
+    children = folders._jdf.flatMap(list_children, encoder).repartition(task_count(spark))
+    return DataFrame(children.flatMap(walk, encoder), spark)
 
 
-def as_photos(listing: DataFrame, root: str) -> DataFrame:
+def as_photos(listing: DataFrame, root: str, *passed: Column) -> DataFrame:
     """Turn listed files into archive rows. `root` must be fully qualified."""
     return listing.select(
         F.substr("file", F.lit(len(root) + 2)).alias("path"),
         F.timestamp_millis("modified_millis").cast("timestamp_ntz").alias("modified_at"),
         "n_bytes",
-        _file_function(listing.sparkSession, "Read", "binary", F.col("file")).alias("content"),
+        file_function(listing.sparkSession, "ArchiveFiles$ReadFile", "binary")("file").alias("content"),
+        *passed,
     )
 
 
-def _file_function(spark: SparkSession, name: str, returns: str, file: Column) -> Column:
-    return java_function(spark, f"fieldfuse_{name.lower()}_file", lambda: _file_helper(spark, name), returns)(file)
-
-
-def _file_helper(spark: SparkSession, name: str):
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    portable = spark._jvm.org.apache.spark.util.SerializableConfiguration(settings)
-    return java_object(spark, f"ArchiveFiles${name}").using(portable)
-
-
 def _existing_folders(spark: SparkSession, root: str, names: Sequence[str]) -> list[str]:
     folders = []
     for folder in (f"{root}/{name}" for name in names):

@@ -1,5 +1,6 @@
 """The package's few Java functions. Janino, which is part of every Spark installation, compiles them on first use."""
 
+import re
 import threading
 import weakref
 from collections.abc import Callable
@@ -39,3 +40,15 @@ def java_function(spark: SparkSession, name: str, make: Callable[[], object], re
             spark._jsparkSession.udf().register(name, make(), return_type)
             names.add(name)
     return lambda *columns: F.call_function(name, *columns)
+
+
+def file_helper(spark: SparkSession, class_name: str):
+    """As `java_object`, for a class that opens files. It gets the session's settings for its file systems."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return java_object(spark, class_name).using(spark._jvm.org.apache.spark.util.SerializableConfiguration(settings))
+
+
+def file_function(spark: SparkSession, class_name: str, returns: str) -> Callable[..., Column]:
+    """A column function for such a class. Plans show `Files$ReadFile` as `fieldfuse_read_file`."""
+    name = "fieldfuse" + re.sub("(?=[A-Z])", "_", class_name.partition("$")[2]).lower()
+    return java_function(spark, name, lambda: file_helper(spark, class_name), returns)

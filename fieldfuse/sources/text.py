@@ -1,46 +1,62 @@
 """CSV and JSON exchange formats."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import io
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-BYTE_ORDER_MARK = "\ufeff"
+from fieldfuse.operators.profiles import by_position, infer_types
+from fieldfuse.sources.csv_records import read_records
 
 # RFC 4180 quoting, with white space kept as data.
-CSV_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+CSV_OPTIONS = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# Spark numbers the rows of a task in these low bits of `monotonically_increasing_id`.
+ROW_IN_TASK_BITS = 33
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace `path` with headed UTF-8 CSV files. Nulls, NaN and empty strings all become empty fields."""
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    cleaned = rows.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in numbers})
-    cleaned.write.mode("overwrite").csv(path, emptyValue="", **CSV_OPTIONS)
+    numbered = by_position(rows)
+    cleaned = numbered.select([_without_nan(F.col(name), kind).alias(name) for name, kind in numbered.dtypes])
+    if len({name.lower() for name in rows.columns}) == len(rows.columns):
+        cleaned.toDF(*rows.columns).write.csv(path, "overwrite", header=True, **CSV_OPTIONS)
+        return
+    # Spark's writer refuses names that differ only in case. Each task then puts the header before its first row.
+    header, record = (F.to_csv(F.struct(*row), CSV_OPTIONS) for row in (map(F.lit, rows.columns), cleaned.columns))
+    is_first = F.monotonically_increasing_id() % 2**ROW_IN_TASK_BITS == 0
+    lines = cleaned.select(F.concat_ws("\n", F.when(is_first, header), record))
+    if cleaned.isEmpty():
+        lines = rows.sparkSession.range(1, numPartitions=1).select(header)
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
-    """Read headed CSV files, with or without a byte-order mark; empty fields are null.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read headed UTF-8 CSV files, with or without a byte-order mark; empty fields are null.
 
-    Columns are matched to `schema` by name, so the files may hold them in any order. Columns that the
-    schema doesn't declare are read as text, and nothing is inferred.
+    Columns are matched to `schema` by name, so the files may hold them in any order. Every other column gets the first
+    of boolean, bigint, double and string that fits all its fields, which takes a pass over the files. In such a double
+    column NaN is null; text stays exactly as it is, also `NA`.
 
-    A file whose fields may hold `line_breaks` can only be read by one task. Without them, large files are split
-    among many; a first pass then makes sure of it, and fails if any line ends inside quotes.
+    Large files are read by many tasks, even if their fields or names hold quoted line breaks.
     """
-    if not line_breaks:
-        n_quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-        if unfinished := spark.read.text(path).where(n_quotes % 2 == 1).first():
-            raise ValueError(f"{path} has a line that ends inside quotes: {unfinished.value[:200]!r}")
-    declared = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    header = spark.read.csv(path, multiLine=line_breaks, **CSV_OPTIONS).columns
-    names = [name.removeprefix(BYTE_ORDER_MARK) for name in header]
-    typed = StructType([StructField(name, declared.get(name, StringType())) for name in names])
-    return spark.read.csv(path, schema=typed, multiLine=line_breaks, **CSV_OPTIONS)
+    header, records = read_records(spark, path)
+    (names,) = csv.reader(io.StringIO(header, newline=""))
+    known = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)} if schema else {}
+    declared = {f"_{position}": known.get(name) for position, name in enumerate(names)}
+    fields = ", ".join(f"{column} {kind or 'string'}" for column, kind in declared.items())
+    # Filters are not pushed through a generator, so no record is parsed a second time to test it.
+    parsed = records.select(F.inline(F.array(F.from_csv("record", fields, CSV_OPTIONS))))
+    undeclared = [column for column, kind in declared.items() if kind is None]
+    inferred = zip(undeclared, infer_types(parsed, undeclared))
+    typed = parsed.withColumns({column: _without_nan(F.col(column).cast(kind), kind) for column, kind in inferred})
+    return typed.toDF(*names)
+
+
+def _without_nan(value: Column, kind: str) -> Column:
+    return F.when(~F.isnan(value), value) if kind in ("double", "float") else value
 
 
 def write_json(rows: DataFrame, path: str) -> None:

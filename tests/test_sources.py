@@ -180,14 +180,13 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path, encoding, line_end):
     assert_same_rows(samples.collect(), [(7.25, "NA", "a.jpg", "a.jpg"), (None, 'x, "y"', "Ö.jpg", "Ö.jpg")])
 
 
-def test_a_large_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
-    lines = ["sample_id,label", *(f'{number},"a, {"b" * 200}"' for number in range(50_000))]
-    write_files(tmp_path, {"large.csv": "\n".join(lines).encode("utf-8-sig"), "broken.csv": b'label\n"a\nb"'})
-    samples = read_samples(spark, f"{tmp_path}/large.csv", line_breaks=False)
+def test_a_large_csv_file_is_read_by_many_tasks_despite_its_line_breaks(spark, tmp_path):
+    lines = ["sample_id,label", *(f'{number},"a,\n{"b" * 200}"' for number in range(50_000))]
+    write_files(tmp_path, {"large.csv": "\n".join(lines).encode("utf-8-sig")})
+    samples = read_samples(spark, f"{tmp_path}/large.csv")
     assert samples.select(F.spark_partition_id()).distinct().count() > 1
-    assert samples.agg(F.count("*"), F.count_distinct("sample_id")).first() == (50_000, 50_000)
-    with pytest.raises(ValueError, match="ends inside quotes"):
-        read_samples(spark, f"{tmp_path}/broken.csv", line_breaks=False)
+    counts = F.count("*"), F.count_distinct("sample_id"), F.collect_set("label")
+    assert samples.agg(*counts).first() == (50_000, 50_000, ["a,\n" + "b" * 200])
 
 
 def test_samples_that_share_an_image_get_unique_ids_in_any_order(spark, tmp_path):
