@@ -18,13 +18,13 @@ from fieldfuse.models.growing import DEFAULT_FOREST, ForestSettings
 from fieldfuse.operators.photos import class_folders
 from fieldfuse.operators.risk import label_balance
 from fieldfuse.operators.slots import DEFAULT_REPLICATES
-from fieldfuse.plans import dataset, evaluation, forest, prediction, reports, stores, training
+from fieldfuse.plans import csv_dataset, dataset, evaluation, forest, prediction, reports, stores, training
 from fieldfuse.session import get_session
 from fieldfuse.sources import files
 from fieldfuse.sources.archive import read_photos
-from fieldfuse.sources.tables import write_table
+from fieldfuse.sources.tables import IMAGES_PER_FILE, write_table
 from fieldfuse.streaming import ingest, monitoring, serving
-from fieldfuse.streaming.io import read_photo_stream, read_stream
+from fieldfuse.streaming.io import await_together, read_stream
 
 Job = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -37,6 +37,7 @@ PATHS = {
     "scores": "Parquet files of logged scores",
     "samples": "Parquet files of labelled samples",
     "logs": "output of a training job, or a folder with the tables run_histories and epoch_scores",
+    "csv": "a headed CSV file, or a folder of them",
     "output": "folder for the results",
 }
 
@@ -72,6 +73,17 @@ def build_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
     label_balance(samples, settings.label_threshold).show()
 
 
+def encode_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add category codes and indicators to a CSV of samples whose types are not declared, and describe its columns."""
+    _, columns = csv_dataset.encode_csv(spark, args.csv, Inputs(spark, args.tables).vocabulary, args.output)
+    columns.orderBy("position").show(columns.count())
+
+
+def pack_dataset(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a dataset with its images bucketed, so that training and evaluation never shuffle them."""
+    dataset.pack_dataset(*_read_dataset(spark, args), args.output)
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit the forest and the fusion network, test the best epoch and write reports."""
     tables = Inputs(spark, args.tables)
@@ -95,6 +107,12 @@ def train_forest(spark: SparkSession, args: argparse.Namespace) -> None:
     forest.train_forest(samples, Inputs(spark, args.tables).vocabulary, args.output, _forest_settings(args))
 
 
+def grow_forest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the final climate forest on all complete samples, with fully grown trees."""
+    samples, _ = _read_dataset(spark, args)
+    forest.grow_full_forest(samples, Inputs(spark, args.tables).vocabulary, args.output, _forest_settings(args))
+
+
 def evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Test a saved model on held-out samples."""
     samples, images = _read_dataset(spark, args)
@@ -120,6 +138,17 @@ def store_photos(spark: SparkSession, args: argparse.Namespace) -> None:
     stores.update_photo_store(read_photos(spark, args.photos, vocabulary.classes), vocabulary, args.output)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the image files in the output of store-photos, build-dataset or pack-dataset."""
+    if files.exists(spark, f"{args.output}/dataset"):
+        store = dataset.image_store(spark, args.output)
+        store.compact(args.images_per_file)
+    else:
+        store = stores.compact_photo_store(spark, args.output, args.images_per_file)
+    for path in store.leftovers():
+        print(f"no longer used, and safe to delete: {path}")
+
+
 def embed_images(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a dataset's new images to a table of backbone features."""
     _, images = _read_dataset(spark, args)
@@ -141,8 +170,8 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def ingest_photos(spark: SparkSession, args: argparse.Namespace) -> None:
     """Resize and store photos as they land in the archive."""
-    photos, vocabulary = read_photo_stream(spark, args.photos), Inputs(spark, args.tables).vocabulary
-    ingest.ingest_photos(photos, vocabulary, args.output, args.interval).awaitTermination()
+    vocabulary, pace = Inputs(spark, args.tables).vocabulary, (args.interval, args.files_per_batch)
+    await_together(ingest.ingest_archive(spark, args.photos, vocabulary, args.output, *pace))
 
 
 def track_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,7 +210,6 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", required=True, metavar="PATH", help=PATHS[name])
         if "dataset" in paths:
             command.add_argument("--label-column", default="label", help="the class column of a dataset.csv file")
-            command.add_argument("--split-csv", action="store_true", help="no field has line breaks; read in parallel")
         return command
 
     command = add(build_dataset, "photos", "tables")
@@ -202,16 +230,22 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--resume", action="store_true", help="go on from the last finished epoch")
 
     _add_forest_options(add(train_forest, "dataset", "tables"))
+    _add_forest_options(add(grow_forest, "dataset", "tables"), depth=0)
     add(evaluate, "dataset", "model")
     add(predict, "requests", "photos", "model")
     add(report, "logs", "model", "dataset", "tables")
+    add(encode_csv, "csv", "tables")
+    add(pack_dataset, "dataset")
     add(store_photos, "photos", "tables")
+    add(compact).add_argument("--images-per-file", type=int, default=IMAGES_PER_FILE)
     add(embed_images, "dataset", "tables").add_argument("--backbone", default=DEFAULT_BACKBONE)
     add(query, "tables").add_argument("name", help="module and function, such as runs.epoch_metrics")
 
+    ingesting = add(ingest_photos, "photos", "tables")
+    ingesting.add_argument("--files-per-batch", type=int, help="default: as many as fill the cluster")
     for command in (
         add(serve, "requests", "photos", "model"),
-        add(ingest_photos, "photos", "tables"),
+        ingesting,
         add(track_metrics, "scores", "tables"),
         add(track_best_epochs, "scores", "tables"),
         add(track_climate, "requests", "model"),
@@ -233,7 +267,7 @@ def _values_of(options: Mapping[str, str], args: argparse.Namespace) -> dict:
 
 
 def _read_dataset(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
-    return dataset.read_dataset(spark, args.dataset, args.label_column, line_breaks=not args.split_csv)
+    return dataset.read_dataset(spark, args.dataset, args.label_column)
 
 
 def _image_settings(spark: SparkSession, args: argparse.Namespace) -> ImageSettings:
@@ -241,15 +275,14 @@ def _image_settings(spark: SparkSession, args: argparse.Namespace) -> ImageSetti
     return dataclasses.replace(views, preparation=views.preparation or dataset.photo_preparation(spark, args.dataset))
 
 
-def _add_forest_options(command: argparse.ArgumentParser) -> None:
+def _add_forest_options(command: argparse.ArgumentParser, depth: int = DEFAULT_FOREST.max_depth) -> None:
     command.add_argument("--trees", type=int, default=DEFAULT_FOREST.n_trees)
-    command.add_argument("--depth", type=int, default=DEFAULT_FOREST.max_depth)
-    command.add_argument("--forest-partitions", type=int, default=DEFAULT_FOREST.partitions)
+    command.add_argument("--depth", type=int, default=depth, help=f"0 for no limit (default: {depth})")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
 
 def _forest_settings(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(n_trees=args.trees, max_depth=args.depth, partitions=args.forest_partitions, seed=args.seed)
+    return ForestSettings(n_trees=args.trees, max_depth=args.depth or None, seed=args.seed)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,7 +10,7 @@ from fieldfuse.queries.runs import BEST_EPOCHS_SQL, EPOCH_METRICS_SQL
 from fieldfuse.queries.shared_sql import FOREST_SQL, MEASURED_REQUESTS_SQL, known_sql, scaled_sql
 from fieldfuse.runtime import fresh_folder
 from fieldfuse.streaming import ingest, monitoring, serving
-from fieldfuse.streaming.io import read_photo_stream, read_stream
+from fieldfuse.streaming.io import await_together, read_stream
 
 
 def epoch_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +74,7 @@ def predict_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each arriving photo at 224 x 224, and return its original size and stored channel means."""
     inputs, folder = Inputs(spark, data_dir), fresh_folder(spark, "ingest")
-    photos = read_photo_stream(spark, inputs.archive_path())
-    ingest.ingest_photos(photos, inputs.vocabulary, folder).awaitTermination()
+    await_together(ingest.ingest_archive(spark, inputs.archive_path(), inputs.vocabulary, folder))
     stored = map_images(ingest.ingested_photos(spark, folder), output=STATISTICS)
     return stored.select("path", "label", "source_height", "source_width", *CHANNEL_MEANS)
 

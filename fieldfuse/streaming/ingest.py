@@ -4,14 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldfuse.operators.joins import newest_versions
 from fieldfuse.operators.photos import list_photos
 from fieldfuse.plans.stores import PHOTO_SCHEMA, prepare_photos, with_status
 from fieldfuse.runtime import task_count
+from fieldfuse.sources.archive import is_table
 from fieldfuse.sources.tables import write_options
-from fieldfuse.streaming.io import start
+from fieldfuse.streaming.inbox import ARRIVAL, PhotoInbox
+from fieldfuse.streaming.io import read_stream, start
 from fieldfuse.vocabulary import Vocabulary
 
 
+def ingest_archive(
+    spark: SparkSession,
+    path: str,
+    vocabulary: Vocabulary,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+) -> list[StreamingQuery]:
+    """Start `ingest_photos` on a photo table if `path` ends in `.parquet`, else on a photo folder.
+
+    `files_per_batch` counts the table's Parquet files, or the folder's photos. With an `interval`, a second stream
+    keeps listing a folder. Pass the streams to `await_together`.
+    """
+    if is_table(path):
+        return [ingest_photos(read_stream(spark, path, "photo_files", files_per_batch), vocabulary, folder, interval)]
+    inbox = PhotoInbox(spark, path, f"{folder}/inbox", files_per_batch)
+    inbox.discover()
+    storing = _store(list_photos(inbox.read_stream(), vocabulary), folder, interval)
+    return [storing, inbox.watch(interval)] if interval else [storing]
+
+
 def ingest_photos(
     photos: DataFrame, vocabulary: Vocabulary, folder: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -21,11 +45,16 @@ def ingest_photos(
     all cores first, while they are still compressed.
     """
     listed = list_photos(photos, vocabulary).repartition(task_count(photos.sparkSession), "path")
-    prepared = with_status(prepare_photos(listed))
-    writer = prepared.writeStream.format("parquet").partitionBy("status").options(**write_options(prepared))
-    return start(photos.sparkSession, writer.option("path", f"{folder}/photos"), folder, interval)
+    return _store(listed.withColumn(ARRIVAL, F.lit(1)), folder, interval)
 
 
 def ingested_photos(spark: SparkSession, folder: str, status: str = "stored") -> DataFrame:
-    photos = spark.read.schema(f"{PHOTO_SCHEMA}, status string").parquet(f"{folder}/photos")
-    return photos.where(F.col("status") == status).drop("status")
+    """One row per path that has `status`. Of a file that has changed, the version that arrived last counts."""
+    versions = spark.read.schema(f"{PHOTO_SCHEMA}, {ARRIVAL} int, status string").parquet(f"{folder}/photos")
+    return newest_versions(versions, "path", ARRIVAL).where(F.col("status") == status).drop("status", ARRIVAL)
+
+
+def _store(listed: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
+    prepared = with_status(prepare_photos(listed, ARRIVAL))
+    writer = prepared.writeStream.format("parquet").partitionBy("status").options(**write_options(prepared))
+    return start(listed.sparkSession, writer.option("path", f"{folder}/photos"), folder, interval)

@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from fieldfuse.runtime import MIB, local_table, task_count, temporary_defaults
 from fieldfuse.sources import files
-from fieldfuse.sources.archive import as_photos, existing_root, is_table, list_files, with_file_size
 from fieldfuse.sources.tables import SCHEMAS, write_table
 
 BATCH = "batch"
@@ -38,19 +37,19 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
         # The file source takes a folder or a pattern, so a lone file is named by a pattern that matches only it.
         folder, _, file_name = files.literal_pattern(files.qualified(spark, path)).rpartition("/")
         path = f"{folder}/{{{file_name}}}"
-    return _reader(spark, SCHEMAS[name], files_per_batch).parquet(path)
+    return file_reader(spark, SCHEMAS[name], files_per_batch).parquet(path)
 
 
-def read_photo_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a photo table if `path` ends in `.parquet`, else the files that land in a photo folder.
+def file_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A file source that takes every file once, in batches of so many files or else of `batch_bytes`."""
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark))
 
-    A folder is listed at every trigger, and all files that the stream's state has not seen form one batch.
-    """
-    if is_table(path):
-        return with_file_size(read_stream(spark, path, "photo_files", files_per_batch))
-    root = existing_root(spark, path)
-    triggers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
-    return as_photos(list_files(triggers.select(F.lit(root))).dropDuplicates(["file"]), root)
+
+def batch_bytes(spark: SparkSession) -> int:
+    return task_count(spark) * BATCH_BYTES_PER_TASK
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
@@ -64,6 +63,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
+def await_together(streams: Sequence[StreamingQuery]) -> None:
+    """Wait until one of the streams ends or fails, then stop the others."""
+    try:
+        while not any(stream.awaitTermination(1) for stream in streams):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
+
+
 def for_each_change(
     changes: DataFrame, handle: Callable[[DataFrame, int], object], folder: str, interval: str | None
 ) -> StreamingQuery:
@@ -114,10 +123,3 @@ class BatchTable:
 
     def _partition(self, batch_id: int) -> str:
         return f"{self.folder}/{BATCH}={batch_id}"
-
-
-def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("maxBytesPerTrigger", task_count(spark) * BATCH_BYTES_PER_TASK)

@@ -49,8 +49,10 @@ def test_the_batch_jobs_feed_each_other(spark, tiny_dir, tmp_path, capsys):
     ("track-climate", "requests model", "daily"),
     ("track-risk", "samples tables", "risk"),
     ("store-photos", "photos tables", "images"),
+    ("pack-dataset", "dataset", "images"),
     ("embed-images", "dataset tables", "patch8"),
     ("train-forest --trees=2", "dataset tables", "predictions"),
+    ("grow-forest --trees=2", "dataset tables", "leaves"),
     ("query samples.risk_pivot", "tables", "risk_pivot"),
 ])
 def test_a_job_runs_to_its_end_and_fills_its_table(spark, tiny_dir, folder, job, options, table):

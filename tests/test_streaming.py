@@ -13,7 +13,7 @@ from fieldfuse.operators.requests import distinct_requests
 from fieldfuse.plans import stores
 from fieldfuse.queries import scoring, streams
 from fieldfuse.streaming import ingest, io, monitoring, serving
-from fieldfuse.streaming.io import STATE_SETTINGS, read_photo_stream, read_stream
+from fieldfuse.streaming.io import STATE_SETTINGS, read_stream
 from tests.helpers import assert_same_rows, by, noise_image, pixels_of, png, run_sql, write_files
 
 
@@ -150,6 +150,6 @@ def test_photos_can_arrive_as_files(spark, vocabulary, tmp_path, folder):
     empty = f"{vocabulary.classes[0]}/empty.jpg"
     for name in names:
         root = write_files(tmp_path / "archive", {name: png(noise_image(3, 4)), empty: b""})
-        ingest.ingest_photos(read_photo_stream(spark, root), vocabulary, folder).awaitTermination()
+        io.await_together(ingest.ingest_archive(spark, root, vocabulary, folder))
     assert sorted(by("path", ingest.ingested_photos(spark, folder))) == sorted(names)
     assert list(by("path", ingest.ingested_photos(spark, folder, "quarantined"))) == [empty]
