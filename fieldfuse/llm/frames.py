@@ -26,6 +26,7 @@ Columns = Mapping[str, object]
 SLICE_BYTES = MIB
 SPREAD_BYTES_PER_CORE = 4 * MIB
 MAX_BROADCAST_ROWS = 100_000
+SIEVE_WORDS = 2**20
 
 # Short row groups keep readers small even where one row holds megabytes.
 STEP_OPTIONS = {
@@ -56,6 +57,22 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _write_step(rows, f"{folder}/step-{next(numbers)}")
 
 
+@contextmanager
+def relay(spark: SparkSession) -> Iterator[Store]:
+    """As `scratch`, for steps that each read only the one before. Once a step is whole, that one is removed."""
+    paths = []
+    with files.temporary_folder(spark, runtime.shared_folder(spark)) as folder:
+
+        def store(rows: DataFrame) -> DataFrame:
+            paths.append(files.claim(spark, f"{folder}/step-{len(paths)}"))
+            written = _write_step(rows, paths[-1])
+            if len(paths) > 1:
+                files.remove_if_own(spark, paths[-2])
+            return written
+
+        yield store
+
+
 def _write_step(rows: DataFrame, path: str) -> DataFrame:
     with runtime.temporary_defaults(rows.sparkSession, STEP_SETTINGS):
         rows.write.options(**STEP_OPTIONS).parquet(path)
@@ -69,6 +86,19 @@ def look_up(rows: DataFrame, table: DataFrame, on: str, row_key: str, how: str =
     return join_lookup(rows, table, on, row_key, how)
 
 
+def sifted(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in `table`, and those that surely have none and so can skip a join's shuffle.
+
+    The keys of `table` are hashed into a broadcast sieve of `SIEVE_WORDS` 64-bit words. More keys let more rows through.
+    """
+    slot = F.xxhash64(F.col(on).cast("bigint"))
+    word, bit = F.pmod(F.shiftright(slot, 6), F.lit(SIEVE_WORDS)), F.pmod(slot, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.bit_get("_bits", bit) == 1)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
