@@ -7,7 +7,7 @@ columns of their input. Every stage accepts nulls in any column, texts of any le
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.frames import stored
+from fieldfuse.llm.frames import relay, stored
 from fieldfuse.llm.jaccard_join import drop_near_duplicates
 from fieldfuse.llm.mixing import cycled_weights, mix_documents
 from fieldfuse.llm.packing import pack_pieces
@@ -56,8 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the table `documents`. Each result is written to the shared folder and read back.
+
+    A stage's table is removed as soon as the next one is whole. Only the last stays.
+    """
+    docs, (last_name, last_stage) = read_table(spark, sf_dir, "documents"), STAGES[-1]
+    with relay(spark) as store:
+        for _, stage in STAGES[:-1]:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir), last_name)
