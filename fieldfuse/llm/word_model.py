@@ -1,145 +1,222 @@
 """Interpolated modified Kneser-Ney trigram models over all words, one for each half of each language.
 
-Words are told apart by 64-bit fingerprints. Every word and n-gram is counted, so the models grow with the corpus and
-stay in tables. A log probability is split into terms that each depend on one run of up to three words: the word's own
-probability, the backoffs of its contexts, and what each longer gram gains over backing off. The terms of a run that a
-model has not seen are 0. Scoring a text thus adds up weights by key, of which frequent ones are broadcast and the rest
-joined.
+Words are told apart by 64-bit fingerprints, and every word and n-gram is counted. The models grow with the corpus, so
+they are partitioned by hash, and a task holds its part as sorted arrays. The corpus is swept twice:
+
+1. Trigrams meet by their middle word. That brings together all that a trigram's own count, its context's and its
+   suffix's depend on. Those of a hot middle word meet twice instead, by their first and by their last two words.
+2. Each trigram of a line goes to the part with the entries of its suffixes, which is chosen by the shortest of them that
+   is not hot. The entries of hot keys are broadcast. The scores return to the line.
+
+Each sweep is made in several passes over ranges of the hash, so that the disks hold only one pass's shuffle at a time.
 """
 
-from functools import reduce
+import functools
+import itertools
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import bounds_of, mix, ramp
-from fieldfuse.llm.frames import Columns, Store, look_up, map_texts, spread
-from fieldfuse.llm.key_tables import sum_weights
-from fieldfuse.llm.kneser_ney import BEGIN, END, discounts_of
+from fieldfuse.llm.arrays import bounds_of, tally
+from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts, slices, spread, tasks_for
+from fieldfuse.llm.packs import PACK_SCHEMA, packed, unpacked
+from fieldfuse.llm.word_counts import (
+    BEGIN, END, N_ENTRY_FIELDS, Census, ModelPart, Totals, distinct_trigrams, entries_by_first_pair,
+    entries_by_last_pair, find, suffix_keys,
+)
 from fieldfuse.llm.words import Words
+from fieldfuse.runtime import MIB, fetch_small
 
-PLACES = ("first", "second", "third")
-HALVES = (0, 1)
+COUNTING_PASSES, SCORING_PASSES = 3, 5
+LEAST_PASS_WORDS = 4_000_000
+WORDS_PER_TASK = 500_000
+TYPICAL_WORD_BYTES = 7
+SLICE_BYTES = 2 * MIB
 
-# A run that only one half has weighs 0 for the texts that hold it. From this many occurrences on it is listed all the
-# same, so that it can be broadcast instead of crowding one task of the join.
-CROWDING_COUNT = 64
+# A key is hot if it would make up this share of a task. The lines that are sampled to tell hold it about so many times.
+HOT_SHARE, HOT_IN_SAMPLE = 1 / 8, 32
+MAX_HOT_KEYS = 250_000
+MAX_LANGUAGES = 1_000_000
 
+# Scores travel as whole multiples of this, so that their sums don't depend on the order.
+SCORE_UNIT = 2.0**-24
 
-def word_log_perplexities(texts: DataFrame, store: Store) -> DataFrame:
-    """Per row of `line_key`, `language_key`, `half` and `text`: the key and its `word_log_perplexity`.
+# The kinds of packs. Entries sort before the trigrams that look them up.
+ENTRIES, LOOKUPS, SCORES, BY_MIDDLE, BY_FIRST_PAIR, BY_LAST_PAIR, TOTALS = range(7)
+EVERY_TASK = -1
 
-    That is the mean negative natural log probability per word, the text's end included, under the model of the other
-    half of its language. Both models of a language spread what they hold back evenly over all its words.
-    """
-    tagged = spread(texts).select(
-        F.col("line_key").alias("doc_id"),
-        (F.col("half") == 1).alias("held_out"),
-        F.concat_ws(" ", "language_key", "text").alias("text"),
-    )
-    sums = sum_weights(tagged, _keys_of, _weights(_adjusted_counts(tagged, store), store), store)
-    log_probability = F.when(F.col("held_out"), F.col("weight_0")).otherwise(F.col("weight_1"))
-    n_predicted = (F.col("n_keys") - 2) / len(PLACES)
-    per_word = (-log_probability / n_predicted).alias("word_log_perplexity")
-    return sums.select(F.col("doc_id").alias("line_key"), per_word)
-
-
-def _padded(tagged: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of `BEGIN`, `BEGIN`, the words and `END` of all texts, and how many each text has.
-
-    A tagged text starts with a word for its language, which goes into every fingerprint.
+
+@dataclass(frozen=True)
+class Sweep:
+    """Tasks are numbered through all passes."""
+
+    n_passes: int
+    tasks_per_pass: int
+
+    def task_of(self, keys: np.ndarray) -> np.ndarray:
+        return keys % (self.n_passes * self.tasks_per_pass)
+
+    def dealt(self, packs: DataFrame) -> DataFrame:
+        return packs.repartitionById(self.tasks_per_pass, "task")
+
+
+def word_log_perplexities(lines: DataFrame, store: Store) -> DataFrame:
+    """Per row of `line_key`, `language_key`, `half` and `text`: the key and two means of negative log probability.
+
+    They run over the words and the end of the line, under the model of the other half of its language.
+    `word_log_perplexity` uses the whole model, `unigram_log_perplexity` only its lowest order. Both models of a language
+    spread what they hold back evenly over all its words.
     """
-    words = Words(tagged)
-    tags, symbols, lengths = words.bounds[:-1], words.hashes.copy(), words.counts + 2
-    symbols[tags] = BEGIN
-    edges = np.column_stack([tags, words.bounds[1:]]).ravel()
-    symbols = np.insert(symbols, edges, np.tile(np.array([BEGIN, END], np.uint64), len(tags)))
-    return mix(symbols + np.repeat(mix(words.hashes[tags]), lengths)), lengths
-
-
-def _keys_of(tagged: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The `_key` of the three grams that end at each word and at `END`, and of the two contexts of the first."""
-    symbols, lengths = _padded(tagged)
-    runs = [symbols]
-    for back in (1, 2):
-        runs.append(runs[-1] ^ np.roll((symbols << back) | (symbols >> (64 - back)), back))
-    within_text = ramp(lengths)[:, None] >= (1, 1, 2)
-    return np.column_stack(runs)[within_text].view(np.int64), bounds_of(3 * lengths - 4)
-
-
-def _key(places: tuple[str, ...]) -> Column:
-    """A fingerprint of a run of words, each rotated by its distance from the last. The empty run is its language."""
-    rotated = [
-        F.shiftleft(place, back).bitwiseOR(F.shiftrightunsigned(place, -back % 64))
-        for back, place in enumerate(reversed(places))
-    ]
-    return reduce(lambda key, word: key.bitwiseXOR(word), rotated) if rotated else F.col("language")
-
-
-def _trigrams(batch: pa.RecordBatch) -> Columns:
-    symbols, lengths = _padded(batch["text"])
-    symbols, ends = symbols.view(np.int64), np.flatnonzero(ramp(lengths) >= 2)
-    return {
-        "language": np.repeat(symbols[bounds_of(lengths)[:-1]], lengths - 2),
-        "held_out": np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), lengths - 2),
-        **{place: symbols[ends - back] for back, place in enumerate(reversed(PLACES))},
-    }
-
-
-def _adjusted_counts(tagged: DataFrame, store: Store) -> list[DataFrame]:
-    """Words, pairs and trigrams with their occurrences, `n_all`, and each half's Kneser-Ney count, `n_0` and `n_1`.
-
-    A `language` is named by its fingerprint of `BEGIN`.
+    spark = lines.sparkSession
+    sizes = store(lines.groupBy("language_key").agg(F.sum(F.octet_length("text")).alias("n_bytes")))
+    sizes = fetch_small(sizes, "the list of languages", MAX_LANGUAGES).sort_by("language_key")
+    n_words = 1 + sizes["n_bytes"].fill_null(0).to_numpy().sum() / TYPICAL_WORD_BYTES
+    passes = (min(most, math.ceil(n_words / LEAST_PASS_WORDS)) for most in (COUNTING_PASSES, SCORING_PASSES))
+    counting, scoring = (Sweep(n, tasks_for(spark, n_words / n, WORDS_PER_TASK)) for n in passes)
+    hot_count = HOT_SHARE * n_words / (counting.n_passes * counting.tasks_per_pass)
+    census = spark.sparkContext.broadcast(_take_census(lines, sizes["language_key"].to_numpy(), hot_count))
+
+    def swept(sweep: Sweep, one_pass: functools.partial) -> DataFrame:
+        return functools.reduce(DataFrame.union, (store(one_pass(number)) for number in range(sweep.n_passes)))
+
+    counted = swept(counting, functools.partial(_count, spread(lines), census, counting, scoring))
+    shared = spark.sparkContext.broadcast(_known_to_all(counted, census.value))
+    sums = swept(scoring, functools.partial(_score, spread(lines), counted, census, shared, scoring))
+    shared.destroy()
+    n_predicted = F.sum("n_trigrams") - 1
+    means = ((F.sum(name) * SCORE_UNIT / n_predicted).alias(f"{name}_log_perplexity") for name in ("word", "unigram"))
+    return sums.groupBy("line_key").agg(*means)
+
+
+def _trigrams(batch: pa.RecordBatch, languages: np.ndarray, n_begins: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Three words and `2 * language + half`, and the row of each, once every line has four marks around it.
+
+    With two of `BEGIN`, each word and `END` is the middle of a trigram. With three, each word and each mark is the last.
     """
-    schema = "language bigint, held_out boolean" + "".join(f", {place} bigint" for place in PLACES)
-    levels = [store(map_texts(tagged, _trigrams, schema).groupBy("language", *PLACES).agg(
-        F.count("*").alias("n_all"), F.count_if(~F.col("held_out")).alias("n_0"), F.count_if("held_out").alias("n_1")
-    ))]
-    for places in (PLACES[1:], PLACES[2:]):
-        opens_text = F.col(places[0]) == F.col("language")
-        counts = [F.sum(F.when(opens_text, F.col(n)).otherwise(F.least(n, F.lit(1)))).alias(n) for n in ("n_0", "n_1")]
-        levels.append(store(levels[-1].groupBy("language", *places).agg(F.sum("n_all").alias("n_all"), *counts)))
-    return levels[::-1]
-
-
-def _weights(levels: list[DataFrame], store: Store) -> DataFrame:
-    """Each `key` that can add to a score, with `n_all` and the sum of its terms under the model of either half."""
-    needed = ((F.col("n_0") > 0) & (F.col("n_1") > 0)) | (F.col("n_all") >= CROWDING_COUNT)
-    terms, shorter = [], None
-    for length, counts in enumerate(levels, 1):
-        places = PLACES[-length:]
-        discounts = counts.groupBy("language").agg(*(discounts_of(f"n_{h}").alias(f"discounts_{h}") for h in HALVES))
-        grams = counts.join(F.broadcast(store(discounts)), "language").select(
-            _key(places).alias("key"), _key(places[:-1]).alias("context"), _key(places[1:]).alias("suffix"),
-            "n_all", "n_0", "n_1", *_per_half("discount", "if(n_{h} = 0, 0, discounts_{h}[int(least(n_{h}, 3)) - 1])"),
-        )
-        contexts = grams.groupBy("context").agg(
-            F.sum("n_all").alias("n_all"),
-            *_per_half("n", "sum(n_{h})"),
-            *_per_half("backoff", "coalesce(try_divide(sum(discount_{h}), sum(n_{h})), 1)"),
-            F.count("*").alias("n_followers"),
-        )
-        if shorter is None:
-            contexts = store(contexts)
-            uniform = contexts.select("context", *_per_half("lower", "1 / n_followers"))
-            grams, gain = grams.join(F.broadcast(uniform), "context"), "ln(probability_{h})"
-        else:
-            contexts = store(contexts.where(needed))
-            backoffs = _per_half("weight", "ln(backoff_{h})")
-            terms.append(contexts.select(F.col("context").alias("key"), "n_all", *backoffs))
-            grams = look_up(store(grams.where(needed)), shorter, "suffix", "key")
-            gain = "ln(probability_{h} / (backoff_{h} * lower_{h}))"
-        totals = contexts.select("context", "backoff_0", "backoff_1", *_per_half("total", "n_{h}"))
-        probability = "(n_{h} - discount_{h}) / greatest(total_{h}, 1) + backoff_{h} * lower_{h}"
-        mixed = look_up(grams, totals, "context", "key").select("*", *_per_half("probability", probability))
-        mixed = store(mixed.select("key", "n_all", "probability_0", "probability_1", *_per_half("weight", gain)))
-        terms.append(mixed.select("key", "n_all", "weight_0", "weight_1"))
-        shorter = mixed.select(F.col("key").alias("suffix"), *_per_half("lower", "probability_{h}"))
-    by_key = reduce(DataFrame.union, terms).groupBy("key")
-    return store(by_key.agg(F.max("n_all").alias("n_all"), *_per_half("weight", "sum(weight_{h})")))
-
-
-def _per_half(name: str, formula: str) -> list[Column]:
-    return [F.expr(formula.format(h=half)).alias(f"{name}_{half}") for half in HALVES]
+    words, language_keys = Words(batch["text"]), batch["language_key"].to_numpy()
+    bounds = bounds_of(words.counts + 4)
+    symbols, is_start = np.full(bounds[-1], END), np.ones(bounds[-1], bool)
+    symbols[bounds[:-1, None] + np.arange(n_begins)] = BEGIN
+    symbols[np.arange(len(words)) + 4 * words.owners + n_begins] = words.hashes.view(np.int64)
+    symbols += np.repeat(language_keys, words.counts + 4)
+    is_start[bounds[1:, None] - (1, 2)] = False
+    starts, rows = np.flatnonzero(is_start), np.repeat(np.arange(len(batch)), words.counts + 2)
+    models = 2 * np.searchsorted(languages, language_keys) + batch["half"].to_numpy()
+    return [*(symbols[place:][starts] for place in range(3)), models[rows]], rows
+
+
+def _take_census(lines: DataFrame, languages: np.ndarray, hot_count: float) -> Census:
+    """Which keys are hot decides only where they are counted and looked up, so a sample is enough to tell."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        (*words, models), _ = _trigrams(batch, languages, n_begins=3)
+        keys, first, counts = np.unique(np.concatenate(suffix_keys(*words)), return_index=True, return_counts=True)
+        return {"key": keys, "language": models[first % len(models)] // 2, "n": counts}
+
+    sample = lines.where(F.xxhash64("line_key") % max(1, int(hot_count / HOT_IN_SAMPLE)) == 0)
+    counts = map_texts(sample, count, "key bigint, language bigint, n bigint").groupBy("key", "language").sum("n")
+    hottest = counts.where(F.col("sum(n)") >= HOT_IN_SAMPLE).orderBy(F.desc("sum(n)")).limit(MAX_HOT_KEYS)
+    hot = hottest.toArrow().sort_by("key")
+    return Census(languages, hot["key"].to_numpy(), hot["language"].to_numpy())
+
+
+def _route(keys: list[np.ndarray], census: Census, last_resort: np.ndarray) -> np.ndarray:
+    """The first of `keys` that is not hot."""
+    route, undecided = keys[0].copy(), np.arange(len(last_resort))
+    for longer in [*keys[1:], last_resort]:
+        undecided = undecided[find(census.hot_keys, route[undecided]) >= 0]
+        route[undecided] = longer[undecided]
+    return route
+
+
+def _count(lines: DataFrame, census: Broadcast, counting: Sweep, scoring: Sweep, number: int) -> DataFrame:
+    """One pass of the first sweep. It gives packs of `TOTALS`, and of `ENTRIES` for the tasks of the second."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            fields, _ = _trigrams(batch, census.value.languages, n_begins=2)
+            is_hot = find(census.value.hot_keys, fields[1]) >= 0
+            for kind, by in {BY_MIDDLE: [1], BY_FIRST_PAIR: [0, 1], BY_LAST_PAIR: [1, 2]}.items():
+                chosen = np.flatnonzero(is_hot != (kind == BY_MIDDLE))
+                tasks = counting.task_of(suffix_keys(*(fields[place][chosen] for place in by))[-1])
+                now = np.flatnonzero(tasks // counting.tasks_per_pass == number)
+                own = [field[chosen[now]] for field in fields]
+                # Sorted by middle word and model, those two fields all but vanish in the shuffle's compression.
+                order = (own[1] + own[3]) << 48 | suffix_keys(*own)[-1] & 2**48 - 1
+                _, first, counts = np.unique(order, return_index=True, return_counts=True)
+                yield packed(kind, tasks[now[first]], [*(field[first] for field in own), counts])
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        packs, totals = defaultdict(list), Totals(census.value)
+        for kind, data in _kinds_and_data(batches):
+            packs[kind].append(data)
+        cold = distinct_trigrams(unpacked(packs.pop(BY_MIDDLE, ()), 5))
+        for kind, entries_of in ((BY_FIRST_PAIR, entries_by_first_pair), (BY_LAST_PAIR, entries_by_last_pair)):
+            trigrams = np.hstack([cold, distinct_trigrams(unpacked(packs.pop(kind, ()), 5))])
+            for entries, keys in entries_of(trigrams, totals):
+                tasks = scoring.task_of(_route(keys, census.value, keys[-1]))
+                yield packed(ENTRIES, np.where(find(census.value.hot_keys, keys[-1]) < 0, tasks, EVERY_TASK), entries)
+        used = np.flatnonzero(totals.counters)
+        yield packed(TOTALS, np.full(len(used), EVERY_TASK), [used, totals.counters[used]])
+
+    return map_batches(counting.dealt(map_batches(lines, send, PACK_SCHEMA)), receive, PACK_SCHEMA)
+
+
+def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[bytes]]:
+    """The summed counters of `Totals`, and the packs with the entries of hot keys, at most two for each."""
+
+    def unpack(batch: pa.RecordBatch) -> Columns:
+        return dict(zip(("counter", "n"), unpacked(batch["data"].to_pylist(), 2)))
+
+    partial, entries = (counted.where(f"task = {EVERY_TASK} AND kind = {kind}") for kind in (TOTALS, ENTRIES))
+    summed = map_texts(partial, unpack, "counter bigint, n bigint", "data").groupBy("counter").sum("n").toArrow()
+    counters = Totals(census).counters
+    counters[summed["counter"].to_numpy()] = summed["sum(n)"].to_numpy()
+    return counters, entries.toArrow()["data"].to_pylist()
+
+
+def _score(
+    lines: DataFrame, counted: DataFrame, census: Broadcast, shared: Broadcast, scoring: Sweep, number: int
+) -> DataFrame:
+    """One pass of the second sweep. It gives each line the sums over those of its trigrams that belong to the pass."""
+
+    def send(batch: pa.RecordBatch) -> Columns:
+        fields, rows = _trigrams(batch, census.value.languages, n_begins=3)
+        line_keys = batch["line_key"].to_numpy()[rows]
+        tasks = scoring.task_of(_route(suffix_keys(*fields[:3]), census.value, line_keys))
+        now = np.flatnonzero(tasks // scoring.tasks_per_pass == number)
+        return packed(LOOKUPS, tasks[now], [field[now] for field in (*fields, line_keys)])
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counters, entries = shared.value[0], list(shared.value[1])
+        part = functools.cache(lambda: ModelPart(unpacked(entries, N_ENTRY_FIELDS), Totals(census.value, counters)))
+        for batch in slices(batches, "data", SLICE_BYTES):
+            packs = list(_kinds_and_data([batch]))
+            entries += [data for kind, data in packs if kind == ENTRIES]
+            if (asked := unpacked((data for kind, data in packs if kind == LOOKUPS), 5)).size:
+                scores = part().log_probabilities(asked[:3], asked[3] // 2, 1 - asked[3] % 2)
+                surprises = (np.rint(score / -SCORE_UNIT).astype(np.int64) for score in scores)
+                yield packed(SCORES, asked[4] % scoring.tasks_per_pass, [asked[4], *surprises])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        line_keys, *surprises = unpacked((data for _, data in _kinds_and_data(batches)), 3)
+        order, (lines_seen, counts) = np.argsort(line_keys), tally(line_keys)
+        word, unigram = (np.add.reduceat(values[order], bounds_of(counts)[:-1]) for values in surprises)
+        yield {"line_key": lines_seen, "n_trigrams": counts, "word": word, "unigram": unigram}
+
+    first = number * scoring.tasks_per_pass
+    own_entries = counted.where(F.col("task").between(first, first + scoring.tasks_per_pass - 1))
+    met = scoring.dealt(map_texts(lines, send, PACK_SCHEMA, "text", SLICE_BYTES).union(own_entries))
+    scores = map_batches(met.sortWithinPartitions("kind"), look_up, PACK_SCHEMA)
+    return map_batches(scoring.dealt(scores), add_up, "line_key bigint, n_trigrams bigint, word bigint, unigram bigint")
+
+
+def _kinds_and_data(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    return itertools.chain.from_iterable(zip(batch["kind"].to_pylist(), batch["data"].to_pylist()) for batch in batches)
