@@ -53,7 +53,10 @@ class Lexicon:
 
     @classmethod
     def count(cls, texts: DataFrame, space: GramSpace, store: Store) -> Self:
-        """From exact counts of all words of `text`, by `language_key`."""
+        """From exact counts of all words of `text`, by `language_key`.
+
+        Among thousands of languages, each gets an even share of `MAX_LEXICON_WORDS`.
+        """
         if space.n_symbols <= FIRST_WORD_SYMBOL:
             raise ValueError(f"more than {FIRST_WORD_SYMBOL} symbols are needed to leave room for words")
         schema = "language_key bigint, word bigint, n bigint"
@@ -61,9 +64,7 @@ class Lexicon:
         counts = counted.groupBy("language_key", "word").agg(F.sum("n").alias("n"))
         rank = F.row_number().over(Window.partitionBy("language_key").orderBy(F.desc("n"), "word"))
         frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)
-        fetched = store(frequent).limit(MAX_LEXICON_WORDS + 1).toArrow()
-        if len(fetched) > MAX_LEXICON_WORDS:
-            raise ValueError(f"so many languages would need more than {MAX_LEXICON_WORDS} words")
+        fetched = store(frequent).orderBy("rank", "language_key").limit(MAX_LEXICON_WORDS).toArrow()
         language, word, rank = (fetched[name].to_numpy() for name in ("language_key", "word", "rank"))
         return cls(space, pd.Index(np.unique(language)), pd.Index(word + language), rank + FIRST_WORD_SYMBOL - 1)
 

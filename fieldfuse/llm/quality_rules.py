@@ -4,8 +4,9 @@ Below the band a text is too predictable to be prose (menus, shouting, keyword l
 (gibberish, or the wrong language). The models and bands are learnt from all documents of the corpus itself.
 
 A text must satisfy two kinds of model. One reads its rhythm, from frequent words and the shapes of the others. The
-other tells all words apart, and so finds junk of ordinary shape. Its band has only an upper edge: words that are
-easy to predict mark a quotation or a copy, of which deduplication must be able to keep one.
+other tells all words apart, and so finds junk of ordinary shape. Each has an upper and a lower edge. The lower ones
+spare a text that is merely quoted: its words are ordinary, and only their order is known by heart. Such a text is a
+near copy or shares a passage, and deduplication must be able to keep one of those.
 
 A model finds its own training text likely, most of all where that is like nothing else. So the distinct lines of a
 language are split in two, a model is counted on each half, and every line is scored by the half that it is not in.
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fieldfuse.functions.numeric import all_of, any_of
 from fieldfuse.llm import kneser_ney
 from fieldfuse.llm.arrays import as_blobs
 from fieldfuse.llm.frames import Columns, Store, boxed, look_up, map_texts, scratch, spread, stored, texts_of, unboxed
@@ -34,10 +36,13 @@ from fieldfuse.llm.words import WORD_PATTERN, Words, window_hashes
 from fieldfuse.operators.joins import sized
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-MEASURED_SCHEMA = ", ".join(f"{name} bigint" for name in ("doc_id", "content_key", "language_key", *COUNTS))
+MEASURED_SCHEMA = ", ".join(f"{name} bigint" for name in ("doc_id", "content_key", "language_key", "kin", *COUNTS))
 LINE_SCHEMA = "line_key bigint, language_key bigint, half bigint, text string"
 ENCODED_SCHEMA = "line_key bigint, n_words bigint, language bigint"
-LOG_PERPLEXITIES = ("log_perplexity", "word_log_perplexity")
+LOG_PERPLEXITIES = ("log_perplexity", "word_log_perplexity", "unigram_log_perplexity")
+
+# Texts count as kin if the least fingerprints of their runs of so many words agree, as those of near copies mostly do.
+KIN_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -60,13 +65,15 @@ class QualityRules:
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: `doc_id`, the `COUNTS`, `base_failed`, `perplexity`, its band `lowest` to `highest`, and `kept`.
 
-    `perplexity` is that of the rhythm. The one over all words is `word_perplexity`, with its limit `word_highest`.
+    `perplexity` is that of the rhythm. The one over all words is `word_perplexity`, with the band `word_lowest` to
+    `word_highest`. Neither lower edge applies to a text that is `quoted`.
 
     A text fails the base rules if it is too short, or if too many of its words lie in repeated windows; null and
     empty texts therefore do. Texts of any length count in full. A null `lang` is a language of its own. Every row is
-    judged, whether its id is null or repeated. Copies of a line count once in the models. Copies of a text count once
-    in the bands, and share a verdict; a perplexity on the edge of its band is inside. Other columns are ignored, and
-    no rows give no rows.
+    judged, whether its id is null or repeated. Copies of a line count once in the models. Copies of a text share a
+    verdict, and with their near copies count about once in the bands; a perplexity on the edge of its band is inside.
+    Bands are relative, so a language's only text is kept, whatever it says. Other columns are ignored, and no rows give
+    no rows.
     """
     return _verdicts(docs, rules).drop("content_key")
 
@@ -87,16 +94,19 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     with scratch(docs.sparkSession) as store:
         perplexities = _score_texts(texts, rules.grams, store)
         measured = store(map_texts(texts, _measure, MEASURED_SCHEMA))
-        return stored(_apply_bands(store(look_up(measured, perplexities, "content_key", "doc_id")), rules), "verdicts")
+        scored = store(look_up(measured, perplexities, "content_key", "doc_id"))
+        return stored(_apply_bands(scored, rules, store), "verdicts")
 
 
 def _measure(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    return dict(zip(batch.column_names, batch.columns)) | text_statistics(words, byte_histograms(words))
+    windows, spans = window_hashes(words.hashes, KIN_WORDS).view(np.int64), itertools.pairwise(words.bounds.tolist())
+    kin = [windows[at:max(at, stop - KIN_WORDS + 1)].min(initial=0) for at, stop in spans]
+    return dict(zip(batch.column_names, batch.columns), kin=kin) | text_statistics(words, byte_histograms(words))
 
 
 def _score_texts(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
-    """Both log perplexities of each `content_key`, over all its lines. A text without words is one empty line."""
+    """The log perplexities of each `content_key`, over all its lines. A text without words is one empty line."""
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
     placed = texts.select("content_key", "language_key", F.explode_outer(filled).alias("text"))
     placed = placed.withColumn("line_key", F.xxhash64("language_key", "text"))
@@ -161,32 +171,43 @@ def _score(encoded: DataFrame, model: HashedModel, store: Store) -> DataFrame:
         shared.destroy()
 
 
-def _apply_bands(scored: DataFrame, rules: QualityRules) -> DataFrame:
-    n_words, log_perplexity, by_words = F.col("n_words"), F.col("log_perplexity"), F.col("word_log_perplexity")
+def _apply_bands(scored: DataFrame, rules: QualityRules, store: Store) -> DataFrame:
+    n_words, (rhythm, words, unigram) = F.col("n_words"), LOG_PERPLEXITIES
     base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
 
-    distinct = scored.where(~base_failed).dropDuplicates(["content_key"])
-    both = _band(log_perplexity, rules).alias("band"), _band(by_words, rules).alias("word_band")
-    rough = distinct.join(F.broadcast(distinct.groupBy("language_key").agg(*both)), "language_key")
-    # A crowd far from the others, such as near copies of one text, still pulls at the bands. So they are drawn again.
-    usual = rough.where(F.abs(log_perplexity - F.col("band.centre")) <= F.col("band.reach"))
-    bands = usual.groupBy("language_key").agg(*both)
-
-    chance = rules.chance_width / F.sqrt(n_words + 1)
-    centre, reach = F.col("band.centre"), F.col("band.reach") + chance
-    word_centre, word_reach = F.col("word_band.centre"), F.col("word_band.reach") + chance
-    inside = (F.abs(log_perplexity - centre) <= reach) & (by_words - word_centre <= word_reach)
-    return scored.join(F.broadcast(bands), "language_key", "left").select(
+    def with_bands(rows: DataFrame, voters: DataFrame) -> DataFrame:
+        bands = (_band(F.col(name), rules).alias(f"{name}_band") for name in LOG_PERPLEXITIES)
+        return look_up(rows, store(voters.groupBy("language_key").agg(*bands)), "language_key", "content_key", "left")
+
+    def offset(name: str) -> Column:
+        return F.col(name) - F.col(f"{name}_band.centre")
+
+    def reach(name: str) -> Column:
+        return F.col(f"{name}_band.reach") + rules.chance_width / F.sqrt(n_words + 1)
+
+    def described(name: str, prefix: str) -> list[Column]:
+        centre = F.col(f"{name}_band.centre")
+        values = {"perplexity": F.col(name), "lowest": centre - reach(name), "highest": centre + reach(name)}
+        return [F.exp(value).alias(prefix + label) for label, value in values.items()]
+
+    delegate = F.min_by(F.struct("language_key", "content_key", *LOG_PERPLEXITIES), "content_key").alias("delegate")
+    voters = store(scored.where(~base_failed).groupBy("language_key", "kin").agg(delegate).select("delegate.*"))
+    # A crowd far from the others, such as junk of one kind, still pulls at the bands. So they are drawn again.
+    is_usual = all_of(F.abs(offset(name)) <= F.col(f"{name}_band.reach") for name in (rhythm, words))
+    banded = with_bands(scored, with_bands(voters, voters).where(is_usual))
+
+    quoted = (offset(unigram) - offset(words) > F.col(f"{words}_band.reach") / 2) & (offset(unigram) >= -reach(unigram))
+    too_erratic = any_of(offset(name) > reach(name) for name in (rhythm, words))
+    too_predictable = any_of(offset(name) < -reach(name) for name in (rhythm, words)) & ~quoted
+    return banded.select(
         "doc_id",
         "content_key",
         *COUNTS,
         base_failed.alias("base_failed"),
-        (~base_failed & inside).alias("kept"),
-        F.exp(log_perplexity).alias("perplexity"),
-        F.exp(centre - reach).alias("lowest"),
-        F.exp(centre + reach).alias("highest"),
-        F.exp(by_words).alias("word_perplexity"),
-        F.exp(word_centre + word_reach).alias("word_highest"),
+        (~base_failed & ~too_erratic & ~too_predictable).alias("kept"),
+        *described(rhythm, ""),
+        *described(words, "word_"),
+        quoted.alias("quoted"),
     )
 
 

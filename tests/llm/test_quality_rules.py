@@ -6,12 +6,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from fieldfuse.llm import key_tables, kneser_ney, queries
+from fieldfuse.llm import kneser_ney, lexicon, queries, word_model
 from fieldfuse.llm.frames import scratch
 from fieldfuse.llm.kneser_ney import BEGIN, END, GramSpace
 from fieldfuse.llm.quality_rules import COUNTS, filter_documents, judge_documents
 from fieldfuse.llm.word_model import word_log_perplexities
-from tests.llm.corpus import bag, documents, odd_rows, prose, rows_of, with_clashing_columns, words_of
+from tests.llm.corpus import bag, documents, edited, odd_rows, prose, rows_of, with_clashing_columns, words_of
 
 
 def plain_counts(text):
@@ -68,7 +68,8 @@ def test_hashed_models_equal_the_recursive_definition(spark, monkeypatch):
 
 
 def test_word_models_equal_the_recursive_definition(spark, monkeypatch):
-    monkeypatch.setattr(key_tables, "MAX_BROADCAST_KEYS", 50)
+    monkeypatch.setattr(word_model, "LEAST_PASS_WORDS", 500)
+    monkeypatch.setattr(word_model, "WORDS_PER_TASK", 10_000)
     draw, words = random.Random(2), range(2, 900)
     texts = [
         (number % 2, number // 2 % 2, draw.choices(words, [1 / word for word in words], k=draw.randint(0, 40)))
@@ -78,7 +79,7 @@ def test_word_models_equal_the_recursive_definition(spark, monkeypatch):
     rows = [(key, language, half, " ".join(map(str, text)) or None) for key, (language, half, text) in enumerate(texts)]
     frame = spark.createDataFrame(rows, "line_key long, language_key long, half long, text string")
     with scratch(spark) as store:
-        found = dict(word_log_perplexities(frame, store).collect())
+        found = dict(word_log_perplexities(frame, store).select("line_key", "word_log_perplexity").collect())
 
     def expected(language, half, text):
         n_symbols = 1 + len({word for other in texts if other[0] == language for word in other[2]})
@@ -149,6 +150,21 @@ def test_what_a_third_of_the_texts_share_does_not_open_the_band(spark, addition)
         assert len(rejected) == 12
 
 
+def test_a_crowd_of_near_copies_is_kept_and_neither_it_nor_thin_languages_move_the_bands(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_LEXICON_WORDS", 300)
+    draw, vocabulary = random.Random(4), words_of(prose(0, 2000))
+    texts = [" ".join(draw.choices(vocabulary, k=400)) for _ in range(150)]
+    # Made-up junk: unheard-of words, and stuffing with a few common ones.
+    junk = [prose(7, 400).replace("e", "q").replace("n", "x"), " ".join(draw.choices(["the", "of", "and", "a"], k=400))]
+    rows = rows_of(junk + texts + [edited(texts[0], seed, 25) for seed in range(200)])
+    rows += [(1000 + n, prose(n, 400)[::-1], f"thin{n}", "s", 0) for n in range(2)]
+    verdicts = {row.doc_id: row for row in judge_documents(documents(spark, rows)).collect()}
+    assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {0, 1}
+    assert verdicts[0].word_perplexity > verdicts[0].word_highest and verdicts[1].word_perplexity < verdicts[1].word_lowest
+    assert verdicts[2].quoted and verdicts[2].word_perplexity < verdicts[2].word_lowest
+    assert verdicts[3].word_highest / verdicts[3].word_lowest < 6
+
+
 def test_no_rows_give_no_rows(spark):
     assert filter_documents(documents(spark, [])).count() == 0
 
