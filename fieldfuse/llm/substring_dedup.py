@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import bounds_of, covered, run_heads, true_runs
 from fieldfuse.llm.frames import (
-    SLICE_BYTES, Columns, Store, boxed, look_up, map_batches, map_texts, one_row_per_id, scratch, slices, spread,
-    stored, tasks_for, texts_of, unboxed,
+    SLICE_BYTES, Columns, Store, boxed, look_up, map_batches, map_texts, one_row_per_id, scratch, sifted, slices,
+    spread, stored, tasks_for, texts_of, unboxed,
 )
 from fieldfuse.llm.postings import Postings, repeated_postings
 from fieldfuse.llm.suffix_automaton import AUTOMATON_SCHEMA, SuffixAutomaton, build_automaton
@@ -72,7 +72,8 @@ def _cut_rows(docs: DataFrame, min_words: int) -> DataFrame:
     spans = _repeated_spans(spread(texts_of(docs).where("doc_id IS NOT NULL")), min_words)
     ship_package(docs.sparkSession)
     cut = F.arrow_udf(_cut_spans, "text string, n_words bigint, n_removed bigint")
-    marked = boxed(docs, "doc_id").join(spans, "doc_id", "left")
+    suspect, untouched = sifted(boxed(docs, "doc_id"), spans, "doc_id")
+    marked = suspect.join(spans, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
     # Filters are not pushed through a generator, so no text is cut a second time to test it.
     result = marked.select("row", F.inline(F.array(cut(F.col("row.text").cast("string"), "spans"))))
     return result.withColumn("row", F.col("row").withField("text", F.coalesce("text", "row.text")))
@@ -81,7 +82,7 @@ def _cut_rows(docs: DataFrame, min_words: int) -> DataFrame:
 def _repeated_spans(texts: DataFrame, min_words: int) -> DataFrame:
     """Per document with repeats, the `spans` of words that they cover, which may overlap."""
     with scratch(texts.sparkSession) as store:
-        passages = store(_suspect_passages(texts, min_words))
+        passages = store(_suspect_passages(texts, min_words, store))
         routes = store(_routes(passages, min_words))
         wanted = routes.select("earlier.*").groupBy("doc_id", "section").agg(*_extent("first", "last"))
         references = store(_excerpts(wanted, passages, min_words))
@@ -107,7 +108,7 @@ def _extent(first: str, last: str) -> tuple[Column, Column]:
     return F.min(first).alias("first"), F.max(last).alias("last")
 
 
-def _suspect_passages(texts: DataFrame, min_words: int) -> DataFrame:
+def _suspect_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
     """The `text` of the windows `start` to `end`, for all runs of windows that hold a repeated anchor."""
     n_choices = max(1, min_words // 2)
 
@@ -147,7 +148,8 @@ def _suspect_passages(texts: DataFrame, min_words: int) -> DataFrame:
 
     n_anchors = _total(texts, F.octet_length("text")) / TYPICAL_WORD_BYTES * 2 / (n_choices + 1)
     repeated = repeated_postings(texts, anchors, n_anchors).select("doc_id", "place").repartition("doc_id")
-    marked = texts.join(repeated.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id")
+    places = store(repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places")))
+    marked = sifted(texts, places, "doc_id")[0].join(places, "doc_id")
     return map_texts(marked, cut_out, "doc_id bigint, section bigint, start int, end int, text binary")
 
 
