@@ -89,7 +89,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: str, row_key: str, how: str =
 def sifted(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a partner in `table`, and those that surely have none and so can skip a join's shuffle.
 
-    The keys of `table` are hashed into a broadcast sieve of `SIEVE_WORDS` 64-bit words. More keys let more rows through.
+    The keys of `table` are hashed into a broadcast sieve of `SIEVE_WORDS` 64-bit words. More keys let more through.
     """
     slot = F.xxhash64(F.col(on).cast("bigint"))
     word, bit = F.pmod(F.shiftright(slot, 6), F.lit(SIEVE_WORDS)), F.pmod(slot, F.lit(64)).cast("int")

@@ -1,4 +1,4 @@
-"""The arithmetic of one partition of the all-words Kneser-Ney models: from trigrams to entries, and from those to scores.
+"""The arithmetic of one partition of the all-words Kneser-Ney models: from trigrams to entries to scores.
 
 Every count comes in two, one for each half of its language. A line is scored by the half that it is not in, so only
 what both halves have seen becomes an entry; leaving out the rest changes no score.

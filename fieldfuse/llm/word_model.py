@@ -5,8 +5,8 @@ they are partitioned by hash, and a task holds its part as sorted arrays. The co
 
 1. Trigrams meet by their middle word. That brings together all that a trigram's own count, its context's and its
    suffix's depend on. Those of a hot middle word meet twice instead, by their first and by their last two words.
-2. Each trigram of a line goes to the part with the entries of its suffixes, which is chosen by the shortest of them that
-   is not hot. The entries of hot keys are broadcast. The scores return to the line.
+2. Each trigram of a line goes to the part with the entries of its suffixes, which is chosen by the shortest of them
+   that is not hot. The entries of hot keys are broadcast. The scores return to the line.
 
 Each sweep is made in several passes over ranges of the hash, so that the disks hold only one pass's shuffle at a time.
 """
@@ -71,8 +71,8 @@ def word_log_perplexities(lines: DataFrame, store: Store) -> DataFrame:
     """Per row of `line_key`, `language_key`, `half` and `text`: the key and two means of negative log probability.
 
     They run over the words and the end of the line, under the model of the other half of its language.
-    `word_log_perplexity` uses the whole model, `unigram_log_perplexity` only its lowest order. Both models of a language
-    spread what they hold back evenly over all its words.
+    `word_log_perplexity` uses the whole model, `unigram_log_perplexity` only its lowest order. Both models of a
+    language spread what they hold back evenly over all its words.
     """
     spark = lines.sparkSession
     sizes = store(lines.groupBy("language_key").agg(F.sum(F.octet_length("text")).alias("n_bytes")))
@@ -98,7 +98,7 @@ def word_log_perplexities(lines: DataFrame, store: Store) -> DataFrame:
 def _trigrams(batch: pa.RecordBatch, languages: np.ndarray, n_begins: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Three words and `2 * language + half`, and the row of each, once every line has four marks around it.
 
-    With two of `BEGIN`, each word and `END` is the middle of a trigram. With three, each word and each mark is the last.
+    With two of `BEGIN`, each word and `END` is the middle of a trigram. With three, each word and mark is the last.
     """
     words, language_keys = Words(batch["text"]), batch["language_key"].to_numpy()
     bounds = bounds_of(words.counts + 4)

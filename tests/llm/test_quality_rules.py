@@ -160,7 +160,8 @@ def test_a_crowd_of_near_copies_is_kept_and_neither_it_nor_thin_languages_move_t
     rows += [(1000 + n, prose(n, 400)[::-1], f"thin{n}", "s", 0) for n in range(2)]
     verdicts = {row.doc_id: row for row in judge_documents(documents(spark, rows)).collect()}
     assert {doc_id for doc_id, row in verdicts.items() if not row.kept} == {0, 1}
-    assert verdicts[0].word_perplexity > verdicts[0].word_highest and verdicts[1].word_perplexity < verdicts[1].word_lowest
+    assert verdicts[0].word_perplexity > verdicts[0].word_highest
+    assert verdicts[1].word_perplexity < verdicts[1].word_lowest
     assert verdicts[2].quoted and verdicts[2].word_perplexity < verdicts[2].word_lowest
     assert verdicts[3].word_highest / verdicts[3].word_lowest < 6
 
