@@ -1,7 +1,7 @@
 """The bootstrap samples of a forest, drawn exactly and the same on any cluster.
 
 Each tree draws n of the n rows with replacement. Rows are hashed into blocks by `sample_id`. A tree's n draws are first
-shared out among the blocks by their sizes, and each block then shares its part among its rows, in the order of their ids.
+shared out among the blocks by their sizes, and each block then shares its part among its rows, ordered by id.
 """
 
 import math

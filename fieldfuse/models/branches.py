@@ -1,7 +1,7 @@
 """Forests of any size, as a crown in memory and a table of the branches below its leaves.
 
-Fully grown trees have about as many nodes as they had rows, so they cannot be broadcast. Rows pass through the broadcast
-crown and then travel to the branches that they reach. Neighbouring branches form teams, and a row visits a team once.
+Fully grown trees have about as many nodes as they had rows, so they cannot be broadcast. Rows pass through the
+broadcast crown and then travel to their branches. Neighbouring branches form teams, and a row visits a team once.
 """
 
 import math
@@ -50,7 +50,7 @@ class BranchedForest:
         return self.crown.to_table(self.branches.sparkSession).union(self.branches.drop("branch"))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Per `sample_id`: its class `probabilities`, and as `leaves` the number of the node it reaches in each tree."""
+        """Per `sample_id`: its class `probabilities`, and as `leaves` the node it reaches in each tree."""
         sizes = self.branches.select("branch", "tree_id", F.size("nodes")).toArrow().sort_by("branch")
         branches, trees, n_nodes = (column.to_numpy() for column in sizes.columns)
         earlier, first_nodes = np.cumsum(n_nodes) - n_nodes, np.zeros(len(self.crown.feature), np.int32)

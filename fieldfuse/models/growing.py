@@ -1,9 +1,9 @@
 """Growing a class-balanced random forest (Breiman, 2001) with exact cuts, the same on any cluster.
 
-The top of each tree, its crown, grows level by level from rows that stay where they are: tasks count classes by node and
-value, and Spark adds up these histograms and picks each node's cut. Once a node is small enough, its rows are sent to one
-task, which grows the whole branch below it (Panda et al., 2009). Both apply the rule of `cuts`, so where the hand-over
-happens changes nothing.
+The top of each tree, its crown, grows level by level from rows that stay where they are: tasks count classes by node
+and value, and Spark adds up these histograms and picks each node's cut. Once a node is small enough, its rows are sent
+to one task, which grows the whole branch below it (Panda et al., 2009). Both apply the rule of `cuts`, so where the
+hand-over happens changes nothing.
 """
 
 import functools
@@ -98,7 +98,8 @@ def _split_level(points: DataFrame, crown: Saplings, level: np.ndarray, bin_edge
             turn_of = np.full((len(crown.keys), rule.n_features), -1, np.int16)
             turn_of[level[:, None], crown.feature_orders(level)[:, turns]] = turns
             shared = points.sparkSession.sparkContext.broadcast((*crown.as_forest(), turn_of))
-            best = _best_cuts(_histograms(points, rule, shared, bin_edges), rule).toArrow().sort_by("node")
+            histograms = checkpointed(_histograms(points, rule, shared, bin_edges))
+            best = _best_cuts(histograms, rule).toArrow().sort_by("node")
             shared.destroy()
             nodes, features, below, above, *left = (column.to_numpy() for column in best.columns)
             children.append(crown.split(Cuts(nodes, features, below, above, np.column_stack(left))))
@@ -110,7 +111,7 @@ def _tally_names(rule: CutRule) -> list[str]:
 
 
 def _histograms(points: DataFrame, rule: CutRule, shared: Broadcast, bin_edges: np.ndarray) -> DataFrame:
-    """The tally of every `value` of each `feature` that a `node` tries in some `turn`. Values ascend with their `bin`."""
+    """The tally of every `value` of each `feature` that a `node` tries in some `turn`. Values rise with `bin`."""
     keys, names = ["node", "turn", "feature", "bin", "value"], _tally_names(rule)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
