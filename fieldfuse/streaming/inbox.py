@@ -1,7 +1,7 @@
 """A photo folder as a stream that is worked off in bounded batches.
 
-Spark's file source lists on the driver, and passes over empty files and hidden names. So tasks list the archive, and the
-files that are new or changed are entered in a ledger, one small Parquet file for each batch to come. The file source
+Spark's file source lists on the driver, and passes over empty files and hidden names. So tasks list the archive, and
+the files that are new or changed are entered in a ledger, one small Parquet file for each batch to come. The file source
 then streams the ledger a file at a time, which gives the photos its offsets, its admission control and its replay.
 """
 
@@ -46,7 +46,8 @@ class PhotoInbox:
         new = checkpointed(ledger.missing(listing, compare=["modified_millis", "n_bytes"]))
         n_files, n_bytes = new.agg(F.count("*"), F.sum("n_bytes")).first()
         if n_files or not ledger.runs():
-            per_batch = self.files_per_batch or max(1, min(n_files, n_files * batch_bytes(self.spark) // (n_bytes or 1)))
+            fitting = n_files * batch_bytes(self.spark) // (n_bytes or 1)
+            per_batch = self.files_per_batch or max(1, min(n_files, fitting))
             n_tasks, oldest_first = math.ceil(n_files / max(per_batch, ENTRIES_PER_TASK)), ("modified_millis", "file")
             ordered = new.repartitionByRange(n_tasks or 1, *oldest_first).sortWithinPartitions(*oldest_first)
             ledger.append(ordered, most_per_file=per_batch)

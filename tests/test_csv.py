@@ -25,8 +25,8 @@ def parsed(text):
 @pytest.mark.parametrize(("range_bytes", "line_end"), [(4, "\n"), (61, "\r\n"), (10**6, "\r")])
 def test_ranges_of_any_size_give_the_rows_of_one_reader(spark, tmp_path, monkeypatch, range_bytes, line_end):
     monkeypatch.setattr(csv_records, "MOST_RANGE_BYTES", range_bytes)
-    draw, buffer = random.Random(range_bytes), io.StringIO()
-    rows = [["".join(draw.choices(PIECES, k=draw.randint(0, 5))) for _ in "ab"] for _ in range(min(3 * range_bytes, 200))]
+    draw, buffer, n_rows = random.Random(range_bytes), io.StringIO(), min(3 * range_bytes, 200)
+    rows = [["".join(draw.choices(PIECES, k=draw.randint(0, 5))) for _ in "ab"] for _ in range(n_rows)]
     csv.writer(buffer, lineterminator=line_end).writerows([['a,"\n', "b"], *rows])
     text = buffer.getvalue() + f'5" pot,x{line_end * 2}"no\nend",7"'
     write_files(tmp_path, {"a.csv": text.encode("utf-8-sig")})
@@ -79,7 +79,8 @@ def test_a_plain_csv_gets_codes_and_an_indicator_for_every_value_that_occurs(spa
     table = {name: [row[name] if row[name] == row[name] != "" else None for row in rows] for name in rows[0]}
     kinds = {"soil_type": "soil", "season": "season", "region": "region"}
     for name, kind in kinds.items():
-        table[f"{name}_encoded"] = list(map({t: code for code, t in enumerate(vocabulary.terms[kind])}.get, table[name]))
+        codes = {term: code for code, term in enumerate(vocabulary.terms[kind])}
+        table[f"{name}_encoded"] = list(map(codes.get, table[name]))
     for name in ("season", "region", "soil_type"):
         for term in sorted(set(table[name]) - {None}):
             table[f"{kinds[name]}_{term}"] = [value == term for value in table[name]]

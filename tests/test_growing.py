@@ -49,7 +49,8 @@ def assert_fully_grown(forest, node, values, labels, weights):
 def test_every_node_takes_the_best_cut_and_tries_more_features_when_it_must(spark):
     # Two features are constant, and half of the rows agree in the others too, so no cut can part them.
     features = "array(0D, if(id < 150, 0, hash(id) / 7), 1D, if(id < 150, 0, id % 4)) AS scaled"
-    rows = spark.range(300).selectExpr("string(id) sample_id", "int(sqrt(pmod(hash(id, 1), 9))) disease_class_idx", features)
+    label = "int(sqrt(pmod(hash(id, 1), 9))) AS disease_class_idx"
+    rows = spark.range(300).selectExpr("string(id) AS sample_id", label, features)
     grown, points = grow_forest(rows, 4, 4, ForestSettings(n_trees=6, max_depth=None, task_rows=90))
     _, labels, values, draws = map(np.array, zip(*points.collect()))
     forest, weights = grown.in_memory(), 100 / np.bincount(labels)[labels]
@@ -78,7 +79,8 @@ def test_the_scaler_is_exact_for_any_magnitudes(spark):
     columns = [0.1, -0.3, 1e-320, 0.0, 4.0], [1e308, -1e308, 1.0, 2.0, 1.7e308], [1e9 + n / 1000 for n in range(5)]
     rows = spark.createDataFrame([*zip(*columns), (None, float("nan"), float("inf"))], "a double, b double, c double")
     scaler = Scaler.fit(rows, "abc")
-    assert scaler.means == list(map(statistics.mean, columns)) and scaler.scales == list(map(statistics.pstdev, columns))
+    assert scaler.means == list(map(statistics.mean, columns))
+    assert scaler.scales == list(map(statistics.pstdev, columns))
 
 
 def test_the_full_forest_scores_in_parts_as_it_does_in_memory(spark, large_dir, vocabulary, folder, monkeypatch):

@@ -15,8 +15,10 @@ from fieldfuse.images.views import DEFAULT_IMAGES, ImageSettings, resize_images,
 from fieldfuse.inputs import Inputs
 from fieldfuse.models.disease import DiseaseModel
 from fieldfuse.plans.prediction import answer_requests
+from fieldfuse.queries import archive, training
 from fieldfuse.sources.decoding import decode_photos
-from tests.helpers import assert_same_rows, noise_image, png
+from tests.brute_force import macro_f1
+from tests.helpers import assert_same_rows, load, noise_image, png
 
 
 @steps.image_step
@@ -82,3 +84,17 @@ def test_every_job_answers_from_the_folder_as_training_did(spark, tiny_dir, tmp_
     expected = answer_requests(inputs.requests().dropDuplicates(["request_id"]), inputs.photos(), model).collect()
     for job in ("predict", "serve"):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{job}/answers").drop("batch").collect(), expected)
+
+
+def test_the_served_model_repeats_its_training_and_recognises_new_photos(spark, large_dir):
+    rows = training.serve_trained_model(spark, large_dir).collect()
+    samples, requests = ([row for row in rows if row.kind == kind] for kind in ("sample", "request"))
+    assert all(row.top_label == row.trained_label and abs(row.risk_score - row.trained_risk) < 1e-3 for row in samples)
+    labels = {row["sample_id"]: row["label"] for row in load(large_dir, "leaf_samples")}
+    assert macro_f1((labels[row.id], row.top_label) for row in samples if row.split == "test") > 0.78
+
+    paths = {row["request_id"]: row["image_path"] for row in load(large_dir, "diagnosis_requests")}
+    folders = dict(archive.image_index(spark, large_dir).select("path", "label").collect())
+    answered = [row for row in requests if row.status == "ok" and paths[row.id] in folders]
+    assert sorted(row.id for row in requests) == sorted(paths)
+    assert macro_f1((folders[paths[row.id]], row.top_label) for row in answered) > 0.68

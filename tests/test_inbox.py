@@ -12,8 +12,11 @@ from tests.helpers import by, claiming, convert, noise_image, png, write_files
 
 def batches_of(inbox, folder):
     batches = []
+
+    def note(rows, batch_id):
+        batches.append(sorted(row.path for row in rows.collect()))
+
     inbox.discover()
-    note = lambda rows, _: batches.append(sorted(row.path for row in rows.collect()))
     io.for_each_change(inbox.read_stream(), note, folder, interval=None).awaitTermination()
     return sorted(filter(None, batches))
 

@@ -92,7 +92,8 @@ def test_a_large_sound_photo_decodes_and_one_too_large_for_a_row_is_named(spark)
     ends = decode_photos(photos.coalesce(1)).selectExpr("length(pixels)", "substr(pixels, -1)").collect()
     assert list(map(tuple, ends)) == [(3 * 4100**2, bytes([77]))] * 2
 
-    one_bit = helpers.png_of(struct.pack(">IIBBBBB", 24_000, 24_000, 1, 0, 0, 0, 0), zlib.compress(bytes(24_000 * 3001)))
+    header = struct.pack(">IIBBBBB", 24_000, 24_000, 1, helpers.GREY, 0, 0, 0)
+    one_bit = helpers.png_of(header, zlib.compress(bytes(24_000 * 3001)))
     with pytest.raises(Exception, match="poster: a photo of 24000 x 24000 pixels is too large"):
         decode(spark, poster=one_bit)
 

@@ -17,7 +17,7 @@ from fieldfuse.plans import dataset
 from fieldfuse.sources import files
 from fieldfuse.sources import store as store_module
 from fieldfuse.sources.store import ResumableStore
-from tests.helpers import by, plan_of, write_files
+from tests.helpers import plan_of, write_files
 
 
 @pytest.fixture
@@ -101,7 +101,7 @@ def test_tidying_merges_small_runs_and_leaves_a_large_part_alone(store, monkeypa
     assert [row[:2] for row in contents(store)] == [(key, int(key < 103)) for key in range(97, 1000)]
 
 
-def test_samples_too_many_to_broadcast_go_to_the_pixels_of_a_built_dataset(spark, tiny_dir, folder, monkeypatch, capsys):
+def test_samples_too_many_to_broadcast_go_to_the_bucketed_pixels(spark, tiny_dir, folder, monkeypatch, capsys):
     inputs, settings = Inputs(spark, tiny_dir), dataset.DatasetSettings(image_size=4)
     for photos in (inputs.photos().where("month(modified_at) < 10"), inputs.photos()):
         dataset.build_dataset(photos, inputs.vocabulary, inputs.lookup(), folder, settings)
@@ -127,7 +127,7 @@ def test_samples_too_many_to_broadcast_go_to_the_pixels_of_a_built_dataset(spark
     monkeypatch.setattr(files, "_claimed", weakref.WeakKeyDictionary())
     main(["compact", f"--output={folder}", "--images-per-file=5"])
     assert capsys.readouterr().out.count("safe to delete") == 3 and not spark.catalog.listTables()
-    assert {path: row.pixels for path, row in by("image_path", dataset.read_dataset(spark, folder)[1]).items()} == pixels
+    assert dict(dataset.read_dataset(spark, folder)[1].select("image_path", "pixels").collect()) == pixels
 
 
 def test_a_store_that_outgrows_its_buckets_gets_more(store):
