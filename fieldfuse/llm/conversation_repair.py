@@ -138,7 +138,9 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
 
 
 def _whole_conversations(rows: DataFrame) -> DataFrame:
-    return _from_start_to_end(_segments(rows.withColumns({"segment": F.lit(0).cast("bigint"), "seen": F.lit(False)})))
+    # Gathering turns before the shuffle would not make them any smaller.
+    whole = rows.repartition("conv_id").withColumns({"segment": F.lit(0).cast("bigint"), "seen": F.lit(False)})
+    return _from_start_to_end(_segments(whole))
 
 
 def _from_start_to_end(segments: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def _segments(rows: DataFrame) -> DataFrame:
     is_repeat = "exists(slice(turns, 1, at), earlier -> earlier.role = turn.role AND earlier.text = turn.text)"
     faults = f"transform(turns, (turn, at) -> if(turn.fault != '{BLANK}' AND {is_repeat}, '{DUPLICATE}', turn.fault))"
     initials = "transform(turns.role, role -> if(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), '?'))"
-    gathered = rows.repartition("conv_id", "segment").groupBy("conv_id", "segment").agg(turns.alias("turns"))
+    gathered = rows.groupBy("conv_id", "segment").agg(turns.alias("turns"))
     return gathered.selectExpr("*", f"array_join({initials}, '') AS initials", f"array_join({faults}, '') AS faults")
 
 
