@@ -190,6 +190,12 @@ def test_a_large_csv_file_is_read_by_many_tasks_despite_its_line_breaks(spark, t
     assert samples.agg(*counts).first() == (50_000, 50_000, ["a,\n" + "b" * 200])
 
 
+@pytest.mark.parametrize(("content", "kind"), [(b"", "bigint"), (b"7", "bigint"), (b"a.jpg", "string")])
+def test_sample_ids_are_numbers_unless_they_are_text(spark, tmp_path, content, kind):
+    samples = read_samples(spark, write_files(tmp_path, {"a.csv": b"sample_id\n" + content}))
+    assert samples.dtypes == [("sample_id", kind)]
+
+
 def test_samples_that_share_an_image_get_unique_ids_in_any_order(spark, tmp_path):
     def read(name, lines):
         write_files(tmp_path, {name: "\n".join(["image_path,soil_ph", *lines]).encode()})
