@@ -34,7 +34,7 @@ from fieldfuse.llm.word_counts import (
 from fieldfuse.llm.words import Words
 from fieldfuse.runtime import MIB, fetch_small
 
-COUNTING_PASSES, SCORING_PASSES = 3, 5
+COUNTING_PASSES, SCORING_PASSES = 4, 7
 LEAST_PASS_WORDS = 4_000_000
 WORDS_PER_TASK = 500_000
 TYPICAL_WORD_BYTES = 7
