@@ -84,6 +84,13 @@ class ResumableStore:
         """Every row with its `stored_in_run`, superseded ones included until a compaction drops them."""
         return self._read(self._manifest())
 
+    def versions_after(self, run: int) -> DataFrame:
+        """The rows of `all_versions` that later runs added. The folders of earlier ones are not opened."""
+        manifest = self._manifest()
+        if run < manifest.merged_runs:
+            return self._read(manifest).where(F.col(RUN) > run)
+        return self._read(replace(manifest, parts=(), merged_runs=run))
+
     def current(self) -> DataFrame:
         """The newest row of each key that is not retired.
 

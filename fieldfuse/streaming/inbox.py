@@ -3,6 +3,9 @@
 Spark's file source lists on the driver, and passes over empty files and hidden names. So tasks list the archive, and
 the files that are new or changed are entered in a ledger, one small Parquet file for each batch to come. The file source
 then streams the ledger a file at a time, which gives the photos its offsets, its admission control and its replay.
+
+The stream knows the ledger's files by name, so they cannot be merged. Their entries are copied to an index instead,
+which can. A listing is held against that index and the few runs that it lacks, however long the stream has been going.
 """
 
 import math
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fieldfuse.operators.joins import newest_versions
 from fieldfuse.runtime import checkpointed, local_table, task_count
 from fieldfuse.sources import files
 from fieldfuse.sources.archive import LISTING_SCHEMA, as_photos, existing_root, list_files
@@ -21,6 +25,9 @@ from fieldfuse.streaming.io import batch_bytes, file_reader, start
 ARRIVAL = "arrival"
 ENTRIES_PER_TASK = 1_000_000
 
+# The index catches up once this many of the ledger's files are not in it.
+MOST_UNINDEXED_FILES = 16
+
 
 @dataclass(frozen=True)
 class PhotoInbox:
@@ -43,7 +50,7 @@ class PhotoInbox:
         """
         ledger, root = self._ledger(), existing_root(self.spark, self.root)
         listing = list_files(local_table(self.spark, [{"folder": root}], "folder string")).hint("merge")
-        new = checkpointed(ledger.missing(listing, compare=["modified_millis", "n_bytes"]))
+        new = checkpointed(listing.join(self._entered(), listing.columns, "left_anti"))
         n_files, n_bytes = new.agg(F.count("*"), F.sum("n_bytes")).first()
         if n_files or not ledger.runs():
             fitting = n_files * batch_bytes(self.spark) // (n_bytes or 1)
@@ -68,5 +75,27 @@ class PhotoInbox:
         dealt = entries.repartition(task_count(self.spark), "file")
         return as_photos(dealt, existing_root(self.spark, self.root), F.col(RUN).alias(ARRIVAL))
 
+    def _entered(self) -> DataFrame:
+        """The last entry of each file."""
+        index = ResumableStore(self.spark, f"{self.folder}/index", "file", f"{LISTING_SCHEMA}, {ARRIVAL} int")
+        entries = self._catch_up(index).unionByName(index.all_versions().drop(RUN))
+        last = F.max_by(F.struct("modified_millis", "n_bytes"), ARRIVAL).alias("last")
+        return entries.groupBy("file").agg(last).select("file", "last.*")
+
+    def _catch_up(self, index: ResumableStore) -> DataFrame:
+        """Copy the ledger's latest runs to the index if their files are many; return the entries that it still lacks.
+
+        The mark moves last. After a stop the same entries are copied again, which changes nothing.
+        """
+        ledger, mark = self._ledger(), f"{self.folder}/indexed_runs.json"
+        n_indexed = files.read_document(self.spark, mark) if files.exists(self.spark, mark) else 0
+        latest = ledger.versions_after(n_indexed).withColumnRenamed(RUN, ARRIVAL)
+        if len(latest.inputFiles()) < MOST_UNINDEXED_FILES:
+            return latest
+        index.append(newest_versions(latest, "file", ARRIVAL).hint("rebalance"))
+        index.tidy(ENTRIES_PER_TASK)
+        files.write_document(self.spark, mark, max(ledger.runs()))
+        return latest.limit(0)
+
     def _ledger(self) -> ResumableStore:
         return ResumableStore(self.spark, f"{self.folder}/ledger", "file", LISTING_SCHEMA)

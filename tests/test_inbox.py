@@ -4,6 +4,9 @@ import os
 import time
 from pathlib import Path
 
+import pytest
+
+from fieldfuse.sources import store
 from fieldfuse.streaming import io
 from fieldfuse.streaming.inbox import PhotoInbox
 from fieldfuse.streaming.ingest import ingest_archive, ingested_photos
@@ -47,6 +50,28 @@ def test_batches_follow_the_bytes_and_a_stopped_listing_is_made_up_for(spark, tm
     assert sorted(map(len, batches)) == [2, 4, 4] and sorted(sum(batches, [])) == sorted(contents)
 
 
+def test_listings_go_by_the_index_and_survive_a_stop_while_it_catches_up(spark, tmp_path, folder, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr("fieldfuse.streaming.inbox.MOST_UNINDEXED_FILES", 2)
+    monkeypatch.setattr(store, "MOST_LOOSE_RUNS", 2)
+    root = write_files(tmp_path / "archive", {"a": b"1", "b": b"1"})
+    inbox = PhotoInbox(spark, root, f"{folder}/inbox", files_per_batch=2)
+    assert inbox.discover() == 2
+    write_files(root, {"a": b"22"})
+    assert inbox.discover() == 1
+
+    write_files(root, {"b": b"22", "c": b"1"})
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(store.ResumableStore, "tidy", stop)
+        inbox.discover()
+    assert batches_of(inbox, folder) == [["a"], ["a", "b"], ["b", "c"]]
+    assert inbox.discover() == 0
+    merged, latest = sorted(Path(name).parent.name for name in inbox._entered().inputFiles())
+    assert merged.startswith(store.MERGED) and latest == f"{store.RUN}=3"
+
+
 def test_a_photo_that_was_listed_during_its_upload_arrives_again(spark, vocabulary, tmp_path, folder):
     sound = png(noise_image(40, 40))
     upload, huge, gone = (f"{vocabulary.classes[0]}/{name}.jpg" for name in ("upload", "huge", "gone"))
