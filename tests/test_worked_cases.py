@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fieldfuse.queries import features, runs, samples
+from fieldfuse.queries import features, runs, samples, scoring
 from fieldfuse.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows
 
@@ -47,10 +47,29 @@ TABLES = {
             ("val", 3, 2, SECOND),
         ]
     ],
+    "model_weights": [("scaler.mean", [7], [10, 60, 0, 8, 0, 0, 0]), ("scaler.scale", [7], [5, 1, 20, 1, 1, 1, 1])],
+    # One stump cuts between the seasons, the other right at the samples' scaled temperature.
+    "forest_trees": [
+        (0, [0, 1], [(5, 0.5, 1, 2, [3, 5]), (-1, 0, -1, -1, [3, 1]), (-1, 0, -1, -1, [0, 4])]),
+        (1, [1, 7], [(0, 2.0, 1, 2, [2, 2]), (-1, 0, -1, -1, [2, 0]), (-1, 0, -1, -1, [0, 2])]),
+    ],
+}
+
+# Per run and epoch, the logits of one validation sample of class 0 and one of class 1.
+VALIDATIONS = {
+    1: [(FIRST, FIRST), (FIRST, SECOND), (TIED, SECOND)],
+    2: [(FIRST, SECOND)],
+    3: [(SECOND, FIRST), (SECOND, SECOND), (None, [nan] * 8)],
+    4: [(SECOND, FIRST), (SECOND, TIED)],
+    5: [(None, None)],
 }
 
 EXPECTED = {
     samples.risk_pivot: [("North", 0.44995, None, None, None), ("", None, None, None, 0.9)],
+    features.assemble_features: [(sample_id, 0, [20, 60, 10, 7, 0, 0, 0]) for sample_id in (1, 2)],
+    scoring.forest_stack: [
+        (sample_id, [3 / 8, 5 / 8, 0, 0, 0, 0, 0, 0, 2, 0, 0.5, -1, 0, 0, 0], 5 / 8) for sample_id in (1, 2)
+    ],
     samples.threshold_label: [(1, 1), (2, 0), (3, None), (4, 1), (5, 0)],
     samples.label_balance: [(0, 2, 0.5, 1), (1, 2, 0.5, 2)],
     features.class_weights: [("a", 0, 3, 2 / 3), ("b", 1, 1, 2.0)],
@@ -76,15 +95,39 @@ EXPECTED = {
 }
 
 
-@pytest.fixture(scope="module")
-def worked_dir(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("worked")
-    for name, rows in TABLES.items():
+def write_tables(folder, tables):
+    for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         pq.write_table(pa.table(list(map(list, zip(*rows))), schema=schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def worked_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("worked"), TABLES)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_worked_case(spark, worked_dir, query):
     assert_same_rows(query(spark, worked_dir).collect(), EXPECTED[query])
+
+
+def test_report_tables_sum_their_plotted_values(spark, worked_dir):
+    assert_same_rows(runs.report_tables(spark, worked_dir).collect(), [
+        ("history_long", 3, 3, 0.9 + 0.7 + 0.2),
+        ("confusion_normalized", 9, 9, 2 / (2 + 1e-8) + 1 / (1 + 1e-8)),
+        ("feature_importance", 7, 7, 1.0),
+        ("risk_pivot", 2, 2, 0.44995 + 0.9),
+    ])
+
+
+def test_the_leaderboard_takes_the_earliest_best_epoch_and_shares_ranks(spark, tmp_path):
+    scores = [
+        (run_id, epoch, "val", y_true, y_true, logits, 0.5, 0.5, NOON)
+        for run_id, epochs in VALIDATIONS.items()
+        for epoch, both in enumerate(epochs, 1)
+        for y_true, logits in enumerate(both)
+    ]
+    ranked = runs.run_leaderboard(spark, write_tables(tmp_path, TABLES | {"epoch_scores": scores}))
+    expected = [(1, 3, 2, 1.0, 1), (2, 1, 1, 1.0, 1), (3, 2, 2, 0.333333333, 3), (4, 2, 2, 0.0, 4)]
+    assert_same_rows(ranked.collect(), expected)
