@@ -1,8 +1,8 @@
 """A photo folder as a stream that is worked off in bounded batches.
 
 Spark's file source lists on the driver, and passes over empty files and hidden names. So tasks list the archive, and
-the files that are new or changed are entered in a ledger, one small Parquet file for each batch to come. The file source
-then streams the ledger a file at a time, which gives the photos its offsets, its admission control and its replay.
+the files that are new or changed are entered in a ledger, one small Parquet file for each batch to come. The file
+source then streams the ledger a file at a time, which gives the photos its offsets, admission control and replay.
 
 The stream knows the ledger's files by name, so they cannot be merged. Their entries are copied to an index instead,
 which can. A listing is held against that index and the few runs that it lacks, however long the stream has been going.
