@@ -1,6 +1,7 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) over sparse binary features."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -47,6 +48,31 @@ class ChainField:
         scores[chains.opens] += opening_scores
         return forward_backward(scores, self.transitions, chains.opens)[0]
 
+    def marginals_in_parts(
+        self, part: Callable[[int], Chains], n_parts: int, opening_scores: np.ndarray | float = 0.0
+    ) -> Iterator[np.ndarray]:
+        """The `marginals` of one sequence, part by part, with only one in memory. No part may be empty.
+
+        All that lies beyond either end of a part acts on it through one score per label. A sweep from the end finds
+        those on the right, and a sweep from the start those on the left, so each part is asked for twice.
+        """
+        moves = np.exp(self.transitions.astype(np.float64) - self.transitions.max())
+
+        def between(number: int, left: np.ndarray | float, right: np.ndarray | float) -> np.ndarray:
+            chains = part(number)
+            scores = self._word_scores(chains)
+            scores[0] += left
+            scores[-1] += right
+            return forward_backward(scores, self.transitions, chains.opens)[0]
+
+        left, rights = opening_scores, [0.0]
+        for number in range(n_parts - 1, 0, -1):
+            rights.append(np.log(moves @ between(number, 0.0, rights[-1])[0]))
+        for number, right in enumerate(reversed(rights)):
+            marginals = between(number, left, right)
+            left = np.log(marginals[-1] / np.exp(right) @ moves)
+            yield marginals
+
     def gradient(self, chains: Chains, labels: np.ndarray) -> Gradient:
         """Expected minus observed counts of features and transitions."""
         errors, by_transitions = forward_backward(self._word_scores(chains), self.transitions, chains.opens)

@@ -8,6 +8,7 @@ any language are strung together. The lexicon is counted on other texts than the
 far as it holds for new text.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from fieldfuse.functions.draws import DEFAULT_SEED, Draws
 from fieldfuse.llm.arrays import as_lists, owners, run_heads, tally
 from fieldfuse.llm.chain_field import AdaGrad, ChainField, Chains
-from fieldfuse.llm.frames import SLICE_BYTES, Columns, map_texts, scratch, spread, stored, texts_of
-from fieldfuse.llm.spellings import Spellings
+from fieldfuse.llm.frames import SLICE_BYTES, Columns, map_batches, map_texts, scratch, slices, spread, stored, texts_of
+from fieldfuse.llm.spellings import Spellings, parts_with_words
 from fieldfuse.llm.words import WORD_PATTERN
 from fieldfuse.runtime import MIB
 
@@ -102,6 +103,28 @@ class LanguageModel:
             ),
         }
 
+    def identify_in_parts(self, text: str, part_length: int) -> Columns:
+        """What `identify` gives for one text, with the features of about `part_length` code points in memory."""
+        parts = list(parts_with_words(text, part_length))
+        if not parts:
+            return {"lang_pred": [UNDETERMINED], "score": [0.0], "spans": [[]]}
+        words_in = functools.lru_cache(maxsize=1)(lambda number: Spellings(pa.array([text[parts[number]]])))
+        swept = self.field.marginals_in_parts(lambda number: self.chains(words_in(number)), len(parts), self.log_priors)
+        totals, spans = np.zeros(len(self.languages)), []
+        for number, marginals in enumerate(swept):
+            words, origin, labels = words_in(number), parts[number].start, marginals.argmax(axis=1)
+            totals += marginals.sum(axis=0)
+            is_head = run_heads(labels)
+            spans.append([origin + words.starts[is_head], origin + words.stops[np.roll(is_head, -1)], labels[is_head]])
+        starts, stops, labels = np.hstack(spans)
+        is_head, shares = run_heads(labels), (totals / totals.sum()).round(9)
+        joined = starts[is_head], stops[np.roll(is_head, -1)], pa.array(self.languages).take(labels[is_head])
+        return {
+            "lang_pred": [self.languages[shares.argmax()]],
+            "score": [shares.max()],
+            "spans": as_lists(pa.StructArray.from_arrays(joined, ["start", "stop", "lang"]), [0, is_head.sum()]),
+        }
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Per row: `doc_id`, the language `lang_pred` of most of its words, their expected share as `score`, and `spans`.
@@ -110,18 +133,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     the text decides, all of it, however long; copies get equal results, and a tie goes to the commoner language. A text
     that is null or has no letter is `und`, with score 0 and no spans; without a model, all are. Rows with repeated or
     null ids are labelled one by one. Other columns are ignored, and no rows give no rows.
+
+    A text that is longer than a task's slice is labelled in parts, with the same result.
     """
     if model is None:
         unknown = F.struct("doc_id", F.lit(UNDETERMINED), F.lit(0.0), F.array()).cast(f"struct<{RESULT_SCHEMA}>")
         return docs.select(unknown.alias("result")).select("result.*")
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    slice_bytes = SLICE_BYTES // math.ceil(len(model.languages) / LANGUAGES_PER_SLICE) // 2
 
-    def identify(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], **shared.value.identify(batch["text"])}
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in slices(batches, "text", slice_bytes):
+            if len(last := batch["text"][-1].as_buffer() or b"") > slice_bytes:
+                text = str(last, "utf-8", "replace")
+                yield {"doc_id": batch["doc_id"][-1:], **shared.value.identify_in_parts(text, slice_bytes)}
+                batch = batch[:-1]
+            if len(batch):
+                yield {"doc_id": batch["doc_id"], **shared.value.identify(batch["text"])}
 
-    slice_bytes = SLICE_BYTES // math.ceil(len(model.languages) / LANGUAGES_PER_SLICE) // 2
     try:
-        return stored(map_texts(spread(texts_of(docs)), identify, RESULT_SCHEMA, "text", slice_bytes), "languages")
+        return stored(map_batches(spread(texts_of(docs)), identify, RESULT_SCHEMA), "languages")
     finally:
         shared.destroy()
 

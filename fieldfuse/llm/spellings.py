@@ -1,6 +1,7 @@
 """Words as runs of letters in any script, and the hashed affixes and character n-grams by which they are spelt."""
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,17 @@ class Spellings:
         return buckets[taken], bounds_of(item_sums(taken.ravel(), LONGEST_AFFIX * bounds_of(lengths)))
 
 
+def parts_with_words(text: str, length: int) -> Iterator[slice]:
+    """Stretches of about `length` code points that between them hold all words, whole, and each at least one."""
+    start = 0
+    while start < len(text):
+        gaps = (at for at in range(start + length, len(text)) if unicodedata.category(text[at])[0] not in "LM")
+        part = slice(start, next(gaps, len(text)))
+        if any(map(str.isalpha, text[part])):
+            yield part
+        start = part.stop
+
+
 def _fold(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Letters and marks in lower case and all else as 0, and which of the code points are letters."""
     occurrences = np.bincount(points)

@@ -1,11 +1,12 @@
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fieldfuse.llm import queries
+from fieldfuse.llm import language_id, queries
 from fieldfuse.llm.chain_field import ChainField, Chains, forward_backward
 from fieldfuse.llm.language_id import LanguageSettings, fit_languages, identify_languages
 from fieldfuse.llm.spellings import Spellings
@@ -69,6 +70,32 @@ def test_the_gradient_equals_finite_differences():
     assert slope == pytest.approx((loss(values + step) - loss(values - step)) / 2, rel=1e-5)
 
 
+def test_texts_labelled_in_parts_get_the_results_of_whole_ones(spark, languages, monkeypatch):
+    switching = ", ".join(speech(lang, n, 1 + n % 9) for n, lang in enumerate([*SYLLABLES] * 12))
+    texts = [switching, "na " * 40 + "κα", "12 " * 50, f"kalo {'- ' * 50}e\u0301{'ka' * 40} na", "kalo", None, ""]
+    docs = documents(spark, rows_of(texts * 3))
+    whole = sorted(identify_languages(docs, languages).collect())
+    monkeypatch.setattr(language_id, "SLICE_BYTES", 24)
+    in_parts = sorted(identify_languages(docs, languages).collect())
+    assert len(whole[0].spans) > 10
+    assert list(map(tuple, in_parts)) == [(*row[:2], pytest.approx(row.score, abs=1e-8), row.spans) for row in whole]
+
+
+def test_a_text_of_twenty_megabytes_is_labelled_in_less_memory_than_it_takes(languages):
+    one, other = f"{speech('open', 1, 1000)} " * 28, f"{speech('closed', 2, 1000)} " * 12
+    text, switch = one * 100 + other * 100, len(one) * 100
+    tracemalloc.start()
+    try:
+        result = languages.identify_in_parts(text, 2**18)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    spans = [tuple(span.values()) for span in result["spans"][0].as_py()]
+    assert spans == [(0, switch - 1, "open"), (switch, len(text) - 1, "closed")]
+    assert result["score"] == pytest.approx(languages.identify(pa.array([one + other]))["score"], abs=1e-4)
+    assert peak < 20_000_000 < len(text)
+
+
 def test_words_are_runs_of_letters_with_their_marks():
     texts = ["Été, ÉTÉ 42x", None, "́ é 😀 हिन्दी"]
     words = Spellings(pa.array(texts))
