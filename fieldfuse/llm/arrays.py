@@ -1,6 +1,7 @@
 """Small numpy kernels for ragged data: many variable-length items laid end to end in one array."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 # The multipliers of the SplitMix64 finaliser, and the golden-ratio increment that goes with it.
@@ -68,6 +69,33 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[heads], np.diff(heads, append=len(ordered))
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place where each distinct key occurs, and the number of each key among the distinct ones."""
+    which, distinct = pd.factorize(keys)
+    example = np.empty(len(distinct), np.int64)
+    example[which] = np.arange(len(keys))
+    return example, which
+
+
+class SortedHashes:
+    """Distinct, evenly spread, unsigned 64-bit numbers in order, with a directory by their leading bits."""
+
+    def __init__(self, hashes: np.ndarray):
+        n_bits = (2 * len(hashes) + 1).bit_length()
+        self._hashes, self._shift = hashes, 64 - n_bits
+        sizes = np.bincount((hashes >> self._shift).view(np.int64), minlength=2**n_bits).astype(np.int32)
+        self._starts = np.cumsum(sizes, dtype=np.int32) - sizes
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash, or -1. Most are where the directory points; the rest are found by bisection."""
+        if not len(self._hashes):
+            return np.full(len(hashes), -1)
+        places = self._starts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        further = np.flatnonzero(self._hashes.take(places, mode="clip") < hashes)
+        places[further] = np.searchsorted(self._hashes, hashes[further])
+        return np.where(self._hashes.take(places, mode="clip") == hashes, places, -1)
+
+
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per item, holding the raw bytes of its elements."""
     offsets = (bounds * values.itemsize).astype(np.int64)

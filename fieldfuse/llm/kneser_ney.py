@@ -1,7 +1,7 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), one per language.
 
 Spark counts the n-grams and derives continuation counts, discounts and probabilities. For scoring, a model is a
-sorted array of hashes beside an array of weights, searched by bisection.
+sorted array of hashes beside an array of weights.
 
 An n-gram is a number whose digits, in base `n_symbols`, are its symbols, the last one lowest. So its context is a
 division, and its shorter suffixes are remainders.
@@ -10,7 +10,7 @@ division, and its shorter suffixes are remainders.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import bounds_of, item_sums, joined_bytes, mix, ramp, tally
-from fieldfuse.llm.frames import Columns, Store, map_texts
+from fieldfuse.llm.arrays import SortedHashes, bounds_of, item_sums, joined_bytes, mix, ramp, tally
+from fieldfuse.llm.frames import Columns, Store, map_texts, tasks_for
+from fieldfuse.llm.packs import PACK_SCHEMA, summed_tallies, tally_packs
+from fieldfuse.operators.joins import sized
 from fieldfuse.runtime import MIB
 
 BEGIN, END = 0, 1
@@ -32,6 +34,7 @@ MAX_POSSIBLE_GRAMS = 2**24
 MAX_GROUP_ENTRIES = 2_000_000
 
 COUNTING_SLICE_BYTES = MIB
+SYMBOLS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -94,21 +97,23 @@ class HashedModel:
         totals[waiting] -= math.log(base)
         return totals
 
+    @cached_property
+    def _sorted(self) -> SortedHashes:
+        return SortedHashes(self.hashes)
+
     def _find(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = mix(entries)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        found = self.hashes[at] == hashes
-        return found, np.where(found, self.weights[at], 0)
+        at = self._sorted.find(mix(entries))
+        return at >= 0, np.where(at >= 0, self.weights[at], 0)
 
 
 def estimate(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
-    """The models of all languages of `texts`, as rows of `language`, `entry` and `weight`, a natural logarithm."""
+    """The models of all languages of stored `texts`, as `language`, `entry` and `weight`, a natural logarithm."""
     base, gram, level = space.n_symbols, F.col("gram"), F.col("level")
     counts = _adjusted_counts(texts, space, store)
     discount = F.get("discounts", (F.least("n", F.lit(3)) - 1).cast("int"))
     same_context = Window.partitionBy("language", "level", "context")
     total = F.sum("n").over(same_context)
-    with_context = counts.join(F.broadcast(_discounts(counts)), ["language", "level"]).withColumn(
+    with_context = counts.join(sized(_discounts(counts)), ["language", "level"]).withColumn(
         "context", F.expr(f"gram div {base}")
     )
     shares = store(with_context.select(
@@ -154,12 +159,13 @@ def _adjusted_counts(texts: DataFrame, space: GramSpace, store: Store) -> DataFr
 
     Nothing can come before `BEGIN`, so grams that start with it keep their occurrences.
     """
+    n_tasks = tasks_for(texts.sparkSession, texts.agg(F.sum(F.length("symbols"))).first()[0] or 0, SYMBOLS_PER_TASK)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(("key", "n"), tally(space.grams(batch)[0])))
+        return tally_packs(n_tasks, *tally(space.grams(batch)[0]))
 
-    keyed = map_texts(texts, count, "key bigint, n bigint", "symbols", COUNTING_SLICE_BYTES)
-    levels = [store(keyed.groupBy("key").agg(F.sum("n").alias("n")).selectExpr(
+    tallies = map_texts(texts, count, PACK_SCHEMA, "symbols", COUNTING_SLICE_BYTES)
+    levels = [store(summed_tallies(tallies, n_tasks, "key", "n").selectExpr(
         f"key div {space.size} AS language", f"{space.order} AS level", f"key % {space.size} AS gram", "n"
     ))]
     for level in range(space.order - 1, 0, -1):

@@ -6,95 +6,60 @@ very corpus that it judges: under an open vocabulary, a sound text would look su
 had a few near copies. Junk of ordinary shapes is left to `word_model`, which tells all words apart.
 """
 
-import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import tally
-from fieldfuse.llm.frames import Columns, Store, map_texts
-from fieldfuse.llm.kneser_ney import N_MARKERS, GramSpace
-from fieldfuse.llm.words import Words
-from fieldfuse.runtime import MIB
+from fieldfuse.llm.arrays import grouped
+from fieldfuse.llm.frames import Columns, Store, tasks_for
+from fieldfuse.llm.kneser_ney import N_MARKERS, SYMBOLS_PER_TASK, GramSpace
+from fieldfuse.llm.line_blocks import Block, CodedLines
+from fieldfuse.llm.packs import PACK_SCHEMA, summed_tallies, tally_packs
+from fieldfuse.llm.word_shapes import N_SHAPES, shapes_of
 
-# A shape is one of four beginnings, four endings and four lengths.
-LOWER, CAPITALISED, UPPER, NO_LETTER = range(4)
-PLAIN, FULL_STOP, PAUSE, SYMBOL = range(4)
-LENGTH_LIMITS = (3, 6, 10)
-N_SHAPES = 4**3
 FIRST_WORD_SYMBOL = N_MARKERS + N_SHAPES
-
-BEGINNINGS = np.full(256, NO_LETTER, np.uint8)
-BEGINNINGS[list(string.ascii_lowercase.encode())] = BEGINNINGS[0x80:] = LOWER
-BEGINNINGS[list(string.ascii_uppercase.encode())] = CAPITALISED
-
-ENDINGS = np.full(256, SYMBOL, np.uint8)
-ENDINGS[list((string.ascii_letters + string.digits).encode())] = ENDINGS[0x80:] = PLAIN
-ENDINGS[list(b".?")] = FULL_STOP
-ENDINGS[list(b",;:")] = PAUSE
-
 MAX_LEXICON_WORDS = 1_000_000
-COUNTING_SLICE_BYTES = 4 * MIB
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """`keys` are word fingerprints plus the fingerprint of their language, and `symbols` what they stand for."""
+    """`keys` are word fingerprints plus the number of their language, and `symbols` what they stand for."""
 
     space: GramSpace
-    language_keys: pd.Index
     keys: pd.Index
     symbols: np.ndarray
 
     @classmethod
-    def count(cls, texts: DataFrame, space: GramSpace, store: Store) -> Self:
-        """From exact counts of all words of `text`, by `language_key`.
+    def count(cls, lines: CodedLines, space: GramSpace, store: Store) -> Self:
+        """From exact counts of all words of each language.
 
         Among thousands of languages, each gets an even share of `MAX_LEXICON_WORDS`.
         """
         if space.n_symbols <= FIRST_WORD_SYMBOL:
             raise ValueError(f"more than {FIRST_WORD_SYMBOL} symbols are needed to leave room for words")
-        schema = "language_key bigint, word bigint, n bigint"
-        counted = map_texts(texts.select("language_key", "text"), _count_words, schema, "text", COUNTING_SLICE_BYTES)
-        counts = counted.groupBy("language_key", "word").agg(F.sum("n").alias("n"))
-        rank = F.row_number().over(Window.partitionBy("language_key").orderBy(F.desc("n"), "word"))
-        frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)
-        fetched = store(frequent).orderBy("rank", "language_key").limit(MAX_LEXICON_WORDS).toArrow()
-        language, word, rank = (fetched[name].to_numpy() for name in ("language_key", "word", "rank"))
-        return cls(space, pd.Index(np.unique(language)), pd.Index(word + language), rank + FIRST_WORD_SYMBOL - 1)
+        codebook, n_tasks = lines.codebook, tasks_for(lines.blocks.sparkSession, lines.n_symbols, SYMBOLS_PER_TASK)
 
-    def languages(self, language_keys: np.ndarray) -> np.ndarray:
-        """Small numbers for languages, from 1; 0 for one in which no word was seen."""
-        return self.language_keys.get_indexer(language_keys) + 1
+        def count(block: Block) -> Iterator[Columns]:
+            fingerprints, languages = block.fingerprints(codebook.value)
+            keys = fingerprints + languages
+            example, which = grouped(keys)
+            yield tally_packs(n_tasks, keys[example], languages[example], np.bincount(which))
 
-    def encode(self, words: Words, language_keys: np.ndarray) -> np.ndarray:
-        """The symbol of each word, given the language of each text."""
-        symbols = (N_MARKERS + _shapes(words)).astype(self.space.symbol_type)
-        found = self.keys.get_indexer(words.hashes.view(np.int64) + language_keys[words.owners])
-        symbols[found >= 0] = self.symbols[found[found >= 0]]
+        counts = summed_tallies(lines.map(count, PACK_SCHEMA), n_tasks, "key", "language", "n")
+        rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "key"))
+        frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)
+        fetched = store(frequent).orderBy("rank", "language").limit(MAX_LEXICON_WORDS).toArrow()
+        return cls(space, pd.Index(fetched["key"].to_numpy()), fetched["rank"].to_numpy() + FIRST_WORD_SYMBOL - 1)
+
+    def encode(self, fingerprints: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """The symbol of each word."""
+        symbols = (N_MARKERS + shapes_of(fingerprints)).astype(self.space.symbol_type)
+        places = self.keys.get_indexer(fingerprints + languages)
+        listed = np.flatnonzero(places >= 0)
+        symbols[listed] = self.symbols[places[listed]]
         return symbols
-
-
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    words = Words(batch["text"])
-    which, languages = pd.factorize(batch["language_key"].to_numpy())
-    of_word = which[words.owners]
-    hashes, counts = zip(*(tally(words.hashes[of_word == number]) for number in range(len(languages))))
-    return {
-        "language_key": np.repeat(languages, [len(count) for count in counts]),
-        "word": np.concatenate(hashes),
-        "n": np.concatenate(counts),
-    }
-
-
-def _shapes(words: Words) -> np.ndarray:
-    lengths = words.stops - words.starts
-    beginning = BEGINNINGS[words.data[words.starts]]
-    longer_capitals = np.flatnonzero((beginning == CAPITALISED) & (lengths > 1))
-    beginning[longer_capitals[BEGINNINGS[words.data[words.starts[longer_capitals] + 1]] == CAPITALISED]] = UPPER
-    return 16 * beginning + 4 * ENDINGS[words.data[words.stops - 1]] + sum(lengths > limit for limit in LENGTH_LIMITS)

@@ -1,40 +1,101 @@
 """Shuffling records of whole numbers that are too many and too small to be Spark rows.
 
 Records are the columns of a matrix of 64-bit integers. A pack is one row that holds all records of one `kind` that a
-slice of input sends to one `task`, field after field, each field in the fewest bytes that fit it.
+slice of input sends to one `task`, field after field. Each field takes the width that makes it smallest. Values that
+don't fit are marked, and follow the field in full (patched coding; Zukowski et al., 2006).
 """
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import run_heads
-from fieldfuse.llm.frames import Columns
+from fieldfuse.llm.arrays import GOLDEN, grouped, run_heads
+from fieldfuse.llm.frames import Columns, map_batches
 
-PACK_SCHEMA = "task int, kind int, data binary"
+PACK_SCHEMA = "task bigint, kind int, data binary"
+SIZE_BYTES = 4
+
+# By width in bytes, the value that stands in for one that doesn't fit.
+MARKS = {width: -(2 ** (8 * width - 1)) for width in (1, 2, 4, 8)}
+VALUES_TO_CHOOSE_WIDTH = 1024
 
 
 def packed(kind: int, tasks: np.ndarray, fields: Sequence[np.ndarray]) -> Columns:
     """The packs that bring each record to its task, in the order given."""
-    order = np.argsort(_narrowed(tasks), kind="stable")
-    fields, heads = [_narrowed(field)[order] for field in fields], np.flatnonzero(run_heads(tasks[order]))
-    widths, spans = bytes(field.itemsize for field in fields), itertools.pairwise([*heads, len(order)])
-    data = [b"".join([widths, *(field[start:stop] for field in fields)]) for start, stop in spans]
+    short_tasks = tasks.astype(np.min_scalar_type(min(tasks.min(initial=-1), ~tasks.max(initial=0))), copy=False)
+    order = np.argsort(short_tasks, kind="stable")
+    heads = np.flatnonzero(run_heads(short_tasks[order]))
+    data = _encoded_spans([field[order] for field in fields], [*heads.tolist(), len(order)])
     return {"task": tasks[order[heads]], "kind": [kind] * len(heads), "data": data}
 
 
+def encoded(fields: Sequence[np.ndarray]) -> bytes:
+    """The `data` of one pack with all these records."""
+    return _encoded_spans(fields, [0, len(fields[0])])[0]
+
+
 def unpacked(packs: Iterable[bytes], n_fields: int) -> np.ndarray:
     """The records of the `data` of some packs."""
-    sized = [(pack, (len(pack) - n_fields) // sum(pack[:n_fields])) for pack in packs]
+    sized = [(pack, int.from_bytes(pack[n_fields:n_fields + SIZE_BYTES])) for pack in packs]
     records, start = np.empty((n_fields, sum(size for _, size in sized)), np.int64), 0
     for pack, size in sized:
-        offsets = itertools.accumulate((size * width for width in pack[:n_fields]), initial=n_fields)
-        for field, width, offset in zip(records, pack, offsets):
-            field[start:start + size] = np.frombuffer(pack, f"i{width}", size, offset)
+        offset = n_fields + SIZE_BYTES
+        for field, width in zip(records[:, start:start + size], pack):
+            field[:] = narrow = np.frombuffer(pack, f"i{width}", size, offset)
+            (marked,) = (narrow == MARKS[width]).nonzero()
+            field[marked] = np.frombuffer(pack, np.int64, len(marked), offset + narrow.nbytes)
+            offset += narrow.nbytes + 8 * len(marked)
         start += size
     return records
 
 
-def _narrowed(field: np.ndarray) -> np.ndarray:
-    return field.astype(np.min_scalar_type(min(field.min(initial=-1), ~field.max(initial=0))), copy=False)
+def task_of(keys: np.ndarray, n_tasks: int) -> np.ndarray:
+    """Spread any 64-bit keys evenly, without the cost of a division."""
+    tasks = keys.view(np.uint64) * GOLDEN
+    tasks >>= 32
+    tasks *= n_tasks
+    tasks >>= 32
+    return tasks.view(np.int64)
+
+
+def dealt(packs: DataFrame, n_tasks: int) -> DataFrame:
+    """Bring each pack to the partition whose number is its `task`, modulo `n_tasks`."""
+    return packs.repartitionById(n_tasks, F.col("task").cast("int"))
+
+
+def tally_packs(n_tasks: int, *fields: np.ndarray) -> Columns:
+    """Partial counts for `summed_tallies`. The first field is a key, the last its count; the key decides the rest."""
+    return packed(0, task_of(fields[0], n_tasks), fields)
+
+
+def summed_tallies(packs: DataFrame, n_tasks: int, *names: str) -> DataFrame:
+    """One row for each key of `tally_packs`, with its fields under `names` and its counts added up."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        *fields, counts = unpacked((data for batch in batches for data in batch["data"].to_pylist()), len(names))
+        example, which = grouped(fields[0])
+        yield dict(zip(names, [*(field[example] for field in fields), np.bincount(which, counts).astype(np.int64)]))
+
+    return map_batches(dealt(packs, n_tasks), add_up, ", ".join(f"{name} bigint" for name in names))
+
+
+def _encoded_spans(fields: Sequence[np.ndarray], bounds: list[int]) -> list[bytes]:
+    widths = bytes(map(_best_width, fields))
+    spans = [[widths, (stop - start).to_bytes(SIZE_BYTES)] for start, stop in itertools.pairwise(bounds)]
+    for field, width in zip(fields, widths):
+        narrow = field.astype(f"i{width}")
+        marked = np.flatnonzero((narrow != field) | (narrow == MARKS[width]))
+        narrow[marked], in_full = MARKS[width], field[marked].astype(np.int64, copy=False)
+        for values, cuts in ((narrow, bounds), (in_full, np.searchsorted(marked, bounds).tolist())):
+            for parts, (start, stop) in zip(spans, itertools.pairwise(cuts)):
+                parts.append(values[start:stop])
+    return [b"".join(parts) for parts in spans]
+
+
+def _best_width(field: np.ndarray) -> int:
+    some = field[::max(1, len(field) // VALUES_TO_CHOOSE_WIDTH)]
+    return min(MARKS, key=lambda width: width * len(some) + 8 * np.count_nonzero(some.astype(f"i{width}") != some))

@@ -16,6 +16,7 @@ copies together, so that they don't make each other look predictable either.
 
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,10 +27,11 @@ from pyspark.sql import functions as F
 
 from fieldfuse.functions.numeric import all_of, any_of
 from fieldfuse.llm import kneser_ney
-from fieldfuse.llm.arrays import as_blobs
+from fieldfuse.llm.arrays import as_blobs, bounds_of
 from fieldfuse.llm.frames import Columns, Store, boxed, look_up, map_texts, scratch, spread, stored, texts_of, unboxed
 from fieldfuse.llm.kneser_ney import GramSpace, HashedModel
 from fieldfuse.llm.lexicon import Lexicon
+from fieldfuse.llm.line_blocks import Block, Codebook, CodedLines
 from fieldfuse.llm.text_statistics import byte_histograms, text_statistics
 from fieldfuse.llm.word_model import word_log_perplexities
 from fieldfuse.llm.words import WORD_PATTERN, Words, window_hashes
@@ -37,7 +39,6 @@ from fieldfuse.operators.joins import sized
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURED_SCHEMA = ", ".join(f"{name} bigint" for name in ("doc_id", "content_key", "language_key", "kin", *COUNTS))
-LINE_SCHEMA = "line_key bigint, language_key bigint, half bigint, text string"
 ENCODED_SCHEMA = "line_key bigint, n_words bigint, language bigint"
 LOG_PERPLEXITIES = ("log_perplexity", "word_log_perplexity", "unigram_log_perplexity")
 
@@ -110,27 +111,21 @@ def _score_texts(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
     placed = texts.select("content_key", "language_key", F.explode_outer(filled).alias("text"))
     placed = placed.withColumn("line_key", F.xxhash64("language_key", "text"))
-    lines = store(map_texts(placed.drop("content_key").distinct(), _halve, LINE_SCHEMA))
     with scratch(texts.sparkSession) as store_briefly:
-        by_words = store(word_log_perplexities(lines, store_briefly))
-    scores = store(_score_rhythm(spread(lines), space, store).join(by_words, "line_key"))
+        lines = CodedLines.of(placed.drop("content_key"), Codebook.choose(texts, store_briefly), store_briefly)
+        by_words = word_log_perplexities(lines, store)
+        encoded = store(_encode(lines, Lexicon.count(lines, space, store_briefly)))
+        lines.codebook.destroy()
+    with scratch(texts.sparkSession) as store_briefly:
+        scores = store(_score_rhythm(encoded, space, store_briefly).join(by_words, "line_key"))
 
     uses, weight = store(placed.groupBy("content_key", "line_key").count()), F.col("count") * (F.col("n_words") + 1)
     means = [(F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in LOG_PERPLEXITIES]
     return store(look_up(uses, scores, "line_key", "content_key").groupBy("content_key").agg(*means))
 
 
-def _halve(batch: pa.RecordBatch) -> Columns:
-    """Add each line's `half`, 0 or 1, by the least fingerprint of its pairs of words, or by its only word."""
-    words = Words(batch["text"])
-    pairs, spans = window_hashes(words.hashes, 2), itertools.pairwise(words.bounds.tolist())
-    least = [pairs[at:stop - 1].min() if stop - at > 1 else words.hashes[at:stop].sum() for at, stop in spans]
-    return dict(zip(batch.column_names, batch.columns), half=np.array(least, np.uint64).view(np.int64) & 1)
-
-
-def _score_rhythm(lines: DataFrame, space: GramSpace, store: Store) -> DataFrame:
-    encoded = store(_encode(lines, Lexicon.count(lines, space, store)))
-    entries = kneser_ney.estimate(encoded.select("language", "symbols").distinct(), space, store)
+def _score_rhythm(encoded: DataFrame, space: GramSpace, store: Store) -> DataFrame:
+    entries = kneser_ney.estimate(store(encoded.select("language", "symbols").distinct()), space, store)
     unscored, parts = encoded.withColumn("language", F.col("language").bitwiseXOR(1)), []
     for halves, model in kneser_ney.load_models(entries, space):
         parts.append(_score(unscored.where(F.col("language").isin(halves)), model, store))
@@ -140,23 +135,18 @@ def _score_rhythm(lines: DataFrame, space: GramSpace, store: Store) -> DataFrame
     return reduce(DataFrame.union, parts, rest)
 
 
-def _encode(lines: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _encode(lines: CodedLines, lexicon: Lexicon) -> DataFrame:
     """The words of each line as symbols.
 
     The lowest bit of `language` is the line's half, so that the halves get models as if they were languages.
     """
-    shared = lines.sparkSession.sparkContext.broadcast(lexicon)
-
-    def encode(batch: pa.RecordBatch) -> Columns:
-        words, language_keys = Words(batch["text"]), batch["language_key"].to_numpy()
-        return {
-            "line_key": batch["line_key"],
-            "n_words": words.counts,
-            "language": 2 * shared.value.languages(language_keys) + batch["half"].to_numpy(),
-            "symbols": as_blobs(shared.value.encode(words, language_keys), words.bounds),
-        }
-
-    return map_texts(lines, encode, f"{ENCODED_SCHEMA}, symbols binary")
+    shared, codebook = lines.blocks.sparkSession.sparkContext.broadcast(lexicon), lines.codebook
+
+    def encode(block: Block) -> Iterator[Columns]:
+        symbols = as_blobs(shared.value.encode(*block.fingerprints(codebook.value)), bounds_of(block.n_words))
+        yield {"line_key": block.line_keys, "n_words": block.n_words, "language": block.models, "symbols": symbols}
+
+    return lines.map(encode, f"{ENCODED_SCHEMA}, symbols binary")
 
 
 def _score(encoded: DataFrame, model: HashedModel, store: Store) -> DataFrame:

@@ -8,29 +8,33 @@ An entry has the fields: key, language, gram length, number of its context among
 spectra of its context. An entry without counts describes its key as the context of grams of that length.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
-from fieldfuse.llm.arrays import mix
+from fieldfuse.llm.arrays import SortedHashes, grouped, mix
+from fieldfuse.llm.kneser_ney import BEGIN, END
 
 ORDER = 3
 N_ENTRY_FIELDS = 14
 HALVES = np.arange(2)
 
-# A word's fingerprint has its language's added to it. These stand before and after each line.
-BEGIN, END = mix(np.arange(2)).view(np.int64)
+# Knuth's 64-bit congruential multiplier. No two trigrams of 16-bit symbols get the same key under it.
+KEY_MULTIPLIER = np.int64(6364136223846793005)
 
 # Entries, and the keys of each one's suffixes from the shortest to its own.
 Entries = tuple[np.ndarray, list[np.ndarray]]
 
 
 def suffix_keys(*words: np.ndarray) -> list[np.ndarray]:
-    """Fingerprints of the last word, of the last two, and so on."""
-    return list(itertools.accumulate(reversed(words), lambda key, word: mix(key).view(np.int64) + word))
+    """Fingerprints of the last word, of the last two, and so on. The words' low bits alone give their low bits."""
+    multiplier = KEY_MULTIPLIER.astype(words[0].dtype)
+    return list(itertools.accumulate(reversed(words), lambda key, word: key * multiplier + word))
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -43,12 +47,19 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Census:
-    """The sorted keys of all languages, and of the grams that are too frequent for one task, with their languages."""
+    """The offset that each language adds to its symbols, and the sorted keys of grams too frequent for one task."""
 
     languages: np.ndarray
     hot_keys: np.ndarray
     hot_languages: np.ndarray
 
+    @functools.cached_property
+    def _hot_index(self) -> pd.Index:
+        return pd.Index(self.hot_keys)
+
+    def is_hot(self, keys: np.ndarray) -> np.ndarray:
+        return self._hot_index.get_indexer(keys) >= 0
+
 
 class Totals:
     """What no partition knows alone, as views of one array of `counters` that Spark adds up."""
@@ -80,21 +91,24 @@ class Totals:
 
 def distinct_trigrams(tallies: np.ndarray) -> np.ndarray:
     """From records of three words, `2 * language + half` and a count, to three words, the language and two counts."""
-    _, example, which = _distinct(suffix_keys(*tallies[:3])[-1])
-    counts = np.bincount(2 * which + tallies[3] % 2, tallies[4], 2 * len(example)).astype(np.int64)
-    return np.vstack([tallies[:3, example], tallies[3, example] // 2, counts.reshape(-1, 2).T])
+    example, which = grouped(suffix_keys(*tallies[:3])[-1])
+    counts = np.bincount(2 * which + (tallies[3] & 1), tallies[4], 2 * len(example)).astype(np.int64)
+    return np.vstack([tallies[:3].take(example, axis=1), tallies[3][example] // 2, counts[::2], counts[1::2]])
 
 
 def entries_by_first_pair(trigrams: np.ndarray, totals: Totals) -> Iterator[Entries]:
     """Trigrams and words, from distinct trigrams among which are all that begin with the same two words."""
     first, middle, last, language = trigrams[:4]
     counts, symbol = trigrams[4:].T, middle - totals.census.languages[language]
-    yield from _grams(trigrams[:3, symbol != END], language[symbol != END], counts[symbol != END], totals)
+    predicted = trigrams.compress(symbol != END, axis=1)
+    yield from _grams(predicted[:3], predicted[3], predicted[4:].T, totals)
 
     # A word counts once for each different word before it.
-    _, pairs, which = _distinct(suffix_keys(first, middle)[-1])
-    is_seen, pairs = (_sums(which, len(pairs), counts) > 0)[symbol[pairs] != BEGIN], pairs[symbol[pairs] != BEGIN]
-    words, example, which = _distinct(middle[pairs])
+    pairs, which = grouped(suffix_keys(first, middle)[-1])
+    real = np.flatnonzero(symbol[pairs] != BEGIN)
+    is_seen, pairs = _chosen(_sums(which, len(pairs), counts) > 0, real), pairs[real]
+    example, which = grouped(middle[pairs])
+    words = middle[pairs[example]]
     counts, language = _sums(which, len(words), is_seen), language[pairs[example]]
     hot = find(totals.census.hot_keys, words)
     totals.hot_counts[hot[hot >= 0]] = counts[hot >= 0]
@@ -107,15 +121,15 @@ def entries_by_first_pair(trigrams: np.ndarray, totals: Totals) -> Iterator[Entr
 def entries_by_last_pair(trigrams: np.ndarray, totals: Totals) -> Iterator[Entries]:
     """Pairs, from distinct trigrams among which are all that end with the same two words."""
     symbol = trigrams[1] - totals.census.languages[trigrams[3]]
-    trigrams, opens_line = trigrams[:, symbol != END], symbol[symbol != END] == BEGIN
-    _, example, which = _distinct(suffix_keys(*trigrams[1:3])[-1])
+    trigrams, opens_line = trigrams.compress(symbol != END, axis=1), symbol[symbol != END] == BEGIN
+    example, which = grouped(suffix_keys(*trigrams[1:3])[-1])
     # A pair counts once for each different word before it, unless nothing can come before it.
     counts = _sums(which, len(example), np.where(opens_line, trigrams[4:], trigrams[4:] > 0).T)
-    yield from _grams(trigrams[1:3, example], trigrams[3, example], counts, totals)
+    yield from _grams(trigrams[1:3].take(example, axis=1), trigrams[3][example], counts, totals)
 
 
 class ModelPart:
-    """Entries as a sorted array of keys beside arrays of weights. Their last row stands for every absent key."""
+    """Entries as a sorted array of hashes beside arrays of weights. Their last row stands for every absent key."""
 
     def __init__(self, entries: np.ndarray, summed: Totals):
         census = self._census = summed.census
@@ -130,8 +144,8 @@ class ModelPart:
         spectra[hot >= 0], spectra[length == 1] = totals.hot_spectra[hot[hot >= 0]], word_spectra[language[length == 1]]
         held, backoffs = _held_and_backoff(spectra, discounts[language, length - 1])
         kept = counts - discounts[language[:, None], length[:, None] - 1, HALVES, np.minimum(counts, 3)]
-        self._keys, _, rows = _distinct(keys)
-        is_gram, shape = counts.any(axis=1), (len(self._keys) + 1, 2)
+        hashes, rows = np.unique(mix(keys), return_inverse=True)
+        self._hashes, is_gram, shape = SortedHashes(hashes), counts.any(axis=1), (len(hashes) + 1, 2)
         self._odds, self._own_backoffs, self._next_backoffs = np.zeros(shape), np.ones(shape), np.ones(shape)
         self._odds[rows[is_gram]] = (kept / np.where(held > 0, held, 1))[is_gram]
         self._own_backoffs[rows[is_gram]], self._next_backoffs[rows[~is_gram]] = backoffs[is_gram], backoffs[~is_gram]
@@ -142,22 +156,23 @@ class ModelPart:
         A word pays the backoffs of the contexts that end with it, on behalf of the next. So a trigram needs only the
         entries of its own suffixes, and a line's terms still add up to the interpolated probabilities.
         """
-        word, pair, trigram = ((find(self._keys, key), half) for key in suffix_keys(*words))
-        alone = self._word_backoffs[language, half] * (self._odds[word] + 1 / self._n_words[language])
+        word, pair, trigram = (2 * self._hashes.find(mix(key)) + half for key in suffix_keys(*words))
+        alone = self._word_backoffs.take(2 * language + half) * (self._odds.take(word) + 1 / self._n_words[language])
         alone[words[-1] - self._census.languages[language] == BEGIN] = 1
-        in_context = alone + self._odds[pair] + self._odds[trigram] / self._own_backoffs[pair]
-        return [np.log(in_context * self._next_backoffs[word] * self._next_backoffs[pair]), np.log(alone)]
+        in_context = alone + self._odds.take(pair) + self._odds.take(trigram) / self._own_backoffs.take(pair)
+        return [np.log(in_context * self._next_backoffs.take(word) * self._next_backoffs.take(pair)), np.log(alone)]
 
 
 def _grams(words: np.ndarray, language: np.ndarray, counts: np.ndarray, totals: Totals) -> Iterator[Entries]:
     """Distinct pairs or trigrams and their contexts. Of a hot word's followers, each partition sees only a part."""
     length = len(words)
     totals.spectra[:, length - 1] = _spectra(language, len(totals.spectra), counts, 5)
-    contexts, example, which = _distinct(suffix_keys(*words[:-1])[-1])
-    hot = find(totals.census.hot_keys if length == 2 else [], contexts)
-    is_needed = _sums(which, len(contexts), counts).all(axis=1) | (hot >= 0)
+    contexts = suffix_keys(*words[:-1])[-1]
+    example, which = grouped(contexts)
+    hot = find(totals.census.hot_keys if length == 2 else [], contexts[example])
+    is_needed = _sums(which, len(example), counts).all(axis=1) | (hot >= 0)
     members, example, hot = np.flatnonzero(is_needed[which]), example[is_needed], hot[is_needed]
-    which, counts = np.cumsum(is_needed)[which[members]] - 1, counts[members]
+    which, counts = np.cumsum(is_needed)[which[members]] - 1, _chosen(counts, members)
     spectra = _spectra(which, len(example), counts, 3)
     totals.hot_spectra[hot[hot >= 0]] = spectra[hot >= 0]
 
@@ -188,12 +203,9 @@ def _held_and_backoff(spectra: np.ndarray, discounts: np.ndarray) -> tuple[np.nd
     return held, np.where(held > 0, held / np.maximum(spectra[..., 0], 1), 1)
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct keys, a place where each occurs, and the number of each key among them."""
-    distinct, which = np.unique(keys, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[which] = np.arange(len(keys))
-    return distinct, example, which
+def _chosen(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Some rows, with each half still contiguous in memory."""
+    return counts.T.take(rows, axis=1).T
 
 
 def _sums(groups: np.ndarray, n_groups: int, counts: np.ndarray) -> np.ndarray:
@@ -202,7 +214,9 @@ def _sums(groups: np.ndarray, n_groups: int, counts: np.ndarray) -> np.ndarray:
 
 def _spectra(groups: np.ndarray, n_groups: int, counts: np.ndarray, top: int) -> np.ndarray:
     """By group and half: the total, and how many counts are 1, 2 and so on, the last being `top` or more."""
-    cells = (2 * groups[:, None] + HALVES) * (top + 1) + np.minimum(counts, top)
-    spectra = np.bincount(cells.ravel(), minlength=n_groups * 2 * (top + 1)).reshape(n_groups, 2, top + 1)
+    spectra = np.empty((n_groups, 2, top + 1), np.int64)
+    for half, own in enumerate(counts.T):
+        cells = groups * (top + 1) + np.minimum(own, top)
+        spectra[:, half] = np.bincount(cells, minlength=n_groups * (top + 1)).reshape(n_groups, top + 1)
     spectra[..., 0] = _sums(groups, n_groups, counts)
     return spectra

@@ -1,14 +1,15 @@
 """Interpolated modified Kneser-Ney trigram models over all words, one for each half of each language.
 
-Words are told apart by 64-bit fingerprints, and every word and n-gram is counted. The models grow with the corpus, so
+Words are told apart by fingerprints, and every word and n-gram is counted. The models grow with the corpus, so
 they are partitioned by hash, and a task holds its part as sorted arrays. The corpus is swept twice:
 
 1. Trigrams meet by their middle word. That brings together all that a trigram's own count, its context's and its
    suffix's depend on. Those of a hot middle word meet twice instead, by their first and by their last two words.
 2. Each trigram of a line goes to the part with the entries of its suffixes, which is chosen by the shortest of them
-   that is not hot. The entries of hot keys are broadcast. The scores return to the line.
+   that is not hot. The entries of hot keys are broadcast. The scores return to the line's block.
 
 Each sweep is made in several passes over ranges of the hash, so that the disks hold only one pass's shuffle at a time.
+A pass is cheap: it finds its trigrams by the low 16 bits of coded words, and builds no others.
 """
 
 import functools
@@ -17,6 +18,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,149 +26,179 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import bounds_of, tally
-from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts, slices, spread, tasks_for
-from fieldfuse.llm.packs import PACK_SCHEMA, packed, unpacked
+from fieldfuse.llm.arrays import grouped
+from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts, relay, scratch, slices, tasks_for
+from fieldfuse.llm.line_blocks import Block, CodedLines, language_offsets
+from fieldfuse.llm.packs import PACK_SCHEMA, dealt, packed, task_of, unpacked
 from fieldfuse.llm.word_counts import (
-    BEGIN, END, N_ENTRY_FIELDS, Census, ModelPart, Totals, distinct_trigrams, entries_by_first_pair,
-    entries_by_last_pair, find, suffix_keys,
+    N_ENTRY_FIELDS, ORDER, Census, ModelPart, Totals, distinct_trigrams, entries_by_first_pair, entries_by_last_pair,
+    suffix_keys,
 )
-from fieldfuse.llm.words import Words
-from fieldfuse.runtime import MIB, fetch_small
+from fieldfuse.runtime import MIB, temporary_defaults
 
-COUNTING_PASSES, SCORING_PASSES = 4, 7
+COUNTING_PASSES, SCORING_PASSES = 8, 20
 LEAST_PASS_WORDS = 4_000_000
 WORDS_PER_TASK = 500_000
-TYPICAL_WORD_BYTES = 7
 SLICE_BYTES = 2 * MIB
 
-# A key is hot if it would make up this share of a task. The lines that are sampled to tell hold it about so many times.
+# 2**16 over the golden ratio, which spreads the low bits of keys over the passes.
+SHORT_GOLDEN = np.uint16(40503)
+
+# A key is hot if it would make up this share of a task. The words that are sampled to tell hold it about so many times.
 HOT_SHARE, HOT_IN_SAMPLE = 1 / 8, 32
 MAX_HOT_KEYS = 250_000
-MAX_LANGUAGES = 1_000_000
 
 # Scores travel as whole multiples of this, so that their sums don't depend on the order.
 SCORE_UNIT = 2.0**-24
+MEANS_SCHEMA = "line_key bigint, word_log_perplexity double, unigram_log_perplexity double"
 
-# The kinds of packs. Entries sort before the trigrams that look them up.
+# The kinds of packs. Entries sort before the trigrams that look them up. The `task` of scores is the key of a block.
 ENTRIES, LOOKUPS, SCORES, BY_MIDDLE, BY_FIRST_PAIR, BY_LAST_PAIR, TOTALS = range(7)
 EVERY_TASK = -1
 
 
 @dataclass(frozen=True)
 class Sweep:
-    """Tasks are numbered through all passes."""
+    """Tasks are numbered through all passes. The low 16 bits of a key decide its pass."""
 
     n_passes: int
     tasks_per_pass: int
 
-    def task_of(self, keys: np.ndarray) -> np.ndarray:
-        return keys % (self.n_passes * self.tasks_per_pass)
+    @classmethod
+    def over(cls, lines: CodedLines, most_passes: int) -> Self:
+        n_passes = min(most_passes, math.ceil((1 + lines.n_symbols) / LEAST_PASS_WORDS))
+        return cls(n_passes, tasks_for(lines.blocks.sparkSession, lines.n_symbols / n_passes, WORDS_PER_TASK))
+
+    @property
+    def n_tasks(self) -> int:
+        return self.n_passes * self.tasks_per_pass
 
-    def dealt(self, packs: DataFrame) -> DataFrame:
-        return packs.repartitionById(self.tasks_per_pass, "task")
+    def pass_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint16, copy=False) * SHORT_GOLDEN >> 1) // math.ceil(2**15 / self.n_passes)
+
+    def task_of(self, keys: np.ndarray) -> np.ndarray:
+        return self.pass_of(keys).astype(np.int64) * self.tasks_per_pass + task_of(keys, self.tasks_per_pass)
 
 
-def word_log_perplexities(lines: DataFrame, store: Store) -> DataFrame:
-    """Per row of `line_key`, `language_key`, `half` and `text`: the key and two means of negative log probability.
+def word_log_perplexities(lines: CodedLines, store: Store) -> DataFrame:
+    """Per line, in a stored table: its `line_key` and two means of negative log probability.
 
     They run over the words and the end of the line, under the model of the other half of its language.
     `word_log_perplexity` uses the whole model, `unigram_log_perplexity` only its lowest order. Both models of a
     language spread what they hold back evenly over all its words.
     """
-    spark = lines.sparkSession
-    sizes = store(lines.groupBy("language_key").agg(F.sum(F.octet_length("text")).alias("n_bytes")))
-    sizes = fetch_small(sizes, "the list of languages", MAX_LANGUAGES).sort_by("language_key")
-    n_words = 1 + sizes["n_bytes"].fill_null(0).to_numpy().sum() / TYPICAL_WORD_BYTES
-    passes = (min(most, math.ceil(n_words / LEAST_PASS_WORDS)) for most in (COUNTING_PASSES, SCORING_PASSES))
-    counting, scoring = (Sweep(n, tasks_for(spark, n_words / n, WORDS_PER_TASK)) for n in passes)
-    hot_count = HOT_SHARE * n_words / (counting.n_passes * counting.tasks_per_pass)
-    census = spark.sparkContext.broadcast(_take_census(lines, sizes["language_key"].to_numpy(), hot_count))
-
-    def swept(sweep: Sweep, one_pass: functools.partial) -> DataFrame:
-        return functools.reduce(DataFrame.union, (store(one_pass(number)) for number in range(sweep.n_passes)))
-
-    counted = swept(counting, functools.partial(_count, spread(lines), census, counting, scoring))
-    shared = spark.sparkContext.broadcast(_known_to_all(counted, census.value))
-    sums = swept(scoring, functools.partial(_score, spread(lines), counted, census, shared, scoring))
-    shared.destroy()
-    n_predicted = F.sum("n_trigrams") - 1
-    means = ((F.sum(name) * SCORE_UNIT / n_predicted).alias(f"{name}_log_perplexity") for name in ("word", "unigram"))
-    return sums.groupBy("line_key").agg(*means)
-
-
-def _trigrams(batch: pa.RecordBatch, languages: np.ndarray, n_begins: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Three words and `2 * language + half`, and the row of each, once every line has four marks around it.
-
-    With two of `BEGIN`, each word and `END` is the middle of a trigram. With three, each word and mark is the last.
-    """
-    words, language_keys = Words(batch["text"]), batch["language_key"].to_numpy()
-    bounds = bounds_of(words.counts + 4)
-    symbols, is_start = np.full(bounds[-1], END), np.ones(bounds[-1], bool)
-    symbols[bounds[:-1, None] + np.arange(n_begins)] = BEGIN
-    symbols[np.arange(len(words)) + 4 * words.owners + n_begins] = words.hashes.view(np.int64)
-    symbols += np.repeat(language_keys, words.counts + 4)
-    is_start[bounds[1:, None] - (1, 2)] = False
-    starts, rows = np.flatnonzero(is_start), np.repeat(np.arange(len(batch)), words.counts + 2)
-    models = 2 * np.searchsorted(languages, language_keys) + batch["half"].to_numpy()
-    return [*(symbols[place:][starts] for place in range(3)), models[rows]], rows
-
-
-def _take_census(lines: DataFrame, languages: np.ndarray, hot_count: float) -> Census:
+    spark = lines.blocks.sparkSession
+    counting, scoring = Sweep.over(lines, COUNTING_PASSES), Sweep.over(lines, SCORING_PASSES)
+    census = spark.sparkContext.broadcast(_take_census(lines, HOT_SHARE * lines.n_symbols / counting.n_tasks))
+    with scratch(spark) as store_briefly, relay(spark) as hand_on:
+        # With pages this short, a scoring pass skips nearly all entries but its own.
+        with temporary_defaults(spark, {"parquet.page.row.count.limit": str(scoring.tasks_per_pass)}):
+            parts = (_count(lines, census, counting, scoring, number) for number in range(counting.n_passes))
+            counted = functools.reduce(DataFrame.union, map(store_briefly, parts))
+        shared = spark.sparkContext.broadcast(_known_to_all(counted, census.value))
+        sums = counted.limit(0)
+        for number in range(scoring.n_passes):
+            scores = _score(lines, counted, census, shared, scoring, number).union(sums)
+            sums = hand_on(map_batches(scores.repartition("task").sortWithinPartitions("task"), _add_up, PACK_SCHEMA))
+        shared.destroy()
+        census.destroy()
+        summed = lines.blocks.join(sums, F.col("block") == F.col("task")).select("lines", "data")
+        return store(map_texts(summed, _means, MEANS_SCHEMA, "data"))
+
+
+def _trigrams_ending_at(block: Block, places: np.ndarray) -> list[np.ndarray]:
+    middles = block.before(places)
+    return [block.before(middles), middles, places]
+
+
+def _take_census(lines: CodedLines, hot_count: float) -> Census:
     """Which keys are hot decides only where they are counted and looked up, so a sample is enough to tell."""
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        (*words, models), _ = _trigrams(batch, languages, n_begins=3)
-        keys, first, counts = np.unique(np.concatenate(suffix_keys(*words)), return_index=True, return_counts=True)
-        return {"key": keys, "language": models[first % len(models)] // 2, "n": counts}
+    def count(block: Block) -> Iterator[Columns]:
+        draws = np.random.default_rng(abs(block.key)).random(len(block.symbols))
+        places = np.flatnonzero(draws * hot_count < HOT_IN_SAMPLE)
+        keys = np.concatenate(suffix_keys(*(block.words[at] for at in _trigrams_ending_at(block, places))))
+        languages, (example, which) = np.tile(block.models[block.lines_at(places)] // 2, ORDER), grouped(keys)
+        yield {"key": keys[example], "language": languages[example], "n": np.bincount(which)}
 
-    sample = lines.where(F.xxhash64("line_key") % max(1, int(hot_count / HOT_IN_SAMPLE)) == 0)
-    counts = map_texts(sample, count, "key bigint, language bigint, n bigint").groupBy("key", "language").sum("n")
+    counts = lines.map(count, "key bigint, language bigint, n bigint").groupBy("key", "language").sum("n")
     hottest = counts.where(F.col("sum(n)") >= HOT_IN_SAMPLE).orderBy(F.desc("sum(n)")).limit(MAX_HOT_KEYS)
-    hot = hottest.toArrow().sort_by("key")
-    return Census(languages, hot["key"].to_numpy(), hot["language"].to_numpy())
+    hot, languages = hottest.toArrow().sort_by("key"), np.arange(len(lines.codebook.value.language_keys))
+    return Census(language_offsets(languages), hot["key"].to_numpy(), hot["language"].to_numpy())
+
 
+def _with_languages(records: np.ndarray, census: Census) -> np.ndarray:
+    """Turn the three symbols of records, which `2 * language + half` follows, into words."""
+    records[:ORDER] += census.languages[records[ORDER] // 2]
+    return records
 
-def _route(keys: list[np.ndarray], census: Census, last_resort: np.ndarray) -> np.ndarray:
-    """The first of `keys` that is not hot."""
-    route, undecided = keys[0].copy(), np.arange(len(last_resort))
-    for longer in [*keys[1:], last_resort]:
-        undecided = undecided[find(census.hot_keys, route[undecided]) >= 0]
+
+def _entry_tasks(keys: list[np.ndarray], census: Census, scoring: Sweep) -> np.ndarray:
+    """An entry goes to the task of its shortest suffix that is not hot, or to all if its own key is hot."""
+    route, undecided = keys[0].copy(), np.arange(len(keys[0]))
+    for longer in keys[1:]:
+        undecided = undecided[census.is_hot(route[undecided])]
         route[undecided] = longer[undecided]
-    return route
+    return np.where(census.is_hot(keys[-1]), EVERY_TASK, scoring.task_of(route))
+
 
+def _lookups(block: Block, census: Census, scoring: Sweep, number: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places at which the trigrams of one pass end, and their tasks.
 
-def _count(lines: DataFrame, census: Broadcast, counting: Sweep, scoring: Sweep, number: int) -> DataFrame:
+    A trigram goes to the task of its shortest suffix that is not hot. If all are hot, any task can score it.
+    """
+
+    def routed(candidates: np.ndarray, n_hot: int) -> tuple[np.ndarray, np.ndarray]:
+        places, reached, keys = candidates, candidates, block.words[candidates]
+        for _ in range(n_hot):
+            hot = np.flatnonzero(census.is_hot(keys))
+            places, reached = places[hot], block.before(reached[hot])
+            keys = suffix_keys(block.words[reached], keys[hot])[-1]
+        return places, keys
+
+    lasts = block.symbols.astype(np.uint16)
+    middles = block.preceding(lasts)
+    for n_hot, low_bits in enumerate(suffix_keys(block.preceding(middles), middles, lasts)):
+        places, keys = routed(np.flatnonzero(scoring.pass_of(low_bits) == number), n_hot)
+        cold = np.flatnonzero(~census.is_hot(keys))
+        yield places[cold], scoring.task_of(keys[cold])
+    places, _ = routed(np.arange(number, len(lasts), scoring.n_passes), ORDER)
+    yield places, number * scoring.tasks_per_pass + task_of(places + block.key, scoring.tasks_per_pass)
+
+
+def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep, number: int) -> DataFrame:
     """One pass of the first sweep. It gives packs of `TOTALS`, and of `ENTRIES` for the tasks of the second."""
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in slices(batches, "text", SLICE_BYTES):
-            fields, _ = _trigrams(batch, census.value.languages, n_begins=2)
-            is_hot = find(census.value.hot_keys, fields[1]) >= 0
-            for kind, by in {BY_MIDDLE: [1], BY_FIRST_PAIR: [0, 1], BY_LAST_PAIR: [1, 2]}.items():
-                chosen = np.flatnonzero(is_hot != (kind == BY_MIDDLE))
-                tasks = counting.task_of(suffix_keys(*(fields[place][chosen] for place in by))[-1])
-                now = np.flatnonzero(tasks // counting.tasks_per_pass == number)
-                own = [field[chosen[now]] for field in fields]
-                # Sorted by middle word and model, those two fields all but vanish in the shuffle's compression.
-                order = (own[1] + own[3]) << 48 | suffix_keys(*own)[-1] & 2**48 - 1
-                _, first, counts = np.unique(order, return_index=True, return_counts=True)
-                yield packed(kind, tasks[now[first]], [*(field[first] for field in own), counts])
+    def send(block: Block) -> Iterator[Columns]:
+        words, low_bits = block.words, block.symbols.astype(np.uint16)
+        around = block.preceding(low_bits), low_bits, block.following(low_bits)
+        for kind, meeting_by in {BY_MIDDLE: slice(1, 2), BY_FIRST_PAIR: slice(0, 2), BY_LAST_PAIR: slice(1, 3)}.items():
+            middles = np.flatnonzero(counting.pass_of(suffix_keys(*around[meeting_by])[-1]) == number)
+            middles = middles.compress(census.value.is_hot(words[middles]) != (kind == BY_MIDDLE))
+            trigrams = block.before(middles), middles, block.after(middles)
+            tasks = counting.task_of(suffix_keys(*(words[at] for at in trigrams[meeting_by]))[-1])
+            models = block.models[block.lines_at(middles)]
+            example, which = grouped(suffix_keys(*(words[at] for at in trigrams))[-1] << 1 | models & 1)
+            symbols = [block.symbols[at[example]] for at in trigrams]
+            yield packed(kind, tasks[example], [*symbols, models[example], np.bincount(which)])
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        packs, totals = defaultdict(list), Totals(census.value)
+        packs, totals, found = defaultdict(list), Totals(census.value), []
         for kind, data in _kinds_and_data(batches):
             packs[kind].append(data)
-        cold = distinct_trigrams(unpacked(packs.pop(BY_MIDDLE, ()), 5))
+
+        def trigrams_sent(kind: int) -> np.ndarray:
+            return distinct_trigrams(_with_languages(unpacked(packs.pop(kind, ()), 5), census.value))
+
+        cold = trigrams_sent(BY_MIDDLE)
         for kind, entries_of in ((BY_FIRST_PAIR, entries_by_first_pair), (BY_LAST_PAIR, entries_by_last_pair)):
-            trigrams = np.hstack([cold, distinct_trigrams(unpacked(packs.pop(kind, ()), 5))])
-            for entries, keys in entries_of(trigrams, totals):
-                tasks = scoring.task_of(_route(keys, census.value, keys[-1]))
-                yield packed(ENTRIES, np.where(find(census.value.hot_keys, keys[-1]) < 0, tasks, EVERY_TASK), entries)
+            found += entries_of(np.hstack([cold, trigrams_sent(kind)]), totals)
+        tasks = np.concatenate([_entry_tasks(keys, census.value, scoring) for _, keys in found])
+        yield packed(ENTRIES, tasks, np.hstack([entries for entries, _ in found]))
         used = np.flatnonzero(totals.counters)
         yield packed(TOTALS, np.full(len(used), EVERY_TASK), [used, totals.counters[used]])
 
-    return map_batches(counting.dealt(map_batches(lines, send, PACK_SCHEMA)), receive, PACK_SCHEMA)
+    return map_batches(dealt(lines.map(send, PACK_SCHEMA), counting.tasks_per_pass), receive, PACK_SCHEMA)
 
 
 def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[bytes]]:
@@ -183,16 +215,14 @@ def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[
 
 
 def _score(
-    lines: DataFrame, counted: DataFrame, census: Broadcast, shared: Broadcast, scoring: Sweep, number: int
+    lines: CodedLines, counted: DataFrame, census: Broadcast, shared: Broadcast, scoring: Sweep, number: int
 ) -> DataFrame:
-    """One pass of the second sweep. It gives each line the sums over those of its trigrams that belong to the pass."""
+    """One pass of the second sweep. It gives packs of `SCORES`: for each of its trigrams, the line and two terms."""
 
-    def send(batch: pa.RecordBatch) -> Columns:
-        fields, rows = _trigrams(batch, census.value.languages, n_begins=3)
-        line_keys = batch["line_key"].to_numpy()[rows]
-        tasks = scoring.task_of(_route(suffix_keys(*fields[:3]), census.value, line_keys))
-        now = np.flatnonzero(tasks // scoring.tasks_per_pass == number)
-        return packed(LOOKUPS, tasks[now], [field[now] for field in (*fields, line_keys)])
+    def send(block: Block) -> Iterator[Columns]:
+        places, tasks = map(np.concatenate, zip(*_lookups(block, census.value, scoring, number)))
+        symbols, rows = (block.symbols[at] for at in _trigrams_ending_at(block, places)), block.lines_at(places)
+        yield packed(LOOKUPS, tasks, [*symbols, block.models[rows], rows, np.full(len(rows), block.key)])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counters, entries = shared.value[0], list(shared.value[1])
@@ -200,22 +230,33 @@ def _score(
         for batch in slices(batches, "data", SLICE_BYTES):
             packs = list(_kinds_and_data([batch]))
             entries += [data for kind, data in packs if kind == ENTRIES]
-            if (asked := unpacked((data for kind, data in packs if kind == LOOKUPS), 5)).size:
-                scores = part().log_probabilities(asked[:3], asked[3] // 2, 1 - asked[3] % 2)
+            if (asked := unpacked((data for kind, data in packs if kind == LOOKUPS), 6)).size:
+                words, (models, rows, blocks) = np.split(_with_languages(asked, census.value), [ORDER])
+                scores = part().log_probabilities(words, models // 2, ~models & 1)
                 surprises = (np.rint(score / -SCORE_UNIT).astype(np.int64) for score in scores)
-                yield packed(SCORES, asked[4] % scoring.tasks_per_pass, [asked[4], *surprises])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        line_keys, *surprises = unpacked((data for _, data in _kinds_and_data(batches)), 3)
-        order, (lines_seen, counts) = np.argsort(line_keys), tally(line_keys)
-        word, unigram = (np.add.reduceat(values[order], bounds_of(counts)[:-1]) for values in surprises)
-        yield {"line_key": lines_seen, "n_trigrams": counts, "word": word, "unigram": unigram}
+                yield packed(SCORES, blocks, [rows, *surprises])
 
     first = number * scoring.tasks_per_pass
     own_entries = counted.where(F.col("task").between(first, first + scoring.tasks_per_pass - 1))
-    met = scoring.dealt(map_texts(lines, send, PACK_SCHEMA, "text", SLICE_BYTES).union(own_entries))
-    scores = map_batches(met.sortWithinPartitions("kind"), look_up, PACK_SCHEMA)
-    return map_batches(scoring.dealt(scores), add_up, "line_key bigint, n_trigrams bigint, word bigint, unigram bigint")
+    met = dealt(lines.map(send, PACK_SCHEMA).union(own_entries), scoring.tasks_per_pass)
+    return map_batches(met.sortWithinPartitions("kind"), look_up, PACK_SCHEMA)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """From packs of `SCORES`, sorted by block, to one for each block with the sums of its lines in order."""
+    packs = itertools.chain.from_iterable(batch.to_pylist() for batch in batches)
+    for block, own in itertools.groupby(packs, lambda pack: pack["task"]):
+        rows, *surprises = unpacked((pack["data"] for pack in own), 3)
+        sums = np.zeros((len(surprises), rows.max() + 1), np.int64)
+        for total, terms in zip(sums, surprises):
+            np.add.at(total, rows, terms)
+        yield packed(SCORES, np.full(sums.shape[1], block), [np.arange(sums.shape[1]), *sums])
+
+
+def _means(batch: pa.RecordBatch) -> Columns:
+    line_keys, n_words, _ = unpacked(batch["lines"].to_pylist(), 3)
+    word, unigram = unpacked(batch["data"].to_pylist(), 3)[1:] * SCORE_UNIT / (n_words + 1)
+    return {"line_key": line_keys, "word_log_perplexity": word, "unigram_log_perplexity": unigram}
 
 
 def _kinds_and_data(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:

@@ -4,12 +4,14 @@ import string
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from fieldfuse.llm import kneser_ney, lexicon, queries, word_model
+from fieldfuse.llm import kneser_ney, lexicon, line_blocks, quality_rules, queries, word_model
 from fieldfuse.llm.frames import scratch
 from fieldfuse.llm.kneser_ney import BEGIN, END, GramSpace
-from fieldfuse.llm.quality_rules import COUNTS, filter_documents, judge_documents
+from fieldfuse.llm.line_blocks import Codebook, CodedLines
+from fieldfuse.llm.quality_rules import COUNTS, LOG_PERPLEXITIES, QualityRules, filter_documents, judge_documents
 from fieldfuse.llm.word_model import word_log_perplexities
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, rows_of, with_clashing_columns, words_of
 
@@ -70,6 +72,8 @@ def test_hashed_models_equal_the_recursive_definition(spark, monkeypatch):
 def test_word_models_equal_the_recursive_definition(spark, monkeypatch):
     monkeypatch.setattr(word_model, "LEAST_PASS_WORDS", 500)
     monkeypatch.setattr(word_model, "WORDS_PER_TASK", 10_000)
+    monkeypatch.setattr(line_blocks, "LEAST_PASS_BYTES", 1000)
+    monkeypatch.setattr(line_blocks, "BLOCK_TEXT_BYTES", 1000)
     draw, words = random.Random(2), range(2, 900)
     texts = [
         (number % 2, number // 2 % 2, draw.choices(words, [1 / word for word in words], k=draw.randint(0, 40)))
@@ -79,7 +83,8 @@ def test_word_models_equal_the_recursive_definition(spark, monkeypatch):
     rows = [(key, language, half, " ".join(map(str, text)) or None) for key, (language, half, text) in enumerate(texts)]
     frame = spark.createDataFrame(rows, "line_key long, language_key long, half long, text string")
     with scratch(spark) as store:
-        found = dict(word_log_perplexities(frame, store).select("line_key", "word_log_perplexity").collect())
+        lines = CodedLines.of(frame, Codebook.choose(frame, store), store)
+        found = dict(word_log_perplexities(lines, store).select("line_key", "word_log_perplexity").collect())
 
     def expected(language, half, text):
         n_symbols = 1 + len({word for other in texts if other[0] == language for word in other[2]})
@@ -166,6 +171,39 @@ def test_a_crowd_of_near_copies_is_kept_and_neither_it_nor_thin_languages_move_t
     assert verdicts[3].word_highest / verdicts[3].word_lowest < 6
 
 
+def plain_verdicts(texts, rules):
+    """Which scored texts of one language are kept."""
+
+    def bands(voters):
+        percentiles = np.percentile(voters.round(3), range(101), axis=0)
+        densest = (percentiles[50:] - percentiles[:51]).min(axis=0)
+        return percentiles[50], np.maximum(rules.band_iqrs * densest, math.log(rules.min_band_factor))
+
+    passes = (texts.n_words >= 20) & (100 * texts.n_repeat_words <= 30 * texts.n_words)
+    voters = texts[passes].sort_values("content_key").drop_duplicates("kin")[list(LOG_PERPLEXITIES)].to_numpy()
+    centres, reaches = bands(voters)
+    centres, reaches = bands(voters[(abs(voters - centres) <= reaches)[:, :2].all(axis=1)])
+    for text in texts[passes].itertuples():
+        rhythm, words, unigram = (getattr(text, name) - centre for name, centre in zip(LOG_PERPLEXITIES, centres))
+        limits = reaches + rules.chance_width / math.sqrt(text.n_words + 1)
+        quoted = unigram - words > reaches[1] / 2 and unigram >= -limits[2]
+        if rhythm <= limits[0] and words <= limits[1] and (quoted or (rhythm >= -limits[0] and words >= -limits[1])):
+            yield text.doc_id
+
+
+def test_bands_and_verdicts_equal_a_plain_version(spark):
+    draw, rules, ids = np.random.default_rng(5), QualityRules(), np.arange(600)
+    keys = {"doc_id": ids, "content_key": draw.permutation(ids), "language_key": ids % 2, "kin": np.minimum(ids, 400)}
+    counts = dict.fromkeys(COUNTS, 0) | {"n_words": draw.integers(0, 300, 600), "n_repeat_words": ids % 20}
+    scores = {name: 5 + 3 * (ids % 2) + 0.3 * draw.standard_t(2, 600) for name in LOG_PERPLEXITIES}
+    scored = pd.DataFrame(keys | counts | scores)
+    with scratch(spark) as store:
+        verdicts = quality_rules._apply_bands(spark.createDataFrame(scored), rules, store).collect()
+    expected = {doc_id for _, texts in scored.groupby("language_key") for doc_id in plain_verdicts(texts, rules)}
+    assert {row.doc_id for row in verdicts if row.kept} == expected
+    assert 400 < len(expected) < sum(not row.base_failed for row in verdicts)
+
+
 def test_no_rows_give_no_rows(spark):
     assert filter_documents(documents(spark, [])).count() == 0
 
