@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import SortedHashes, bounds_of, item_sums, joined_bytes, mix, ramp, tally
 from fieldfuse.llm.frames import Columns, Store, map_texts, tasks_for
-from fieldfuse.llm.packs import PACK_SCHEMA, summed_tallies, tally_packs
+from fieldfuse.llm.packs import PACK_SCHEMA, packed, summed_tallies, tallies
 from fieldfuse.operators.joins import sized
 from fieldfuse.runtime import MIB
 
@@ -162,10 +162,10 @@ def _adjusted_counts(texts: DataFrame, space: GramSpace, store: Store) -> DataFr
     n_tasks = tasks_for(texts.sparkSession, texts.agg(F.sum(F.length("symbols"))).first()[0] or 0, SYMBOLS_PER_TASK)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        return tally_packs(n_tasks, *tally(space.grams(batch)[0]))
+        return packed(*tallies(n_tasks, *tally(space.grams(batch)[0])))
 
-    tallies = map_texts(texts, count, PACK_SCHEMA, "symbols", COUNTING_SLICE_BYTES)
-    levels = [store(summed_tallies(tallies, n_tasks, "key", "n").selectExpr(
+    packs = map_texts(texts, count, PACK_SCHEMA, "symbols", COUNTING_SLICE_BYTES)
+    levels = [store(summed_tallies(packs, n_tasks, "key", "n").selectExpr(
         f"key div {space.size} AS language", f"{space.order} AS level", f"key % {space.size} AS gram", "n"
     ))]
     for level in range(space.order - 1, 0, -1):

@@ -16,10 +16,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import grouped
-from fieldfuse.llm.frames import Columns, Store, tasks_for
+from fieldfuse.llm.frames import Store, tasks_for
 from fieldfuse.llm.kneser_ney import N_MARKERS, SYMBOLS_PER_TASK, GramSpace
 from fieldfuse.llm.line_blocks import Block, CodedLines
-from fieldfuse.llm.packs import PACK_SCHEMA, summed_tallies, tally_packs
+from fieldfuse.llm.packs import Records, summed_tallies, tallies
 from fieldfuse.llm.word_shapes import N_SHAPES, shapes_of
 
 FIRST_WORD_SYMBOL = N_MARKERS + N_SHAPES
@@ -44,13 +44,13 @@ class Lexicon:
             raise ValueError(f"more than {FIRST_WORD_SYMBOL} symbols are needed to leave room for words")
         codebook, n_tasks = lines.codebook, tasks_for(lines.blocks.sparkSession, lines.n_symbols, SYMBOLS_PER_TASK)
 
-        def count(block: Block) -> Iterator[Columns]:
+        def count(block: Block) -> Iterator[Records]:
             fingerprints, languages = block.fingerprints(codebook.value)
             keys = fingerprints + languages
             example, which = grouped(keys)
-            yield tally_packs(n_tasks, keys[example], languages[example], np.bincount(which))
+            yield tallies(n_tasks, keys[example], languages[example], np.bincount(which))
 
-        counts = summed_tallies(lines.map(count, PACK_SCHEMA), n_tasks, "key", "language", "n")
+        counts = summed_tallies(lines.send(count), n_tasks, "key", "language", "n")
         rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "key"))
         frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)
         fetched = store(frequent).orderBy("rank", "language").limit(MAX_LEXICON_WORDS).toArrow()

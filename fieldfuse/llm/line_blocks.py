@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from fieldfuse.llm.arrays import bounds_of, grouped, mix, ramp
 from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts
 from fieldfuse.llm.kneser_ney import BEGIN, END, N_MARKERS
-from fieldfuse.llm.packs import encoded, unpacked
+from fieldfuse.llm.packs import PACK_SCHEMA, Records, encoded, packed_together, unpacked
 from fieldfuse.llm.word_shapes import shaped_fingerprints
 from fieldfuse.llm.words import Words, window_hashes
 from fieldfuse.runtime import MIB, fetch_small
@@ -160,12 +160,17 @@ class CodedLines:
 
     def map(self, function: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
         """Run `function` over every block. It yields the columns of `schema` by name."""
+        return map_batches(self.blocks.select("lines", "symbols"), functools.partial(_results, function), schema)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
-                yield from function(Block(**row))
+    def send(self, function: Callable[[Block], Iterable[Records]]) -> DataFrame:
+        """The packs of the records that `function` yields for every block."""
+        blocks = self.blocks.select("lines", "symbols")
+        return map_batches(blocks, lambda batches: packed_together(_results(function, batches)), PACK_SCHEMA)
 
-        return map_batches(self.blocks.select("lines", "symbols"), run, schema)
+
+def _results(function: Callable[[Block], Iterable], batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        yield from function(Block(**row))
 
 
 def halves(words: Words) -> np.ndarray:

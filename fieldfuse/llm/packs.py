@@ -6,6 +6,7 @@ don't fit are marked, and follow the field in full (patched coding; Zukowski et
 """
 
 import itertools
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -22,6 +23,10 @@ SIZE_BYTES = 4
 # By width in bytes, the value that stands in for one that doesn't fit.
 MARKS = {width: -(2 ** (8 * width - 1)) for width in (1, 2, 4, 8)}
 VALUES_TO_CHOOSE_WIDTH = 1024
+RECORDS_PACKED_TOGETHER = 250_000
+
+# The arguments of `packed`.
+Records = tuple[int, np.ndarray, Sequence[np.ndarray]]
 
 
 def packed(kind: int, tasks: np.ndarray, fields: Sequence[np.ndarray]) -> Columns:
@@ -33,6 +38,23 @@ def packed(kind: int, tasks: np.ndarray, fields: Sequence[np.ndarray]) -> Column
     return {"task": tasks[order[heads]], "kind": [kind] * len(heads), "data": data}
 
 
+def packed_together(lots: Iterable[Records]) -> Iterator[Columns]:
+    """As `packed` for each lot, but small lots share their packs, so that these don't shrink to single records."""
+    waiting, sizes = defaultdict(list), defaultdict(int)
+
+    def release(kind: int) -> Columns:
+        tasks, *fields = map(np.concatenate, zip(*waiting.pop(kind)))
+        del sizes[kind]
+        return packed(kind, tasks, fields)
+
+    for kind, tasks, fields in lots:
+        waiting[kind].append([tasks, *fields])
+        sizes[kind] += len(tasks)
+        if sizes[kind] >= RECORDS_PACKED_TOGETHER:
+            yield release(kind)
+    yield from map(release, list(waiting))
+
+
 def encoded(fields: Sequence[np.ndarray]) -> bytes:
     """The `data` of one pack with all these records."""
     return _encoded_spans(fields, [0, len(fields[0])])[0]
@@ -67,13 +89,13 @@ def dealt(packs: DataFrame, n_tasks: int) -> DataFrame:
     return packs.repartitionById(n_tasks, F.col("task").cast("int"))
 
 
-def tally_packs(n_tasks: int, *fields: np.ndarray) -> Columns:
+def tallies(n_tasks: int, *fields: np.ndarray) -> Records:
     """Partial counts for `summed_tallies`. The first field is a key, the last its count; the key decides the rest."""
-    return packed(0, task_of(fields[0], n_tasks), fields)
+    return 0, task_of(fields[0], n_tasks), fields
 
 
 def summed_tallies(packs: DataFrame, n_tasks: int, *names: str) -> DataFrame:
-    """One row for each key of `tally_packs`, with its fields under `names` and its counts added up."""
+    """One row for each key of packed `tallies`, with its fields under `names` and its counts added up."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         *fields, counts = unpacked((data for batch in batches for data in batch["data"].to_pylist()), len(names))

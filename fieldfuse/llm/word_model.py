@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldfuse.llm.arrays import grouped
 from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts, relay, scratch, slices, tasks_for
 from fieldfuse.llm.line_blocks import Block, CodedLines, language_offsets
-from fieldfuse.llm.packs import PACK_SCHEMA, dealt, packed, task_of, unpacked
+from fieldfuse.llm.packs import PACK_SCHEMA, Records, dealt, packed, task_of, unpacked
 from fieldfuse.llm.word_counts import (
     N_ENTRY_FIELDS, ORDER, Census, ModelPart, Totals, distinct_trigrams, entries_by_first_pair, entries_by_last_pair,
     suffix_keys,
@@ -169,7 +169,7 @@ def _lookups(block: Block, census: Census, scoring: Sweep, number: int) -> Itera
 def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep, number: int) -> DataFrame:
     """One pass of the first sweep. It gives packs of `TOTALS`, and of `ENTRIES` for the tasks of the second."""
 
-    def send(block: Block) -> Iterator[Columns]:
+    def send(block: Block) -> Iterator[Records]:
         words, low_bits = block.words, block.symbols.astype(np.uint16)
         around = block.preceding(low_bits), low_bits, block.following(low_bits)
         for kind, meeting_by in {BY_MIDDLE: slice(1, 2), BY_FIRST_PAIR: slice(0, 2), BY_LAST_PAIR: slice(1, 3)}.items():
@@ -180,7 +180,7 @@ def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep
             models = block.models[block.lines_at(middles)]
             example, which = grouped(suffix_keys(*(words[at] for at in trigrams))[-1] << 1 | models & 1)
             symbols = [block.symbols[at[example]] for at in trigrams]
-            yield packed(kind, tasks[example], [*symbols, models[example], np.bincount(which)])
+            yield kind, tasks[example], [*symbols, models[example], np.bincount(which)]
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         packs, totals, found = defaultdict(list), Totals(census.value), []
@@ -198,7 +198,7 @@ def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep
         used = np.flatnonzero(totals.counters)
         yield packed(TOTALS, np.full(len(used), EVERY_TASK), [used, totals.counters[used]])
 
-    return map_batches(dealt(lines.map(send, PACK_SCHEMA), counting.tasks_per_pass), receive, PACK_SCHEMA)
+    return map_batches(dealt(lines.send(send), counting.tasks_per_pass), receive, PACK_SCHEMA)
 
 
 def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[bytes]]:
@@ -219,10 +219,10 @@ def _score(
 ) -> DataFrame:
     """One pass of the second sweep. It gives packs of `SCORES`: for each of its trigrams, the line and two terms."""
 
-    def send(block: Block) -> Iterator[Columns]:
+    def send(block: Block) -> Iterator[Records]:
         places, tasks = map(np.concatenate, zip(*_lookups(block, census.value, scoring, number)))
         symbols, rows = (block.symbols[at] for at in _trigrams_ending_at(block, places)), block.lines_at(places)
-        yield packed(LOOKUPS, tasks, [*symbols, block.models[rows], rows, np.full(len(rows), block.key)])
+        yield LOOKUPS, tasks, [*symbols, block.models[rows], rows, np.full(len(rows), block.key)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counters, entries = shared.value[0], list(shared.value[1])
@@ -238,7 +238,7 @@ def _score(
 
     first = number * scoring.tasks_per_pass
     own_entries = counted.where(F.col("task").between(first, first + scoring.tasks_per_pass - 1))
-    met = dealt(lines.map(send, PACK_SCHEMA).union(own_entries), scoring.tasks_per_pass)
+    met = dealt(lines.send(send).union(own_entries), scoring.tasks_per_pass)
     return map_batches(met.sortWithinPartitions("kind"), look_up, PACK_SCHEMA)
 
 
