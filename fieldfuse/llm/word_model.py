@@ -204,11 +204,15 @@ def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep
 def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[bytes]]:
     """The summed counters of `Totals`, and the packs with the entries of hot keys, at most two for each."""
 
-    def unpack(batch: pa.RecordBatch) -> Columns:
-        return dict(zip(("counter", "n"), unpacked(batch["data"].to_pylist(), 2)))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = Totals(census).counters
+        for _, data in _kinds_and_data(batches):
+            np.add.at(sums, *unpacked([data], 2))
+        yield {"counter": np.flatnonzero(sums), "n": sums[sums != 0]}
 
     partial, entries = (counted.where(f"task = {EVERY_TASK} AND kind = {kind}") for kind in (TOTALS, ENTRIES))
-    summed = map_texts(partial, unpack, "counter bigint, n bigint", "data").groupBy("counter").sum("n").toArrow()
+    by_core = partial.coalesce(counted.sparkSession.sparkContext.defaultParallelism)
+    summed = map_batches(by_core, add_up, "counter bigint, n bigint").groupBy("counter").sum("n").toArrow()
     counters = Totals(census).counters
     counters[summed["counter"].to_numpy()] = summed["sum(n)"].to_numpy()
     return counters, entries.toArrow()["data"].to_pylist()
