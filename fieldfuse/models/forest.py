@@ -25,6 +25,7 @@ PROBABILITIES = "probabilities"
 LEAF = -1
 MAX_TREES = 10_000
 PATHS_PER_BLOCK = 8_192
+NODES_PER_BLOCK = 32_768
 
 # Spark sends each batch of a local table inside a task, and a cluster refuses tasks beyond `spark.rpc.message.maxSize`.
 BATCH_BYTES = 8 * MIB
@@ -53,7 +54,7 @@ class Forest:
 
     @classmethod
     def from_arrow(cls, table: pa.Table, n_classes: int) -> "Forest":
-        node_lists = table["nodes"].combine_chunks()
+        node_lists = table["nodes"].chunk(0) if table["nodes"].num_chunks == 1 else table["nodes"].combine_chunks()
         nodes, tree_of_node = node_lists.flatten(), node_lists.value_parent_indices().to_numpy()
         roots = np.searchsorted(tree_of_node, np.arange(table.num_rows))
 
@@ -62,9 +63,13 @@ class Forest:
         leaves = np.flatnonzero(feature == LEAF)
         children[leaves] = leaves[:, None]
 
-        weight_lists, weights = nodes.field("weights"), np.zeros((len(nodes), n_classes))
-        codes = pc.list_flatten(table["class_codes"].take(tree_of_node)).to_numpy()
-        weights[weight_lists.value_parent_indices().to_numpy(), codes] = weight_lists.flatten().to_numpy()
+        # The positions of the weights take several times the memory of the weights themselves.
+        weights = np.zeros((len(nodes), n_classes))
+        for first in range(0, len(nodes), NODES_PER_BLOCK):
+            block = slice(first, first + NODES_PER_BLOCK)
+            lists = nodes.field("weights")[block]
+            codes = pc.list_flatten(table["class_codes"].take(tree_of_node[block])).to_numpy()
+            weights[first + lists.value_parent_indices().to_numpy(), codes] = lists.flatten().to_numpy()
         return cls(roots, feature, nodes.field("threshold").to_numpy(), children, weights)
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import math
 import struct
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fieldfuse.sources.tables import SCHEMAS
@@ -14,6 +16,9 @@ from fieldfuse.sources.tables import SCHEMAS
 # PNG colour types.
 GREY, RGB, PALETTE, GREY_ALPHA, RGBA = 0, 2, 3, 4, 6
 
+# An Arrow memory pool must outlive the buffers that it handed out.
+_counting_pools = []
+
 
 def load(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -120,3 +125,16 @@ def _close(found, wanted):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def with_peak_bytes(work):
+    """The result of `work`, and the most memory that Python, numpy and Arrow held for it."""
+    usual = pa.default_memory_pool()
+    _counting_pools.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(_counting_pools[-1])
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] + _counting_pools[-1].max_memory()
+    finally:
+        tracemalloc.stop()
+        pa.set_memory_pool(usual)

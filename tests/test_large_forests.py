@@ -1,10 +1,12 @@
 """Forests of the size that a few hundred thousand training rows give."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fieldfuse.models.forest import LEAF, Forest
 from fieldfuse.runtime import MIB
+from tests.helpers import with_peak_bytes
 
 
 def complete_trees(n_trees, depth, n_classes=8):
@@ -27,3 +29,11 @@ def test_no_task_carries_a_large_forest_whole(spark):
     found = trees.toPandas()
     assert found.tree_id.tolist() == list(range(80)) and found.n.sum() == len(forest.feature)
     assert found.groupby("task").n.sum().max() * node_bytes < 10 * MIB
+
+
+def test_loading_a_forest_takes_little_more_memory_than_it_has():
+    forest = complete_trees(40, 12)
+    table = pa.table(forest.to_arrow(np.arange(40)))
+    loaded, peak = with_peak_bytes(lambda: Forest.from_arrow(table, 8))
+    assert all(np.array_equal(values, vars(loaded)[name]) for name, values in vars(forest).items())
+    assert peak < 1.5 * sum(values.nbytes for values in vars(forest).values())
