@@ -1,7 +1,10 @@
 """Forests of the size that a few hundred thousand training rows give."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from fieldfuse.models.forest import LEAF, Forest
@@ -37,3 +40,16 @@ def test_loading_a_forest_takes_little_more_memory_than_it_has():
     loaded, peak = with_peak_bytes(lambda: Forest.from_arrow(table, 8))
     assert all(np.array_equal(values, vars(loaded)[name]) for name, values in vars(forest).items())
     assert peak < 1.5 * sum(values.nbytes for values in vars(forest).values())
+
+
+def test_a_worker_scores_with_less_memory_than_the_forest_has(spark, monkeypatch):
+    forest, sent, broadcast = complete_trees(10, 12), [], spark.sparkContext.broadcast
+    points = np.random.default_rng(1).normal(size=(50, 3))
+    expected = forest.shares[forest.leaves(points)].mean(axis=1)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    scored = forest.score(spark.createDataFrame([(point,) for point in points.tolist()], ["scaled"]))
+    assert np.array([row.probabilities for row in scored.collect()]) == pytest.approx(expected)
+
+    (pickled,) = (pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in sent)
+    _, peak = with_peak_bytes(lambda: pickle.loads(pickled)(points))
+    assert peak < forest.weights.nbytes
