@@ -5,16 +5,19 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fieldfuse.inputs import Inputs
 from fieldfuse.models import bootstrap, branches
 from fieldfuse.models.climate import ClimateModel, FullClimateModel
-from fieldfuse.models.forest import LEAF, feature_importance
+from fieldfuse.models.forest import LEAF, Forest, feature_importance
 from fieldfuse.models.growing import ForestSettings, grow_forest
+from fieldfuse.models.matrices import to_column, to_matrix
 from fieldfuse.models.scaler import Scaler
 from fieldfuse.plans.forest import grow_full_forest
 from tests.brute_force import macro_f1
+from tests.helpers import with_peak_bytes
 
 
 def gains_by_threshold(values, labels, weights):
@@ -104,3 +107,15 @@ def test_the_full_forest_scores_in_parts_as_it_does_in_memory(spark, large_dir,
     max(Path(folder, "forest/branches").glob("*.parquet")).unlink()
     with pytest.raises(FileNotFoundError, match="different saves"):
         FullClimateModel.load(spark, f"{folder}/forest")
+
+
+def test_a_busy_branch_needs_little_memory_beside_its_answers():
+    children, values = np.array([[1, 2], [1, 1], [2, 2]]), np.random.default_rng(0).normal(size=(500_000, 7))
+    stump = Forest(np.array([0]), np.int32([0, LEAF, LEAF]), np.zeros(3), children, np.eye(3, 8))
+    hosting, zeros = pa.table(stump.to_arrow(np.array([0]))).append_column("branch", [[0]]), np.zeros(len(values), int)
+    columns = [np.arange(len(values)), zeros, to_column(values), to_column(zeros[:, None])]
+    visiting = pa.table(columns, ["sample_id", "team", "scaled", "branches"])
+    answers, peak = with_peak_bytes(lambda: branches._descend(visiting, hosting, 8, np.int32([0])))
+    leaves, votes = (to_matrix(answers[name].combine_chunks()) for name in ("leaves", "votes"))
+    assert np.array_equal(leaves[:, 0], 1 + (values[:, 0] > 0)) and np.array_equal(votes, stump.weights[leaves[:, 0]])
+    assert peak < 1.5 * answers.nbytes
