@@ -9,6 +9,7 @@ from fieldfuse.operators.photos import list_photos
 from fieldfuse.plans.stores import PHOTO_SCHEMA, prepare_photos, with_status
 from fieldfuse.runtime import task_count
 from fieldfuse.sources.archive import is_table
+from fieldfuse.sources.packed_pixels import pack_pixels, packed_schema, unpack_pixels
 from fieldfuse.sources.tables import write_options
 from fieldfuse.streaming.inbox import ARRIVAL, PhotoInbox
 from fieldfuse.streaming.io import read_stream, start
@@ -50,11 +51,12 @@ def ingest_photos(
 
 def ingested_photos(spark: SparkSession, folder: str, status: str = "stored") -> DataFrame:
     """One row per path that has `status`. Of a file that has changed, the version that arrived last counts."""
-    versions = spark.read.schema(f"{PHOTO_SCHEMA}, {ARRIVAL} int, status string").parquet(f"{folder}/photos")
-    return newest_versions(versions, "path", ARRIVAL).where(F.col("status") == status).drop("status", ARRIVAL)
+    schema = packed_schema(f"{PHOTO_SCHEMA}, {ARRIVAL} int, status string")
+    newest = newest_versions(spark.read.schema(schema).parquet(f"{folder}/photos"), "path", ARRIVAL)
+    return unpack_pixels(newest.where(F.col("status") == status)).drop("status", ARRIVAL)
 
 
 def _store(listed: DataFrame, folder: str, interval: str | None) -> StreamingQuery:
-    prepared = with_status(prepare_photos(listed, ARRIVAL))
+    prepared = with_status(pack_pixels(prepare_photos(listed, ARRIVAL)))
     writer = prepared.writeStream.format("parquet").partitionBy("status").options(**write_options(prepared))
     return start(listed.sparkSession, writer.option("path", f"{folder}/photos"), folder, interval)
