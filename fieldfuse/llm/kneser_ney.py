@@ -148,10 +148,21 @@ def load_models(entries: DataFrame, space: GramSpace) -> Iterator[tuple[list[int
         groups[-1].append(language)
         n_entries += count
     for languages in groups:
-        fetched = entries.where(F.col("language").isin(languages)).select("entry", "weight").toArrow()
-        hashes = mix(fetched["entry"].to_numpy())
-        order = np.argsort(hashes)
-        yield languages, HashedModel(space, hashes[order], fetched["weight"].to_numpy()[order])
+        yield languages, _load_model(entries.where(F.col("language").isin(languages)), space)
+
+
+def _load_model(entries: DataFrame, space: GramSpace) -> HashedModel:
+    """Hashes are made batch by batch and sorted in place, and all else is freed before the model is used."""
+    fetched = entries.select("entry", "weight").toArrow()
+    hashes, weights, start = np.empty(len(fetched), np.uint64), np.empty(len(fetched), np.float32), 0
+    for batch in fetched.to_batches():
+        own = slice(start, start + len(batch))
+        hashes[own], weights[own], start = mix(batch["entry"].to_numpy()), batch["weight"], own.stop
+    del fetched
+    pa.default_memory_pool().release_unused()
+    weights = weights[np.argsort(hashes)]
+    hashes.sort()
+    return HashedModel(space, hashes, weights)
 
 
 def _adjusted_counts(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
