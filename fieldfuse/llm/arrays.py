@@ -87,15 +87,39 @@ class SortedHashes:
         self._starts = np.cumsum(sizes, dtype=np.int32) - sizes
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each hash, or -1. Most are where the directory points; the rest are found by bisection."""
+        """The place of each hash, or -1. Most are at or next to where the directory points; the rest are bisected."""
         if not len(self._hashes):
             return np.full(len(hashes), -1)
         places = self._starts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        places += self._hashes.take(places, mode="clip") < hashes
         further = np.flatnonzero(self._hashes.take(places, mode="clip") < hashes)
         places[further] = np.searchsorted(self._hashes, hashes[further])
         return np.where(self._hashes.take(places, mode="clip") == hashes, places, -1)
 
 
+class KeySet:
+    """Signed 64-bit keys in a sparse hash table. The few that find their slot taken are kept in order beside it."""
+
+    def __init__(self, keys: np.ndarray):
+        n_bits = max(14, (4 * len(keys)).bit_length())
+        self._shift, self._table, self._crowded = 64 - n_bits, np.zeros(2**n_bits, np.int64), np.zeros(2**n_bits, bool)
+        # An empty slot holds a key that belongs elsewhere. Zero belongs in the first.
+        self._table[0] = 1
+        self._table[self._slots(keys)] = keys
+        self._displaced = np.sort(keys[self._table[self._slots(keys)] != keys])
+        self._crowded[self._slots(self._displaced)] = True
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        slots = self._slots(keys)
+        held, unsure = self._table.take(slots) == keys, np.flatnonzero(self._crowded.take(slots))
+        asked = keys[unsure]
+        held[unsure] |= self._displaced.take(np.searchsorted(self._displaced, asked), mode="clip") == asked
+        return held
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * GOLDEN >> self._shift).view(np.int64)
+
+
 def as_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per item, holding the raw bytes of its elements."""
     offsets = (bounds * values.itemsize).astype(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import SortedHashes, bounds_of, item_sums, joined_bytes, mix, ramp, tally
-from fieldfuse.llm.frames import Columns, Store, map_texts, tasks_for
+from fieldfuse.llm.frames import Columns, Store, full_tasks_for, map_texts
 from fieldfuse.llm.packs import PACK_SCHEMA, packed, summed_tallies, tallies
 from fieldfuse.operators.joins import sized
 from fieldfuse.runtime import MIB
@@ -66,7 +66,9 @@ class GramSpace:
             grams += np.where(position >= back, np.roll(symbols, back), BEGIN) * np.int64(self.n_symbols**back)
         return grams, bounds_of(lengths)
 
-    def entry(self, language: np.ndarray | Column, level: int, gram: np.ndarray | Column) -> np.ndarray | Column:
+    def entry(
+        self, language: np.ndarray | Column, level: int | Column, gram: np.ndarray | Column
+    ) -> np.ndarray | Column:
         """The key of the probability of a `level`-gram or, for a negative level, of the backoff of its context."""
         return (language * (2 * self.order + 1) + self.order + level) * self.size + gram
 
@@ -111,11 +113,12 @@ def estimate(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
     base, gram, level = space.n_symbols, F.col("gram"), F.col("level")
     counts = _adjusted_counts(texts, space, store)
     discount = F.get("discounts", (F.least("n", F.lit(3)) - 1).cast("int"))
-    same_context = Window.partitionBy("language", "level", "context")
+    # The window and the joins each go by one number, which Spark sorts much faster than several columns.
+    same_context = Window.partitionBy("context_entry")
     total = F.sum("n").over(same_context)
     with_context = counts.join(sized(_discounts(counts)), ["language", "level"]).withColumn(
         "context", F.expr(f"gram div {base}")
-    )
+    ).withColumn("context_entry", space.entry(F.col("language"), -level, F.col("context")))
     shares = store(with_context.select(
         "language", "level", "gram", "context",
         ((F.col("n") - discount) / total).alias("share"),
@@ -129,12 +132,13 @@ def estimate(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
 
     parts, shorter = [], None
     for length in range(1, space.order + 1):
-        own = shares.where(level == length).withColumn("suffix", gram % base ** (length - 1))
-        mixed = own.withColumn("lower", F.lit(1 / base)) if length == 1 else own.join(shorter, ["language", "suffix"])
+        suffix = space.entry(F.col("language"), length - 1, gram % base ** (length - 1))
+        own = shares.where(level == length).withColumn("suffix", suffix)
+        mixed = own.withColumn("lower", F.lit(1 / base)) if length == 1 else own.join(shorter, "suffix")
         mixed = mixed.withColumn("probability", F.col("share") + F.col("backoff") * F.col("lower"))
         parts.append(entries(mixed, length, "gram", "probability"))
         parts.append(entries(own.where("leads_context"), -length, "context", "backoff"))
-        shorter = mixed.select("language", gram.alias("suffix"), F.col("probability").alias("lower"))
+        shorter = mixed.select(space.entry(F.col("language"), length, gram), "probability").toDF("suffix", "lower")
     return store(reduce(DataFrame.union, parts))
 
 
@@ -170,7 +174,8 @@ def _adjusted_counts(texts: DataFrame, space: GramSpace, store: Store) -> DataFr
 
     Nothing can come before `BEGIN`, so grams that start with it keep their occurrences.
     """
-    n_tasks = tasks_for(texts.sparkSession, texts.agg(F.sum(F.length("symbols"))).first()[0] or 0, SYMBOLS_PER_TASK)
+    n_symbols = texts.agg(F.sum(F.length("symbols"))).first()[0] or 0
+    n_tasks = full_tasks_for(texts.sparkSession, n_symbols, SYMBOLS_PER_TASK)
 
     def count(batch: pa.RecordBatch) -> Columns:
         return packed(*tallies(n_tasks, *tally(space.grams(batch)[0])))

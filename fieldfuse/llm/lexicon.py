@@ -6,6 +6,7 @@ very corpus that it judges: under an open vocabulary, a sound text would look su
 had a few near copies. Junk of ordinary shapes is left to `word_model`, which tells all words apart.
 """
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -15,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import grouped
-from fieldfuse.llm.frames import Store, tasks_for
+from fieldfuse.llm.arrays import bounds_of, grouped
+from fieldfuse.llm.frames import Columns, Store, full_tasks_for
 from fieldfuse.llm.kneser_ney import N_MARKERS, SYMBOLS_PER_TASK, GramSpace
 from fieldfuse.llm.line_blocks import Block, CodedLines
 from fieldfuse.llm.packs import Records, summed_tallies, tallies
@@ -42,7 +43,8 @@ class Lexicon:
         """
         if space.n_symbols <= FIRST_WORD_SYMBOL:
             raise ValueError(f"more than {FIRST_WORD_SYMBOL} symbols are needed to leave room for words")
-        codebook, n_tasks = lines.codebook, tasks_for(lines.blocks.sparkSession, lines.n_symbols, SYMBOLS_PER_TASK)
+        codebook, n_listed = lines.codebook, space.n_symbols - FIRST_WORD_SYMBOL
+        n_tasks = full_tasks_for(lines.blocks.sparkSession, lines.n_symbols, SYMBOLS_PER_TASK)
 
         def count(block: Block) -> Iterator[Records]:
             fingerprints, languages = block.fingerprints(codebook.value)
@@ -50,9 +52,10 @@ class Lexicon:
             example, which = grouped(keys)
             yield tallies(n_tasks, keys[example], languages[example], np.bincount(which))
 
-        counts = summed_tallies(lines.send(count), n_tasks, "key", "language", "n")
+        contenders = functools.partial(_contenders, n_listed)
+        counts = summed_tallies(lines.send(count), n_tasks, "key", "language", "n", choose=contenders)
         rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "key"))
-        frequent = counts.withColumn("rank", rank).where(F.col("rank") <= space.n_symbols - FIRST_WORD_SYMBOL)
+        frequent = counts.withColumn("rank", rank).where(F.col("rank") <= n_listed)
         fetched = store(frequent).orderBy("rank", "language").limit(MAX_LEXICON_WORDS).toArrow()
         return cls(space, pd.Index(fetched["key"].to_numpy()), fetched["rank"].to_numpy() + FIRST_WORD_SYMBOL - 1)
 
@@ -63,3 +66,13 @@ class Lexicon:
         listed = np.flatnonzero(places >= 0)
         symbols[listed] = self.symbols[places[listed]]
         return symbols
+
+
+def _contenders(n_listed: int, words: Columns) -> Columns:
+    """Leave out each word that `n_listed` others of its language outnumber, as it cannot be listed."""
+    languages, counts = words["language"], words["n"]
+    scale, bounds = counts.max(initial=0) + 1, bounds_of(np.bincount(languages))
+    standings = languages * scale + counts
+    least = np.sort(standings)[np.maximum(bounds[:-1], bounds[1:] - n_listed)]
+    kept = np.flatnonzero(standings >= least[languages])
+    return {name: values[kept] for name, values in words.items()}

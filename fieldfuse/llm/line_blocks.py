@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import bounds_of, grouped, mix, ramp
-from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts
+from fieldfuse.llm.frames import Columns, Store, full_tasks_for, map_batches, map_texts
 from fieldfuse.llm.kneser_ney import BEGIN, END, N_MARKERS
-from fieldfuse.llm.packs import PACK_SCHEMA, Records, encoded, packed_together, unpacked
+from fieldfuse.llm.packs import MARKS, PACK_SCHEMA, Records, encoded, packed_together, patched_fields, unpacked
 from fieldfuse.llm.word_shapes import shaped_fingerprints
 from fieldfuse.llm.words import Words, window_hashes
 from fieldfuse.runtime import MIB, fetch_small
@@ -31,6 +31,7 @@ from fieldfuse.runtime import MIB, fetch_small
 BLOCK_SCHEMA = "block bigint, n_symbols bigint, lines binary, symbols binary"
 BLOCK_TEXT_BYTES = 4 * MIB
 MAX_LANGUAGES = 1_000_000
+SYMBOLS_PER_READER = 12_000_000
 
 # Which words get a rank decides how small the blocks are, but no result. A sample of about this size chooses them.
 SAMPLE_BYTES = 48 * MIB
@@ -97,26 +98,40 @@ class Codebook:
 class Block:
     """Some lines end to end as `symbols`, each between `BEGIN` and `END`. `key` is that of the first line.
 
-    Per line it has `line_keys`, `n_words` and `models`, which are `2 * language + half`.
+    Per line it has `line_keys`, `n_words` and `models`, which are `2 * language + half`. A pass needs few of the
+    symbols, so they stay as narrow as they are stored until they are asked for.
     """
 
     def __init__(self, lines: bytes, symbols: bytes):
         self.line_keys, self.n_words, self.models = unpacked([lines], 3)
-        (self.symbols,) = unpacked([symbols], 1)
+        ((self._narrow, self._marked, self._in_full),) = patched_fields(symbols, 1)
         self.key, self.bounds = int(self.line_keys[0]), bounds_of(self.n_words + N_MARKERS)
 
     @functools.cached_property
-    def words(self) -> np.ndarray:
+    def symbols(self) -> np.ndarray:
+        return self._as_type(np.int64)
+
+    @functools.cached_property
+    def low_bits(self) -> np.ndarray:
+        return self._as_type(np.uint16)
+
+    def symbols_at(self, places: np.ndarray) -> np.ndarray:
+        narrow = self._narrow.take(places)
+        symbols, marked = narrow.astype(np.int64), np.flatnonzero(narrow == MARKS[narrow.itemsize])
+        symbols[marked] = self._in_full.take(self._mark_numbers.take(places[marked]))
+        return symbols
+
+    def words_at(self, places: np.ndarray) -> np.ndarray:
         """The symbols, each with its language's offset."""
-        return self.symbols + np.repeat(language_offsets(self.models // 2), self.n_words + N_MARKERS)
+        return self.symbols_at(places) + self._offsets.take(self._lines.take(places))
 
     def before(self, places: np.ndarray) -> np.ndarray:
         """The previous places. `BEGIN` comes before itself."""
-        return places - (self.symbols[places] != BEGIN)
+        return places - (self._narrow.take(places) != BEGIN)
 
     def after(self, places: np.ndarray) -> np.ndarray:
         """The next places. `END` comes after itself."""
-        return places + (self.symbols[places] != END)
+        return places + (self._narrow.take(places) != END)
 
     def preceding(self, values: np.ndarray) -> np.ndarray:
         """For every place, the value at the place `before` it."""
@@ -131,13 +146,33 @@ class Block:
         return shifted
 
     def lines_at(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.bounds, places, "right") - 1
+        return self._lines.take(places).astype(np.int64)
 
     def fingerprints(self, codebook: Codebook) -> tuple[np.ndarray, np.ndarray]:
         """The fingerprint and the language of every word, without the marks."""
         languages = np.repeat(self.models // 2, self.n_words)
         return codebook.decode(self.symbols[(self.symbols != BEGIN) & (self.symbols != END)], languages), languages
 
+    def _as_type(self, dtype: type) -> np.ndarray:
+        values = self._narrow.astype(dtype)
+        values[self._marked] = self._in_full.astype(dtype)
+        return values
+
+    @functools.cached_property
+    def _mark_numbers(self) -> np.ndarray:
+        numbers = np.empty(len(self._narrow), np.min_scalar_type(len(self._marked)))
+        numbers[self._marked] = np.arange(len(self._marked), dtype=numbers.dtype)
+        return numbers
+
+    @functools.cached_property
+    def _lines(self) -> np.ndarray:
+        n_lines = len(self.n_words)
+        return np.repeat(np.arange(n_lines, dtype=np.min_scalar_type(n_lines)), self.n_words + N_MARKERS)
+
+    @functools.cached_property
+    def _offsets(self) -> np.ndarray:
+        return language_offsets(self.models // 2)
+
 
 @dataclass(frozen=True)
 class CodedLines:
@@ -160,13 +195,18 @@ class CodedLines:
 
     def map(self, function: Callable[[Block], Iterable[Columns]], schema: str) -> DataFrame:
         """Run `function` over every block. It yields the columns of `schema` by name."""
-        return map_batches(self.blocks.select("lines", "symbols"), functools.partial(_results, function), schema)
+        return map_batches(self._in_long_tasks(), functools.partial(_results, function), schema)
 
     def send(self, function: Callable[[Block], Iterable[Records]]) -> DataFrame:
         """The packs of the records that `function` yields for every block."""
-        blocks = self.blocks.select("lines", "symbols")
+        blocks = self._in_long_tasks()
         return map_batches(blocks, lambda batches: packed_together(_results(function, batches)), PACK_SCHEMA)
 
+    def _in_long_tasks(self) -> DataFrame:
+        """A pass does little with each block, so a task reads many, however small the files are."""
+        n_readers = full_tasks_for(self.blocks.sparkSession, self.n_symbols, SYMBOLS_PER_READER)
+        return self.blocks.select("lines", "symbols").coalesce(n_readers)
+
 
 def _results(function: Callable[[Block], Iterable], batches: Iterator[pa.RecordBatch]) -> Iterator:
     for row in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):

@@ -7,7 +7,7 @@ don't fit are marked, and follow the field in full (patched coding; Zukowski et
 
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,7 @@ def packed(kind: int, tasks: np.ndarray, fields: Sequence[np.ndarray]) -> Column
     short_tasks = tasks.astype(np.min_scalar_type(min(tasks.min(initial=-1), ~tasks.max(initial=0))), copy=False)
     order = np.argsort(short_tasks, kind="stable")
     heads = np.flatnonzero(run_heads(short_tasks[order]))
-    data = _encoded_spans([field[order] for field in fields], [*heads.tolist(), len(order)])
+    data = _encoded_spans([field.take(order) for field in fields], [*heads.tolist(), len(order)])
     return {"task": tasks[order[heads]], "kind": [kind] * len(heads), "data": data}
 
 
@@ -62,19 +62,27 @@ def encoded(fields: Sequence[np.ndarray]) -> bytes:
 
 def unpacked(packs: Iterable[bytes], n_fields: int) -> np.ndarray:
     """The records of the `data` of some packs."""
-    sized = [(pack, int.from_bytes(pack[n_fields:n_fields + SIZE_BYTES])) for pack in packs]
+    sized = [(pack, _n_records(pack, n_fields)) for pack in packs]
     records, start = np.empty((n_fields, sum(size for _, size in sized)), np.int64), 0
     for pack, size in sized:
-        offset = n_fields + SIZE_BYTES
-        for field, width in zip(records[:, start:start + size], pack):
-            field[:] = narrow = np.frombuffer(pack, f"i{width}", size, offset)
-            (marked,) = (narrow == MARKS[width]).nonzero()
-            field[marked] = np.frombuffer(pack, np.int64, len(marked), offset + narrow.nbytes)
-            offset += narrow.nbytes + 8 * len(marked)
+        for field, (narrow, marked, in_full) in zip(records[:, start:start + size], patched_fields(pack, n_fields)):
+            field[:] = narrow
+            field[marked] = in_full
         start += size
     return records
 
 
+def patched_fields(pack: bytes, n_fields: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each field of a pack as it is stored: its narrow values, the marked places, and the values that belong there."""
+    size, offset = _n_records(pack, n_fields), n_fields + SIZE_BYTES
+    for width in pack[:n_fields]:
+        # Slicing copies the values to an aligned address, without which numpy takes its slow paths.
+        narrow = np.frombuffer(pack[offset:offset + width * size], f"i{width}")
+        (marked,) = (narrow == MARKS[width]).nonzero()
+        offset += narrow.nbytes + 8 * len(marked)
+        yield narrow, marked, np.frombuffer(pack[offset - 8 * len(marked):offset], np.int64)
+
+
 def task_of(keys: np.ndarray, n_tasks: int) -> np.ndarray:
     """Spread any 64-bit keys evenly, without the cost of a division."""
     tasks = keys.view(np.uint64) * GOLDEN
@@ -94,17 +102,27 @@ def tallies(n_tasks: int, *fields: np.ndarray) -> Records:
     return 0, task_of(fields[0], n_tasks), fields
 
 
-def summed_tallies(packs: DataFrame, n_tasks: int, *names: str) -> DataFrame:
-    """One row for each key of packed `tallies`, with its fields under `names` and its counts added up."""
+def summed_tallies(
+    packs: DataFrame, n_tasks: int, *names: str, choose: Callable[[Columns], Columns] = lambda sums: sums
+) -> DataFrame:
+    """One row for each key of packed `tallies`, with its fields under `names` and its counts added up.
+
+    `choose` may leave out some of a task's finished sums before they become rows.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         *fields, counts = unpacked((data for batch in batches for data in batch["data"].to_pylist()), len(names))
         example, which = grouped(fields[0])
-        yield dict(zip(names, [*(field[example] for field in fields), np.bincount(which, counts).astype(np.int64)]))
+        sums = np.bincount(which, counts).astype(np.int64)
+        yield choose(dict(zip(names, [*(field[example] for field in fields), sums])))
 
     return map_batches(dealt(packs, n_tasks), add_up, ", ".join(f"{name} bigint" for name in names))
 
 
+def _n_records(pack: bytes, n_fields: int) -> int:
+    return int.from_bytes(pack[n_fields:n_fields + SIZE_BYTES])
+
+
 def _encoded_spans(fields: Sequence[np.ndarray], bounds: list[int]) -> list[bytes]:
     widths = bytes(map(_best_width, fields))
     spans = [[widths, (stop - start).to_bytes(SIZE_BYTES)] for start, stop in itertools.pairwise(bounds)]

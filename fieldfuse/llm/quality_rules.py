@@ -108,7 +108,8 @@ def _measure(batch: pa.RecordBatch) -> Columns:
 
 def _score_texts(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
     """The log perplexities of each `content_key`, over all its lines. A text without words is one empty line."""
-    filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD_PATTERN))
+    # All white space sorts before "!", so the first byte spares most lines the pattern.
+    filled = F.filter(F.split("text", "\n"), lambda line: (line >= "!") | line.rlike(WORD_PATTERN))
     placed = texts.select("content_key", "language_key", F.explode_outer(filled).alias("text"))
     placed = placed.withColumn("line_key", F.xxhash64("language_key", "text"))
     with scratch(texts.sparkSession) as store_briefly:

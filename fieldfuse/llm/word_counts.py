@@ -15,9 +15,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 
-from fieldfuse.llm.arrays import SortedHashes, grouped, mix
+from fieldfuse.llm.arrays import KeySet, SortedHashes, grouped, mix
 from fieldfuse.llm.kneser_ney import BEGIN, END
 
 ORDER = 3
@@ -54,11 +53,19 @@ class Census:
     hot_languages: np.ndarray
 
     @functools.cached_property
-    def _hot_index(self) -> pd.Index:
-        return pd.Index(self.hot_keys)
+    def _hot_set(self) -> KeySet:
+        return KeySet(self.hot_keys)
+
+    @functools.cached_property
+    def _hot_low_bits(self) -> np.ndarray:
+        return np.bincount(self.hot_keys.astype(np.uint16), minlength=2**16) > 0
 
     def is_hot(self, keys: np.ndarray) -> np.ndarray:
-        return self._hot_index.get_indexer(keys) >= 0
+        return self._hot_set.holds(keys)
+
+    def may_be_hot(self, low_bits: np.ndarray) -> np.ndarray:
+        """Whether any hot key ends in these 16 bits."""
+        return self._hot_low_bits.take(low_bits)
 
 
 class Totals:

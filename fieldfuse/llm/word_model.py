@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfuse.llm.arrays import grouped
-from fieldfuse.llm.frames import Columns, Store, map_batches, map_texts, relay, scratch, slices, tasks_for
+from fieldfuse.llm.frames import Columns, Store, full_tasks_for, map_batches, map_texts, relay, scratch, slices
 from fieldfuse.llm.line_blocks import Block, CodedLines, language_offsets
 from fieldfuse.llm.packs import PACK_SCHEMA, Records, dealt, packed, task_of, unpacked
 from fieldfuse.llm.word_counts import (
@@ -41,6 +41,9 @@ LEAST_PASS_WORDS = 4_000_000
 WORDS_PER_TASK = 500_000
 SLICE_BYTES = 2 * MIB
 
+# Every scoring pass opens all files of entries, so up to this many counted parts share one.
+PARTS_PER_FILE = 8
+
 # 2**16 over the golden ratio, which spreads the low bits of keys over the passes.
 SHORT_GOLDEN = np.uint16(40503)
 
@@ -67,7 +70,7 @@ class Sweep:
     @classmethod
     def over(cls, lines: CodedLines, most_passes: int) -> Self:
         n_passes = min(most_passes, math.ceil((1 + lines.n_symbols) / LEAST_PASS_WORDS))
-        return cls(n_passes, tasks_for(lines.blocks.sparkSession, lines.n_symbols / n_passes, WORDS_PER_TASK))
+        return cls(n_passes, full_tasks_for(lines.blocks.sparkSession, lines.n_symbols / n_passes, WORDS_PER_TASK))
 
     @property
     def n_tasks(self) -> int:
@@ -76,6 +79,14 @@ class Sweep:
     def pass_of(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint16, copy=False) * SHORT_GOLDEN >> 1) // math.ceil(2**15 / self.n_passes)
 
+    def places_in_pass(self, number: int, *low_bits: np.ndarray) -> list[np.ndarray]:
+        """For each of some equally long arrays of low bits, where `pass_of` is `number`. One scan serves them all."""
+        width = 2 * math.ceil(2**15 / self.n_passes)
+        first, last = number * width, min((number + 1) * width, 2**16) - 1
+        masks = [bits * SHORT_GOLDEN - first <= last - first for bits in low_bits]
+        places = np.flatnonzero(functools.reduce(np.logical_or, masks))
+        return [places.compress(mask.take(places)) for mask in masks]
+
     def task_of(self, keys: np.ndarray) -> np.ndarray:
         return self.pass_of(keys).astype(np.int64) * self.tasks_per_pass + task_of(keys, self.tasks_per_pass)
 
@@ -117,7 +128,7 @@ def _take_census(lines: CodedLines, hot_count: float) -> Census:
     def count(block: Block) -> Iterator[Columns]:
         draws = np.random.default_rng(abs(block.key)).random(len(block.symbols))
         places = np.flatnonzero(draws * hot_count < HOT_IN_SAMPLE)
-        keys = np.concatenate(suffix_keys(*(block.words[at] for at in _trigrams_ending_at(block, places))))
+        keys = np.concatenate(suffix_keys(*map(block.words_at, _trigrams_ending_at(block, places))))
         languages, (example, which) = np.tile(block.models[block.lines_at(places)] // 2, ORDER), grouped(keys)
         yield {"key": keys[example], "language": languages[example], "n": np.bincount(which)}
 
@@ -149,17 +160,20 @@ def _lookups(block: Block, census: Census, scoring: Sweep, number: int) -> Itera
     """
 
     def routed(candidates: np.ndarray, n_hot: int) -> tuple[np.ndarray, np.ndarray]:
-        places, reached, keys = candidates, candidates, block.words[candidates]
+        if n_hot:
+            candidates = candidates.compress(census.may_be_hot(low_bits[n_hot - 1].take(candidates)))
+        places, reached, keys = candidates, candidates, block.words_at(candidates)
         for _ in range(n_hot):
             hot = np.flatnonzero(census.is_hot(keys))
             places, reached = places[hot], block.before(reached[hot])
-            keys = suffix_keys(block.words[reached], keys[hot])[-1]
+            keys = suffix_keys(block.words_at(reached), keys[hot])[-1]
         return places, keys
 
-    lasts = block.symbols.astype(np.uint16)
+    lasts = block.low_bits
     middles = block.preceding(lasts)
-    for n_hot, low_bits in enumerate(suffix_keys(block.preceding(middles), middles, lasts)):
-        places, keys = routed(np.flatnonzero(scoring.pass_of(low_bits) == number), n_hot)
+    low_bits = suffix_keys(block.preceding(middles), middles, lasts)
+    for n_hot, candidates in enumerate(scoring.places_in_pass(number, *low_bits)):
+        places, keys = routed(candidates, n_hot)
         cold = np.flatnonzero(~census.is_hot(keys))
         yield places[cold], scoring.task_of(keys[cold])
     places, _ = routed(np.arange(number, len(lasts), scoring.n_passes), ORDER)
@@ -170,17 +184,18 @@ def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep
     """One pass of the first sweep. It gives packs of `TOTALS`, and of `ENTRIES` for the tasks of the second."""
 
     def send(block: Block) -> Iterator[Records]:
-        words, low_bits = block.words, block.symbols.astype(np.uint16)
-        around = block.preceding(low_bits), low_bits, block.following(low_bits)
-        for kind, meeting_by in {BY_MIDDLE: slice(1, 2), BY_FIRST_PAIR: slice(0, 2), BY_LAST_PAIR: slice(1, 3)}.items():
-            middles = np.flatnonzero(counting.pass_of(suffix_keys(*around[meeting_by])[-1]) == number)
-            middles = middles.compress(census.value.is_hot(words[middles]) != (kind == BY_MIDDLE))
-            trigrams = block.before(middles), middles, block.after(middles)
-            tasks = counting.task_of(suffix_keys(*(words[at] for at in trigrams[meeting_by]))[-1])
+        around = block.preceding(block.low_bits), block.low_bits, block.following(block.low_bits)
+        meetings = {BY_MIDDLE: slice(1, 2), BY_FIRST_PAIR: slice(0, 2), BY_LAST_PAIR: slice(1, 3)}
+        chosen = counting.places_in_pass(number, *(suffix_keys(*around[by])[-1] for by in meetings.values()))
+        for (kind, meeting_by), middles in zip(meetings.items(), chosen):
+            middles = middles.compress(census.value.is_hot(block.words_at(middles)) != (kind == BY_MIDDLE))
+            symbols = [block.symbols_at(at) for at in (block.before(middles), middles, block.after(middles))]
             models = block.models[block.lines_at(middles)]
-            example, which = grouped(suffix_keys(*(words[at] for at in trigrams))[-1] << 1 | models & 1)
-            symbols = [block.symbols[at[example]] for at in trigrams]
-            yield kind, tasks[example], [*symbols, models[example], np.bincount(which)]
+            offsets = census.value.languages[models >> 1]
+            words = [own + offsets for own in symbols]
+            example, which = grouped(suffix_keys(*words)[-1] << 1 | models & 1)
+            tasks = counting.task_of(suffix_keys(*words[meeting_by])[-1][example])
+            yield kind, tasks, [*(field[example] for field in (*symbols, models)), np.bincount(which)]
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         packs, totals, found = defaultdict(list), Totals(census.value), []
@@ -198,7 +213,8 @@ def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep
         used = np.flatnonzero(totals.counters)
         yield packed(TOTALS, np.full(len(used), EVERY_TASK), [used, totals.counters[used]])
 
-    return map_batches(dealt(lines.send(send), counting.tasks_per_pass), receive, PACK_SCHEMA)
+    parts = map_batches(dealt(lines.send(send), counting.tasks_per_pass), receive, PACK_SCHEMA)
+    return parts.coalesce(full_tasks_for(parts.sparkSession, counting.tasks_per_pass, PARTS_PER_FILE))
 
 
 def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[bytes]]:
@@ -225,7 +241,7 @@ def _score(
 
     def send(block: Block) -> Iterator[Records]:
         places, tasks = map(np.concatenate, zip(*_lookups(block, census.value, scoring, number)))
-        symbols, rows = (block.symbols[at] for at in _trigrams_ending_at(block, places)), block.lines_at(places)
+        symbols, rows = map(block.symbols_at, _trigrams_ending_at(block, places)), block.lines_at(places)
         yield LOOKUPS, tasks, [*symbols, block.models[rows], rows, np.full(len(rows), block.key)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -242,7 +258,7 @@ def _score(
 
     first = number * scoring.tasks_per_pass
     own_entries = counted.where(F.col("task").between(first, first + scoring.tasks_per_pass - 1))
-    met = dealt(lines.send(send).union(own_entries), scoring.tasks_per_pass)
+    met = dealt(lines.send(send).union(own_entries.coalesce(scoring.tasks_per_pass)), scoring.tasks_per_pass)
     return map_batches(met.sortWithinPartitions("kind"), look_up, PACK_SCHEMA)
 
 
