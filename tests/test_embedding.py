@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from fieldfuse import runtime
 from fieldfuse.images import pixels
 from fieldfuse.images.table import Output, map_images
+from fieldfuse.inputs import Inputs
 from fieldfuse.models import backbone
+from fieldfuse.models.descent import TrainingSettings
+from fieldfuse.models.examples import feature_examples
 from fieldfuse.plans import stores
 from fieldfuse.sources.tables import SCHEMAS, write_table
 from tests import brute_force
@@ -43,6 +46,24 @@ def test_more_views_get_more_tasks_and_the_same_features(spark, images, network,
     assert many.count() == 3 * images.count() and sorted(many.collect()) == sorted(few.collect())
 
 
+def test_training_examples_get_tasks_for_the_views_of_all_epochs(spark, tiny_dir, images, model, network, monkeypatch):
+    cores, sample = spark.sparkContext.defaultParallelism, Inputs(spark, tiny_dir).complete_samples().limit(1)
+    keys = images.selectExpr("image_path", "bigint(image_path) sample_id")
+    keys = keys.withColumn("split", F.expr("if(sample_id % 2 = 0, 'train', 'val')"))
+    split = runtime.checkpointed(keys.crossJoin(sample.drop(*keys.columns)))
+
+    def examples(rows):
+        return feature_examples(rows, images, model.climate, {"features": network}, TrainingSettings(epochs=4))
+
+    few = examples(split)
+    monkeypatch.setattr(backbone, "VIEWS_PER_TASK", 20, raising=False)
+    many = examples(split)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (cores, 3 * cores)
+    rows = sorted(many.collect())
+    assert len(rows) == 3 * images.count() and rows == sorted(few.collect())
+    assert examples(split.where("sample_id < 0")).isEmpty()
+
+
 def test_an_input_that_gives_enough_tasks_is_not_shuffled_for_more(spark):
     cores = spark.sparkContext.defaultParallelism
     ten_tasks_per_core = spark.range(10 * cores * runtime.SPREAD_BYTES_PER_CORE // 8)
