@@ -69,12 +69,32 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[heads], np.diff(heads, append=len(ordered))
 
 
+def representatives(keys: np.ndarray) -> np.ndarray:
+    """For each 64-bit key, a place where it occurs. Equal keys get the same one.
+
+    All places are written to a hash table at once, which is faster than probing key by key once the table outgrows the
+    cache. Only the keys that lose their slot to another are then probed for.
+    """
+    n_bits = max(1, 2 * len(keys)).bit_length()
+    slots = keys.view(np.uint64) * GOLDEN
+    slots >>= 64 - n_bits
+    table = np.empty(2**n_bits, np.min_scalar_type(len(keys)))
+    table[slots.view(np.int64)] = np.arange(len(keys), dtype=table.dtype)
+    places = table.take(slots.view(np.int64)).astype(np.int64)
+    displaced = np.flatnonzero(keys.take(places) != keys)
+    which, distinct = pd.factorize(keys.take(displaced))
+    example = np.empty(len(distinct), np.int64)
+    example[which] = displaced
+    places[displaced] = example.take(which)
+    return places
+
+
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place where each distinct key occurs, and the number of each key among the distinct ones."""
-    which, distinct = pd.factorize(keys)
-    example = np.empty(len(distinct), np.int64)
-    example[which] = np.arange(len(keys))
-    return example, which
+    places, numbers = representatives(keys), np.empty(len(keys), np.int64)
+    example = np.flatnonzero(places == np.arange(len(keys)))
+    numbers[example] = np.arange(len(example))
+    return example, numbers.take(places)
 
 
 class SortedHashes:

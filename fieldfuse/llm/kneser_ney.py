@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldfuse.llm.arrays import SortedHashes, bounds_of, item_sums, joined_bytes, mix, ramp, tally
+from fieldfuse.llm.arrays import SortedHashes, bounds_of, item_sums, joined_bytes, mix, tally
 from fieldfuse.llm.frames import Columns, Store, full_tasks_for, map_texts
 from fieldfuse.llm.packs import PACK_SCHEMA, packed, summed_tallies, tallies
 from fieldfuse.operators.joins import sized
@@ -61,10 +61,12 @@ class GramSpace:
         data, byte_bounds = joined_bytes(texts["symbols"])
         bounds = byte_bounds // self.symbol_type.itemsize
         symbols, lengths = np.insert(data.view(self.symbol_type), bounds[1:], END), np.diff(bounds) + 1
-        grams, position = np.repeat(texts["language"].to_numpy() * self.size, lengths), ramp(lengths)
-        for back in range(self.order):
-            grams += np.where(position >= back, np.roll(symbols, back), BEGIN) * np.int64(self.n_symbols**back)
-        return grams, bounds_of(lengths)
+        grams, bounds = symbols.astype(np.int32), bounds_of(lengths)
+        for back in range(1, self.order):
+            symbols = np.roll(symbols, 1)
+            symbols[bounds[:-1]] = BEGIN
+            grams += symbols * np.int32(self.n_symbols**back)
+        return np.repeat(texts["language"].to_numpy() * self.size, lengths) + grams, bounds
 
     def entry(
         self, language: np.ndarray | Column, level: int | Column, gram: np.ndarray | Column

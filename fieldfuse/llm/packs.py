@@ -2,7 +2,8 @@
 
 Records are the columns of a matrix of 64-bit integers. A pack is one row that holds all records of one `kind` that a
 slice of input sends to one `task`, field after field. Each field takes the width that makes it smallest. Values that
-don't fit are marked, and follow the field in full (patched coding; Zukowski et al., 2006).
+don't fit are marked, and follow the field in full (patched coding; Zukowski et al., 2006). Of wide values that come in
+runs, only the first of each run is kept in that way.
 """
 
 import itertools
@@ -22,9 +23,17 @@ SIZE_BYTES = 4
 
 # By width in bytes, the value that stands in for one that doesn't fit.
 MARKS = {width: -(2 ** (8 * width - 1)) for width in (1, 2, 4, 8)}
+TYPES = {width: np.dtype(f"i{width}") for width in MARKS}
 VALUES_TO_CHOOSE_WIDTH = 1024
 RECORDS_PACKED_TOGETHER = 250_000
 
+# Flags beside a field's width: it may hold marks; its unmarked values repeat the one before.
+PATCHED, RUNS = 16, 32
+NO_PLACES = np.empty(0, np.int64)
+
+# A field as it is stored: its narrow values, the marked places, and the values that belong there.
+Patched = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 # The arguments of `packed`.
 Records = tuple[int, np.ndarray, Sequence[np.ndarray]]
 
@@ -34,7 +43,7 @@ def packed(kind: int, tasks: np.ndarray, fields: Sequence[np.ndarray]) -> Column
     short_tasks = tasks.astype(np.min_scalar_type(min(tasks.min(initial=-1), ~tasks.max(initial=0))), copy=False)
     order = np.argsort(short_tasks, kind="stable")
     heads = np.flatnonzero(run_heads(short_tasks[order]))
-    data = _encoded_spans([field.take(order) for field in fields], [*heads.tolist(), len(order)])
+    data = _encoded_spans([_reordered(field, order, heads) for field in fields], [*heads.tolist(), len(order)])
     return {"task": tasks[order[heads]], "kind": [kind] * len(heads), "data": data}
 
 
@@ -57,7 +66,8 @@ def packed_together(lots: Iterable[Records]) -> Iterator[Columns]:
 
 def encoded(fields: Sequence[np.ndarray]) -> bytes:
     """The `data` of one pack with all these records."""
-    return _encoded_spans(fields, [0, len(fields[0])])[0]
+    coded = [_patched(_narrowed(field, _best_width(field)), field.take) for field in fields]
+    return _encoded_spans(coded, [0, len(fields[0])])[0]
 
 
 def unpacked(packs: Iterable[bytes], n_fields: int) -> np.ndarray:
@@ -65,22 +75,32 @@ def unpacked(packs: Iterable[bytes], n_fields: int) -> np.ndarray:
     sized = [(pack, _n_records(pack, n_fields)) for pack in packs]
     records, start = np.empty((n_fields, sum(size for _, size in sized)), np.int64), 0
     for pack, size in sized:
-        for field, (narrow, marked, in_full) in zip(records[:, start:start + size], patched_fields(pack, n_fields)):
-            field[:] = narrow
-            field[marked] = in_full
+        fields = zip(pack, records[:, start:start + size], patched_fields(pack, n_fields))
+        for flags, field, (narrow, marked, in_full) in fields:
+            if flags & RUNS:
+                field[:] = in_full.repeat(np.diff(marked, append=size))
+            else:
+                field[:] = narrow
+                if len(marked):
+                    field[marked] = in_full
         start += size
     return records
 
 
-def patched_fields(pack: bytes, n_fields: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each field of a pack as it is stored: its narrow values, the marked places, and the values that belong there."""
+def patched_fields(pack: bytes, n_fields: int) -> Iterator[Patched]:
+    """Each field of a pack as it is stored. Those of `encoded` never come as runs."""
     size, offset = _n_records(pack, n_fields), n_fields + SIZE_BYTES
-    for width in pack[:n_fields]:
+    for flags in pack[:n_fields]:
+        width = flags % PATCHED
         # Slicing copies the values to an aligned address, without which numpy takes its slow paths.
-        narrow = np.frombuffer(pack[offset:offset + width * size], f"i{width}")
-        (marked,) = (narrow == MARKS[width]).nonzero()
-        offset += narrow.nbytes + 8 * len(marked)
-        yield narrow, marked, np.frombuffer(pack[offset - 8 * len(marked):offset], np.int64)
+        narrow = np.frombuffer(pack[offset:offset + width * size], TYPES[width])
+        offset += width * size
+        if flags & PATCHED:
+            (marked,) = (narrow == MARKS[width]).nonzero()
+            offset += 8 * len(marked)
+            yield narrow, marked, np.frombuffer(pack[offset - 8 * len(marked):offset], np.int64)
+        else:
+            yield narrow, NO_PLACES, NO_PLACES
 
 
 def task_of(keys: np.ndarray, n_tasks: int) -> np.ndarray:
@@ -123,19 +143,46 @@ def _n_records(pack: bytes, n_fields: int) -> int:
     return int.from_bytes(pack[n_fields:n_fields + SIZE_BYTES])
 
 
-def _encoded_spans(fields: Sequence[np.ndarray], bounds: list[int]) -> list[bytes]:
-    widths = bytes(map(_best_width, fields))
-    spans = [[widths, (stop - start).to_bytes(SIZE_BYTES)] for start, stop in itertools.pairwise(bounds)]
-    for field, width in zip(fields, widths):
-        narrow = field.astype(f"i{width}")
-        marked = np.flatnonzero((narrow != field) | (narrow == MARKS[width]))
-        narrow[marked], in_full = MARKS[width], field[marked].astype(np.int64, copy=False)
-        for values, cuts in ((narrow, bounds), (in_full, np.searchsorted(marked, bounds).tolist())):
-            for parts, (start, stop) in zip(spans, itertools.pairwise(cuts)):
-                parts.append(values[start:stop])
+def _reordered(field: np.ndarray, order: np.ndarray, pack_heads: np.ndarray) -> tuple[int, Patched]:
+    """A field in another order, with its flags. It is narrowed first, so that fewer bytes move."""
+    if (width := _best_width(field)) < 8:
+        return _patched(_narrowed(field, width).take(order), lambda marked: field.take(order.take(marked)))
+    wide = field.take(order).astype(np.int64, copy=False)
+    heads = run_heads(wide)
+    heads[pack_heads] = True
+    if 2 * np.count_nonzero(heads) > len(wide):
+        return _patched(wide, wide.take)
+    flags, runs = _patched(heads * np.int8(MARKS[1]), wide.take)
+    return flags | RUNS, runs
+
+
+def _narrowed(field: np.ndarray, width: int) -> np.ndarray:
+    narrow = field.astype(TYPES[width])
+    narrow[np.flatnonzero(narrow != field)] = MARKS[width]
+    return narrow
+
+
+def _patched(narrow: np.ndarray, values_at: Callable[[np.ndarray], np.ndarray]) -> tuple[int, Patched]:
+    marked = np.flatnonzero(narrow == MARKS[narrow.itemsize])
+    flags = narrow.itemsize | (PATCHED if len(marked) else 0)
+    return flags, (narrow, marked, values_at(marked).astype(np.int64, copy=False))
+
+
+def _encoded_spans(fields: Sequence[tuple[int, Patched]], bounds: list[int]) -> list[bytes]:
+    header = bytes(flags for flags, _ in fields)
+    spans = [[header, (stop - start).to_bytes(SIZE_BYTES)] for start, stop in itertools.pairwise(bounds)]
+
+    def append(values: np.ndarray, cuts: list[int]) -> None:
+        for parts, (start, stop) in zip(spans, itertools.pairwise(cuts)):
+            parts.append(values[start:stop])
+
+    for flags, (narrow, marked, in_full) in fields:
+        append(narrow, bounds)
+        if flags & PATCHED:
+            append(in_full, np.searchsorted(marked, bounds).tolist())
     return [b"".join(parts) for parts in spans]
 
 
 def _best_width(field: np.ndarray) -> int:
     some = field[::max(1, len(field) // VALUES_TO_CHOOSE_WIDTH)]
-    return min(MARKS, key=lambda width: width * len(some) + 8 * np.count_nonzero(some.astype(f"i{width}") != some))
+    return min(MARKS, key=lambda width: width * len(some) + 8 * np.count_nonzero(some.astype(TYPES[width]) != some))

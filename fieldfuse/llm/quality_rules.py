@@ -34,7 +34,7 @@ from fieldfuse.llm.lexicon import Lexicon
 from fieldfuse.llm.line_blocks import Block, Codebook, CodedLines
 from fieldfuse.llm.text_statistics import byte_histograms, text_statistics
 from fieldfuse.llm.word_model import word_log_perplexities
-from fieldfuse.llm.words import WORD_PATTERN, Words, window_hashes
+from fieldfuse.llm.words import WORD_PATTERN, Words
 from fieldfuse.operators.joins import sized
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -101,7 +101,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _measure(batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    windows, spans = window_hashes(words.hashes, KIN_WORDS).view(np.int64), itertools.pairwise(words.bounds.tolist())
+    windows, spans = words.windows(KIN_WORDS).view(np.int64), itertools.pairwise(words.bounds.tolist())
     kin = [windows[at:max(at, stop - KIN_WORDS + 1)].min(initial=0) for at, stop in spans]
     return dict(zip(batch.column_names, batch.columns), kin=kin) | text_statistics(words, byte_histograms(words))
 

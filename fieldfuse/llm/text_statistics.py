@@ -3,10 +3,9 @@
 import itertools
 
 import numpy as np
-import pandas as pd
 
-from fieldfuse.llm.arrays import covered, item_sums, mix
-from fieldfuse.llm.words import Words, is_space, window_hashes
+from fieldfuse.llm.arrays import item_sums, mix, representatives
+from fieldfuse.llm.words import Words, is_space
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -43,10 +42,15 @@ def text_statistics(words: Words, histograms: np.ndarray) -> dict[str, np.ndarra
 
 def repeated_words(words: Words, width: int) -> np.ndarray:
     """Per text, the words covered by a window of `width` words that occurs in it more than once."""
-    starts = words.window_starts(width)
-    windows = window_hashes(words.hashes, width)[starts] + mix(words.owners[starts])
-    repeated = starts[pd.Index(windows).duplicated(keep=False)]
-    return item_sums(covered(repeated, repeated + width, len(words)), words.bounds)
+    starts, n_texts = words.window_starts(width), len(words.counts)
+    salts = np.repeat(mix(np.arange(n_texts)), np.maximum(words.counts - width + 1, 0))
+    places = representatives(words.windows(width).take(starts) + salts)
+    is_repeated = places != np.arange(len(places))
+    is_repeated[places.compress(is_repeated)] = True
+    repeated = starts.compress(is_repeated)
+    # Each window adds its words up to where the next one begins.
+    added = np.minimum(np.diff(repeated, append=len(words)), width)
+    return item_sums(added, np.searchsorted(repeated, words.bounds))
 
 
 def _count_lines(text: bytes) -> tuple[int, int]:

@@ -107,11 +107,11 @@ def entries_by_first_pair(trigrams: np.ndarray, totals: Totals) -> Iterator[Entr
     """Trigrams and words, from distinct trigrams among which are all that begin with the same two words."""
     first, middle, last, language = trigrams[:4]
     counts, symbol = trigrams[4:].T, middle - totals.census.languages[language]
-    predicted = trigrams.compress(symbol != END, axis=1)
-    yield from _grams(predicted[:3], predicted[3], predicted[4:].T, totals)
+    pairs, which = grouped(suffix_keys(first, middle)[-1])
+    # Nothing is predicted after the end of a line.
+    yield from _grams(trigrams[:3], language, (trigrams[4:] * (symbol != END)).T, (pairs, which), totals)
 
     # A word counts once for each different word before it.
-    pairs, which = grouped(suffix_keys(first, middle)[-1])
     real = np.flatnonzero(symbol[pairs] != BEGIN)
     is_seen, pairs = _chosen(_sums(which, len(pairs), counts) > 0, real), pairs[real]
     example, which = grouped(middle[pairs])
@@ -128,11 +128,11 @@ def entries_by_first_pair(trigrams: np.ndarray, totals: Totals) -> Iterator[Entr
 def entries_by_last_pair(trigrams: np.ndarray, totals: Totals) -> Iterator[Entries]:
     """Pairs, from distinct trigrams among which are all that end with the same two words."""
     symbol = trigrams[1] - totals.census.languages[trigrams[3]]
-    trigrams, opens_line = trigrams.compress(symbol != END, axis=1), symbol[symbol != END] == BEGIN
     example, which = grouped(suffix_keys(*trigrams[1:3])[-1])
     # A pair counts once for each different word before it, unless nothing can come before it.
-    counts = _sums(which, len(example), np.where(opens_line, trigrams[4:], trigrams[4:] > 0).T)
-    yield from _grams(trigrams[1:3].take(example, axis=1), trigrams[3][example], counts, totals)
+    counts = np.where(symbol == BEGIN, trigrams[4:], (trigrams[4:] > 0) & (symbol != END))
+    pairs = trigrams[1:3].take(example, axis=1)
+    yield from _grams(pairs, trigrams[3][example], _sums(which, len(example), counts.T), grouped(pairs[0]), totals)
 
 
 class ModelPart:
@@ -170,13 +170,13 @@ class ModelPart:
         return [np.log(in_context * self._next_backoffs.take(word) * self._next_backoffs.take(pair)), np.log(alone)]
 
 
-def _grams(words: np.ndarray, language: np.ndarray, counts: np.ndarray, totals: Totals) -> Iterator[Entries]:
-    """Distinct pairs or trigrams and their contexts. Of a hot word's followers, each partition sees only a part."""
-    length = len(words)
+def _grams(
+    words: np.ndarray, language: np.ndarray, counts: np.ndarray, contexts: tuple[np.ndarray, np.ndarray], totals: Totals
+) -> Iterator[Entries]:
+    """Distinct pairs or trigrams and their `grouped` contexts. A partition sees only some of a hot word's followers."""
+    length, (example, which) = len(words), contexts
     totals.spectra[:, length - 1] = _spectra(language, len(totals.spectra), counts, 5)
-    contexts = suffix_keys(*words[:-1])[-1]
-    example, which = grouped(contexts)
-    hot = find(totals.census.hot_keys if length == 2 else [], contexts[example])
+    hot = find(totals.census.hot_keys, words[0][example]) if length == 2 else np.full(len(example), -1)
     is_needed = _sums(which, len(example), counts).all(axis=1) | (hot >= 0)
     members, example, hot = np.flatnonzero(is_needed[which]), example[is_needed], hot[is_needed]
     which, counts = np.cumsum(is_needed)[which[members]] - 1, _chosen(counts, members)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fieldfuse.llm.arrays import grouped
 from fieldfuse.llm.frames import Columns, Store, full_tasks_for, map_batches, map_texts, relay, scratch, slices
 from fieldfuse.llm.line_blocks import Block, CodedLines, language_offsets
-from fieldfuse.llm.packs import PACK_SCHEMA, Records, dealt, packed, task_of, unpacked
+from fieldfuse.llm.packs import PACK_SCHEMA, Records, dealt, encoded, packed, task_of, unpacked
 from fieldfuse.llm.word_counts import (
     N_ENTRY_FIELDS, ORDER, Census, ModelPart, Totals, distinct_trigrams, entries_by_first_pair, entries_by_last_pair,
     suffix_keys,
@@ -217,8 +217,8 @@ def _count(lines: CodedLines, census: Broadcast, counting: Sweep, scoring: Sweep
     return parts.coalesce(full_tasks_for(parts.sparkSession, counting.tasks_per_pass, PARTS_PER_FILE))
 
 
-def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[bytes]]:
-    """The summed counters of `Totals`, and the packs with the entries of hot keys, at most two for each."""
+def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, bytes]:
+    """The summed counters of `Totals`, and one pack with the entries of hot keys, at most two for each."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums = Totals(census).counters
@@ -231,7 +231,7 @@ def _known_to_all(counted: DataFrame, census: Census) -> tuple[np.ndarray, list[
     summed = map_batches(by_core, add_up, "counter bigint, n bigint").groupBy("counter").sum("n").toArrow()
     counters = Totals(census).counters
     counters[summed["counter"].to_numpy()] = summed["sum(n)"].to_numpy()
-    return counters, entries.toArrow()["data"].to_pylist()
+    return counters, encoded(unpacked(entries.toArrow()["data"].to_pylist(), N_ENTRY_FIELDS))
 
 
 def _score(
@@ -245,7 +245,7 @@ def _score(
         yield LOOKUPS, tasks, [*symbols, block.models[rows], rows, np.full(len(rows), block.key)]
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counters, entries = shared.value[0], list(shared.value[1])
+        counters, entries = shared.value[0], [shared.value[1]]
         part = functools.cache(lambda: ModelPart(unpacked(entries, N_ENTRY_FIELDS), Totals(census.value, counters)))
         for batch in slices(batches, "data", SLICE_BYTES):
             packs = list(_kinds_and_data([batch]))
@@ -270,7 +270,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums = np.zeros((len(surprises), rows.max() + 1), np.int64)
         for total, terms in zip(sums, surprises):
             np.add.at(total, rows, terms)
-        yield packed(SCORES, np.full(sums.shape[1], block), [np.arange(sums.shape[1]), *sums])
+        yield {"task": [block], "kind": [SCORES], "data": [encoded([np.arange(sums.shape[1]), *sums])]}
 
 
 def _means(batch: pa.RecordBatch) -> Columns:

@@ -51,6 +51,7 @@ class Words:
         self.stops = np.flatnonzero(may_stop[1:] & ~space) + 1
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
+        self._windows = {}
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -72,6 +73,12 @@ class Words:
         hashes[long] += item_sums(mix(mix(further) + skipped.view(np.uint64)), bounds_of(n_further), np.uint64)
         return mix(hashes)
 
+    def windows(self, width: int) -> np.ndarray:
+        """The `window_hashes` of all words, computed once for each width. Some run on into the next text."""
+        if width not in self._windows:
+            self._windows[width] = window_hashes(self.hashes, width)
+        return self._windows[width]
+
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which `width` consecutive words of one text begin."""
         n_windows = np.maximum(self.counts - width + 1, 0)
