@@ -8,15 +8,20 @@ import pyarrow as pa
 MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+# So many 64-bit values and their temporaries stay in a core's own cache from one operation to the next.
+CACHED_VALUES = 2**15
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, into unsigned ones."""
-    mixed = values.view(np.uint64) + GOLDEN
-    for shift, multiplier in zip((30, 27), MIX_MULTIPLIERS):
-        mixed ^= mixed >> shift
-        mixed *= multiplier
-    mixed ^= mixed >> 31
-    return mixed
+    flat, mixed = values.view(np.uint64).reshape(-1), np.empty(values.size, np.uint64)
+    for start in range(0, len(flat), CACHED_VALUES):
+        part = np.add(flat[start:start + CACHED_VALUES], GOLDEN, out=mixed[start:start + CACHED_VALUES])
+        for shift, multiplier in zip((30, 27), MIX_MULTIPLIERS):
+            part ^= part >> shift
+            part *= multiplier
+        part ^= part >> 31
+    return mixed.reshape(values.shape)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -89,9 +89,14 @@ class Codebook:
 
     def decode(self, symbols: np.ndarray, languages: np.ndarray) -> np.ndarray:
         """The fingerprints of words."""
-        fingerprints, ranked = symbols.copy(), np.flatnonzero(symbols == symbols.astype(np.int16))
-        places = self.starts[languages[ranked]] + symbols[ranked].astype(np.uint16) - N_MARKERS
-        fingerprints[ranked] = self.keys.to_numpy()[places] - languages[ranked]
+        if self.keys.empty:
+            return symbols.copy()
+        # Most words are ranked, so all are looked up and the few others put back.
+        narrow, places = symbols.astype(np.int16), (self.starts - N_MARKERS).take(languages)
+        places += narrow.view(np.uint16)
+        fingerprints, unranked = self.keys.to_numpy().take(places, mode="clip"), np.flatnonzero(symbols != narrow)
+        fingerprints -= languages
+        fingerprints[unranked] = symbols.take(unranked)
         return fingerprints
 
 

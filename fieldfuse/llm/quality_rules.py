@@ -106,12 +106,20 @@ def _measure(batch: pa.RecordBatch) -> Columns:
     return dict(zip(batch.column_names, batch.columns), kin=kin) | text_statistics(words, byte_histograms(words))
 
 
+def _lines_of(texts: DataFrame) -> DataFrame:
+    """A row with its `line_key` for each line that holds a word, and one null line for a text without any."""
+    text = F.col("text")
+    # All white space sorts before "!", so the first byte spares most lines the pattern.
+    has_word = (text >= "!") | ((text != "") & text.rlike(WORD_PATTERN))
+    # Blank lines are dropped as rows, since Spark would interpret a filter on the array instead of compiling it.
+    lines = F.explode_outer(F.when(has_word, F.split(text, "\n"))).alias("text")
+    placed = texts.select("content_key", "language_key", lines).where(text.isNull() | has_word)
+    return placed.withColumn("line_key", F.xxhash64("language_key", "text"))
+
+
 def _score_texts(texts: DataFrame, space: GramSpace, store: Store) -> DataFrame:
     """The log perplexities of each `content_key`, over all its lines. A text without words is one empty line."""
-    # All white space sorts before "!", so the first byte spares most lines the pattern.
-    filled = F.filter(F.split("text", "\n"), lambda line: (line >= "!") | line.rlike(WORD_PATTERN))
-    placed = texts.select("content_key", "language_key", F.explode_outer(filled).alias("text"))
-    placed = placed.withColumn("line_key", F.xxhash64("language_key", "text"))
+    placed = _lines_of(texts)
     with scratch(texts.sparkSession) as store_briefly:
         lines = CodedLines.of(placed.drop("content_key"), Codebook.choose(texts, store_briefly), store_briefly)
         by_words = word_log_perplexities(lines, store)

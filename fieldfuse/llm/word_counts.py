@@ -216,7 +216,10 @@ def _chosen(counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _sums(groups: np.ndarray, n_groups: int, counts: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(groups, half, n_groups) for half in counts.T], np.int64).T
+    sums = np.zeros((len(HALVES), n_groups), np.int64)
+    for total, half in zip(sums, counts.T):
+        np.add.at(total, groups, half.astype(np.int64, copy=False))
+    return sums.T
 
 
 def _spectra(groups: np.ndarray, n_groups: int, counts: np.ndarray, top: int) -> np.ndarray:

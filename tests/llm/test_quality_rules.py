@@ -212,3 +212,12 @@ def test_query_keeps_good_documents_and_drops_bad_ones(spark, large_dir):
     judged = queries.quality_rules(spark, large_dir).join(queries.read_table(spark, large_dir, "labels"), "doc_id")
     kept = judged.where("NOT base_failed").toPandas().groupby("quality").kept.mean()
     assert kept[1] > 0.97 and kept[0] < 0.2
+
+
+def test_lines_with_words_are_found_without_an_interpreted_filter(spark):
+    texts = [None, "", " \n\t\n", "a\n\n a\r\na\n", "\n\x01", " \n \n "]
+    rows = [(key, 0, text) for key, text in enumerate(texts)]
+    lines = quality_rules._lines_of(spark.createDataFrame(rows, "content_key long, language_key long, text string"))
+    filled = [[line for line in (text or "").split("\n") if words_of(line)] or [None] for text in texts]
+    assert bag(lines, "content_key", "text") == Counter((key, line) for key, own in enumerate(filled) for line in own)
+    assert "lambdafunction" not in lines._jdf.queryExecution().executedPlan().toString()
